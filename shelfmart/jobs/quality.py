@@ -10,6 +10,7 @@ from shelfmart.functions.times import wall_clock
 from shelfmart.jobs import Report
 from shelfmart.operators import quality
 from shelfmart.operators.keyed import union_all
+from shelfmart.schemas import STAGING
 from shelfmart.sources.tables import Table
 from shelfmart.warehouse import Warehouse
 
@@ -50,7 +51,8 @@ def log_rule_checks(
 
 def validated_listings(warehouse: Warehouse) -> Table:
     """The gate's output, in the partitions `verdict=valid` and `verdict=quarantined`."""
-    return warehouse.table("validated_listings", partition_by=["verdict"])
+    columns = {**STAGING, "is_valid": "boolean", "reasons": "array<string>", "verdict": "string"}
+    return warehouse.table("validated_listings", columns, partition_by=["verdict"])
 
 
 def validate_staging(listings: DataFrame, warehouse: Warehouse) -> Report:

@@ -80,15 +80,11 @@ def approx_most_crawled(listings: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("listings"),
         *[F.expr(f"approx_top_k_accumulate({kind}, {tracked}) AS {kind}") for kind in kinds],
     )
-    merged = partial.agg(
-        total("listings").alias("total_listings"),
-        *[
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}), {reported}) AS {kind}")
-            for kind in kinds
-        ],
-    )
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})")
     return (
-        merged.unpivot("total_listings", kinds, "kind", "frequent")
+        partial.unpivot("listings", kinds, "kind", "sketch")
+        .groupBy("kind")
+        .agg(total("listings").alias("total_listings"), frequent.alias("frequent"))
         .select("kind", F.inline("frequent").alias("label", "approx_listings"), "total_listings")
         .where(F.isnotnull("label"))
         .where(F.col("approx_listings") >= F.col("total_listings") * share * 0.75)

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.schemas import INPUT_TABLES, ddl
+from shelfmart.sources.folders import Folder
+
+
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table."""
+    return bool(Folder(spark, folder).glob(f"{name}.parquet"))
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
