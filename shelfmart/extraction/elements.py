@@ -12,8 +12,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from shelfmart.extraction import markup
 from shelfmart.extraction.markup import ElementFinder, Selector
 
+# Send the module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(markup)
 
+# Pages take many times their size as Python objects, so few are held at once.
+_PAGES_AT_ONCE = 250
+
 
 def _elements_type(selector: Selector) -> ArrayType:
     positions = [StructField(name, IntegerType()) for name in ("start", "end", "parent")]
@@ -31,15 +35,18 @@ def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
     added = [StructField(name, _elements_type(selector)) for name, selector in selectors.items()]
     wanted = list(selectors.values())
 
+    def with_elements(batch: pa.RecordBatch, finder: ElementFinder) -> pa.RecordBatch:
+        per_selector = zip(*map(finder.find, batch["html"].to_pylist()))
+        batch = batch.drop_columns("html")
+        for field, found in zip(added, per_selector):
+            batch = batch.append_column(field.name, pa.array(found, to_arrow_type(field.dataType)))
+        return batch
+
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = ElementFinder(wanted)
         for batch in batches:
-            found = [finder.find(html) for html in batch["html"].to_pylist()]
-            batch = batch.drop_columns("html")
-            for index, field in enumerate(added):
-                elements = pa.array([page[index] for page in found], to_arrow_type(field.dataType))
-                batch = batch.append_column(field.name, elements)
-            yield batch
+            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+                yield with_elements(batch.slice(start, _PAGES_AT_ONCE), finder)
 
     return pages.mapInArrow(read_pages, StructType(kept + added))
 

@@ -188,8 +188,8 @@ def _with_status(priced: DataFrame) -> DataFrame:
 
 def page_statuses(pages: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> DataFrame:
     """Replace each page's `html` by the `status` that `pages_to_listings` would give it."""
-    judged = _with_status(resolve_prices(extract_product_fields(pages, layout)))
-    return judged.select(*pages.drop("html").columns, "status")
+    raw = extract_product_fields(pages, layout, parts=("title", "prices"))
+    return _with_status(resolve_prices(raw)).select(*pages.drop("html").columns, "status")
 
 
 def _as_listings(resolved: DataFrame, pages: DataFrame, layout: ProductLayout) -> DataFrame:

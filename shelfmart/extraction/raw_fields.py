@@ -1,5 +1,8 @@
 """The texts on a product page that its listing is made from, before any of them is parsed."""
 
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +11,34 @@ from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.extraction.markup import Selector
 
 
-def _spec_rows() -> Column:
+class _Part(NamedTuple):
+    """A part of the page: the elements to find, and the raw fields that are made of them."""
+
+    selectors: Mapping[str, Selector]
+    fields: Mapping[str, Column]
+
+
+def _title(layout: ProductLayout) -> _Part:
+    return _Part({"headings": layout.title}, {"title": first("headings").text})
+
+
+def _crumbs(layout: ProductLayout) -> _Part:
+    selectors = {
+        "crumbs": layout.crumbs,
+        "crumb_links": layout.legacy_crumb_links,
+        "crumb_spans": layout.legacy_crumb_spans,
+    }
+    legacy = F.sort_array(F.concat("crumb_links", "crumb_spans")).text
+    return _Part(selectors, {"breadcrumbs": F.col("crumbs.text"), "legacy_breadcrumbs": legacy})
+
+
+def _specs(_layout: ProductLayout) -> _Part:
     """Each header cell that has a later data cell in its row: label, value and first div."""
     pairs = F.transform(
         "headers",
         lambda th: F.struct(th.text.alias("label"), first(after("cells", th)).alias("cell")),
     )
-    return F.transform(
+    specs = F.transform(
         F.filter(pairs, lambda pair: F.isnotnull(pair.cell)),
         lambda pair: F.struct(
             pair.label.alias("label"),
@@ -22,66 +46,97 @@ def _spec_rows() -> Column:
             first(inside("cell_divs", pair.cell)).text.alias("first_div"),
         ),
     )
+    selectors = {
+        "headers": Selector("th"),
+        "cells": Selector("td"),
+        "cell_divs": Selector("td div"),
+    }
+    return _Part(selectors, {"specs": specs})
+
+
+def _prices(layout: ProductLayout) -> _Part:
+    fallbacks = {
+        f"fallback_{index}": Selector(css, attributes=("data-price",))
+        for index, css in enumerate(layout.price_fallbacks)
+    }
+    fallback_texts = [
+        F.expr(f"coalesce(nullif(get({name}, 0).text, ''), get({name}, 0).`data-price`)")
+        for name in fallbacks
+    ]
+    selectors = {
+        "prices": layout.prices,
+        "current_prices": layout.current_price,
+        "old_prices": layout.old_price,
+        "percents": layout.percent,
+    }
+    fields = {
+        "price_texts": F.expr("filter(prices.text, text -> text RLIKE '[0-9]{2}')"),
+        "fallback_price_texts": F.array(*fallback_texts).cast("array<string>"),
+        "current_price_text": first("current_prices").text,
+        "old_price_text": first("old_prices").text,
+        "percent_text": first("percents").text,
+    }
+    return _Part(selectors | fallbacks, fields)
 
 
-def _party_parts() -> Column:
-    """The span texts and the first link text of each party block."""
-    return F.transform(
-        "parties",
+def _parties(layout: ProductLayout) -> _Part:
+    """The text of each party block, and its parts: the texts of its spans and first link."""
+    selectors = {
+        "blocks": layout.parties,
+        "block_spans": Selector(f"{layout.parties.css} span"),
+        "block_links": Selector(f"{layout.parties.css} a"),
+    }
+    parts = F.transform(
+        "blocks",
         lambda block: F.struct(
-            inside("party_spans", block).text.alias("spans"),
-            first(inside("party_links", block)).text.alias("link"),
+            inside("block_spans", block).text.alias("spans"),
+            first(inside("block_links", block)).text.alias("link"),
         ),
     )
+    return _Part(selectors, {"party_blocks": F.col("blocks.text"), "party_parts": parts})
+
+
+def _cover(layout: ProductLayout) -> _Part:
+    fields = {
+        "has_image": F.size("images") > 0,
+        "image_src": first("images").src,
+        "image_data_src": first("images")["data-src"],
+        "legacy_image_src": first("legacy_images").src,
+    }
+    return _Part({"images": layout.image, "legacy_images": layout.legacy_image}, fields)
+
+
+def _rating(layout: ProductLayout) -> _Part:
+    fields = {"rating_text": first("scores").text, "rating_bar_style": first("bars").style}
+    return _Part({"scores": layout.score, "bars": layout.rating_bar}, fields)
+
+
+def _counter(layout: ProductLayout) -> _Part:
+    return _Part({"counters": layout.counter}, {"sold_text": first("counters").text})
+
+
+PAGE_PARTS: Mapping[str, Callable[[ProductLayout], _Part]] = {
+    "title": _title,
+    "crumbs": _crumbs,
+    "specs": _specs,
+    "prices": _prices,
+    "parties": _parties,
+    "cover": _cover,
+    "rating": _rating,
+    "counter": _counter,
+}
 
 
-def extract_product_fields(pages: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> DataFrame:
+def extract_product_fields(
+    pages: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT, parts: Collection[str] = PAGE_PARTS
+) -> DataFrame:
     """Replace each page's `html` by its raw fields.
 
     Arrays are in document order and empty if nothing matches; other fields are then null. No page
-    fails the job, however broken it is.
+    fails the job, however broken it is. Spark can't prune columns inside Python, so a caller that
+    needs only some `parts` of the page saves time by naming them.
     """
-    fallbacks = {
-        f"fallback_{index}": Selector(css, attributes=("data-price",))
-        for index, css in enumerate(layout.price_fallbacks)
-    }
-    selectors = {
-        **{name: value for name, value in vars(layout).items() if isinstance(value, Selector)},
-        **fallbacks,
-        "headers": Selector("th"),
-        "cells": Selector("td"),
-        "cell_divs": Selector("td div"),
-        "party_spans": Selector(f"{layout.parties.css} span"),
-        "party_links": Selector(f"{layout.parties.css} a"),
-    }
-    fallback_texts = ", ".join(
-        f"coalesce(nullif(get({name}, 0).text, ''), get({name}, 0).`data-price`)"
-        for name in fallbacks
-    )
-    return (
-        find_elements(pages, selectors)
-        .withColumns({"specs": _spec_rows(), "party_parts": _party_parts()})
-        .selectExpr(
-            *[f"`{name}`" for name in pages.columns if name != "html"],
-            "get(title, 0).text AS title",
-            "crumbs.text AS breadcrumbs",
-            "sort_array(concat(legacy_crumb_links, legacy_crumb_spans)).text AS legacy_breadcrumbs",
-            "specs",
-            "specs.label AS spec_labels",
-            "specs.value AS spec_values",
-            "filter(prices.text, text -> text RLIKE '[0-9]{2}') AS price_texts",
-            f"CAST(array({fallback_texts}) AS array<string>) AS fallback_price_texts",
-            "get(current_price, 0).text AS current_price_text",
-            "get(old_price, 0).text AS old_price_text",
-            "get(percent, 0).text AS percent_text",
-            "parties.text AS party_blocks",
-            "party_parts",
-            "size(image) > 0 AS has_image",
-            "get(image, 0).src AS image_src",
-            "get(image, 0).`data-src` AS image_data_src",
-            "get(legacy_image, 0).src AS legacy_image_src",
-            "get(score, 0).text AS rating_text",
-            "get(rating_bar, 0).style AS rating_bar_style",
-            "get(counter, 0).text AS sold_text",
-        )
-    )
+    wanted = [PAGE_PARTS[name](layout) for name in parts]
+    selectors = {name: selector for part in wanted for name, selector in part.selectors.items()}
+    fields = [field.alias(name) for part in wanted for name, field in part.fields.items()]
+    return find_elements(pages, selectors).select(*pages.drop("html").columns, *fields)

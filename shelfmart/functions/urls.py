@@ -9,11 +9,19 @@ _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*:"
 _URL_PARTS = f"(?s)^({_SCHEME}//[^/?#]*)?([^?#]*)(.*)"
 
 
+def _last_segment(url: Column | str) -> Column:
+    path = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+    return F.substring_index(path, "/", -1)
+
+
+def has_slug(url: Column | str = "url") -> Column:
+    """Whether the url has a slug. As a filter this is far cheaper than computing it."""
+    return ~_last_segment(url).isin("", ".html")
+
+
 def url_slug(url: Column | str = "url") -> Column:
     """The last path segment without `.html`, or null. It names a book whatever the query is."""
-    path = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
-    page = F.substring_index(path, "/", -1)
-    return F.nullif(F.regexp_replace(page, r"\.html\z", ""), F.lit(""))
+    return F.when(has_slug(url), F.regexp_replace(_last_segment(url), r"\.html\z", ""))
 
 
 def joined_url(base: Column, link: Column) -> Column:

@@ -52,7 +52,9 @@ def log_rule_checks(
 def validated_listings(warehouse: Warehouse) -> Table:
     """The gate's output, in the partitions `verdict=valid` and `verdict=quarantined`."""
     columns = {**STAGING, "is_valid": "boolean", "reasons": "array<string>", "verdict": "string"}
-    return warehouse.table("validated_listings", columns, partition_by=["verdict"])
+    return warehouse.table(
+        "validated_listings", columns, partition_by=["verdict"], gather_partitions=False
+    )
 
 
 def validate_staging(listings: DataFrame, warehouse: Warehouse) -> Report:

@@ -16,6 +16,7 @@ from shelfmart.operators.star import (
     dangling_keys,
     enrich_dim_date,
     load_fact,
+    members_of,
     new_members,
 )
 from shelfmart.session import concurrently
@@ -33,7 +34,10 @@ def load_dimension(listings: DataFrame, warehouse: Warehouse, dimension: Dimensi
         require_count(keys, members, f"distinct {dimension.plural}")
         require_count(ids, members, f"distinct ids of {dimension.plural}")
 
-    added = new_members(dimension, listings, stored)
+    if table.exists():
+        added = new_members(dimension, listings, stored)
+    else:
+        added = members_of(dimension, listings)
     table.append(enrich_dim_date(added) if dimension is DATE else added, audit)
 
 

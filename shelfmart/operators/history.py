@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import ratio, total, total_money
 from shelfmart.functions.times import MONTH, month_columns, month_index, month_of_index
-from shelfmart.functions.urls import url_slug
+from shelfmart.functions.urls import has_slug, url_slug
 from shelfmart.operators.ordered import slice_in_order, with_running
 
 # Late rows fall into their place in time; equal times keep their order of arrival.
@@ -14,8 +14,8 @@ IN_TIME = ["time_collect", "ingest_seq"]
 
 def observations(listings: DataFrame, *columns: str) -> DataFrame:
     """The listings that have a slug and a time, with these columns."""
-    with_slug = listings.select(url_slug().alias("slug"), *IN_TIME, *columns)
-    return with_slug.where("time_collect IS NOT NULL AND slug IS NOT NULL")
+    usable = listings.where(F.isnotnull("time_collect") & has_slug())
+    return usable.select(url_slug().alias("slug"), *IN_TIME, *columns)
 
 
 def price_observations(listings: DataFrame) -> DataFrame:

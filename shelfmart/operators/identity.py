@@ -69,15 +69,17 @@ def _described(catalog: DataFrame) -> DataFrame:
     folded = F.trim(F.regexp_replace(fold(or_empty("title")), r"(?U)\s+", " "))
     unboxed = F.regexp_replace("folded", rf"^(?:{_BOXED_SET})\b\W*(.*?)(?: \+ .*)?$", "$1")
     main_title = hyphenate(F.regexp_replace(unboxed, f"(?<=.){_NOTE_START}.*", ""))
+    volume = F.array_join(F.regexp_extract_all(unboxed, F.lit(_VOLUME)), "-")
+    without_notes = F.regexp_replace(unboxed, f"{_EDITION_NOTE}|{_VOLUME}", "")
     return catalog.withColumn("folded", folded).select(
         "id_book",
         "title",
         _edition_kind(F.col("folded")).alias("edition_kind"),
         url_slug().alias("slug"),
         F.array_remove(F.transform(people(or_empty("author")), slugify), "").alias("people"),
-        hyphenate(F.regexp_replace(unboxed, _EDITION_NOTE, "")).alias("work_key"),
+        hyphenate(F.concat_ws(" ", without_notes, volume)).alias("work_key"),
         F.nullif(main_title, F.lit("")).alias("main_title"),
-        F.array_join(F.regexp_extract_all(unboxed, F.lit(_VOLUME)), "-").alias("volume"),
+        volume.alias("volume"),
     )
 
 

@@ -2,61 +2,63 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import category_label
-from shelfmart.functions.numbers import or_zero, pearson, ratio, total, total_money
+from shelfmart.functions.numbers import or_zero, pearson, ratio, total_money
 from shelfmart.functions.times import MONTH, month_index
 from shelfmart.operators.reports import mart_totals, price_per_book
-
-# Every subset of category, year and month, and the author alone.
-DASHBOARD_SLICES = (
-    *(subset for size in range(4) for subset in combinations(("category", *MONTH), size)),
-    ("author_name",),
-)
+from shelfmart.sources.scratch import materialize
 
 # The prices in dong at which the second and later bands begin.
 PRICE_BAND_EDGES = (50_000, 100_000, 200_000, 500_000)
 
 
-def bi_measures(mart: DataFrame, slices: Sequence[Sequence[str]] = DASHBOARD_SLICES) -> DataFrame:
-    """Revenue, units, mean price and rating, authors and top title for each group of each slice.
+def _cells(mart: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partial measures per group, which can be summed up to any coarser group."""
+    return mart.groupBy(*by).agg(
+        *mart_totals(),
+        F.sum("avg_rating").alias("rating_sum"),
+        F.count("avg_rating").alias("rated_rows"),
+        F.max(F.struct("total_sold", "title")).alias("best"),
+    )
+
 
-    Columns that a slice doesn't group by are null. The mart is first reduced to the finest grain,
-    so only that smaller table is copied for every slice.
+def bi_measures(mart: DataFrame, by: Sequence[str] = ("category", *MONTH)) -> DataFrame:
+    """Revenue, units, mean price and rating, authors and top title for every slice of the mart.
+
+    The slices are the groups of every subset of `by`, and the single authors. Columns that a slice
+    doesn't group by are null. Only the count of authors needs mart rows for each subset; the other
+    measures are rolled up from the few cells of the finest one.
     """
-    columns = list(dict.fromkeys(name for by in slices for name in by))
-    finest = (
-        mart.withColumns({"category": category_label(), "author": F.col("author_name")})
-        .groupBy(*columns, "author")
-        .agg(
-            *mart_totals(),
-            F.sum("avg_rating").alias("rating_sum"),
-            F.count("avg_rating").alias("rated_rows"),
-            F.max(F.struct("total_sold", "title")).alias("best"),
-        )
+    measured = ["author_name", "title", "total_sold", "total_revenue", "avg_rating"]
+    rows = materialize(mart.withColumn("category", category_label()).select(*by, *measured))
+
+    slice_key = F.struct(F.grouping_id().alias("subset"), *by).alias("slice")
+    additive = ["total_revenue", "total_sold", "rating_sum", "rated_rows"]
+    rolled_up = [F.max("best").alias("best"), *[F.sum(name).alias(name) for name in additive]]
+    authors = (
+        rows.select(*by, "author_name")
+        .distinct()
+        # With all cells of an author in one task, most copies that the cube makes collapse there.
+        .repartition("author_name")
+        .cube(*by)
+        .agg(slice_key, F.count_distinct("author_name").alias("unique_authors"))
     )
-    return (
-        finest.groupingSets([list(by) for by in slices], *columns)
-        .agg(
-            total_money("total_revenue").alias("total_revenue"),
-            total("total_sold").alias("total_sold"),
-            ratio(F.sum("rating_sum"), F.sum("rated_rows")).alias("average_rating"),
-            F.count_distinct("author").alias("unique_authors"),
-            F.max("best")["title"].alias("top_performer"),
-        )
-        .select(
-            *columns,
-            "total_revenue",
-            "total_sold",
-            price_per_book().alias("average_price"),
-            "average_rating",
-            "unique_authors",
-            "top_performer",
-        )
+    cube = _cells(rows, by).cube(*by).agg(slice_key, *rolled_up).join(authors.drop(*by), "slice")
+    per_author = _cells(rows, ["author_name"]).withColumn("unique_authors", F.lit(1))
+    return cube.unionByName(per_author, allowMissingColumns=True).select(
+        *by,
+        "author_name",
+        "total_revenue",
+        "total_sold",
+        price_per_book().alias("average_price"),
+        ratio(F.col("rating_sum"), F.col("rated_rows")).alias("average_rating"),
+        "unique_authors",
+        F.col("best.title").alias("top_performer"),
     )
 
 

@@ -107,11 +107,8 @@ def _with_party_names(listings: DataFrame) -> DataFrame:
     return listings.withColumns({f"{role}_name": trimmed_name(role) for role in PARTIES})
 
 
-def new_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The members that the listings add to a dimension, each with the values of its first row.
-
-    A member's id is that row's `ingest_seq`, shifted above the stored ids where necessary.
-    """
+def members_of(dimension: Dimension, listings: DataFrame) -> DataFrame:
+    """The members in the listings, each with the values of its first row and, as id, its number."""
     keyed = _with_party_names(listings).withColumn("member", dimension.key())
     grouped = keyed.where("member IS NOT NULL").groupBy("member")
     origin = [F.min("ingest_seq").alias("first_seq"), F.min("batch_id").alias("first_batch_id")]
@@ -120,10 +117,15 @@ def new_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) ->
     else:
         first_row = F.min_by(F.struct(*dimension.attributes), "ingest_seq").alias("first_row")
         seen = grouped.agg(*origin, first_row).select("*", "first_row.*")
+    return seen.withColumn(dimension.id_column, F.col("first_seq"))
 
+
+def new_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The members that the listings add to a dimension, with ids above all stored ones."""
     shift = shift_above(stored, dimension.id_column, listings, "ingest_seq")
     return (
-        seen.join(stored.select(dimension.key().alias("member")), "member", "left_anti")
+        members_of(dimension, listings)
+        .join(stored.select(dimension.key().alias("member")), "member", "left_anti")
         .withColumn(dimension.id_column, F.col("first_seq") + shift)
         .select(*dimension.columns)
     )

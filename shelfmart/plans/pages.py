@@ -30,8 +30,9 @@ def _product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "product_pages")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_fields.extract_product_fields(_product_pages(spark, data_dir)["fetch_id", "html"])
+def _raw(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    pages = _product_pages(spark, data_dir).select("fetch_id", "html")
+    return raw_fields.extract_product_fields(pages, parts=parts)
 
 
 def extract_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +58,12 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, still unparsed fields of every product page."""
-    return _raw(spark, data_dir).select(
+    return _raw(spark, data_dir, *raw_fields.PAGE_PARTS).selectExpr(
         "fetch_id",
         "title",
         "breadcrumbs",
-        "spec_labels",
-        "spec_values",
+        "specs.label AS spec_labels",
+        "specs.value AS spec_values",
         "price_texts",
         "party_blocks",
         "image_src",
@@ -74,43 +75,43 @@ def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List price, selling price and discount of every product page."""
-    return fields.resolve_prices(_raw(spark, data_dir)).select(
+    return fields.resolve_prices(_raw(spark, data_dir, "prices")).select(
         "fetch_id", "price_found", "original_price", "discount_price", "discount_percent"
     )
 
 
 def normalize_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, pages, weight in kilograms and dimensions of every product page."""
-    specs = fields.normalize_specs(_raw(spark, data_dir))
+    specs = fields.normalize_specs(_raw(spark, data_dir, "specs"))
     return specs.select("fetch_id", "publish_year", "page_count", "weight", "dimensions")
 
 
 def resolve_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels of every product page, by the current rule and by the older one."""
     current = ["category_1", "category_2", "category_3"]
-    categories = fields.resolve_categories(_raw(spark, data_dir))
+    categories = fields.resolve_categories(_raw(spark, data_dir, "crumbs"))
     return categories.select("fetch_id", *current, "legacy_category_2", "legacy_category_3")
 
 
 def resolve_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author, publisher and supplier of every product page."""
-    parties = fields.resolve_parties(_raw(spark, data_dir))
+    parties = fields.resolve_parties(_raw(spark, data_dir, "specs", "parties"))
     return parties.select("fetch_id", "author", "publisher", "supplier")
 
 
 def resolve_cover_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real cover image of every product page."""
-    return fields.resolve_cover_image(_raw(spark, data_dir)).select("fetch_id", "url_img")
+    return fields.resolve_cover_image(_raw(spark, data_dir, "cover")).select("fetch_id", "url_img")
 
 
 def normalize_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star rating of every product page."""
-    return fields.normalize_rating(_raw(spark, data_dir)).select("fetch_id", "rating")
+    return fields.normalize_rating(_raw(spark, data_dir, "rating")).select("fetch_id", "rating")
 
 
 def normalize_sold_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales counter of every product page, as a label and as units."""
-    counters = fields.normalize_sold_count(_raw(spark, data_dir))
+    counters = fields.normalize_sold_count(_raw(spark, data_dir, "counter"))
     return counters.select("fetch_id", "sold_count", "sold_count_numeric", "units_bare_k")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.schemas import LISTING
-from shelfmart.sources.inputs import read_input, stream_input
+from shelfmart.sources.inputs import read_input, spread, stream_input
 from shelfmart.streaming import landing, link_fetches, price_drops, totals
 from shelfmart.streaming.batches import Progress
 from shelfmart.warehouse import Warehouse
@@ -59,9 +59,10 @@ def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_link_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the fetches that followed it within an hour, or as missed."""
     warehouse, progress = _new_target(spark)
-    lists = stream_input(spark, data_dir, "list_pages")
+    all_lists = read_input(spark, data_dir, "list_pages")
+    lists = spread(stream_input(spark, data_dir, "list_pages"), all_lists)
     fetches = stream_input(spark, data_dir, "product_pages")
     link_fetches.stream_link_fetches(lists, fetches, warehouse, progress).awaitTermination()
-    link_fetches.close_open_links(read_input(spark, data_dir, "list_pages"), warehouse)
+    link_fetches.close_open_links(all_lists, warehouse)
     outcomes = link_fetches.link_fetches(warehouse).read()
     return outcomes.select("list_id", "link_no", "fetch_id", "run_id", "url", "lag_seconds")

@@ -16,14 +16,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal out a small input to all cores before its rows are parsed.
 
     Pages and feeds compress so well that minutes of parsing fit in one file split. An input with
-    more splits than there are cores is left as it lies and is never shuffled.
+    more splits than there are cores is left as it lies and is never shuffled. A stream has no
+    splits to count, so it is judged by a `scan` of its files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits <= cores else rows
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:

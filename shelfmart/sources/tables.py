@@ -40,6 +40,8 @@ class Table:
     columns: Columns | None = None
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
+    # Whether to shuffle rows by partition first. Otherwise each task writes a file to each of them.
+    gather_partitions: bool = True
 
     def exists(self) -> bool:
         """Whether anything was published."""
@@ -113,7 +115,7 @@ class Table:
 
         columns = self.columns or dict(rows.dtypes)
         rows = _with_columns(rows, columns)
-        if self.partition_by:
+        if self.partition_by and self.gather_partitions:
             rows = rows.hint("rebalance", *self.partition_by)
         self.file_format.write(rows, location, self.partition_by)
         # A partition that is left without rows needs a folder too, to hide the earlier one.

@@ -35,6 +35,11 @@ def _links(list_pages: DataFrame) -> DataFrame:
     return links.withColumnRenamed("fetched_at", "listed_at").select(*_LINK)
 
 
+def _event_time(moment: str) -> Column:
+    """Declared as never null. Spark infers this only in some batches, then rejects its own state."""
+    return F.coalesce(as_instant(F.col(moment)), F.timestamp_seconds(F.lit(0)))
+
+
 def _period(instant: str) -> Column:
     return F.floor(F.unix_seconds(instant) / WAIT_SECONDS)
 
@@ -57,12 +62,12 @@ def stream_link_fetches(
     first_lane = _period("link_time") * salts
     links = (
         _links(list_pages)
-        .withColumn("link_time", as_instant(F.col("listed_at")))
+        .withColumn("link_time", _event_time("listed_at"))
         .withColumn("lane", F.explode(F.sequence(first_lane, first_lane + lanes - 1)))
         .withWatermark("link_time", disorder)
     )
     fetches = (
-        product_pages.withColumn("fetch_time", as_instant(F.col("fetched_at")))
+        product_pages.withColumn("fetch_time", _event_time("fetched_at"))
         .withColumn("lane", _period("fetch_time") * salts + F.pmod(F.hash("fetch_id"), F.lit(salts)))
         .select("fetch_id", "run_id", "url", "fetched_at", "fetch_time", "lane")
         .withWatermark("fetch_time", disorder)

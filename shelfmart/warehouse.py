@@ -1,6 +1,5 @@
 """The stored tables that the jobs keep under one root folder."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,14 +56,10 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(
-        self,
-        name: str,
-        columns: Columns | None = None,
-        file_format: FileFormat = PARQUET,
-        partition_by: Sequence[str] = (),
+        self, name: str, columns: Columns | None = None, file_format: FileFormat = PARQUET, **layout
     ) -> Table:
         """The table in the folder `name`, such as `quarantine/csv_lines` or `logs/crawl`."""
-        return Table(self.spark, f"{self.root}/{name}", columns, file_format, partition_by)
+        return Table(self.spark, f"{self.root}/{name}", columns, file_format, **layout)
 
     @property
     def staging(self) -> Table:

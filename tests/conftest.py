@@ -1,10 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from shelfmart.session import build_session
+from shelfmart.sources.folders import Folder
 from shelfmart.warehouse import Warehouse
 from tests import awkward
 from tests.support import write_inputs
@@ -60,6 +63,26 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def stop_before(monkeypatch) -> Callable[[str], AbstractContextManager]:
+    """Expects a job to fail after it has written, but not yet published, rows of the named table."""
+    publish = Folder.make_marker
+
+    @contextmanager
+    def stopping(table: str) -> Iterator[None]:
+        def publish_or_stop(folder: Folder, name: str) -> None:
+            if folder.path.endswith(f"/{table}"):
+                raise OSError("stopped by the test")
+            publish(folder, name)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "make_marker", publish_or_stop)
+            with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
+                yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, tmp_path_factory) -> str:
     """A folder of input tables: the sample crawl, awkward made-up rows, or no rows at all."""
