@@ -26,11 +26,15 @@ from shelfmart.jobs import (
 from shelfmart.operators import search as book_search
 from shelfmart.operators.imputation import Pools, collect_pools
 from shelfmart.operators.quality import staging_rules
+from shelfmart.operators.star import DIMENSIONS
 from shelfmart.plans.index import QUERIES
 from shelfmart.schemas import CATALOG
 from shelfmart.session import build_session
 from shelfmart.sources import inputs
+from shelfmart.sources.csv_feed import read_csv_lines
 from shelfmart.sources.database import Database
+from shelfmart.sources.json_feed import read_json_files
+from shelfmart.sources.scratch import short_lived_scratch
 from shelfmart.sources.tables import Table
 from shelfmart.streaming import landing, link_fetches, price_drops, totals
 from shelfmart.streaming.batches import Progress
@@ -43,6 +47,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0, "help": "decides the stand-in values"},
     "--batch": {"type": int, "required": True, "help": "the batch to apply"},
     "--batches": {"type": int, "nargs": "+", "help": "the batches to load (default: all new ones)"},
+    "--files": {"help": "read these files instead of the input folder's table of them"},
     "--plain": {"action": "store_true", "help": "append records with a known url too"},
     "--table": {"default": "books", "help": "the database table to replace"},
     "--model": {"choices": models.MODELS, "required": True},
@@ -93,6 +98,14 @@ class Call:
     def pages(self) -> tuple[DataFrame, DataFrame]:
         return self.read("list_pages"), self.read("product_pages")
 
+    def csv_lines(self) -> DataFrame:
+        files = self.args.files
+        return read_csv_lines(self.spark, files) if files else self.read("csv_lines")
+
+    def json_files(self) -> DataFrame:
+        files = self.args.files
+        return read_json_files(self.spark, files) if files else self.read("json_snapshots")
+
     def pools(self) -> Pools:
         return collect_pools(self.read("fill_pools"))
 
@@ -161,38 +174,38 @@ def crawl_run_metrics(call: Call) -> Report:
     return crawl.write_crawl_log(runs, attempts, call.warehouse)
 
 
-@command(*_LOCATIONS, "--seed", "--now")
+@command(*_LOCATIONS, "--files", "--seed", "--now")
 def csv_clean_for_import(call: Call) -> Report:
     """Fill the missing values of CSV files with stand-ins and write a new CSV."""
     return feeds.csv_clean_for_import(
-        call.read("csv_lines"), call.warehouse, call.pools(), call.args.seed, call.now
+        call.csv_lines(), call.warehouse, call.pools(), call.args.seed, call.now
     )
 
 
-@command(*_LOCATIONS)
+@command(*_LOCATIONS, "--files")
 def csv_staging_refresh(call: Call) -> Report:
     """Replace staging by the content of CSV files."""
-    return feeds.csv_staging_refresh(call.read("csv_lines"), call.warehouse)
+    return feeds.csv_staging_refresh(call.csv_lines(), call.warehouse)
 
 
-@command(*_LOCATIONS, "--plain")
+@command(*_LOCATIONS, "--files", "--plain")
 def staging_append(call: Call) -> Report:
     """Append the records of JSON files to staging, refusing repeated urls."""
     call.open_staging()
-    return feeds.staging_append(call.read("json_snapshots"), call.warehouse, not call.args.plain)
+    return feeds.staging_append(call.json_files(), call.warehouse, not call.args.plain)
 
 
-@command(*_LOCATIONS)
+@command(*_LOCATIONS, "--files")
 def merge_snapshots(call: Call) -> Report:
     """Accumulate JSON files in one snapshot."""
-    return feeds.merge_snapshots(call.read("json_snapshots"), call.warehouse)
+    return feeds.merge_snapshots(call.json_files(), call.warehouse)
 
 
-@command(*_LOCATIONS, "--now")
+@command(*_LOCATIONS, "--files", "--now")
 def json_catalog_load(call: Call) -> Report:
     """Insert the books of JSON files whose url is new."""
     call.open_catalog()
-    return catalog.json_catalog_load(call.read("json_snapshots"), call.warehouse, call.now)
+    return catalog.json_catalog_load(call.json_files(), call.warehouse, call.now)
 
 
 @command(*_LOCATIONS, "--now")
@@ -369,6 +382,18 @@ def search(call: Call) -> DataFrame:
     return book_search.search_books(call.open_catalog(), *filters, matching)
 
 
+@command("--output")
+def compact(call: Call) -> Report:
+    """Merge the small writes of the tables that grow by appends; list folders no longer read."""
+    warehouse = call.warehouse
+    tables = [warehouse.staging, warehouse.catalog, warehouse.snapshot]
+    tables += [*map(warehouse.dimension, DIMENSIONS)]
+    for table in tables:
+        if len(table.locations()) > 1:
+            table.compact()
+    return {"superseded": [folder for table in tables for folder in table.superseded()]}
+
+
 @command("name", "--input", "--save")
 def query(call: Call) -> DataFrame | Report:
     """Run a ready-made query over the input tables, and show its first rows or save them all."""
@@ -394,10 +419,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its report as JSON."""
     args = _parser().parse_args(arguments)
-    outcome = args.run(Call(build_session(f"shelfmart {args.job}"), args))
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
-    elif isinstance(outcome, DataFrame):
-        outcome.show(_SHOWN_ROWS, truncate=40)
-    else:
-        print(json.dumps(outcome, ensure_ascii=False, default=str))
+    spark = build_session(f"shelfmart {args.job}")
+    with short_lived_scratch(spark):
+        outcome = args.run(Call(spark, args))
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()
+        elif isinstance(outcome, DataFrame):
+            outcome.show(_SHOWN_ROWS, truncate=40)
+        else:
+            print(json.dumps(outcome, ensure_ascii=False, default=str))

@@ -1,4 +1,4 @@
-"""Page elements as array columns, and the expressions that relate them to each other."""
+"""Page elements as array columns."""
 
 from collections.abc import Iterator, Mapping
 
@@ -21,15 +21,16 @@ _PAGES_AT_ONCE = 250
 
 def _elements_type(selector: Selector) -> ArrayType:
     positions = [StructField(name, IntegerType()) for name in ("start", "end", "parent")]
-    values = [StructField(name, StringType()) for name in ("text", *selector.attributes)]
-    return ArrayType(StructType(positions + values))
+    texts = ("text", "inner_text", *selector.attributes)
+    return ArrayType(StructType(positions + [StructField(name, StringType()) for name in texts]))
 
 
 def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Replace `html` by one array of elements per selector, reading each page once.
 
     An element has its `text`, with entities decoded and white space collapsed, the attributes that
-    its selector names, and its position. Scripts, styles and comments are not content.
+    its selector names, and its position: it holds the elements that begin between its `start` and
+    `end`, and siblings have the same `parent`. Scripts, styles and comments are not content.
     """
     kept = [field for field in pages.schema if field.name != "html"]
     added = [StructField(name, _elements_type(selector)) for name, selector in selectors.items()]
@@ -54,15 +55,3 @@ def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
 def first(elements: Column | str) -> Column:
     """The first element, or null."""
     return F.get(elements, 0)
-
-
-def inside(elements: Column | str, outer: Column) -> Column:
-    """The elements that lie within `outer`, at any depth."""
-    return F.filter(elements, lambda one: (one.start > outer.start) & (one.start < outer.end))
-
-
-def after(elements: Column | str, sibling: Column) -> Column:
-    """The elements that follow `sibling` under the same parent."""
-    return F.filter(
-        elements, lambda one: (one.parent == sibling.parent) & (one.start > sibling.start)
-    )

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from shelfmart.extraction.elements import first
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.extraction.raw_fields import extract_product_fields
+from shelfmart.functions.listings import LEAST_PRICE, MAX_KILOGRAMS
 from shelfmart.functions.numbers import or_zero
 from shelfmart.functions.text import contains_any_case, or_empty
 from shelfmart.schemas import LISTING, PRICE
 
 ACCEPTED = "accepted"
 
-# No book weighs more kilograms than this, so a greater number is in grams.
-_MAX_KILOGRAMS = 10
-
 
 def _typed(**values: Column) -> dict[str, Column]:
     """Numeric listing fields in their types; a value that is missing or doesn't fit is 0."""
@@ -52,7 +50,7 @@ def resolve_prices(raw: DataFrame) -> DataFrame:
     """
     numbers = F.transform(F.concat("price_texts", "fallback_price_texts"), _price_number)
     positive = F.filter(numbers, lambda number: number > 0)
-    in_dong = F.transform(positive, lambda n: F.when(n < 1000, n * 1000).otherwise(n))
+    in_dong = F.transform(positive, lambda n: F.when(n < LEAST_PRICE, n * 1000).otherwise(n))
     prices = _typed(
         original_price=F.coalesce(_price_number("old_price_text"), "found_price"),
         discount_price=F.coalesce(_price_number("current_price_text"), "found_price"),
@@ -76,7 +74,7 @@ def normalize_specs(raw: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> D
         return F.regexp_extract(value(label), r"^\d+$", 0)
 
     stated = _keep_only(value(layout.weight_label), "0-9.").try_cast("decimal(30,18)")
-    kilograms = F.expr(f"IF(weight > {_MAX_KILOGRAMS}, weight * 0.001, weight)")
+    kilograms = F.expr(f"IF(weight > {MAX_KILOGRAMS}, weight * 0.001, weight)")
     numbers = _typed(
         publish_year=whole_number(layout.year_label),
         page_count=whole_number(layout.pages_label),

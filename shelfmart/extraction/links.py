@@ -1,11 +1,12 @@
 """The product links on stored shelf pages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.extraction.elements import find_elements, first, inside
+from shelfmart.extraction.elements import find_elements
 from shelfmart.extraction.layouts import LIST_LAYOUT, ListLayout
-from shelfmart.extraction.markup import Selector
 from shelfmart.functions.text import contains_any_case
 from shelfmart.functions.urls import joined_url, without_dot_segments
 
@@ -16,18 +17,17 @@ def read_list_pages(pages: DataFrame, layout: ListLayout = LIST_LAYOUT) -> DataF
     An item's link is its first anchor, made absolute. Items whose first anchor is missing, empty
     or excluded give none; later anchors never stand in.
     """
-    selectors = {"items": layout.item, "anchors": Selector("a", attributes=("href",))}
-    hrefs = F.transform("items", lambda item: first(inside("anchors", item)).href)
-    trimmed = F.transform(hrefs, lambda href: F.regexp_replace(href, r"(?U)^\s+|\s+\z", ""))
+    items = replace(layout.item, inner="a", attributes=("href",))
+    trimmed = F.transform("items.href", lambda href: F.regexp_replace(href, r"(?U)^\s+|\s+\z", ""))
     given = F.filter(trimmed, lambda href: href != "")
     absolute = F.transform(given, lambda href: joined_url(F.col("url"), href))
     links = F.transform(absolute, without_dot_segments)
     if layout.excluded_word:
         links = F.filter(links, lambda link: ~contains_any_case(link, layout.excluded_word))
     return (
-        find_elements(pages, selectors)
+        find_elements(pages, {"items": items})
         .withColumns({"items_found": F.size("items").cast("bigint"), "links": links})
-        .drop("url", *selectors)
+        .drop("url", "items")
     )
 
 

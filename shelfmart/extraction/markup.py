@@ -5,11 +5,13 @@ standard library, so that it can be sent to executors that don't have the packag
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import entities, unescape
+from operator import attrgetter
 
 # Everything that isn't text. The groups are the name of a script or style, and a tag's inside.
 _MARKUP = re.compile(
@@ -39,6 +41,8 @@ _ENDS = {
 # An element stays open if one of these has begun inside it.
 _SHIELDS = {"li": ("ul", "ol", "table")}
 
+_start = attrgetter("start")
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -47,6 +51,7 @@ class Selector:
     `css` may use `*`, `tag`, `.class`, `#id`, `[a]`, `[a=v]`, `[a^=v]` and the descendant
     combinator. `lead` must occur in the element's first direct piece of text, and `containing` in
     its whole text. With `parent`, the element's parent is reported instead, if it has that tag.
+    With `inner`, the first such element inside it supplies `inner_text` and the attributes.
     """
 
     css: str
@@ -54,6 +59,7 @@ class Selector:
     lead: str = ""
     containing: str = ""
     parent: str = ""
+    inner: str = ""
 
     def __post_init__(self):
         if not self.css.strip() or _CSS_TEST.sub("", self.css).strip(" *"):
@@ -84,12 +90,13 @@ class ElementFinder:
 
     def __init__(self, selectors: Sequence[Selector]):
         self._selectors = [(selector, selector.css.split()) for selector in selectors]
-        self._steps = {step: _CSS_TEST.findall(step) for _, css in self._selectors for step in css}
+        steps = " ".join(f"{selector.css} {selector.inner}" for selector in selectors).split()
+        self._steps = {step: _CSS_TEST.findall(step) for step in steps}
         # Pages of one shop repeat most of their tags.
         self._tag = lru_cache(maxsize=4096)(self._read_tag)
 
     def find(self, html: str | None) -> list[list[tuple]]:
-        """Per selector, in document order: start, end, parent's start, text and attributes."""
+        """Per selector, in document order: start, end, parent's start, both texts, attributes."""
         pieces = _MARKUP.split(html or "")
         texts = [unescape(text) if "&" in text else text for text in pieces[::3]]
         by_step = self._elements_by_step(pieces[2::3], texts)
@@ -97,25 +104,25 @@ class ElementFinder:
         def text_of(element: _Element) -> str:
             return " ".join("".join(texts[element.start : element.end]).split())
 
+        def reported(hit: _Element, selector: Selector) -> tuple:
+            source = _first_inside(hit, by_step[selector.inner]) if selector.inner else hit
+            inner_text = text_of(source) if source and selector.inner else None
+            attributes = [source and source.tag.attributes.get(key) for key in selector.attributes]
+            return hit.start, hit.end, hit.parent.start, text_of(hit), inner_text, *attributes
+
         found = []
-        for selector, (*ancestors, last) in self._selectors:
-            hits = by_step.get(last, ())
-            if ancestors:
-                hits = [hit for hit in hits if _descends_from(hit, ancestors)]
+        for selector, css in self._selectors:
+            hits = by_step[css[-1]]
+            if len(css) > 1:
+                hits = [hit for hit in hits if _descends_from(hit, css[:-1])]
             if selector.lead:
                 hits = [hit for hit in hits if selector.lead in hit.lead]
             if selector.containing:
                 hits = [hit for hit in hits if selector.containing in text_of(hit)]
             if selector.parent:
                 parents = {hit.parent for hit in hits if hit.parent.tag.name == selector.parent}
-                hits = sorted(parents, key=lambda parent: parent.start)
-            found.append(
-                [
-                    (hit.start, hit.end, hit.parent.start, text_of(hit))
-                    + tuple(map(hit.tag.attributes.get, selector.attributes))
-                    for hit in hits
-                ]
-            )
+                hits = sorted(parents, key=_start)
+            found.append([reported(hit, selector) for hit in hits])
         return found
 
     def _elements_by_step(self, tags: list[str | None], texts: list[str]) -> dict[str, list]:
@@ -183,6 +190,11 @@ def _shielded(element: _Element, open_by_name: dict[str, list[_Element]]) -> boo
     return any(opened and opened[-1].start > element.start for opened in shields)
 
 
+def _first_inside(outer: _Element, candidates: list[_Element]) -> _Element | None:
+    index = bisect_right(candidates, outer.start, key=_start)
+    return next((one for one in candidates[index : index + 1] if one.start < outer.end), None)
+
+
 def _descends_from(element: _Element, steps: list[str]) -> bool:
     missing = len(steps)
     while missing and (element := element.parent):

@@ -1,12 +1,13 @@
 """The texts on a product page that its listing is made from, before any of them is parsed."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.extraction.elements import after, find_elements, first, inside
+from shelfmart.extraction.elements import find_elements, first
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.extraction.markup import Selector
 
@@ -34,23 +35,13 @@ def _crumbs(layout: ProductLayout) -> _Part:
 
 def _specs(_layout: ProductLayout) -> _Part:
     """Each header cell that has a later data cell in its row: label, value and first div."""
-    pairs = F.transform(
-        "headers",
-        lambda th: F.struct(th.text.alias("label"), first(after("cells", th)).alias("cell")),
-    )
-    specs = F.transform(
-        F.filter(pairs, lambda pair: F.isnotnull(pair.cell)),
-        lambda pair: F.struct(
-            pair.label.alias("label"),
-            pair.cell.text.alias("value"),
-            first(inside("cell_divs", pair.cell)).text.alias("first_div"),
-        ),
-    )
-    selectors = {
-        "headers": Selector("th"),
-        "cells": Selector("td"),
-        "cell_divs": Selector("td div"),
-    }
+    specs = F.expr("""
+        array_compact(transform(headers, th -> get(transform(
+            filter(cells, td -> td.parent = th.parent AND td.start > th.start),
+            td -> struct(th.text AS label, td.text AS value, td.inner_text AS first_div)
+        ), 0)))
+    """)
+    selectors = {"headers": Selector("th"), "cells": Selector("td", inner="div")}
     return _Part(selectors, {"specs": specs})
 
 
@@ -82,17 +73,15 @@ def _prices(layout: ProductLayout) -> _Part:
 def _parties(layout: ProductLayout) -> _Part:
     """The text of each party block, and its parts: the texts of its spans and first link."""
     selectors = {
-        "blocks": layout.parties,
-        "block_spans": Selector(f"{layout.parties.css} span"),
-        "block_links": Selector(f"{layout.parties.css} a"),
+        "blocks": replace(layout.parties, inner="a"),
+        "spans": Selector(f"{layout.parties.css} span"),
     }
-    parts = F.transform(
-        "blocks",
-        lambda block: F.struct(
-            inside("block_spans", block).text.alias("spans"),
-            first(inside("block_links", block)).text.alias("link"),
-        ),
-    )
+    parts = F.expr("""
+        transform(blocks, block -> struct(
+            filter(spans, one -> one.start > block.start AND one.start < block.end).text AS spans,
+            block.inner_text AS link
+        ))
+    """)
     return _Part(selectors, {"party_blocks": F.col("blocks.text"), "party_parts": parts})
 
 

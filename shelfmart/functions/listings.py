@@ -11,6 +11,10 @@ UNCATEGORIZED = "Không phân loại"
 
 BESTSELLER_UNITS = 1000
 
+# No book costs fewer dong or weighs more kilograms: such numbers are in thousands, or in grams.
+LEAST_PRICE = 1000
+MAX_KILOGRAMS = 10
+
 
 def product_key() -> Column:
     """The identity of a product; null without a title. A null detail equals '' or 0."""

@@ -65,4 +65,5 @@ def slugify(text: Column | str) -> Column:
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(*names), "")

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import total, total_money
@@ -45,10 +45,10 @@ DASHBOARD_TABLES = {
 
 
 class Bundle:
-    """CSV datasets in one folder that is named after the run. It is complete once it has a manifest."""
+    """CSV datasets in a folder named after their run. It is complete once it has a manifest."""
 
-    def __init__(self, warehouse: Warehouse, location: str):
-        self.spark, self.location = warehouse.spark, location
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
         self.run_stamp = location.rsplit("/", 1)[1]
         self.manifest = Table(self.spark, f"{location}/manifest")
 
@@ -58,7 +58,7 @@ class Bundle:
         runs = Folder(warehouse.spark, f"{warehouse.root}/exports/{name}")
         while runs.glob(now.strftime(RUN_STAMP_FORMAT)):
             now += timedelta(seconds=1)
-        return cls(warehouse, f"{runs.path}/{now.strftime(RUN_STAMP_FORMAT)}")
+        return cls(warehouse.spark, f"{runs.path}/{now.strftime(RUN_STAMP_FORMAT)}")
 
     def write(self, datasets: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the datasets side by side, and return them as read back."""
@@ -83,16 +83,20 @@ class Bundle:
 def catalog_exports(warehouse: Warehouse) -> dict[str, Table]:
     """The catalog's exports by file format."""
     return {
-        file_format.name: warehouse.table(f"exports/catalog_{file_format.name}", LISTING, file_format)
-        for file_format in (JSON_LINES, CSV)
+        kind.name: warehouse.table(f"exports/catalog_{kind.name}", LISTING, kind)
+        for kind in (JSON_LINES, CSV)
     }
 
 
 def export_catalog(catalog: DataFrame, warehouse: Warehouse) -> Report:
     """Export the listing fields of every book as JSON and as CSV, in place of earlier exports."""
-    exports = catalog_exports(warehouse)
-    writes = [partial(table.replace, catalog) for table in exports.values()]
-    exported, *_ = concurrently(warehouse.spark, catalog.count, *writes)
+    exports, exported = catalog_exports(warehouse), catalog.count()
+
+    def audit(written: DataFrame) -> None:
+        require_count(written.count(), exported, "exported rows")
+
+    writes = [partial(table.replace, catalog, audit) for table in exports.values()]
+    concurrently(warehouse.spark, *writes)
     locations = {f"{name}_location": table.locations()[0] for name, table in exports.items()}
     return {"exported_rows": exported} | locations
 

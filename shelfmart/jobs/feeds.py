@@ -82,13 +82,15 @@ def csv_clean_for_import(
 def staging_append(files: DataFrame, warehouse: Warehouse, unique_url: bool = True) -> Report:
     """Append the records of JSON files to staging, and store what happened to each.
 
-    With `unique_url`, a record whose url is staged already, or came earlier in the feed, is refused.
+    With `unique_url`, a record is refused if its url is staged already or came earlier in the feed.
     Staged rows remember their file and position, so a rerun appends none of them again.
     """
     records, report = accept_json_files(files, warehouse)
     staged = warehouse.staging.read()
     if unique_url:
-        from_elsewhere = staged.join(files.select("snapshot_id"), "snapshot_id", "left_anti")
+        from_files = staged.where("snapshot_id IS NOT NULL")
+        other_files = from_files.join(files, "snapshot_id", "left_anti")
+        from_elsewhere = staged.where("snapshot_id IS NULL").unionByName(other_files)
         records = materialize(with_append_outcome(records, from_elsewhere, RECORD_KEY))
     else:
         records = records.withColumn("outcome", F.lit(APPENDED))

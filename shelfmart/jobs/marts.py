@@ -10,6 +10,7 @@ from shelfmart.jobs.audits import require_unique
 from shelfmart.jobs.star import fill_calendar_columns
 from shelfmart.operators import marts
 from shelfmart.operators.reconciliation import figure_differences, listing_fates
+from shelfmart.operators.sketches import distinct_summaries
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 
@@ -52,8 +53,15 @@ def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int
     return {"rebuilt_months": [f"{year}-{month:02d}" for year, month in months]}
 
 
+def summarize_batches(listings: DataFrame, warehouse: Warehouse) -> Report:
+    """Store the sketches of the batches in the listings, and keep those of all other batches."""
+    table, summaries = warehouse.distinct_summaries, distinct_summaries(listings)
+    others = table.read().join(listings.select("batch_id").distinct(), "batch_id", "left_anti")
+    return {"summaries": table.replace(others.unionByName(summaries)).count()}
+
+
 def reconcile(listings: DataFrame, warehouse: Warehouse) -> Report:
-    """Store the fate of the staged rows, and every figure in which fact or mart disagree with it."""
+    """Store the fate of the staged rows, and each figure in which fact or mart differ from it."""
     fates = warehouse.table(FATES_REPORT).replace(listing_fates(listings))
     differences = figure_differences(fates, warehouse.fact.read(), warehouse.sales_mart.read())
     return {"differences": warehouse.table(DIFFERENCES_REPORT).replace(differences).count()}

@@ -58,12 +58,12 @@ def validated_listings(warehouse: Warehouse) -> Table:
 
 
 def validate_staging(listings: DataFrame, warehouse: Warehouse) -> Report:
-    """Pass valid listings unchanged and quarantine the rest with their reasons, in a single write."""
+    """Pass valid listings unchanged and quarantine the rest with their reasons, in one write."""
     verdict = F.when(F.col("is_valid"), "valid").otherwise("quarantined")
     judged = quality.validate_listings(listings).withColumn("verdict", verdict)
     stored = validated_listings(warehouse).replace(judged)
 
-    outcomes = stored.select("batch_id", F.explode(F.array_append("reasons", verdict)).alias("reason"))
+    outcomes = stored.withColumn("reason", F.explode(F.array_append("reasons", verdict)))
     counts = outcomes.groupBy("batch_id", "reason").agg(F.count("*").alias("listings"))
     reported = warehouse.table(REASONS_REPORT).replace(counts)
     return dict(reported.groupBy("reason").agg(F.sum("listings")).collect())

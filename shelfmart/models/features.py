@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmart.functions.listings import LEAST_PRICE
+
 
 def log_ratio(value: Column, typical: float) -> Column:
     """The logarithm of a positive value relative to a typical one, which keeps inputs near 0."""
@@ -14,7 +16,7 @@ def log_ratio(value: Column, typical: float) -> Column:
 def list_price() -> Column:
     """The greater of both prices, corrected where it was scraped in thousands."""
     price = F.greatest("original_price", "discount_price").cast("double")
-    return F.when(price < 1000, price * 1000).otherwise(price)
+    return F.when(price < LEAST_PRICE, price * 1000).otherwise(price)
 
 
 def with_unknown_flags(numbers: Mapping[str, Column]) -> dict[str, Column]:

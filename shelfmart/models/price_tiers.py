@@ -8,16 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfmart.functions.listings import LEAST_PRICE
 from shelfmart.operators.cleaning import with_effective_price
 
 MAX_BINS = 2048
 
-# Lower prices were scraped in thousands.
-LEAST_PRICE = 1000
-
 
 def _histogram(prices: DataFrame) -> list[Row]:
-    """Rising bins with `lowest` price, `books` and `log_sum`: one per price, if that is few enough."""
+    """Rising bins with `lowest` price, `books` and `log_sum`. Few prices get a bin each."""
     log_price = F.log("price")
 
     def bins(key: Column) -> list[Row]:
@@ -72,4 +70,5 @@ def learn_price_tiers(catalog: DataFrame, tiers: int = 5) -> DataFrame:
             reached = F.col("price") >= bins[start].lowest
             tier_no = F.when(reached, number).otherwise(tier_no)
             tier_price = F.when(reached, float(mean)).otherwise(tier_price)
-    return prices.select("id_book", "price", tier_no.alias("tier_no"), tier_price.alias("tier_price"))
+    tier = {"tier_no": tier_no, "tier_price": tier_price}
+    return prices.select("id_book", "price").withColumns(tier)

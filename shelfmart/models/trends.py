@@ -73,7 +73,8 @@ def forecast_category_sales(mart: DataFrame, ahead: int = 3, least_months: int =
         .withColumn("last_month", series.select(F.max("month")).scalar())
     )
     return (
-        lines.withColumn("month", F.expr(f"explode(sequence(last_month + 1, last_month + {ahead}))"))
+        lines.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+        .withColumn("month", F.expr("last_month + step"))
         .withColumns(month_of_index(F.col("month")))
         .selectExpr(
             "category",

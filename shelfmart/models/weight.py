@@ -5,11 +5,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.listings import MAX_KILOGRAMS
 from shelfmart.models.features import list_price, log_ratio, with_unknown_flags
 from shelfmart.models.holdout import IS_TEST, IS_TRAIN, with_row_use
 
 # In kilograms. A greater stored weight is in grams by mistake, and isn't learned from.
-LIGHTEST, HEAVIEST = 0.001, 10.0
+LIGHTEST, HEAVIEST = 0.001, float(MAX_KILOGRAMS)
 
 
 def _inputs() -> dict[str, Column]:

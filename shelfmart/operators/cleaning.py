@@ -6,7 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.listings import UNCATEGORIZED, UNKNOWN_NAME, effective_price
+from shelfmart.functions.listings import (
+    LEAST_PRICE,
+    MAX_KILOGRAMS,
+    UNCATEGORIZED,
+    UNKNOWN_NAME,
+    effective_price,
+)
 from shelfmart.functions.numbers import parse_number, to_number
 from shelfmart.functions.text import names_that_hold, or_empty
 from shelfmart.functions.times import parse_time, wall_clock
@@ -108,6 +114,31 @@ def replace_missing(
     return rows.withColumns({name: replaced(name) for name in defaults})
 
 
+def correct_misreads(listings: DataFrame) -> DataFrame:
+    """Undo the scraper's known slips, and name the `corrected_fields`. Nothing is invented.
+
+    A price below 1000 dong was read in thousands, and a weight above 10 in grams. The percent is
+    worked out from the two prices, because scraping keeps its sign and loses its decimal point.
+    """
+
+    def rescaled(field: str, slipped: str, factor: str) -> Column:
+        return F.expr(f"IF({slipped}, {field} * {factor}, {field})").cast(LISTING[field])
+
+    original, selling = (
+        rescaled(price, f"{price} > 0 AND {price} < {LEAST_PRICE}", "1000")
+        for price in ("original_price", "discount_price")
+    )
+    depth = F.when((selling > 0) & (selling <= original), (original - selling) * 100 / original)
+    corrected = {
+        "original_price": original,
+        "discount_price": selling,
+        "discount_percent": F.coalesce(depth.cast(LISTING["discount_percent"]), "discount_percent"),
+        "weight": rescaled("weight", f"weight > {MAX_KILOGRAMS}", "0.001"),
+    }
+    changed = names_that_hold({name: value != F.col(name) for name, value in corrected.items()})
+    return listings.withColumns({**corrected, "corrected_fields": changed})
+
+
 def with_effective_price(listings: DataFrame) -> DataFrame:
     """Add `price`: the selling price if there is one, else the list price."""
     return listings.withColumn("price", effective_price())

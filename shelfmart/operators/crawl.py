@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from shelfmart.extraction.fields import ACCEPTED
 from shelfmart.extraction.links import one_row_per_link
 from shelfmart.functions.numbers import ratio
-from shelfmart.functions.times import seconds_between, wall_clock
+from shelfmart.functions.times import MONTH, month_columns, seconds_between, wall_clock
+from shelfmart.operators.cleaning import default_value
 from shelfmart.operators.keyed import last_per_key, lookup
 from shelfmart.operators.ordered import slice_in_order, with_running
+from shelfmart.schemas import LISTING
 
 LINK_KEY = ["run_id", "page_no", "link_no"]
 
+_NOT_READ_FROM_PAGES = ("category_1", "rating_count", "language", "url", "time_collect")
+
 
 def follow_links(read_pages: DataFrame, listings: DataFrame) -> DataFrame:
     """Join each link to the listing from the last fetch of its url in the same run.
@@ -145,6 +149,24 @@ def crawl_run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def extraction_coverage(listings: DataFrame) -> DataFrame:
+    """Per month and field: the share of accepted pages on which the field was found.
+
+    A field that isn't found never rejects its page, so a change in the shop's markup shows only
+    here, as a share that falls.
+    """
+    fields = [name for name in LISTING if name not in _NOT_READ_FROM_PAGES]
+    found = [F.count_if(F.col(name) != default_value(name)).alias(name) for name in fields]
+    return (
+        listings.where(F.col("status") == ACCEPTED)
+        .withColumns(month_columns())
+        .groupBy(*MONTH)
+        .agg(F.count("*").alias("pages"), *found)
+        .unpivot([*MONTH, "pages"], fields, "field_name", "pages_with_field")
+        .withColumn("coverage", F.expr("pages_with_field / pages"))
+    )
+
+
 def recrawl_queue(
     catalog: DataFrame, listings: DataFrame, attempts: DataFrame, stale_before: datetime
 ) -> DataFrame:

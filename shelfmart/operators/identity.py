@@ -65,7 +65,7 @@ def _edition_kind(title: Column) -> Column:
 
 
 def _described(catalog: DataFrame) -> DataFrame:
-    """Take each title apart. A boxed set of several works belongs to the one that it names first."""
+    """Take each title apart. A boxed set of several works belongs to the one it names first."""
     folded = F.trim(F.regexp_replace(fold(or_empty("title")), r"(?U)\s+", " "))
     unboxed = F.regexp_replace("folded", rf"^(?:{_BOXED_SET})\b\W*(.*?)(?: \+ .*)?$", "$1")
     main_title = hyphenate(F.regexp_replace(unboxed, f"(?<=.){_NOTE_START}.*", ""))
@@ -84,7 +84,7 @@ def _described(catalog: DataFrame) -> DataFrame:
 
 
 def match_book_editions(catalog: DataFrame) -> DataFrame:
-    """Give every book the `work_id` that it shares with its other editions, and its kind of edition.
+    """Give every book its kind of edition, and the `work_id` that all its editions share.
 
     Books are linked if they have the same product page, or the same main title and volume and an
     author in common. They are also linked by a distinctive title once notes on the edition are

@@ -38,7 +38,7 @@ SOLD_LABEL_PREFIX = "Đã bán "
 
 
 def collect_pools(fill_pools: DataFrame) -> Pools:
-    """The sorted stand-in texts per field. They become part of the plan, so their size is checked."""
+    """The sorted stand-in texts per field. They go into the plan, so their number is checked."""
     usable = fill_pools.where(F.col("field_name").isin(*POOLED_FIELDS))
     rows = usable.select("field_name", "fill_value").take(MAX_POOL_VALUES + 1)
     if len(rows) > MAX_POOL_VALUES:

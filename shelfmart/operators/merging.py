@@ -53,7 +53,7 @@ def upsert_catalog(catalog: DataFrame, listings: DataFrame, now: datetime) -> Da
 
     is_stale = F.expr("news IS NOT NULL AND coalesce(time_collect < news.time_collect, true)")
     changes = {name: F.expr(f"IF(is_stale, news.{name}, {name})") for name in LISTING}
-    changes["updated_at"] = F.when(F.col("is_stale"), wall_clock(now)).otherwise(F.col("updated_at"))
+    changes["updated_at"] = F.coalesce(F.when(F.col("is_stale"), wall_clock(now)), "updated_at")
     changes["merge_action"] = F.expr("IF(is_stale, 'updated', 'kept')")
     stored = (
         catalog.join(newest.select("url", F.struct(*LISTING).alias("news")), "url", "left")

@@ -82,20 +82,25 @@ def shift_above(existing: DataFrame, id_column: str, new: DataFrame, number: str
     return F.greatest(highest_id(existing, id_column) + 1 - lowest, F.lit(0))
 
 
-def assign_surrogate_keys(
-    new: DataFrame, existing: DataFrame, order: Sequence[str], id_column: str
-) -> DataFrame:
-    """Number the new rows without gaps, in `order`, starting above every existing id.
+def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Put a `number` column first that counts the rows from 1 in `order`.
 
-    If `order` is unique, the ids depend neither on partitioning nor on retried tasks.
+    If `order` is unique, the numbers depend neither on partitioning nor on retried tasks.
     """
-    in_order = _in_slices(new, order).sortWithinPartitions(*order)
+    in_order = _in_slices(rows, order).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
-    # One row per slice. Places are consecutive within a slice, so a shift turns them into ids.
+    # One row per slice. Places are consecutive within a slice, so a shift turns them into numbers.
     slices = placed.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    last_id = highest_id(existing, id_column) + F.sum("size").over(Window.orderBy(SLICE))
-    shifts = slices.select(SLICE, (last_id - F.col("last")).alias("shift"))
+    last_number = F.sum("size").over(Window.orderBy(SLICE))
+    shifts = slices.select(SLICE, (last_number - F.col("last")).alias("shift"))
     return placed.join(F.broadcast(shifts), SLICE).select(
-        F.expr("place + shift").alias(id_column),
-        *[name for name in new.columns if name != id_column],
+        F.expr("place + shift").alias(number), *rows.drop(number).columns
     )
+
+
+def assign_surrogate_keys(
+    new: DataFrame, existing: DataFrame, order: Sequence[str], id_column: str
+) -> DataFrame:
+    """Give the new rows ids without gaps, in `order`, starting above every existing id."""
+    numbered = number_rows(new, order, id_column)
+    return numbered.withColumn(id_column, F.col(id_column) + highest_id(existing, id_column))

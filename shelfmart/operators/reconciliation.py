@@ -33,7 +33,8 @@ def listing_fates(listings: DataFrame) -> DataFrame:
 
 
 def figure_differences(fates: DataFrame, fact: DataFrame, mart: DataFrame) -> DataFrame:
-    """The figures whose `staged` and `loaded` values differ: per batch of the fact, and the mart's."""
+    """The figures of each fact batch, and of the mart, whose `staged` and `loaded` differ."""
+    mart_figures = mart.withColumnRenamed("record_count", "listings")
     all_batches = F.lit(None).cast("bigint").alias("batch_id")
     staged = stacked(
         "table_name",
@@ -43,7 +44,7 @@ def figure_differences(fates: DataFrame, fact: DataFrame, mart: DataFrame) -> Da
     loaded = stacked(
         "table_name",
         fact_book_sales=fact.groupBy("batch_id").agg(*_figures()),
-        sales_mart=mart.withColumnRenamed("record_count", "listings").select(all_batches, *_FIGURES),
+        sales_mart=mart_figures.select(all_batches, *_FIGURES),
     )
     return (
         stacked("side", staged=staged, loaded=loaded)

@@ -10,6 +10,7 @@ from shelfmart.functions.urls import url_slug
 from shelfmart.operators.cleaning import with_effective_price
 
 SUMMARY_COLUMNS = {
+    "batch_id": "bigint",
     "collect_year": "int",
     "collect_month": "int",
     "category_1": "string",
@@ -28,11 +29,11 @@ _MERGE_GROUPS = 256
 
 
 def distinct_summaries(listings: DataFrame) -> DataFrame:
-    """Per month and top-level category: listings, and mergeable sketches of books and authors."""
+    """Per batch, month and top category: listings, and mergeable sketches of books and authors."""
     return (
         listings.where("time_collect IS NOT NULL AND category_1 IS NOT NULL")
         .withColumns(month_columns())
-        .groupBy(*MONTH, "category_1")
+        .groupBy("batch_id", *MONTH, "category_1")
         .agg(
             F.count("*").alias("listings"),
             F.hll_sketch_agg(url_slug(), _REGISTER_BITS).alias("books"),

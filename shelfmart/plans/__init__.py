@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of the input tables and gives a DataFrame.
+"""Ready-made queries: functions from a session and the folder of the input tables to a DataFrame.
 
 A query that stands for a job runs that job against a new warehouse in the session's checkpoint
 folder and returns what the job stored, so it shows the job's effect without changing any table.

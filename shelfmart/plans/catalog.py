@@ -1,6 +1,7 @@
 """Queries that load, repair, summarise, search and export the catalog."""
 
-import uuid
+import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,11 +132,12 @@ def export_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the catalog report: its three datasets and the books that they cover."""
     warehouse = Warehouse.in_scratch(spark)
     report = exports.export_catalog_report(_catalog(spark, data_dir), warehouse, AS_OF)
-    return exports.Bundle(warehouse, report["location"]).manifest.read()
+    return exports.Bundle(spark, report["location"]).manifest.read()
 
 
 def database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as read back from a new table in the session's database."""
-    database, table = Database.from_session(spark), f"catalog_copy_{uuid.uuid4().hex}"
+    """The catalog as read back from the session's database, which gets a table per input folder."""
+    database = Database.from_session(spark)
+    table = f"catalog_copy_{zlib.crc32(os.fsencode(data_dir))}"
     exports.jdbc_copy(_catalog(spark, data_dir), database, table)
     return database.read_table(spark, table, CATALOG, split_by="id_book")

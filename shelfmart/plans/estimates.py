@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.jobs import models as model_jobs
+from shelfmart.jobs.marts import summarize_batches
 from shelfmart.models import price_tiers, trends
 from shelfmart.operators import sketches
 from shelfmart.operators.marts import sales_mart_from_listings
@@ -22,9 +23,9 @@ def _predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct books and authors per month, year and category, from stored summaries."""
-    summaries = sketches.distinct_summaries(_listings(spark, data_dir))
-    stored = Warehouse.in_scratch(spark).distinct_summaries.replace(summaries)
-    return sketches.approx_distinct_counts(stored)
+    warehouse = Warehouse.in_scratch(spark)
+    summarize_batches(_listings(spark, data_dir), warehouse)
+    return sketches.approx_distinct_counts(warehouse.distinct_summaries.read())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

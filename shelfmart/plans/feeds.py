@@ -73,6 +73,13 @@ def replace_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("ingest_seq", *cleaning.REPORTING_DEFAULTS)
 
 
+def correct_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, percent and weight of staged listings, with the scraper's known slips undone."""
+    corrected = cleaning.correct_misreads(read_input(spark, data_dir, "staging_books"))
+    numbers = ["original_price", "discount_price", "discount_percent", "weight"]
+    return corrected.select("ingest_seq", *numbers, "corrected_fields")
+
+
 def impute_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged listings with seeded stand-ins for their missing values."""
     listings = read_input(spark, data_dir, "staging_books")

@@ -95,3 +95,26 @@ SELECT ingest_seq,
     nullif(page_count, 0) AS page_count, nullif(weight, 0) AS weight
 FROM staging_books
 """
+
+CORRECT_MISREADS = """
+WITH corrected AS (
+    SELECT *,
+        original_price * if(original_price BETWEEN 0 AND 999.99, 1000, 1) AS listed,
+        discount_price * if(discount_price BETWEEN 0 AND 999.99, 1000, 1) AS selling,
+        CASE WHEN selling > 0 AND selling <= listed
+            THEN ((listed - selling) * 2000000 + listed * 100)::HUGEINT
+                // (listed * 200)::HUGEINT * 0.01
+            ELSE discount_percent END AS depth,
+        round(weight * if(weight > 10, 0.001, 1), 3) AS kilograms
+    FROM staging_books
+)
+SELECT ingest_seq, listed AS original_price, selling AS discount_price, depth AS discount_percent,
+    kilograms AS weight,
+    list_filter([
+        CASE WHEN listed <> original_price THEN 'original_price' END,
+        CASE WHEN selling <> discount_price THEN 'discount_price' END,
+        CASE WHEN depth <> discount_percent THEN 'discount_percent' END,
+        CASE WHEN kilograms <> weight THEN 'weight' END
+    ], lambda field: field IS NOT NULL) AS corrected_fields
+FROM corrected
+"""

@@ -77,7 +77,8 @@ SELECT slug, (row_number() OVER book)::INT AS spell_no, discount_price, first_se
     observations, lag(discount_price) OVER book AS previous_price,
     (discount_price - previous_price)::DOUBLE / previous_price::DOUBLE AS change_ratio,
     coalesce(
-        discount_price < min(discount_price) OVER (book ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW),
+        discount_price
+            < min(discount_price) OVER (book ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW),
         true
     ) AS is_lowest_yet
 FROM spells WINDOW book AS (PARTITION BY slug ORDER BY first_place)

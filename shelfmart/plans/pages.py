@@ -125,6 +125,11 @@ def pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("fetch_id", "status", *LISTING)
 
 
+def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and field: the share of accepted pages on which the field was found."""
+    return crawl.extraction_coverage(fields.pages_to_listings(_product_pages(spark, data_dir)))
+
+
 def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the crawl job puts into an empty staging table."""
     warehouse = Warehouse.in_scratch(spark)
@@ -165,7 +170,7 @@ def pages_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     report = chain.pages_to_reports(
         _list_pages(spark, data_dir), _product_pages(spark, data_dir), warehouse, AS_OF
     )
-    exported = Bundle(warehouse, report["bi_export"]["location"]).read_text("sales_data")
+    exported = Bundle(spark, report["bi_export"]["location"]).read_text("sales_data")
     return exported.groupBy(*[F.col(name).cast("int") for name in MONTH], "category").agg(
         total(F.col("total_sold").cast("bigint")).alias("total_sold"),
         total_money(F.col("total_revenue").cast(REVENUE)).alias("total_revenue"),

@@ -63,7 +63,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, listings = Warehouse.in_scratch(spark), _listings(spark, data_dir)
     batch_id = last_batch_id(listings)
     in_batch = F.col("batch_id") == batch_id
-    earlier = warehouse.sales_mart.replace(marts.sales_mart_from_listings(listings.where(~in_batch)))
+    earlier_mart = marts.sales_mart_from_listings(listings.where(~in_batch))
+    earlier = warehouse.sales_mart.replace(earlier_mart)
     mart_jobs.apply_batch_to_mart(listings, warehouse, batch_id)
 
     batch_sales = listings.where(in_batch & feeds_mart()).withColumns(month_columns())
@@ -97,7 +98,7 @@ def export_bi_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the five CSV datasets that feed the BI dashboards."""
     warehouse = Warehouse.in_scratch(spark)
     report = exports.export_bi_bundle(materialize(sales_mart(spark, data_dir)), warehouse, AS_OF)
-    return exports.Bundle(warehouse, report["location"]).manifest.read()
+    return exports.Bundle(spark, report["location"]).manifest.read()
 
 
 def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,8 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty mart rows with most units and the ten with most revenue."""
     mart = sales_mart(spark, data_dir)
-    return stacked("ranking", units=reports.top_books(mart), revenue=reports.top_revenue_books(mart))
+    by_units, by_revenue = reports.top_books(mart), reports.top_revenue_books(mart)
+    return stacked("ranking", units=by_units, revenue=by_revenue)
 
 
 def top_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +182,8 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_authors_and_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling authors and the fifteen largest categories, in one table."""
-    mart = sales_mart(spark, data_dir)
+    needed = ["author_name", "category_2", "total_sold", "total_revenue"]
+    mart = materialize(sales_mart(spark, data_dir).select(*needed))
     return stacked(
         "ranking",
         authors=reports.top_authors(mart).withColumnRenamed("author_name", "label"),

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.jobs.star import batch_ids_of, fill_calendar_columns, load_dimension, load_star
-from shelfmart.operators import calendar, profiles, star
+from shelfmart.operators import calendar, ordered, profiles, star
 from shelfmart.sources.inputs import read_input
 from shelfmart.warehouse import Warehouse
 
@@ -38,6 +38,13 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact by itself: six foreign keys and six measures per staged listing."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_star(_listings(spark, data_dir), warehouse)
+    return warehouse.fact.read()
+
+
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and new members per batch, after three loads and a replay of the last batch."""
     warehouse, listings = Warehouse.in_scratch(spark), _listings(spark, data_dir)
@@ -59,6 +66,13 @@ def load_dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.read().selectExpr("author_name", "author_id", previous_id)
 
 
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged authors that aren't stored, with ids that follow the stored ones without gaps."""
+    stored = read_input(spark, data_dir, "stored_authors")
+    names = star.new_members(star.AUTHOR, _listings(spark, data_dir), stored).select("author_name")
+    return ordered.assign_surrogate_keys(names, stored, ["author_name"], "author_id")
+
+
 def load_dim_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher dimension: one member per trimmed name."""
     return _members(spark, data_dir, star.PUBLISHER)

@@ -26,6 +26,12 @@ LEFT JOIN staging_books p ON p.ingest_seq = l.product_first_seq
 LEFT JOIN staging_books c ON c.ingest_seq = l.category_first_seq
 """
 
+LOAD_FACT = f"""
+SELECT fact_id, batch_id, category_id, supplier_id, publisher_id, author_id, product_id, date_id,
+    original_price, discount_price, discount_percent, rating, rating_count, sold_count_numeric
+FROM ({WAREHOUSE_LOAD})
+"""
+
 
 def _new_in_batch(key: str) -> str:
     return f"""(
@@ -61,6 +67,12 @@ FROM listings ANTI JOIN stored_authors USING (author_name)
 WHERE author_name IS NOT NULL GROUP BY author_name
 """
 
+ASSIGN_SURROGATE_KEYS = f"""
+SELECT (SELECT greatest(max(author_id), 0) FROM stored_authors)
+    + row_number() OVER (ORDER BY author_name) AS author_id, author_name
+FROM ({LOAD_DIM_AUTHOR}) WHERE previous_id IS NULL
+"""
+
 
 def _party_dimension(role: str) -> str:
     return f"""{WITH_LISTINGS}
@@ -105,7 +117,8 @@ SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS full_date, dayname(d) AS day
     ['Thứ Hai', 'Thứ Ba', 'Thứ Tư', 'Thứ Năm', 'Thứ Sáu', 'Thứ Bảy', 'Chủ Nhật'][isodow(d)]
         AS day_of_week_vn,
     day(d)::INT AS day_of_month, dayofyear(d)::INT AS day_of_year,
-    date_trunc('week', d)::DATE AS week_start_date, date_trunc('week', d)::DATE + 6 AS week_end_date,
+    date_trunc('week', d)::DATE AS week_start_date,
+    date_trunc('week', d)::DATE + 6 AS week_end_date,
     week(d)::INT AS week_of_year, month(d)::INT AS month, monthname(d) AS month_name,
     strftime(d, '%Y-%m') AS month_year, quarter(d)::INT AS quarter,
     'Q' || quarter(d) AS quarter_name, year(d)::INT AS year, day(d) = 1 AS is_first_day_of_month,

@@ -20,7 +20,8 @@ FROM (SELECT DISTINCT * FROM crawl_attempts) GROUP BY 1
 """
 
 STREAM_PRICE_DROPS = f"""{WITH_LISTINGS}, fresh AS (
-    SELECT * FROM listings WHERE slug IS NOT NULL AND time_collect IS NOT NULL AND discount_price > 0
+    SELECT * FROM listings
+    WHERE slug IS NOT NULL AND time_collect IS NOT NULL AND discount_price > 0
     QUALIFY coalesce(time_collect > max(time_collect) OVER (
         PARTITION BY slug ORDER BY ingest_seq ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
     ), true)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,5 +41,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps that don't depend on each other at once, so that none leaves the cluster idle."""
     inherit_job_tags = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit_job_tags(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit_job_tags(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.operators.keyed import lookup
+from shelfmart.operators.ordered import number_rows
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
 from shelfmart.sources.formats import CSV
+from shelfmart.sources.inputs import read_whole_files
 
 HEADER = ",".join(LISTING)
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180: a field is quoted, with its own quotes doubled, or holds no quote, comma or line break.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING) - 1}}}\z"
+# A line break ends a record unless it lies in a whole quoted field, so that a stray quote spoils
+# only its own record.
+_UP_TO_LINE_END = rf"(?!\z)((?:(?<![^,\n]){_QUOTED}(?![^,\r\n])|[^\r\n]|\r(?!\n))*+)(?:\r?\n|\z)"
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -22,6 +28,17 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_listings(CSV.read(spark, path, LISTING_AS_TEXT, mode="FAILFAST"))
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Untrusted CSV files as a `csv_lines` table, one row per record."""
+    records = F.regexp_extract_all("text", F.lit(_UP_TO_LINE_END))
+    lines = (
+        read_whole_files(spark, path)
+        .select("file_id", F.posexplode(records).alias("line_no", "line_text"))
+        .withColumn("line_no", F.col("line_no") + 1)
+    )
+    return number_rows(lines, ["file_id", "line_no"], "line_id")
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Split the records of untrusted CSV files into the listing fields, still as text.
 

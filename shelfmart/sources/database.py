@@ -16,7 +16,7 @@ _EMBEDDED_URL = "jdbc:derby:memory:shelfmart;create=true"
 
 @dataclass(frozen=True)
 class Database:
-    """A connection. `options` go to Spark's JDBC source: `user`, `password`, `driver` and so on."""
+    """A connection. `options` go to Spark's JDBC source: `user`, `password` and so on."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)

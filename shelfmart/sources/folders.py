@@ -1,5 +1,9 @@
 """Folders on any file system that the Spark session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +31,13 @@ class Folder:
     def make_marker(self, name: str) -> None:
         """Create an empty file; an existing one is an error."""
         self._files.create(self._resolve(name), False).close()
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a folder with a new random name, give its path, and remove it afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._resolve(name), True)

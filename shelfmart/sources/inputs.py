@@ -33,6 +33,18 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_input(spark, folder, name))
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: its `text`, and a `file_id` that rises with the second it was saved in.
+
+    The id depends only on that time and the path, so a rerun recognises the file.
+    """
+    saved = "unix_seconds(_metadata.file_modification_time)"
+    return spark.read.text(path, wholetext=True).selectExpr(
+        f"shiftleft({saved}, 31) + pmod(xxhash64(_metadata.file_path), 2147483648) AS file_id",
+        "value AS text",
+    )
+
+
 def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

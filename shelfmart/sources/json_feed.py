@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
+from shelfmart.sources.inputs import read_whole_files
 
 # A key's closing quote and colon, then a number. A quote inside a string follows a backslash.
 _BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
@@ -19,6 +20,11 @@ def read_listings_json(spark: SparkSession, path: str, lines: bool = False) -> D
     return conform_listings(records)
 
 
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Untrusted JSON files as a `json_snapshots` table, one row per file."""
+    return read_whole_files(spark, path).toDF("snapshot_id", "json_text")
+
+
 def _array_elements(text: Column | str) -> Column:
     """The elements of a JSON array, each as JSON text; null unless the text is just one array."""
     # Spark would pass a bare number through a double, turning 12000000.0 into 1.2E7.

@@ -2,16 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.session import runs_in_one_process
+from shelfmart.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach, in a folder named after the application."""
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -19,7 +24,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmart-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/shelfmart-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/shelfmart-{context.applicationId}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that all executors can reach, in a folder named after the application."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a folder of its own, which is removed at its end."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as path:
+        token = _short_lived_folder.set(path)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

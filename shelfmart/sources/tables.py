@@ -54,16 +54,23 @@ class Table:
     def locations(self) -> list[str]:
         """The folders that hold the current rows."""
         newest: dict[str, str] = {}
-        for write in reversed(self._published()):
+        for write in reversed(self._current()):
             if self.partition_by:
                 for partition in self._folder.glob(write + "/*=*" * len(self.partition_by)):
                     newest.setdefault(partition.removeprefix(write), partition)
             else:
                 newest[write] = write
-            if write.split("-")[1] == "full":
-                break
         return [f"{self._folder.path}/{name}" for name in sorted(newest.values())]
 
+    def superseded(self) -> list[str]:
+        """The folders before the last full write, for a retention job to remove.
+
+        It should leave them for as long as a running job may read them or a stream replay a batch.
+        """
+        oldest = min(self._current(), default="")
+        writes = self._folder.glob("write=*")
+        return [f"{self._folder.path}/{write}" for write in writes if write < oldest]
+
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Make the rows the table's whole content."""
         return self._write(rows, "full", audit)
@@ -102,6 +109,11 @@ class Table:
     def _published(self) -> list[str]:
         return [name.split("/")[0] for name in self._folder.glob(f"write=*/{_MARKER}")]
 
+    def _current(self) -> list[str]:
+        published = self._published()
+        last_full = max((write for write in published if write.endswith("-full")), default="")
+        return [write for write in published if write >= last_full]
+
     def _write(
         self,
         rows: DataFrame,

@@ -1,12 +1,14 @@
 """Starting a stream whose micro-batches are written to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmart.sources.scratch import materialize
+from shelfmart.session import runs_in_one_process
+from shelfmart.sources.scratch import materialize, short_lived_scratch
 from shelfmart.sources.tables import Table
 
 # Takes a micro-batch and a label for it that is the same when the batch is replayed.
@@ -24,6 +26,22 @@ class Progress:
     interval: str | None = None
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with no more shuffle partitions than there are cores.
+
+    Spark never coalesces the partitions of a stream's state, and every batch saves files for each.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if runs_in_one_process(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def start_stream(
     rows: DataFrame, write: BatchWriter, progress: Progress, mode: str = "append"
 ) -> StreamingQuery:
@@ -31,22 +49,24 @@ def start_stream(
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{batch_no}")
+        with short_lived_scratch(batch.sparkSession):
+            write(batch, f"{query_id}-{batch_no}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", progress.location)
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_partitions(rows.sparkSession):
+        return (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", progress.location)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def keep_totals(
     totals: DataFrame, table: Table, key: Sequence[str], progress: Progress
 ) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate. They are totals, so a replay is harmless."""
+    """Upsert the changed rows of a streaming aggregate. Being totals, they can be replayed."""
 
     def upsert(batch: DataFrame, _label: str) -> None:
         changed = materialize(batch)

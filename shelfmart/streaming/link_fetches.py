@@ -36,7 +36,7 @@ def _links(list_pages: DataFrame) -> DataFrame:
 
 
 def _event_time(moment: str) -> Column:
-    """Declared as never null. Spark infers this only in some batches, then rejects its own state."""
+    """Declared as never null: Spark infers this in only some batches and then rejects its state."""
     return F.coalesce(as_instant(F.col(moment)), F.timestamp_seconds(F.lit(0)))
 
 
@@ -57,6 +57,9 @@ def stream_link_fetches(
     Each stream must arrive in order of `fetched_at`, give or take `disorder`; the state then holds
     about an hour of rows. To split a url that is fetched all the time, a fetch goes to one lane,
     chosen by its hour and a salt, and a link waits in every lane that its fetches can take.
+
+    After a restart the watermark moves only once both streams have delivered again, so an idle
+    stream delays missed links. It never loses them.
     """
     lanes = 2 * salts
     first_lane = _period("link_time") * salts
@@ -68,7 +71,8 @@ def stream_link_fetches(
     )
     fetches = (
         product_pages.withColumn("fetch_time", _event_time("fetched_at"))
-        .withColumn("lane", _period("fetch_time") * salts + F.pmod(F.hash("fetch_id"), F.lit(salts)))
+        .withColumn("salt", F.pmod(F.hash("fetch_id"), F.lit(salts)))
+        .withColumn("lane", _period("fetch_time") * salts + F.col("salt"))
         .select("fetch_id", "run_id", "url", "fetched_at", "fetch_time", "lane")
         .withWatermark("fetch_time", disorder)
     )
@@ -105,4 +109,5 @@ def close_open_links(list_pages: DataFrame, warehouse: Warehouse) -> None:
     last_miss = F.coalesce(F.max("listed_at"), wall_clock(datetime.min))
     settled = written.where("fetch_id IS NULL").select(last_miss).scalar()
     recent = _links(list_pages.where(F.col("fetched_at") >= settled))
-    table.append(recent.join(written, ["list_id", "link_no"], "left_anti"))
+    reported = written.where(F.col("listed_at") >= settled).select("list_id", "link_no").distinct()
+    table.append(recent.join(reported, reported.columns, "left_anti"))

@@ -19,7 +19,8 @@ _URLS = [None, "", "https://s.example/", "https://s.example/.html", "x", "https:
 _URLS += [f"https://s.example/b{n}.html{query}" for n in range(7) for query in ("", "?src=a/b")]
 
 CHOICES = {
-    "title": [None, "", " ", "Toán 1", "TOÁN 1", "100% a_b\\c", '#"Gió", mưa\n📚', "�", "Gió\r"],
+    "title": [None, "", " ", "Toán 1", "TOÁN 1", "100% a_b\\c", '#"Gió", mưa\n📚', "\ufffd"]
+    + ["Gió\r"],
     "author": _NAMES,
     "publisher": _NAMES,
     "supplier": _NAMES,
@@ -54,7 +55,7 @@ _PRODUCT_BLOCKS = [
     "<script>var a = '<h1>x</h1> 99 đ';</script><!-- <b>98 đ</b> -->",
     "<b>75 đ</b>",
     '<p><span class="price" id="product-price-1">52.500&nbsp;đ</span>',
-    '<span class="big price" id=old-price-1>70.000 ₫</span><span class=discount-percent>-25%</span>',
+    '<span class="a price" id=old-price-1>70.000 ₫</span><span class=discount-percent>-25%</span>',
     '<div class="price-box"><span class="price">00 đ</span></div><i data-price="32900"></i>',
     '<ol class="breadcrumb"><li><a>A</a><li><a><span>B</span></a><li><a>C</a><li><a></a></ol>',
     "<table><tr><th>Tác giả<td><div>An</div> B<tr><th>Trọng lượng</th><td>270 gr</table>",
@@ -85,7 +86,7 @@ def _csv_lines(draw: random.Random) -> list[dict]:
         return draw.choice([line] * 8 + ["", line[:20], line + ",x", '"' + line])
 
     header = ",".join(LISTING)
-    firsts = [header, "﻿" + header, header + " ", header[6:], record(), header]
+    firsts = [header, "\ufeff" + header, header + " ", header[6:], record(), header]
     lines = [
         {"file_id": file_id, "line_no": line_no, "line_text": first if line_no == 1 else record()}
         for file_id, first in enumerate(firsts)

@@ -65,7 +65,7 @@ def many_partitions(configure) -> None:
 
 @pytest.fixture
 def stop_before(monkeypatch) -> Callable[[str], AbstractContextManager]:
-    """Expects a job to fail after it has written, but not yet published, rows of the named table."""
+    """Expects a job to fail between writing rows of the named table and publishing them."""
     publish = Folder.make_marker
 
     @contextmanager

@@ -49,7 +49,7 @@ def select(root: Element, path: str) -> list[Element]:
     found = [root]
     for step in path.split():
         tag, _, name = step.partition(".")
-        below = {inner for outer in found for inner in outer.iter(tag or None) if inner is not outer}
+        below = {e for outer in found for e in outer.iter(tag or None) if e is not outer}
         found = [e for e in root.iter() if e in below and name in ["", *e.get("class", "").split()]]
     return found
 
@@ -195,7 +195,8 @@ class Page:
         if self.raw["rating_text"] is None:
             return {"rating": 0}
         scores = re.findall(r"([0-9]+[.,][0-9]+|[0-9]+) ?/ ?5", self.raw["rating_text"])
-        style = nth([bar.get("style", "") for bar in select(self.root, ".rating-box .rating")], 0, "")
+        bars = select(self.root, ".rating-box .rating")
+        style = nth([bar.get("style", "") for bar in bars], 0, "")
         stars = [Decimal(score.replace(",", ".")) for score in scores]
         stars += [Decimal(width) / 20 for width in re.findall("width: *([0-9]+)%", style)]
         return {"rating": nth(stars, 0, Decimal(0)).quantize(Decimal("0.01"), ROUND_HALF_UP)}

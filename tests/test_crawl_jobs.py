@@ -12,12 +12,12 @@ PRODUCT = """
 
 
 def stored_pages(spark, runs: dict[int, list[str]]):
-    """Each run's list pages, one letter per linked book. `x` is blocked and `m` was never fetched."""
+    """Each run's list pages, a letter per linked book. `x` is blocked and `m` was never fetched."""
     item = '<div class="item-inner"><a href="/{}"></a></div>'
     fetched = {"fetched_at": "2025-05-05 10:00:00"}
     lists = [
-        {"list_id": 10 * run + n, "run_id": run, "page_no": n, "url": "https://s.example/", **fetched}
-        | {"html": "".join(map(item.format, books))}
+        {"list_id": 10 * run + n, "run_id": run, "page_no": n, "url": "https://s.example/"}
+        | {"html": "".join(map(item.format, books)), **fetched}
         for run, pages in runs.items()
         for n, books in enumerate(pages, 1)
     ]
@@ -62,7 +62,8 @@ def test_a_stopped_legacy_crawl_inserts_every_url_once(spark, warehouse, stop_be
     books = [("Book a", "Kho"), ("Book c", "Kho"), ("Known", "Kho Một")]
     for table in (warehouse.catalog, *exports.catalog_exports(warehouse).values()):
         assert values(table.read(), "title", "supplier") == books
-    assert values(warehouse.snapshot.read(), "title", "supplier") == [("Book a", ""), ("Book c", "")]
+    unrepaired = [("Book a", ""), ("Book c", "")]
+    assert values(warehouse.snapshot.read(), "title", "supplier") == unrepaired
 
 
 def test_the_chain_resumes_at_its_first_unfinished_stage(spark, warehouse, stop_before):
@@ -70,7 +71,7 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, warehouse, stop_
         return chain.pages_to_reports(*stored_pages(spark, runs), warehouse, NOW)
 
     def exported(report):
-        sales = exports.Bundle(warehouse, report["bi_export"]["location"]).read_text("sales_data")
+        sales = exports.Bundle(spark, report["bi_export"]["location"]).read_text("sales_data")
         return values(sales, "title", "total_sold")
 
     for table in ("fact_book_sales", "top_10_monthly", "manifest"):

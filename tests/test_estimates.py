@@ -24,9 +24,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         FROM listings WHERE time_collect IS NOT NULL AND category_1 IS NOT NULL
         GROUP BY ROLLUP (collect_year, collect_month, category_1) HAVING count(*) > 0
     """
+    estimated = records(estimates.approx_distinct_counts(spark, data_dir))
     expected, found = (
         {tuple(row.values())[:4]: row for row in rows}
-        for rows in (run_sql(data_dir, exact), records(estimates.approx_distinct_counts(spark, data_dir)))
+        for rows in (run_sql(data_dir, exact), estimated)
     )
     assert found.keys() == expected.keys()
     for group, row in expected.items():
@@ -50,7 +51,8 @@ def test_quantiles_are_prices_near_their_rank(spark, data_dir):
         n = len(prices)
         assert (row["listings"], row["min_price"], row["max_price"]) == (n, prices[0], prices[-1])
         for percent in (10, 50, 90, 99):
-            near = [p for at, p in enumerate(prices, 1) if abs(at - percent * n / 100) <= n / 100 + 1]
+            rank = percent * n / 100
+            near = [price for at, price in enumerate(prices, 1) if abs(at - rank) <= n / 100 + 1]
             assert row[f"p{percent}"] in near
 
 
@@ -61,7 +63,8 @@ def test_most_crawled_has_all_frequent_values_and_no_rare_ones(spark, data_dir):
     """
     counts = {(row["kind"], row["label"]): row["n"] for row in run_sql(data_dir, exact)}
     rows = sum(counts.values()) // 2
-    found = {(r["kind"], r["label"]): r for r in records(estimates.approx_most_crawled(spark, data_dir))}
+    estimated = records(estimates.approx_most_crawled(spark, data_dir))
+    found = {(row["kind"], row["label"]): row for row in estimated}
     assert {value for value, n in counts.items() if value[1] and n >= 0.002 * rows} <= found.keys()
     for value, row in found.items():
         assert row["label"] and row["total_listings"] == rows
@@ -72,7 +75,8 @@ def test_discount_response_equals_least_squares(spark, data_root):
     folder = f"{data_root}/sf0.01"
     usable = """
         SELECT coalesce(category_2, '') AS category, list([
-            1, 1 - discount_price::DOUBLE / original_price, ln(original_price), ln(sold_count_numeric)
+            1, 1 - discount_price::DOUBLE / original_price, ln(original_price),
+            ln(sold_count_numeric)
         ]) AS points
         FROM staging_books
         WHERE sold_count_numeric > 0 AND discount_price BETWEEN 1000 AND original_price GROUP BY ALL
@@ -91,7 +95,8 @@ def test_discount_response_equals_least_squares(spark, data_root):
 def test_discount_response_without_a_unique_solution_is_null(spark):
     def offers(category, *prices, units=(3, 9, 27)):
         return [
-            {"category_2": category, "original_price": o, "discount_price": d, "sold_count_numeric": n}
+            {"category_2": category, "original_price": o, "discount_price": d}
+            | {"sold_count_numeric": n}
             for o, d in prices
             for n in units
         ]
@@ -140,7 +145,7 @@ def test_price_tiers_stay_near_the_best_when_prices_are_binned(spark, monkeypatc
     assert squared_error(records(price_tiers.learn_price_tiers(books))) <= 1.15 * least
 
 
-@pytest.mark.parametrize("prices, tiers", [([], []), ([5000, 5000], [1, 1]), ([9000, 2000], [2, 1])])
+@pytest.mark.parametrize("prices, tiers", [([], []), ([5000] * 2, [1, 1]), ([9000, 2000], [2, 1])])
 def test_fewer_prices_than_tiers(spark, prices, tiers):
     found = price_tiers.learn_price_tiers(catalog(spark, *[{"discount_price": p} for p in prices]))
     assert [tier for _, tier in values(found, "id_book", "tier_no")] == tiers

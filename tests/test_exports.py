@@ -29,7 +29,8 @@ def csv_rows(folder: str) -> list[dict]:
 
 @pytest.fixture
 def mart(spark):
-    rows = [{"title": TRICKY_TITLE, "time_collect": f"2025-{m:02d}-01 00:00:00"} for m in (11, 2, 7)]
+    times = [f"2025-{month:02d}-01 00:00:00" for month in (11, 2, 7)]
+    rows = [{"title": TRICKY_TITLE, "time_collect": time} for time in times]
     return materialize(marts.sales_mart_from_listings(staged(spark, *rows)))
 
 
@@ -59,7 +60,10 @@ def test_the_catalog_report_covers_its_books(spark, data_dir):
         "category_stats": catalog_sql.CATEGORY_STATS,
         "publisher_stats": catalog_sql.PUBLISHER_STATS,
     }
-    sizes = {name: [r["total_books"] for r in run_sql(data_dir, sql)] for name, sql in datasets.items()}
+    sizes = {
+        name: [row["total_books"] for row in run_sql(data_dir, sql)]
+        for name, sql in datasets.items()
+    }
     manifest = catalog_queries.export_catalog_report(spark, data_dir)
     assert values(manifest) == [(name, len(books), sum(books)) for name, books in sizes.items()]
 

@@ -24,7 +24,8 @@ def pages(spark, htmls):
 def check(spark, step, columns: str, cases: dict, template: str = "{}") -> None:
     """Each key of `cases`, put into the template, gives its value in the columns."""
     resolved = step(extract_product_fields(pages(spark, map(template.format, cases))))
-    found = [row[1:] if row[2:] else row[1] for row in values(resolved, "fetch_id", *columns.split())]
+    rows = values(resolved, "fetch_id", *columns.split())
+    found = [row[1:] if row[2:] else row[1] for row in rows]
     assert dict(zip(cases, found)) == cases
 
 
@@ -43,7 +44,7 @@ def texts(html: str, css: str, **options) -> list[str]:
         ("<h1>1 < 2 </b> > 0", "h1", ["1 < 2 > 0"]),
         ('<h1>a</h1><h1 class="cut', "h1", ["a"]),
         ("<h1>a</h1><!-- <h1>b</h1>", "h1", ["a"]),
-        ("""<b title="x>y" CLASS='u v'>a</b><b class=v>b</b><b class=vv>c</b>""", "b.v", ["a", "b"]),
+        ("""<b alt="x>y" CLASS='u v'>a</b><b class=v>b</b><b class=vv>c</b>""", "b.v", ["a", "b"]),
         ("<i id=ab>a</i><i id=a>b</i><i>c</i>", "i[id^=a]", ["a", "b"]),
         ("<i id=ab>a</i><i id=a>b</i><i>c</i>", "#a", ["b"]),
         ("<i k=ab>a</i><i k=a>b</i><i k>c</i>", "[k='a']", ["b"]),
@@ -67,7 +68,9 @@ def test_unsupported_selectors_are_refused(css):
 
 
 def test_links_resolve_as_in_a_browser(spark):
-    hrefs = "g ./g g/ /g //h/g ?y g?y/../x #s g#s/./x . .. ../g ../../../g /./g g. ..g ./../g g/../h"
+    hrefs = """
+        g ./g g/ /g //h/g ?y g?y/../x #s g#s/./x . .. ../g ../../../g /./g g. ..g ./../g g/../h
+    """
     hrefs = [*hrefs.split(), "http://other.example/a", "mailto:a@b.example", "sách mới.html"]
     html = "".join(f'<p class="item-inner"><a href="\n {href} ">x</a>' for href in hrefs)
     links = values(extract_product_links(pages(spark, [html])), "link_no", "url")
@@ -81,7 +84,8 @@ def test_only_an_items_first_anchor_counts(spark):
         <div class=book><a href="/a?x=1&amp;y=2&region=3&copy=4"></a></div>
     """
     links = extract_product_links(pages(spark, [html]), ListLayout(Selector(".book"), "giảm"))
-    assert values(links, "link_no", "url") == [(1, "https://shop.example/a?x=1&y=2&region=3&copy=4")]
+    kept = "https://shop.example/a?x=1&y=2&region=3&copy=4"
+    assert values(links, "link_no", "url") == [(1, kept)]
 
 
 def test_prices(spark):
@@ -92,7 +96,7 @@ def test_prices(spark):
         "<b>00 đ</b><b>5 đ</b><b>1,250,000đ</b>": (True, 1_250_000, 1_250_000),
         "<b>12345678901234 đ</b>": (False, 0, 0),
         "<b>86.000<sup>đ</sup></b>": (False, 0, 0),
-        "<p class=product-price><b class=price>?</b></p><i data-price=329></i>": (True, 329e3, 329e3),
+        "<p class=product-price><b class=price>?</b><i data-price=329>": (True, 329_000, 329_000),
         current("75 đ"): (True, 75_000, 75),
         current("64.800 ₫"): (False, 0, 64_800),
         "<b>20.000 đ</b>" + current("0"): (True, 20_000, 0),
@@ -102,7 +106,8 @@ def test_prices(spark):
 
 def test_percent_keeps_its_sign_and_loses_its_point(spark):
     cases = {"-20%": -20, "12.5%": 125, "-": 0, "5-10%": 0, "123456%": 0}
-    check(spark, fields.resolve_prices, "discount_percent", cases, "<span class=discount-percent>{}")
+    template = "<span class=discount-percent>{}"
+    check(spark, fields.resolve_prices, "discount_percent", cases, template)
 
 
 def test_weights_above_ten_are_grams(spark):
@@ -113,7 +118,8 @@ def test_weights_above_ten_are_grams(spark):
 
 
 def test_pages_must_be_all_digits(spark):
-    cases = {"144": 144, "144 trang": 0, "-5": 0, "9" * 13: 0, "<div>7</div>8": 7, "<div></div>8": 8}
+    cases = {"144": 144, "144 trang": 0, "-5": 0, "9" * 13: 0}
+    cases |= {"<div>7</div>8": 7, "<div></div>8": 8}
     check(spark, fields.normalize_specs, "page_count", cases, "<tr><th>Số trang<td>{}")
 
 
@@ -121,7 +127,8 @@ def test_only_four_crumbs_are_joined(spark):
     paths = {"": ("", ""), "ab": ("b", ""), "abc": ("b", "c"), "abcd": ("b", "c - d")}
     paths["abcde"] = ("b", "c")
     cases = {"".join(f"<li><a>{crumb}</a>" for crumb in path): paths[path] for path in paths}
-    check(spark, fields.resolve_categories, "category_2 category_3", cases, "<ol class=breadcrumb>{}")
+    template = "<ol class=breadcrumb>{}"
+    check(spark, fields.resolve_categories, "category_2 category_3", cases, template)
 
 
 def test_parties(spark):
@@ -130,7 +137,7 @@ def test_parties(spark):
     cases = {
         table + block("Nhà cung cấp: S"): ("T", "S"),
         table + block("<span>NHÀ XUẤT BẢN</span> <span>P</span>"): ("P", "NHÀ XUẤT BẢN P"),
-        block("<a>L</a>") + block("<span>nhà cung cấp, nhà xuất bản</span><span>S</span>"): ("", "S"),
+        block("<a>L</a>") + block("<span>nhà cung cấp, nhà xuất bản</span><span>S"): ("", "S"),
         block("<span>Nhà cung cấp:</span> <a>L</a>"): ("", "L"),
     }
     check(spark, fields.resolve_parties, "publisher supplier", cases)

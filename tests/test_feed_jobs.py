@@ -4,6 +4,7 @@ The feeds, corrupted parts included, are made up for the tests.
 """
 
 import json
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import feeds
 from shelfmart.operators import cleaning
 from shelfmart.schemas import CATALOG, LISTING
-from shelfmart.sources.csv_feed import HEADER, read_listings_csv
+from shelfmart.sources.csv_feed import HEADER, read_csv_lines, read_listings_csv
 from shelfmart.sources.json_feed import parse_json_files, read_listings_json
 from tests.support import BOOK, NOW, assert_same_rows, catalog, frame, staged, values
 
@@ -25,9 +26,9 @@ def csv_line(**changes) -> str:
 
 def csv_files(spark, *files: list[str]):
     rows = [
-        {"line_id": 100 * file_id + line_no, "file_id": file_id, "line_no": line_no, "line_text": text}
+        {"line_id": 100 * file_id + n, "file_id": file_id, "line_no": n, "line_text": text}
         for file_id, lines in enumerate(files, 1)
-        for line_no, text in enumerate(lines, 1)
+        for n, text in enumerate(lines, 1)
     ]
     return frame(spark, "csv_lines", rows)
 
@@ -44,7 +45,7 @@ def with_urls(*urls) -> list[dict]:
 
 def test_csv_refresh_replaces_staging_only_when_complete(spark, warehouse, stop_before):
     warehouse.staging.replace(staged(spark, {"title": "old", "ingest_seq": 900}))
-    good = ["﻿" + HEADER, csv_line(title='"a,""b""\nc\\"'), "", csv_line(title='a"b')]
+    good = ["\ufeff" + HEADER, csv_line(title='"a,""b""\nc\\"'), "", csv_line(title='a"b')]
     lines = csv_files(spark, good, [HEADER.upper(), csv_line()])
     with stop_before("staging_books"):
         feeds.csv_staging_refresh(lines, warehouse)
@@ -81,12 +82,22 @@ def test_csv_files_with_a_byte_order_mark_and_blanks(spark, tmp_path):
         read_listings_csv(spark, str(tmp_path / "bad.csv")).collect()
 
 
+def test_raw_csv_files_are_cut_into_records(spark, tmp_path):
+    records = ["a,b", '"one\r\n""two""",x', 'stray "quote,1', "", '"cut off,2', 'c,"d\ne"', "f\rg"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(records).encode())
+    (tmp_path / "b.csv").write_bytes(b"later\n")
+    os.utime(tmp_path / "a.csv", (1, 1))
+    lines = values(read_csv_lines(spark, str(tmp_path)), "line_id", "line_no", "line_text")
+    assert lines == [*[(n, n, text) for n, text in enumerate(records, 1)], (8, 1, "later")]
+
+
 def test_json_files_with_absent_and_extra_keys(spark, tmp_path):
     books = [{"title": "Gió", "original_price": 12000000.0, "description": "x"}, {"weight": "0.25"}]
     (tmp_path / "books.json").write_text(json.dumps(books, indent=2, ensure_ascii=False), "utf-8")
     listings = read_listings_json(spark, str(tmp_path / "books.json"))
     assert listings.dtypes == list(LISTING.items())
-    assert values(listings, "title", "original_price", "weight") == [("", 0, 0.25), ("Gió", 12e6, 0)]
+    shown = values(listings, "title", "original_price", "weight")
+    assert shown == [("", 0, 0.25), ("Gió", 12_000_000, 0)]
 
 
 def test_json_numbers_are_read_as_written(spark):
@@ -108,7 +119,9 @@ def test_unreadable_json_files_are_quarantined(spark, warehouse):
     assert reasons == ["empty_file"] * 2 + ["not_an_array"] * 2 + ["invalid_json"] * 3
 
 
-@pytest.mark.parametrize("unique_url, urls", [(True, ["b", None, None]), (False, [*"abb", None, None])])
+@pytest.mark.parametrize(
+    "unique_url, urls", [(True, ["b", None, None]), (False, ["a", "b", "b", None, None])]
+)
 def test_staging_append_resumes_without_repeats(spark, warehouse, stop_before, unique_url, urls):
     warehouse.staging.replace(staged(spark, {"url": "a"}))
     files = json_files(spark, with_urls("a", "b"), with_urls("b", None, None))
@@ -136,7 +149,7 @@ def test_loading_json_twice_inserts_nothing_more(spark, warehouse):
     warehouse.catalog.replace(catalog(spark, {"id_book": 8, "url": "a"}))
     files = json_files(spark, [*with_urls("z", "a", "", "z", None), {}])
     report = catalog_jobs.json_catalog_load(files, warehouse, NOW)
-    figures = ("inserted", "records_without_url", "total_books", "books_with_price", "average_price")
+    figures = "inserted records_without_url total_books books_with_price average_price".split()
     assert [report[name] for name in figures] == [2, 2, 3, 1, 80_000]
     assert catalog_jobs.json_catalog_load(files, warehouse, NOW)["inserted"] == 0
     assert values(warehouse.catalog.read(), "id_book", "url") == [(8, "a"), (9, "z"), (10, "")]
@@ -159,9 +172,10 @@ def test_upserting_twice_changes_no_stored_value(spark, warehouse, stop_before):
 
 def test_a_repaired_book_keeps_its_marks(spark, warehouse):
     warehouse.catalog.replace(catalog(spark, {"weight": 0}, {"rating_count": 0}))
-    repairs = [catalog_jobs.repair_catalog(warehouse, {}, seed)["repaired_books"] for seed in (1, 2)]
-    assert repairs == [1, 0]
-    assert values(warehouse.catalog.read(), "id_book", "imputed_fields") == [(1, ["weight"]), (2, [])]
+    repairs = [catalog_jobs.repair_catalog(warehouse, {}, seed) for seed in (1, 2)]
+    assert repairs == [{"repaired_books": 1}, {"repaired_books": 0}]
+    marks = values(warehouse.catalog.read(), "id_book", "imputed_fields")
+    assert marks == [(1, ["weight"]), (2, [])]
 
 
 def test_columns_of_other_types_are_conformed(spark):
@@ -169,5 +183,6 @@ def test_columns_of_other_types_are_conformed(spark):
     rows = frame(spark, columns, [{"title": 1984, "page_count": 143.5, "rating": "nan"}, {}])
     shown = ("title", "author", "page_count", "rating")
     assert values(cleaning.conform_listings(rows), *shown) == [("", "", 0, 0), ("1984", "", 144, 0)]
-    assert (None, "", None, None) in values(cleaning.conform_listings(rows, fill_nulls=False), *shown)
+    with_nulls = cleaning.conform_listings(rows, fill_nulls=False)
+    assert (None, "", None, None) in values(with_nulls, *shown)
     assert values(cleaning.replace_missing(rows, {"rating": 3}), "rating") == [3, 3]

@@ -75,7 +75,8 @@ def test_repair_incomplete(spark, data_dir):
         qualifies = any(book[name] in ("", 0) for name in essential)
         title, shelf = ((book[name] or "").lower() for name in ("title", "category_1"))
         pages = range(100, 301) if "toán" in title or "giáo khoa" in shelf else range(150, 401)
-        check(book, repaired[id_book], gaps if qualifies else set(), allowed | {"page_count": pages})
+        allowed["page_count"] = pages
+        check(book, repaired[id_book], gaps if qualifies else set(), allowed)
 
 
 def test_picks_are_even_and_depend_only_on_the_seed(spark):

@@ -50,6 +50,18 @@ def test_pages_to_listings(spark, data_dir, crawl):
     assert_same_rows(pages.pages_to_listings(spark, data_dir), expected)
 
 
+def test_extraction_coverage(spark, data_dir, crawl):
+    copied = {"category_1", "rating_count", "language", "url", "time_collect"}
+    found = defaultdict(list)
+    for row in [listing(fetch) for fetch in crawl.fetches if fetch["page"].status() == "accepted"]:
+        for name in row.keys() - copied:
+            found[row["time_collect"].year, row["time_collect"].month, name].append(bool(row[name]))
+    assert values(pages.extraction_coverage(spark, data_dir)) == sorted(
+        (year, month, len(hits), name, sum(hits), sum(hits) / len(hits))
+        for (year, month, name), hits in found.items()
+    )
+
+
 def test_stream_pages_to_staging(spark, data_dir, crawl):
     accepted = [fetch for fetch in crawl.fetches if fetch["page"].status() == "accepted"]
     expected = [only(fetch, "fetch_id", "run_id") | listing(fetch) for fetch in accepted]

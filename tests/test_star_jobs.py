@@ -161,7 +161,8 @@ def test_a_merged_history_equals_a_rebuilt_one(listings, warehouse, stop_before)
 
 
 def test_gaps_and_missing_current_versions_are_found(spark):
-    days = [{"title": title, "time_collect": f"2025-01-0{n} 00:00:00"} for n, title in zip("135", "aba")]
+    titles = {"2025-01-01": "a", "2025-01-03": "b", "2025-01-05": "a"}
+    days = [{"title": title, "time_collect": day} for day, title in titles.items()]
     history = versions.product_scd2(staged(spark, *days))
     for dropped, broken in ((0, []), (2, [1]), (3, [2])):
         damaged = history.where(f"version_number != {dropped}")

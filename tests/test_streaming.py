@@ -95,7 +95,8 @@ def test_pages_to_staging(spark, whole, warehouse, run_in_parts):
     staging, expected = warehouse.staging.read(), streams.stream_pages_to_staging(spark, whole)
     assert_same_rows(staging.select(*expected.columns), expected)
     assert len(set(values(staging, "ingest_seq"))) == staging.count()
-    landed = values(staging, "fetch_id") + values(warehouse.table(PAGE_QUARANTINE).read(), "fetch_id")
+    quarantined = warehouse.table(PAGE_QUARANTINE).read()
+    landed = values(staging, "fetch_id") + values(quarantined, "fetch_id")
     assert sorted(landed) == values(read_input(spark, whole, "product_pages"), "fetch_id")
 
 
@@ -119,14 +120,16 @@ def test_price_drops(whole, warehouse, run_in_parts):
 
 
 @pytest.mark.parametrize(
-    "schedule",
+    "schedule, watermark_moves",
     [
-        pytest.param([([0, 1, 2], []), ([], [0, 1, 2])], id="lists first"),
-        pytest.param([([], [0, 1, 2]), ([0, 1, 2], [])], id="fetches first"),
-        pytest.param([([0], [0, 1]), ([1, 2], [2])], id="interleaved"),
+        pytest.param([([0, 1, 2], []), ([], [0, 1, 2])], False, id="lists first"),
+        pytest.param([([], [0, 1, 2]), ([0, 1, 2], [])], False, id="fetches first"),
+        pytest.param([([0], [0, 1]), ([1, 2], [2])], True, id="interleaved"),
     ],
 )
-def test_link_fetches(spark, whole, tmp_path, warehouse, progress, stop_before, schedule):
+def test_link_fetches(
+    spark, whole, tmp_path, warehouse, progress, stop_before, schedule, watermark_moves
+):
     lists = Feed(spark, whole, tmp_path, "list_pages", "fetched_at")
     fetches = Feed(spark, whole, tmp_path, "product_pages", "fetched_at")
     arguments = (lists.stream, fetches.stream, warehouse, progress)
@@ -138,7 +141,8 @@ def test_link_fetches(spark, whole, tmp_path, warehouse, progress, stop_before,
         link_fetches.stream_link_fetches(*arguments).awaitTermination()
 
     outcomes = link_fetches.link_fetches(warehouse)
-    assert not outcomes.read().where("fetch_id IS NULL").isEmpty()
+    # Missed links come out before the end only in a run in which both streams deliver.
+    assert (outcomes.read().where("fetch_id IS NULL").count() > 0) == watermark_moves
     for _ in range(2):
         link_fetches.close_open_links(read_input(spark, whole, "list_pages"), warehouse)
     expected = streams.stream_link_fetches(spark, whole)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.jobs.audits import AuditError, require_unique
+from shelfmart.session import concurrently
 from shelfmart.sources import scratch
+from shelfmart.sources.folders import Folder
 from shelfmart.sources.tables import Table
 from tests.support import frame, values
 
@@ -57,7 +59,7 @@ def test_a_label_is_appended_once_even_across_compaction(table, rows):
     table.compact()
     table.append_once(rows((4, 1)), "a-11")
     assert values(table.read(), "id") == [1, 2]
-    assert len(table.locations()) == 1
+    assert (len(table.locations()), len(table.superseded())) == (1, 2)
 
 
 def test_only_the_named_partitions_are_replaced(spark, tmp_path, rows):
@@ -86,6 +88,16 @@ def test_intermediate_rows_lie_in_the_checkpoint_folder(spark, rows):
     assert values(stored) == [(1, 1)]
 
 
+def test_short_lived_scratch_removes_only_what_its_block_made(spark, rows):
+    kept = scratch.materialize(rows((1, 1)))
+    with scratch.short_lived_scratch(spark):
+        [passing] = concurrently(spark, lambda: scratch.materialize(kept))
+        folder = Folder(spark, passing.inputFiles()[0].rsplit("/", 1)[0])
+        assert folder.glob("*")
+    assert not folder.glob("*")
+    assert values(kept) == [(1, 1)]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
