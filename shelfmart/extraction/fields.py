@@ -237,6 +237,6 @@ def pages_to_legacy_listings(pages: DataFrame, layout: ProductLayout = PRODUCT_L
         **dict.fromkeys(("supplier", "sold_count", "dimensions"), F.lit("")),
         **_typed(**dict.fromkeys((*unread, "weight"), F.lit(0))),
     }
-    raw = extract_product_fields(pages, layout)
+    raw = extract_product_fields(pages, layout, ("title", "crumbs", "specs", "prices", "cover"))
     resolved = resolve_categories(resolve_prices(raw), layout).withColumns(fields)
     return _as_listings(resolved, pages, layout)

@@ -104,17 +104,10 @@ class ElementFinder:
         def text_of(element: _Element) -> str:
             return " ".join("".join(texts[element.start : element.end]).split())
 
-        def reported(hit: _Element, selector: Selector) -> tuple:
-            source = _first_inside(hit, by_step[selector.inner]) if selector.inner else hit
-            inner_text = text_of(source) if source and selector.inner else None
-            attributes = [source and source.tag.attributes.get(key) for key in selector.attributes]
-            return hit.start, hit.end, hit.parent.start, text_of(hit), inner_text, *attributes
-
-        found = []
-        for selector, css in self._selectors:
-            hits = by_step[css[-1]]
-            if len(css) > 1:
-                hits = [hit for hit in hits if _descends_from(hit, css[:-1])]
+        def matching(selector: Selector, ancestors: list[str], step: str) -> list[_Element]:
+            hits = by_step[step] if all(map(by_step.get, ancestors)) else []
+            if ancestors:
+                hits = [hit for hit in hits if _descends_from(hit, ancestors)]
             if selector.lead:
                 hits = [hit for hit in hits if selector.lead in hit.lead]
             if selector.containing:
@@ -122,8 +115,20 @@ class ElementFinder:
             if selector.parent:
                 parents = {hit.parent for hit in hits if hit.parent.tag.name == selector.parent}
                 hits = sorted(parents, key=_start)
-            found.append([reported(hit, selector) for hit in hits])
-        return found
+            return hits
+
+        def reported(hit: _Element, selector: Selector) -> tuple:
+            source, inner_text = hit, None
+            if selector.inner:
+                source = _first_inside(hit, by_step[selector.inner])
+                inner_text = source and text_of(source)
+            values = map((source.tag.attributes if source else {}).get, selector.attributes)
+            return hit.start, hit.end, hit.parent.start, text_of(hit), inner_text, *values
+
+        return [
+            [reported(hit, selector) for hit in matching(selector, css[:-1], css[-1])]
+            for selector, css in self._selectors
+        ]
 
     def _elements_by_step(self, tags: list[str | None], texts: list[str]) -> dict[str, list]:
         by_step, open_by_name = defaultdict(list), defaultdict(list)

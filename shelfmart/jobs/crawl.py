@@ -107,11 +107,9 @@ def legacy_crawl_to_catalog(
     it as new, so the other order could leave it out of the snapshot for good.
     """
     catalog = warehouse.catalog.read()
-    followed = crawl.follow_links(
-        read_list_pages(list_pages), pages_to_legacy_listings(product_pages)
-    )
-    unknown = materialize(crawl.skip_known_links(materialize(followed), catalog))
-    accepted, _ = split_by_status(crawl.visited_links(unknown))
+    listings = pages_to_legacy_listings(crawl.unknown_pages(product_pages, catalog))
+    followed = materialize(crawl.follow_links(read_list_pages(list_pages), listings))
+    accepted, _ = split_by_status(crawl.visited_links(crawl.skip_repeated_links(followed)))
     added = warehouse.table(INSERTED_REPORT).replace(new_books(catalog, accepted, LINK_KEY, now))
 
     report = add_to_snapshot(added.withColumnRenamed("run_id", "snapshot_id"), warehouse)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.text import is_blank, or_empty, slugify
 from shelfmart.models.holdout import IS_TEST, IS_TRAIN, with_row_use
 from shelfmart.operators.keyed import lookup
+from shelfmart.sources.scratch import materialize
 
 # Weights and votes are whole numbers of this unit, so that their sums don't depend on row order.
 _UNIT = 1_000_000
@@ -20,7 +21,7 @@ _FULL_WEIGHT_TERMS = 20
 _LEAST_SHARE = 0.1
 
 
-def _terms(books: DataFrame) -> DataFrame:
+def _with_terms(books: DataFrame) -> DataFrame:
     slugs = {name: slugify(or_empty(name)) for name in ("title", "author", "publisher")}
     terms = F.expr("""
         array_distinct(concat(
@@ -29,18 +30,18 @@ def _terms(books: DataFrame) -> DataFrame:
             array('author:' || author, 'publisher:' || publisher)
         ))
     """)
-    return (
-        books.withColumns(slugs)
-        .withColumn("terms", terms)
-        .withColumn("term_count", F.size("terms"))
-        .select("id_book", "category_2", "term_count", F.explode_outer("terms").alias("term"))
-    )
+    return books.withColumns(slugs).select("id_book", "row_use", "category_2", terms.alias("terms"))
 
 
-def learn_votes(train: DataFrame) -> DataFrame:
+def _learn_votes(train: DataFrame) -> DataFrame:
     """Per `term`: its `votes`, an array of categories with their strengths."""
-    weight = F.expr(f"least({_UNIT}, {_UNIT * _FULL_WEIGHT_TERMS} DIV term_count)")
-    seen = _terms(train).groupBy("term", "category_2").agg(F.sum(weight).alias("weight"))
+    weight = F.expr(f"least({_UNIT}, {_UNIT * _FULL_WEIGHT_TERMS} DIV size(terms))")
+    seen = (
+        train.withColumn("weight", weight)
+        .withColumn("term", F.explode("terms"))
+        .groupBy("term", "category_2")
+        .agg(F.sum("weight").alias("weight"))
+    )
     # One imaginary extra book keeps a term that was seen once from being certain.
     totals = seen.groupBy("term").agg((F.sum("weight") + _UNIT).alias("term_weight"))
     share = F.col("weight") / F.col("term_weight")
@@ -55,13 +56,17 @@ def learn_votes(train: DataFrame) -> DataFrame:
 
 def predict_missing_category(catalog: DataFrame) -> DataFrame:
     """Every book with its `predicted_category`; one without votes gets the commonest category."""
-    books = with_row_use(catalog, ~is_blank("category_2"))
+    books = materialize(_with_terms(with_row_use(catalog, ~is_blank("category_2"))))
     train = books.where(IS_TRAIN)
-    strongest = F.expr("min_by(category_2, struct(-strength, category_2))")
+    strongest = F.expr(
+        "min_by(category_2, struct(-strength, category_2)) FILTER (WHERE strength IS NOT NULL)"
+    )
     commonest = train.groupBy("category_2").agg(F.count("*").alias("strength")).select(strongest)
+    terms = books.select("id_book", F.explode("terms").alias("term"))
+    # An outer join, so that Spark can't broadcast the books' terms, whose number it underrates.
     elected = (
-        lookup(_terms(books).select("id_book", "term"), learn_votes(train), "term", "inner")
-        .select("id_book", F.inline("votes"))
+        lookup(terms, _learn_votes(train), "term")
+        .select("id_book", F.inline_outer("votes"))
         .groupBy("id_book", "category_2")
         .agg(F.sum("strength").alias("strength"))
         .groupBy("id_book")

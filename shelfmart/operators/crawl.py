@@ -31,21 +31,22 @@ def follow_links(read_pages: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(links, latest, ["run_id", "url"]).withColumn("status", status)
 
 
-def skip_known_links(followed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Give the status `known` to links that the catalog holds or their run has seen before."""
+def unknown_pages(product_pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pages whose url the catalog lacks. Even a shuffle costs less than parsing the rest."""
+    return lookup(product_pages, catalog.select("url").distinct(), "url", "left_anti")
+
+
+def skip_repeated_links(followed: DataFrame) -> DataFrame:
+    """Give the status `repeated` to accepted links whose url came earlier in their run."""
     position = F.struct("page_no", "link_no")
-    first_unknown = (
+    firsts = (
         followed.where(F.col("status") == ACCEPTED)
         .groupBy("run_id", "url")
         .agg(F.min(position).alias("first_position"))
-        .transform(lookup, catalog.select("url").distinct(), "url", "left_anti")
-    )
-    known = (F.col("status") == ACCEPTED) & ~position.eqNullSafe(F.col("first_position"))
-    return (
-        lookup(followed, first_unknown, ["run_id", "url"])
-        .withColumn("status", F.when(known, "known").otherwise(F.col("status")))
-        .drop("first_position")
     )
+    status = F.when(position > F.col("first_position"), "repeated").otherwise(F.col("status"))
+    marked = lookup(followed, firsts, ["run_id", "url"]).withColumn("status", status)
+    return marked.drop("first_position")
 
 
 def _page_counts(followed: DataFrame) -> DataFrame:

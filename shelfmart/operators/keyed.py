@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame, members: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
-    """Join rows with hot keys to an aggregate that has one member per key.
+    """Join rows with hot keys to an aggregate that has at most one member for each row.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
     aggregate on the join key would be joined where it lies, leaving all rows of a key to one task,

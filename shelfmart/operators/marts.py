@@ -87,13 +87,11 @@ def sales_mart(star: Star) -> DataFrame:
     )
 
 
-def sales_mart_from_listings(listings: DataFrame, only: Column | None = None) -> DataFrame:
-    """The rows of `sales_mart` without loading a star: the listings are shuffled once.
+def _sales(listings: DataFrame) -> DataFrame:
+    """The listings that feed the mart, with their month and the `category_2` that a star shows.
 
-    Ids are joined on afterwards, and Spark drops those joins for a report that uses no id. `only`
-    limits the listings that are summed; members still come from all of them.
+    That is the value in the category's first row, which only ever decides between null and ''.
     """
-    # A category shows the `category_2` of its first row, which only decides between null and ''.
     unnamed = F.when(or_empty("category_2") == "", category_key())
     spellings = materialize(
         listings.withColumn("unnamed", unnamed)
@@ -101,18 +99,32 @@ def sales_mart_from_listings(listings: DataFrame, only: Column | None = None) ->
         .groupBy("unnamed")
         .agg(F.min_by(F.isnull("category_2"), "ingest_seq").alias("shows_null"))
     )
-    sales = (
-        listings.where(feeds_mart() if only is None else feeds_mart() & only)
+    return (
+        listings.where(feeds_mart())
         .withColumns({**month_columns(), "unnamed": unnamed})
         .join(spellings, "unnamed", "left")
-        .groupBy(
-            *MONTH,
-            F.expr("IF(shows_null, NULL, coalesce(category_2, ''))").alias("category_2"),
-            product_key().alias("product"),
-            trimmed_name("author").alias("author_name"),
-        )
-        .agg(*sales_measures())
+        .withColumn("category_2", F.expr("IF(shows_null, NULL, coalesce(category_2, ''))"))
     )
+
+
+def category_months(listings: DataFrame) -> DataFrame:
+    """The mart's units and revenue per month and category, without shuffling it by product."""
+    return _sales(listings).groupBy(*MONTH, "category_2").agg(*sales_measures()).drop("avg_rating")
+
+
+def sales_mart_from_listings(listings: DataFrame, only: Column | None = None) -> DataFrame:
+    """The rows of `sales_mart` without loading a star: the listings are shuffled once.
+
+    Ids are joined on afterwards, and Spark drops those joins for a report that uses no id. `only`
+    limits the listings that are summed; members still come from all of them.
+    """
+    summed = _sales(listings) if only is None else _sales(listings).where(only)
+    sales = summed.groupBy(
+        *MONTH,
+        "category_2",
+        product_key().alias("product"),
+        trimmed_name("author").alias("author_name"),
+    ).agg(*sales_measures())
     authors = listings.groupBy(trimmed_name("author").alias("author_name")).agg(
         F.min("ingest_seq").alias("author_id")
     )

@@ -164,15 +164,19 @@ def rating_histogram(mart: DataFrame, bins: int = 20) -> DataFrame:
 
     Empty bins are kept. If all ratings are equal, the range is that rating ± 0.5.
     """
-    ratings = materialize(mart.select("avg_rating").where("avg_rating > 0"))
-    summary = ratings.agg(*[measure("avg_rating") for measure in (F.count, F.min, F.max, F.avg)])
+    ratings = materialize(mart.where("avg_rating > 0").groupBy("avg_rating").count())
+    summary = ratings.selectExpr(
+        "sum(count)", "min(avg_rating)", "max(avg_rating)", "sum(avg_rating * count) / sum(count)"
+    )
     rated, low, high, mean = summary.fillna(0).first()
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = (high - low) / bins
 
     bin_of_rating = F.floor((F.col("avg_rating") - low + _EDGE_TOLERANCE) / width) + 1
-    counts = ratings.groupBy(F.least(bin_of_rating, F.lit(bins)).alias("id")).count()
+    counts = ratings.groupBy(F.least(bin_of_rating, F.lit(bins)).alias("id")).agg(
+        F.sum("count").alias("count")
+    )
     all_bins = mart.sparkSession.range(1, bins + 1 if rated else 1, numPartitions=1)
     bin_no = F.col("id")
     return all_bins.join(counts, "id", "left").select(

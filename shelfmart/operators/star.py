@@ -109,21 +109,15 @@ def _with_party_names(listings: DataFrame) -> DataFrame:
 
 def members_of(dimension: Dimension, listings: DataFrame) -> DataFrame:
     """The members in the listings, each with the values of its first row and, as id, its number."""
-    # Picking a row sorts its input, so the rows are first reduced to their distinct spellings.
-    members = (
-        _with_party_names(listings)
-        .groupBy(*dimension.attributes)
-        .agg(F.min("ingest_seq").alias("first_seq"), F.min("batch_id").alias("first_batch_id"))
-        .withColumn("member", dimension.key())
-        .where("member IS NOT NULL")
-    )
-    if len(dimension.attributes) > 1:
-        first_row = F.min(F.struct("first_seq", *dimension.attributes)).alias("first_row")
-        members = (
-            members.groupBy("member")
-            .agg(first_row, F.min("first_batch_id").alias("first_batch_id"))
-            .select("member", "first_row.*", "first_batch_id")
-        )
+    keyed = _with_party_names(listings).withColumn("member", dimension.key())
+    grouped = keyed.where("member IS NOT NULL").groupBy("member")
+    origin = [F.min("ingest_seq").alias("first_seq"), F.min("batch_id").alias("first_batch_id")]
+    # A single attribute is its own key. Picking a row would sort the listings for nothing.
+    if len(dimension.attributes) == 1:
+        members = grouped.agg(*origin).withColumn(*dimension.attributes, F.col("member"))
+    else:
+        first_row = F.min_by(F.struct(*dimension.attributes), "ingest_seq").alias("first_row")
+        members = grouped.agg(*origin, first_row).select("*", "first_row.*")
     return members.withColumn(dimension.id_column, F.col("first_seq"))
 
 

@@ -36,27 +36,28 @@ def _by_book() -> WindowSpec:
     return Window.partitionBy("slug").orderBy("effective_date")
 
 
-def _daily_versions(listings: DataFrame) -> DataFrame:
-    """Each book's last observation of each day, with the number of the version that it shows."""
+def product_scd2(listings: DataFrame) -> DataFrame:
+    """One version per change of a book's attributes, valid until the day before the next.
+
+    Of each day, only the last observation counts.
+    """
     dated = observations(listings, *TRACKED, "url").withColumn(
         "effective_date", F.to_date("time_collect")
     )
     attributes = F.struct(*TRACKED)
-    return (
-        last_per_key(dated, ["slug", "effective_date"], IN_TIME)
-        .withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(_by_book())))
-        .withColumn("version_number", F.count_if("changed").over(_by_book()).cast("int"))
-    )
-
-
-def product_scd2(listings: DataFrame) -> DataFrame:
-    """One version per change of a book's attributes, valid until the day before the next."""
     next_start = F.lead("effective_date").over(_by_book())
     validity = {
+        "version_number": F.row_number().over(_by_book()),
         "expiration_date": F.coalesce(F.date_sub(next_start, 1), F.lit(END_OF_TIME)),
         "is_current": F.isnull(next_start),
     }
-    return _daily_versions(listings).where("changed").withColumns(validity).select(*HISTORY_COLUMNS)
+    return (
+        last_per_key(dated, ["slug", "effective_date"], IN_TIME)
+        .withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(_by_book())))
+        .where("changed")
+        .withColumns(validity)
+        .select(*HISTORY_COLUMNS)
+    )
 
 
 def merge_into_history(history: DataFrame, listings: DataFrame, slugs: DataFrame) -> DataFrame:
@@ -96,20 +97,31 @@ def broken_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_version(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `slug` and `version_number`. A listing is compared only with the versions of its year."""
+    last_year = listings.select(F.year(F.max("time_collect"))).scalar()
+    versions = (
+        history.withColumn("last_year", F.least(F.year("expiration_date"), last_year))
+        .withColumn("year", F.explode(F.sequence(F.year("effective_date"), "last_year")))
+        .selectExpr("slug AS book", "year", "effective_date", "expiration_date", "version_number")
+    )
+    is_valid = F.expr("""
+        slug = book AND year(time_collect) = year
+        AND to_date(time_collect) BETWEEN effective_date AND expiration_date
+    """)
+    return lookup(listings.withColumn("slug", url_slug()), versions, is_valid)
+
+
 def fact_enriched(
-    listings: DataFrame, data_source: str, bestseller_units: int = BESTSELLER_UNITS
+    listings: DataFrame,
+    history: DataFrame,
+    data_source: str,
+    bestseller_units: int = BESTSELLER_UNITS,
 ) -> DataFrame:
-    """One row per listing with date key, revenue, flags and the product version of its day.
-
-    Every listing's day is an observed day of its book, so the version is found by an equi-join
-    on slug and day rather than by comparing each listing with all ranges of validity.
-    """
-    key = ["slug", "effective_date"]
-    versions = _daily_versions(listings).select(*key, "version_number")
-    keyed = listings.withColumns({"slug": url_slug(), "effective_date": F.to_date("time_collect")})
+    """One row per listing with date key, revenue, flags and the product version of its day."""
     on_sale = F.expr("coalesce(0 < discount_price AND discount_price < original_price, false)")
     units = or_zero("sold_count_numeric")
-    return lookup(keyed, versions, key).select(
+    return _with_version(listings, history).select(
         "ingest_seq",
         "batch_id",
         date_key("time_collect").alias("date_key"),

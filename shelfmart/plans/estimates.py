@@ -6,7 +6,7 @@ from shelfmart.jobs import models as model_jobs
 from shelfmart.jobs.marts import summarize_batches
 from shelfmart.models import price_tiers, trends
 from shelfmart.operators import sketches
-from shelfmart.operators.marts import sales_mart_from_listings
+from shelfmart.operators.marts import category_months
 from shelfmart.sources.inputs import read_input
 from shelfmart.warehouse import Warehouse
 
@@ -45,7 +45,7 @@ def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's units in the next three months, along its trend."""
-    return trends.forecast_category_sales(sales_mart_from_listings(_listings(spark, data_dir)))
+    return trends.forecast_category_sales(category_months(_listings(spark, data_dir)))
 
 
 def learn_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

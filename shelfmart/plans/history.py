@@ -32,7 +32,8 @@ def product_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with date key, revenue, flags and the product version of its day."""
-    return versions.fact_enriched(_listings(spark, data_dir), DATA_SOURCE)
+    listings = _listings(spark, data_dir)
+    return versions.fact_enriched(listings, versions.product_scd2(listings), DATA_SOURCE)
 
 
 def sales_from_counters(spark: SparkSession, data_dir: str) -> DataFrame:

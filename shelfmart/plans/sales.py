@@ -203,12 +203,12 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the calendar month before."""
-    return measures.revenue_growth(sales_mart(spark, data_dir))
+    return measures.revenue_growth(marts.category_months(_listings(spark, data_dir)))
 
 
 def category_period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue as a matrix of category and year by month."""
-    return measures.category_period_matrix(sales_mart(spark, data_dir))
+    return measures.category_period_matrix(marts.category_months(_listings(spark, data_dir)))
 
 
 def price_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Every query that has a definition in SQL gives the same rows as DuckDB does."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from shelfmart.plans.index import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 
 def definition(name: str) -> str | None:
@@ -13,6 +15,20 @@ def definition(name: str) -> str | None:
     return getattr(definitions, name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The rows of the selected queries. A small query uses one core, so several run at once."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> list[dict]:
+        return records(QUERIES[name](spark, data_dir))
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if definition(name)])
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, definition(name)))
+def test_query_matches_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(data_dir, definition(name)))
