@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmart.functions.times import MONTH
 from shelfmart.jobs import (
     Report,
     catalog,
@@ -24,9 +25,10 @@ from shelfmart.jobs import (
     star,
 )
 from shelfmart.operators import search as book_search
+from shelfmart.operators import sketches
 from shelfmart.operators.imputation import Pools, collect_pools
 from shelfmart.operators.quality import staging_rules
-from shelfmart.operators.star import DIMENSIONS
+from shelfmart.operators.star import AUTHOR, DIMENSIONS
 from shelfmart.plans.index import QUERIES
 from shelfmart.schemas import CATALOG
 from shelfmart.session import build_session
@@ -117,6 +119,10 @@ class Call:
         """The warehouse's catalog. On first use it starts as the input's, if there is one."""
         return self._opened(self.warehouse.catalog, "catalog_books").select(*CATALOG)
 
+    def open_authors(self) -> DataFrame:
+        """The author dimension. On first use it starts as the input's, if there is one."""
+        return self._opened(self.warehouse.dimension(AUTHOR), "stored_authors")
+
     def _opened(self, table: Table, name: str) -> DataFrame:
         if inputs.has_input(self.spark, self.args.input, name):
             table.create_if_absent(inputs.read_input(self.spark, self.args.input, name))
@@ -244,6 +250,7 @@ def database_copy(call: Call) -> Report:
 @command(*_LOCATIONS, "--batches")
 def warehouse_load(call: Call) -> Report:
     """Load staged batches into the star. A named batch that was loaded before is replaced."""
+    call.open_authors()
     if call.args.batches:
         return star.load_star(call.open_staging(), call.warehouse, call.args.batches)
     return star.load_new_batches(call.open_staging(), call.warehouse)
@@ -252,6 +259,7 @@ def warehouse_load(call: Call) -> Report:
 @command(*_LOCATIONS)
 def refresh_marts(call: Call) -> Report:
     """Load any new batches into the star, and rebuild both marts from it."""
+    call.open_authors()
     loaded = star.load_new_batches(call.open_staging(), call.warehouse)
     return loaded | marts.refresh_marts(call.warehouse)
 
@@ -269,6 +277,18 @@ def mart_reconciliation(call: Call) -> Report:
     return marts.reconcile(call.open_staging(), call.warehouse)
 
 
+@command(*_LOCATIONS, "--batches")
+def approx_distinct_counts(call: Call) -> DataFrame:
+    """Store sketches of staged batches, and show the distinct books and authors that all give."""
+    listings, summaries = call.open_staging(), call.warehouse.distinct_summaries
+    if call.args.batches:
+        wanted = listings.batch_id.isin(call.args.batches)
+    else:
+        wanted = ~listings.batch_id.isin(star.batch_ids_of(summaries.read()))
+    marts.summarize_batches(listings.where(wanted), call.warehouse)
+    return sketches.approx_distinct_counts(summaries.read()).orderBy("category_1", *MONTH)
+
+
 @command(*_LOCATIONS, "--batch")
 def product_scd2_merge(call: Call) -> Report:
     """Merge a batch into the product history, or build the history if there is none."""

@@ -49,7 +49,9 @@ def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
             for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
                 yield with_elements(batch.slice(start, _PAGES_AT_ONCE), finder)
 
-    return pages.mapInArrow(read_pages, StructType(kept + added))
+    # A page may have been cut off in the middle of a character.
+    readable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return readable.mapInArrow(read_pages, StructType(kept + added))
 
 
 def first(elements: Column | str) -> Column:

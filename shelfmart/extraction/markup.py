@@ -24,6 +24,8 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CSS_TEST = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:(\^?=)["']?([^"'\]]*)["']?)?\]""")
 
 # From the HTML standard: tags without content, and the open elements that a start tag ends.
@@ -97,7 +99,7 @@ class ElementFinder:
 
     def find(self, html: str | None) -> list[list[tuple]]:
         """Per selector, in document order: start, end, parent's start, both texts, attributes."""
-        pieces = _MARKUP.split(html or "")
+        pieces = _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html or ""))
         texts = [unescape(text) if "&" in text else text for text in pieces[::3]]
         by_step = self._elements_by_step(pieces[2::3], texts)
 

@@ -73,8 +73,8 @@ def crawl_to_staging(
     accepted, rejected = split_by_status(links)
 
     def stage() -> Report:
-        staged = warehouse.staging.read()
-        batch = as_next_batch(accepted.join(staged, LINK_KEY, "left_anti"), staged, LINK_KEY)
+        pending = accepted.join(warehouse.staging.read(), LINK_KEY, "left_anti")
+        batch = as_next_batch(pending, warehouse, LINK_KEY)
         return {"staged_rows": warehouse.staging.append(batch).count()}
 
     def quarantine() -> Report:

@@ -147,9 +147,17 @@ def build_dashboard(mart: DataFrame, warehouse: Warehouse) -> Report:
     return headline.first().asDict()
 
 
-def jdbc_copy(rows: DataFrame, database: Database, table: str) -> Report:
-    """Make the rows the content of a database table, and check that it holds as many."""
-    database.write(rows, table)
-    stored = database.count(rows.sparkSession, table)
-    require_count(stored, rows.count(), f"rows in {table}")
+def jdbc_copy(rows: DataFrame, database: Database, table: str, attempts: int = 3) -> Report:
+    """Make the rows the content of a database table, and check that it holds as many.
+
+    A task that is lost just after its commit is run again and doubles its rows. The count shows
+    this, and the copy then starts over.
+    """
+    expected, stored = rows.count(), 0
+    for _ in range(attempts):
+        database.write(rows, table)
+        stored = database.count(rows.sparkSession, table)
+        if stored == expected:
+            break
+    require_count(stored, expected, f"rows in {table}")
     return {"copied_rows": stored}

@@ -27,8 +27,9 @@ APPEND_REPORT = "reports/append_outcomes"
 RECORD_KEY = ["snapshot_id", "record_no"]
 
 
-def as_next_batch(rows: DataFrame, staged: DataFrame, order: Sequence[str]) -> DataFrame:
+def as_next_batch(rows: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> DataFrame:
     """Give rows the `batch_id` and, in a unique `order`, the `ingest_seq` that follow staging's."""
+    staged = warehouse.staging.read_newest()
     if len(order) == 1:
         shift = shift_above(staged, "ingest_seq", rows, order[0])
         numbered = rows.withColumn("ingest_seq", F.col(order[0]) + shift)
@@ -56,7 +57,7 @@ def accept_json_files(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame
 
 def staging_replace(listings: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> Report:
     """Make the listings the whole of staging. Its old content stays until they are all written."""
-    batch = as_next_batch(listings, warehouse.staging.read(), order)
+    batch = as_next_batch(listings, warehouse, order)
     return {"staged_rows": warehouse.staging.replace(batch).count()}
 
 
@@ -96,7 +97,7 @@ def staging_append(files: DataFrame, warehouse: Warehouse, unique_url: bool = Tr
         records = records.withColumn("outcome", F.lit(APPENDED))
 
     pending = records.where(F.col("outcome") == APPENDED).join(staged, RECORD_KEY, "left_anti")
-    appended = warehouse.staging.append(as_next_batch(pending, staged, RECORD_KEY))
+    appended = warehouse.staging.append(as_next_batch(pending, warehouse, RECORD_KEY))
     warehouse.table(APPEND_REPORT).replace(records.select(*RECORD_KEY, "url", "outcome"))
     return {"appended_rows": appended.count()} | report
 

@@ -31,10 +31,14 @@ def merge_batch_into_history(listings: DataFrame, warehouse: Warehouse, batch_id
     batch = listings.where(F.col("batch_id") == batch_id)
     slugs = materialize(observations(batch).select("slug").distinct())
     old = warehouse.product_history.read()
-    new = warehouse.product_history.replace(
-        versions.merge_into_history(old, listings, slugs), _audit
-    )
-    changes = versions.history_changes(
-        old.join(slugs, "slug", "left_semi"), new.join(slugs, "slug", "left_semi")
-    )
-    return {"changed_versions": warehouse.table(CHANGES_REPORT).replace(changes).count()}
+    report = warehouse.table(CHANGES_REPORT)
+
+    def audit_and_report(new: DataFrame) -> None:
+        # Once the history is published, a rerun would find no changes to report.
+        _audit(new)
+        touched = [history.join(slugs, "slug", "left_semi") for history in (old, new)]
+        report.replace(versions.history_changes(*touched))
+
+    merged = versions.merge_into_history(old, listings, slugs)
+    warehouse.product_history.replace(merged, audit_and_report)
+    return {"changed_versions": report.read().count()}

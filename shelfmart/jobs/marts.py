@@ -1,16 +1,17 @@
 """Keeps the stored marts up to date, and checks them against staging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import feeds_mart
 from shelfmart.functions.times import MONTH, in_months, month_columns
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_unique
-from shelfmart.jobs.star import fill_calendar_columns
+from shelfmart.jobs.star import fill_calendar_columns, load_new_batches
 from shelfmart.operators import marts
 from shelfmart.operators.reconciliation import figure_differences, listing_fates
 from shelfmart.operators.sketches import distinct_summaries
+from shelfmart.operators.star import DATE, Star
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 
@@ -37,6 +38,16 @@ def refresh_marts(warehouse: Warehouse) -> Report:
     return {"sales_mart": mart_rows, "top_10_monthly": chart_rows}
 
 
+def _mart_rows(listings: DataFrame, warehouse: Warehouse, times: Column) -> DataFrame:
+    """The mart for some times. Where there is a star it comes from there, so that ids agree."""
+    if not warehouse.fact.exists():
+        return marts.sales_mart_from_listings(listings, only=times)
+    load_new_batches(listings, warehouse)
+    members = warehouse.members()
+    members[DATE] = members[DATE].where(times)
+    return marts.sales_mart(Star(warehouse.fact.read(), members))
+
+
 def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int) -> Report:
     """Rebuild the months of the sales mart that a batch touches, and leave the others as stored.
 
@@ -48,7 +59,7 @@ def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int
     affected = listings.where(feeds_mart() & (F.col("ingest_seq") >= batch_start))
     months = sorted(affected.withColumns(month_columns()).select(*MONTH).distinct().collect())
     if months:
-        rebuilt = marts.sales_mart_from_listings(listings, only=in_months(months))
+        rebuilt = _mart_rows(listings, warehouse, in_months(months))
         warehouse.sales_mart.replace_partitions(rebuilt, months)
     return {"rebuilt_months": [f"{year}-{month:02d}" for year, month in months]}
 

@@ -51,6 +51,13 @@ class Table:
         """The current rows. A table with declared columns is empty before its first write."""
         return self._load(self.locations(), self.columns)
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write that has any. Numbers that rise with each write peak here."""
+        locations = self.locations()
+        while len(locations) > 1 and self._load(locations[-1:], self.columns).isEmpty():
+            locations.pop()
+        return self._load(locations[-1:], self.columns)
+
     def locations(self) -> list[str]:
         """The folders that hold the current rows."""
         newest: dict[str, str] = {}

@@ -10,6 +10,7 @@ from shelfmart.extraction.fields import pages_to_listings
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.jobs.crawl import PAGE_QUARANTINE, REJECTED_PAGE_COLUMNS, split_by_status
 from shelfmart.jobs.feeds import as_next_batch
+from shelfmart.operators.keyed import lookup
 from shelfmart.operators.merging import new_books
 from shelfmart.sources.inputs import spread
 from shelfmart.sources.scratch import materialize
@@ -31,7 +32,11 @@ def stream_new_listings(
 
     def insert(batch: DataFrame, _label: str) -> None:
         catalog = warehouse.catalog
-        catalog.append(new_books(catalog.read(), batch, ["ingest_seq"], clock()))
+        # All that matters of the catalog are the batch's urls and the highest id. For a small
+        # batch, these are found without shuffling it.
+        known = lookup(catalog.read(), batch.select("url").distinct(), "url", "left_semi")
+        relevant = known.unionByName(catalog.read_newest())
+        catalog.append(new_books(relevant, batch, ["ingest_seq"], clock()))
 
     return start_stream(listings, insert, progress)
 
@@ -46,8 +51,7 @@ def stream_pages_to_staging(
 
     def land(batch: DataFrame, label: str) -> None:
         accepted, rejected = split_by_status(materialize(pages_to_listings(spread(batch), layout)))
-        staging = warehouse.staging
-        staging.append_once(as_next_batch(accepted, staging.read(), ["fetch_id"]), label)
+        warehouse.staging.append_once(as_next_batch(accepted, warehouse, ["fetch_id"]), label)
         warehouse.table(PAGE_QUARANTINE, REJECTED_PAGE_COLUMNS).append_once(rejected, label)
 
     return start_stream(product_pages, land, progress)

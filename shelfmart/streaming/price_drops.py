@@ -20,6 +20,9 @@ from shelfmart.warehouse import Warehouse
 
 LEAST_DROP = Decimal("0.2")
 
+# Each batch appends its books' prices. After this many, they are reduced to one row per book.
+BATCHES_BEFORE_COMPACTION = 30
+
 _SIGHTING = {
     "ingest_seq": "bigint",
     "slug": "string",
@@ -80,5 +83,7 @@ def stream_price_drops(
         # Alerts first: a replay after the prices were saved would take the whole batch as late.
         price_alerts(warehouse).append_once(alerts, label)
         last_prices.append_once(_freshest(sliced), label)
+        if len(last_prices.locations()) > BATCHES_BEFORE_COMPACTION:
+            last_prices.replace(_freshest(last_prices.read()))
 
     return start_stream(listings, compare, progress)

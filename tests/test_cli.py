@@ -11,7 +11,7 @@ import pytest
 import shelfmart
 from shelfmart.cli import main
 from shelfmart.jobs import quality
-from tests.support import values
+from tests.support import run_sql, values
 
 
 @pytest.fixture
@@ -44,6 +44,13 @@ def test_from_staging_to_dashboards(run):
     assert run("product-scd2-merge", "--batch", "27") == {"changed_versions": 0}
 
 
+def test_sketches_are_added_batch_by_batch(run, folder):
+    usable = "FROM staging_books WHERE time_collect IS NOT NULL AND category_1 IS NOT NULL"
+    grand_total = f" {len(run_sql(folder, usable))}|"
+    assert grand_total not in run("approx-distinct-counts", "--batches", "1")
+    assert grand_total in run("approx-distinct-counts")
+
+
 def test_from_feeds_to_catalog_and_exports(run, tmp_path):
     (tmp_path / "new.json").write_text('[{"url": "/new", "title": "Đom Đóm Zzz"}]', "utf-8")
     loaded = run("json-catalog-load", "--files", str(tmp_path / "new.json"))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelfmart.jobs import exports
+from shelfmart.jobs.audits import AuditError
 from shelfmart.operators import marts
 from shelfmart.plans import catalog as catalog_queries
 from shelfmart.plans import catalog_sql
@@ -116,6 +117,21 @@ def test_a_database_copy_loses_nothing_and_replaces_the_last(spark, configure):
     assert values(database.read_query(spark, unrated, {"id": "bigint"}), "id") == [3]
 
 
+def test_a_copy_with_doubled_rows_starts_over(spark, monkeypatch):
+    database, books, write = Database.from_session(spark), catalog(spark, {}), Database.write
+    doubled = [True, True, False]
+
+    def write_with_retried_tasks(self, rows, table):
+        write(self, rows, table)
+        if doubled.pop(0):
+            write(self, rows, table, replace=False)
+
+    monkeypatch.setattr(Database, "write", write_with_retried_tasks)
+    with pytest.raises(AuditError, match="Expected 1 rows in doubled but found 2"):
+        exports.jdbc_copy(books, database, "doubled", attempts=1)
+    assert exports.jdbc_copy(books, database, "doubled") == {"copied_rows": 1}
+
+
 def test_a_cluster_needs_a_shared_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="jdbc.url"):

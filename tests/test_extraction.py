@@ -2,9 +2,13 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from itertools import combinations
 from urllib.parse import urljoin
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmart.extraction import fields
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ListLayout
@@ -56,6 +60,23 @@ def test_elements_in_untidy_markup(html, css, expected):
     assert texts(html, css) == expected
 
 
+_FRAGMENTS = "< > </ / = ' \" <!-- --> <p <li <a <td <tr <table <script &# &amp; 9 đ class".split()
+
+
+@given(st.lists(st.sampled_from([*_FRAGMENTS, " ", "\xa0", "9" * 5000]), max_size=40).map("".join))
+@settings(max_examples=1000, deadline=None, database=None)
+def test_any_text_gives_properly_nested_elements(html):
+    spans = [hit[:2] for hit in ElementFinder([Selector("*", ("class",), inner="a")]).find(html)[0]]
+    for (start, end), (later_start, later_end) in combinations(spans, 2):
+        assert start < later_start and (later_end <= end or end <= later_start)
+
+
+def test_a_page_cut_inside_a_character_is_read(spark):
+    cut = F.lit("<h1>Gió</h1>đ".encode()[:-1]).cast("string")
+    raw = extract_product_fields(pages(spark, [""]).withColumn("html", cut))
+    assert values(raw, "title") == ["Gió"]
+
+
 def test_a_long_page_is_read_to_its_end():
     html = "<div>" * 5000 + "<p>text<li>more" * 20_000 + "<h1>last</h1>"
     assert texts(html, "div h1") == ["last"]

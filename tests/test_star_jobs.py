@@ -8,7 +8,7 @@ from shelfmart.jobs import history as history_jobs
 from shelfmart.jobs import marts as mart_jobs
 from shelfmart.jobs.audits import AuditError
 from shelfmart.jobs.star import fill_calendar_columns, load_dimension, load_new_batches, load_star
-from shelfmart.operators import marts, reports, versions
+from shelfmart.operators import marts, reports, sketches, versions
 from shelfmart.operators.star import AUTHOR, DATE, Star, dangling_keys
 from tests import awkward
 from tests.support import assert_same_rows, frame, staged, values
@@ -148,11 +148,30 @@ def test_a_batch_rebuilds_only_the_months_that_it_touches(spark, warehouse):
     assert february[0] in warehouse.sales_mart.locations()
 
 
+def test_rebuilt_months_take_their_ids_from_the_star(spark, warehouse):
+    stored = frame(spark, "stored_authors", [{"author_id": 500, "author_name": "An"}])
+    warehouse.dimension(AUTHOR).replace(stored)
+    listings = staged(spark, {}, {"batch_id": 2, "time_collect": "2025-12-01 00:00:00"})
+    load_star(listings, warehouse, [1])
+    mart_jobs.refresh_marts(warehouse)
+    mart_jobs.apply_batch_to_mart(listings, warehouse, 2)
+    months = values(warehouse.sales_mart.read(), "collect_month", "author_id")
+    assert months == [(11, 500), (12, 500)]
+
+
+def test_summaries_of_single_batches_add_up_to_those_of_all(listings, warehouse):
+    for batches in ("batch_id < 7", "batch_id > 2"):
+        mart_jobs.summarize_batches(listings.where(batches), warehouse)
+    at_once = sketches.approx_distinct_counts(sketches.distinct_summaries(listings))
+    assert_same_rows(sketches.approx_distinct_counts(warehouse.distinct_summaries.read()), at_once)
+
+
 def test_a_merged_history_equals_a_rebuilt_one(listings, warehouse, stop_before):
     earlier = listings.where("batch_id != 7")
     history_jobs.rebuild_history(earlier, warehouse)
-    with stop_before("product_history"):
-        history_jobs.merge_batch_into_history(listings, warehouse, 7)
+    for table in (history_jobs.CHANGES_REPORT, "product_history"):
+        with stop_before(table):
+            history_jobs.merge_batch_into_history(listings, warehouse, 7)
     assert_same_rows(warehouse.product_history.read(), versions.product_scd2(earlier))
 
     assert history_jobs.merge_batch_into_history(listings, warehouse, 7)["changed_versions"] > 0

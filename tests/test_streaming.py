@@ -112,7 +112,9 @@ def test_crawl_health(whole, warehouse, run_in_parts):
     assert_same_rows(totals.crawl_health(warehouse).read(), expected)
 
 
-def test_price_drops(whole, warehouse, run_in_parts):
+@pytest.mark.parametrize("compact_after", [1, 30])
+def test_price_drops(whole, warehouse, run_in_parts, monkeypatch, compact_after):
+    monkeypatch.setattr(price_drops, "BATCHES_BEFORE_COMPACTION", compact_after)
     run_in_parts(price_drops.stream_price_drops, "staging_books", "ingest_seq", "last_prices")
     expected = run_sql(whole, streams_sql.STREAM_PRICE_DROPS)
     assert len(expected) > 20

@@ -42,6 +42,13 @@ def test_append_adds_and_replace_supersedes(table, rows):
     assert values(table.read()) == [(3, None), (10, 1), (20, 1)]
 
 
+def test_the_newest_rows_skip_empty_writes(table, rows):
+    assert table.read_newest().isEmpty()
+    for written in (rows((1, 1)), rows((2, 1)), rows()):
+        table.append(written)
+    assert values(table.read_newest(), "id") == [2]
+
+
 def test_a_failed_write_or_audit_leaves_the_old_content(table, rows):
     table.replace(rows((1, 1)))
     with pytest.raises(Exception, match="lost"):
