@@ -31,10 +31,11 @@ from shelfmart.operators.quality import staging_rules
 from shelfmart.operators.star import AUTHOR, DIMENSIONS
 from shelfmart.plans.index import QUERIES
 from shelfmart.schemas import CATALOG
-from shelfmart.session import build_session
+from shelfmart.session import build_session, size_shuffles
 from shelfmart.sources import inputs
 from shelfmart.sources.csv_feed import read_csv_lines
 from shelfmart.sources.database import Database
+from shelfmart.sources.folders import Folder
 from shelfmart.sources.json_feed import read_json_files
 from shelfmart.sources.scratch import short_lived_scratch
 from shelfmart.sources.tables import Table
@@ -440,6 +441,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its report as JSON."""
     args = _parser().parse_args(arguments)
     spark = build_session(f"shelfmart {args.job}")
+    folders = [vars(args)[name] for name in ("input", "output") if name in args]
+    size_shuffles(spark, max(Folder(spark, folder).size() for folder in folders))
     with short_lived_scratch(spark):
         outcome = args.run(Call(spark, args))
         if isinstance(outcome, StreamingQuery):

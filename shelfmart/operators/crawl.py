@@ -90,7 +90,9 @@ def page_yield(followed: DataFrame) -> DataFrame:
 
 def listings_per_run(list_pages: DataFrame, listings: DataFrame) -> DataFrame:
     """The number of listings that each run with list pages collected, 0 included."""
-    counts = listings.groupBy("run_id").agg(F.count("*").alias("listings_collected"))
+    # Counting in place after the join with the runs' stops would keep Spark from splitting it.
+    runs = listings.select("run_id").hint("rebalance")
+    counts = runs.groupBy("run_id").agg(F.count("*").alias("listings_collected"))
     return list_pages.select("run_id").distinct().join(counts, "run_id", "left").fillna(0)
 
 

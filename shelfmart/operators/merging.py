@@ -15,23 +15,28 @@ from shelfmart.sources.scratch import materialize
 APPENDED = "appended"
 
 
-def _as_new_books(
-    one_per_url: DataFrame, catalog: DataFrame, order: Sequence[str], now: datetime
+def _with_unknown_url(one_per_url: DataFrame, known: DataFrame) -> DataFrame:
+    return one_per_url.join(known.select("url").distinct(), "url", "left_anti")
+
+
+def first_unknown(batch: DataFrame, known: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row, by `order`, of each url that isn't known. '' is a url and null is not."""
+    return _with_unknown_url(first_per_key(batch.where("url IS NOT NULL"), ["url"], order), known)
+
+
+def as_books(
+    listings: DataFrame, catalog: DataFrame, order: Sequence[str], now: datetime
 ) -> DataFrame:
-    unseen = one_per_url.join(catalog.select("url").distinct(), "url", "left_anti")
-    stamped = unseen.withColumns({"created_at": wall_clock(now), "updated_at": wall_clock(now)})
+    """Give listings their audit times, and ids that continue the catalog's in `order`."""
+    stamped = listings.withColumns({"created_at": wall_clock(now), "updated_at": wall_clock(now)})
     return assign_surrogate_keys(stamped, catalog, order, "id_book")
 
 
 def new_books(
     catalog: DataFrame, batch: DataFrame, order: Sequence[str], now: datetime
 ) -> DataFrame:
-    """The books that a batch adds: the first row, by `order`, of each url that the catalog lacks.
-
-    Ids continue the catalog's in the same order. '' is a url; rows with a null url add nothing.
-    """
-    firsts = first_per_key(batch.where("url IS NOT NULL"), ["url"], order)
-    return _as_new_books(firsts, catalog, order, now)
+    """The books that a batch adds: the first row of each url that the catalog lacks."""
+    return as_books(first_unknown(batch, catalog, order), catalog, order, now)
 
 
 def insert_if_absent(
@@ -61,7 +66,7 @@ def upsert_catalog(catalog: DataFrame, listings: DataFrame, now: datetime) -> Da
         .withColumns(changes)
         .drop("news", "is_stale")
     )
-    added = _as_new_books(newest, catalog, ["ingest_seq"], now)
+    added = as_books(_with_unknown_url(newest, catalog), catalog, ["ingest_seq"], now)
     inserted = added.withColumn("merge_action", F.lit("inserted"))
     return stored.unionByName(inserted, allowMissingColumns=True).select(*stored.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import exports
 from shelfmart.operators import catalog_stats as stats
-from shelfmart.operators import cleaning, identity, merging, search
+from shelfmart.operators import cleaning, editions, merging, search
 from shelfmart.operators.imputation import collect_pools
 from shelfmart.operators.keyed import stacked
 from shelfmart.plans import AS_OF, SEED
@@ -117,7 +117,7 @@ def search_books_folded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_book_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book with the work of which it is an edition, reprint or boxed set."""
-    return identity.match_book_editions(read_for_parsing(spark, data_dir, "catalog_books"))
+    return editions.match_book_editions(read_for_parsing(spark, data_dir, "catalog_books"))
 
 
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Shuffled listings take about four times the room of their Parquet files.
+_STORED_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     app_name: str = "shelfmart", settings: Mapping[str, str] | None = None
@@ -32,6 +36,18 @@ def build_session(
     )
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much data, unless a number was configured.
+
+    Adaptive execution merges partitions that turn out small, but doesn't add any.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and not spark.conf.get(setting, None):
+        spark.conf.set(setting, needed)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the tasks run as threads of the application's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

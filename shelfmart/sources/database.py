@@ -68,8 +68,11 @@ class Database:
         self, spark: SparkSession, table: str, columns: Columns, split_by: str
     ) -> DataFrame:
         """A table's `columns`, read in parallel over ranges of the integer column `split_by`."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(split_by)
+        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
+        low, high = self.read_query(spark, bounds, {"low": "bigint", "high": "bigint"}).first()
         reader = self._reader(spark).option("dbtable", table)
-        low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first()
         if low is not None:
             reader = reader.options(
                 partitionColumn=split_by,

@@ -24,6 +24,11 @@ class Folder:
         matches = self._files.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self) -> int:
+        """The bytes of all files under the folder; 0 if it doesn't exist."""
+        root = self._resolve("")
+        return self._files.getContentSummary(root).getLength() if self._files.exists(root) else 0
+
     def make_folder(self, name: str) -> None:
         """Create a folder with its parents, unless it exists."""
         self._files.mkdirs(self._resolve(name))

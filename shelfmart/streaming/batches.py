@@ -14,6 +14,8 @@ from shelfmart.sources.tables import Table
 # Takes a micro-batch and a label for it that is the same when the batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -27,19 +29,27 @@ class Progress:
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with no more shuffle partitions than there are cores.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream's state. The stream keeps those that hold when it first starts.
 
-    Spark never coalesces the partitions of a stream's state, and every batch saves files for each.
+    On a cluster the state goes to RocksDB, where it may outgrow memory. On one machine it gets no
+    more partitions than cores: they are never coalesced, and every batch saves files for each.
     """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
     if runs_in_one_process(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+        setting = "spark.sql.shuffle.partitions"
+        value = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+    else:
+        setting = "spark.sql.streaming.stateStore.providerClass"
+        value = spark.conf.get(setting, None) or _ROCKSDB
+    earlier = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, configured)
+        if earlier is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, earlier)
 
 
 def start_stream(
@@ -53,7 +63,7 @@ def start_stream(
             write(batch, f"{query_id}-{batch_no}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    with _state_partitions(rows.sparkSession):
+    with _state_settings(rows.sparkSession):
         return (
             rows.writeStream.outputMode(mode)
             .foreachBatch(write_batch)

@@ -2,9 +2,13 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from shelfmart.functions.urls import has_slug, url_slug
 from shelfmart.operators import graph
-from shelfmart.operators.identity import match_book_editions
+from shelfmart.operators.editions import match_book_editions
 from shelfmart.plans import catalog as catalog_queries
+from shelfmart.sources.inputs import read_input
 from tests.support import catalog, frame, input_rows, records, values
 
 
@@ -41,6 +45,8 @@ WORKS = [
     [("Sổ Tay Người Làm Vườn Nhỏ", "Giang", "plain")],
     [("Sổ Tay Người Làm Vườn Nhỏ", "Hà", "plain")],
     [("Những Ngày Mưa Ở Phố Cũ", "Khoa", "plain"), ("Những ngày mưa ở phố cũ!", "", "plain")],
+    [("Toán 1", "Nhiều Tác Giả", "plain")],
+    [("TOÁN 1", "Nhiều Tác Giả", "plain")],
     [(None, "An", "plain")],
     [("", "An", "plain")],
 ]
@@ -61,6 +67,22 @@ def test_a_renamed_book_is_known_by_its_page(spark):
     assert values(match_book_editions(books), "work_id") == [1, 1]
 
 
+def test_titles_of_one_page_are_matched_with_the_page_hidden(spark, data_root):
+    listings = read_input(spark, f"{data_root}/sf0.01", "staging_books")
+    spellings = (
+        listings.where((F.col("title") != "") & has_slug())
+        .groupBy(url_slug().alias("page"), "title")
+        .agg(F.min("ingest_seq").alias("id_book"), F.min_by("author", "ingest_seq").alias("author"))
+        .withColumn("url", F.lit(""))
+    )
+    matched = match_book_editions(spellings).join(spellings, "id_book")
+    per_page = matched.groupBy("page").agg(F.count("*"), F.count_distinct("work_id"))
+    works = [found for _, titles, found in values(per_page) if titles > 1]
+    assert len(works) > 100 and works.count(1) >= 0.98 * len(works)
+    # Books do move to new pages, but matching must not lump many of them together.
+    assert len(set(values(matched, "work_id"))) >= 0.85 * per_page.count()
+
+
 def test_every_book_is_in_exactly_one_work(spark, data_dir):
     matched = records(catalog_queries.match_book_editions(spark, data_dir))
     stored = input_rows(data_dir, "catalog_books")

@@ -10,7 +10,7 @@ from shelfmart.jobs.crawl import PAGE_QUARANTINE
 from shelfmart.plans import streams, streams_sql
 from shelfmart.schemas import INPUT_TABLES, LISTING
 from shelfmart.sources.inputs import read_input, stream_input
-from shelfmart.streaming import landing, link_fetches, price_drops, totals
+from shelfmart.streaming import batches, landing, link_fetches, price_drops, totals
 from shelfmart.streaming.batches import Progress
 from tests import awkward
 from tests.support import (
@@ -106,10 +106,13 @@ def test_category_sales(whole, warehouse, run_in_parts):
     assert_same_rows(totals.category_sales(warehouse).read(), expected)
 
 
-def test_crawl_health(whole, warehouse, run_in_parts):
+@pytest.mark.parametrize("on_cluster", [False, True])
+def test_crawl_health(whole, warehouse, progress, run_in_parts, monkeypatch, on_cluster):
+    monkeypatch.setattr(batches, "runs_in_one_process", lambda spark: not on_cluster)
     run_in_parts(totals.stream_crawl_health, "crawl_attempts", None, "crawl_health")
     expected = run_sql(whole, streams_sql.STREAM_CRAWL_HEALTH)
     assert_same_rows(totals.crawl_health(warehouse).read(), expected)
+    assert ("RocksDBStateStore" in Path(progress.location, "offsets/0").read_text()) == on_cluster
 
 
 @pytest.mark.parametrize("compact_after", [1, 30])
