@@ -5,13 +5,12 @@ standard library, so that it can be sent to executors that don't have the packag
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import entities, unescape
-from operator import attrgetter
 
 # Everything that isn't text. The groups are the name of a script or style, and a tag's inside.
 _MARKUP = re.compile(
@@ -40,11 +39,9 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("tr",),
 }
-# An element stays open if one of these has begun inside it.
+# An element stays open if one of these has begun inside it. For other elements, that is a table.
 _SHIELDS = {"li": ("ul", "ol", "table")}
 
-_start = attrgetter("start")
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -70,21 +67,87 @@ class Selector:
 
 @dataclass(slots=True)
 class _Tag:
-    name: str
-    closing: bool
-    attributes: dict[str, str]
-    steps: frozenset[str] = frozenset()
+    """A start or end tag, with the selector `steps` that it matches. Comments have no name."""
 
+    name: str = ""
+    opens: bool = False
+    attributes: dict[str, str] = field(default_factory=dict)
+    steps: Sequence[str] = ()
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """`start` and `end` count pieces of text: the element holds those from start to before end."""
 
-    tag: _Tag
-    parent: "_Element | None"
-    start: int
-    end: int
-    lead: str = ""
+class _Page:
+    """A page's elements, each known by the position of its start tag.
+
+    Text number n follows tag number n, so an element holds the texts from its start to its end.
+    """
+
+    def __init__(self, tags: list[_Tag], texts: list[str]):
+        self.tags, self.texts = tags, texts
+        self.by_step: dict[str, list[int]] = defaultdict(list)
+        # Per element: its parent and its end. Per text: the element that holds it directly.
+        self.parents, self.ends = [0] * len(tags), [len(tags)] * len(tags)
+        self.owners = [0] * len(tags)
+        self._nest()
+
+    def _nest(self) -> None:
+        tags, parents, ends = self.tags, self.parents, self.ends
+        unclosed: dict[str, list[int]] = defaultdict(list)
+        current = 0
+        for position, tag in enumerate(tags):
+            for name in _ENDS.get(tag.name, ()) if tag.opens else (tag.name,):
+                if (opened := unclosed[name]) and not (tag.opens and _shielded(name, unclosed)):
+                    outermost = opened[-1]
+                    while current >= outermost:
+                        unclosed[tags[current].name].pop()
+                        ends[current], current = position, parents[current]
+            if tag.opens:
+                parents[position] = current
+                for step in tag.steps:
+                    self.by_step[step].append(position)
+                if tag.name in _VOID:
+                    ends[position] = position
+                else:
+                    unclosed[tag.name].append(position)
+                    current = position
+            self.owners[position] = current
+
+    def text(self, element: int) -> str:
+        """All text inside the element, with white space collapsed."""
+        return " ".join("".join(self.texts[element : self.ends[element]]).split())
+
+    def inside(self, containers: Iterable[int], step: str) -> list[int]:
+        """The elements that match the step and lie in any of the containers."""
+        candidates, found, done = self.by_step[step], [], 0
+        for container in containers:
+            first = bisect_right(candidates, container, done)
+            done = bisect_left(candidates, self.ends[container], first)
+            found += candidates[first:done]
+        return found
+
+    def select(self, selector: Selector, path: Sequence[str]) -> list[int]:
+        """The elements that the selector asks for; `path` is its `css` in steps."""
+        hits = self.by_step[path[0]]
+        for step in path[1:]:
+            hits = self.inside(hits, step)
+        if selector.lead:
+            leads = {one: text for one, text in zip(self.owners[::-1], self.texts[::-1]) if text}
+            hits = [hit for hit in hits if selector.lead in leads.get(hit, "")]
+        if selector.containing:
+            hits = [hit for hit in hits if selector.containing in self.text(hit)]
+        if selector.parent:
+            parents = sorted({self.parents[hit] for hit in hits})
+            hits = [parent for parent in parents if self.tags[parent].name == selector.parent]
+        return hits
+
+    def describe(self, element: int, selector: Selector) -> tuple:
+        """The element's start, end, parent, text and inner text, then the selected attributes."""
+        attributes, inner_text = self.tags[element].attributes, None
+        if selector.inner:
+            attributes = {}
+            if inner := self.inside([element], selector.inner):
+                attributes, inner_text = self.tags[inner[0]].attributes, self.text(inner[0])
+        found = element, self.ends[element], self.parents[element], self.text(element), inner_text
+        return (*found, *map(attributes.get, selector.attributes)) if selector.attributes else found
 
 
 class ElementFinder:
@@ -100,73 +163,23 @@ class ElementFinder:
     def find(self, html: str | None) -> list[list[tuple]]:
         """Per selector, in document order: start, end, parent's start, both texts, attributes."""
         pieces = _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html or ""))
-        texts = [unescape(text) if "&" in text else text for text in pieces[::3]]
-        by_step = self._elements_by_step(pieces[2::3], texts)
-
-        def text_of(element: _Element) -> str:
-            return " ".join("".join(texts[element.start : element.end]).split())
-
-        def matching(selector: Selector, ancestors: list[str], step: str) -> list[_Element]:
-            hits = by_step[step] if all(map(by_step.get, ancestors)) else []
-            if ancestors:
-                hits = [hit for hit in hits if _descends_from(hit, ancestors)]
-            if selector.lead:
-                hits = [hit for hit in hits if selector.lead in hit.lead]
-            if selector.containing:
-                hits = [hit for hit in hits if selector.containing in text_of(hit)]
-            if selector.parent:
-                parents = {hit.parent for hit in hits if hit.parent.tag.name == selector.parent}
-                hits = sorted(parents, key=_start)
-            return hits
-
-        def reported(hit: _Element, selector: Selector) -> tuple:
-            source, inner_text = hit, None
-            if selector.inner:
-                source = _first_inside(hit, by_step[selector.inner])
-                inner_text = source and text_of(source)
-            values = map((source.tag.attributes if source else {}).get, selector.attributes)
-            return hit.start, hit.end, hit.parent.start, text_of(hit), inner_text, *values
-
+        page = _Page(
+            tags=[*map(self._tag, [None, *pieces[2::3]])],
+            texts=[unescape(text) if "&" in text else text for text in pieces[::3]],
+        )
         return [
-            [reported(hit, selector) for hit in matching(selector, css[:-1], css[-1])]
-            for selector, css in self._selectors
+            [page.describe(hit, selector) for hit in page.select(selector, path)]
+            for selector, path in self._selectors
         ]
 
-    def _elements_by_step(self, tags: list[str | None], texts: list[str]) -> dict[str, list]:
-        by_step, open_by_name = defaultdict(list), defaultdict(list)
-        current = _Element(_Tag("", False, {}), None, 0, len(texts))
-
-        def close(element: _Element, position: int) -> _Element:
-            inner = current
-            while inner is not element.parent:
-                open_by_name[inner.tag.name].pop().end = position
-                inner = inner.parent
-            return inner
-
-        for position, source in enumerate(tags, start=1):
-            tag = self._tag(source) if source else None
-            if tag and tag.closing:
-                if opened := open_by_name[tag.name]:
-                    current = close(opened[-1], position)
-            elif tag:
-                for name in _ENDS.get(tag.name, ()):
-                    if (opened := open_by_name[name]) and not _shielded(opened[-1], open_by_name):
-                        current = close(opened[-1], position)
-                element = _Element(tag, current, position, position)
-                for step in tag.steps:
-                    by_step[step].append(element)
-                if tag.name not in _VOID:
-                    current, element.end = element, len(texts)
-                    open_by_name[tag.name].append(element)
-            current.lead = current.lead or texts[position]
-        return by_step
-
-    def _read_tag(self, source: str) -> _Tag:
+    def _read_tag(self, source: str | None) -> _Tag:
+        if not source:
+            return _Tag()
         name = _TAG_NAME.match(source)
-        tag = _Tag(name[1].lower(), source[0] == "/", {})
+        tag = _Tag(name[1].lower(), opens=source[0] != "/")
         for key, *spellings in _ATTRIBUTE.findall(source, name.end()):
             tag.attributes.setdefault(key.lower(), _ENTITY.sub(_decode, "".join(spellings)))
-        tag.steps = frozenset(step for step, tests in self._steps.items() if _passes(tag, tests))
+        tag.steps = [step for step, tests in self._steps.items() if _passes(tag, tests)]
         return tag
 
 
@@ -192,18 +205,6 @@ def _passes(tag: _Tag, tests: list[tuple[str, ...]]) -> bool:
     return True
 
 
-def _shielded(element: _Element, open_by_name: dict[str, list[_Element]]) -> bool:
-    shields = (open_by_name[name] for name in _SHIELDS.get(element.tag.name, ("table",)))
-    return any(opened and opened[-1].start > element.start for opened in shields)
-
-
-def _first_inside(outer: _Element, candidates: list[_Element]) -> _Element | None:
-    index = bisect_right(candidates, outer.start, key=_start)
-    return next((one for one in candidates[index : index + 1] if one.start < outer.end), None)
-
-
-def _descends_from(element: _Element, steps: list[str]) -> bool:
-    missing = len(steps)
-    while missing and (element := element.parent):
-        missing -= steps[missing - 1] in element.tag.steps
-    return not missing
+def _shielded(name: str, unclosed: dict[str, list[int]]) -> bool:
+    shields = (unclosed[shield] for shield in _SHIELDS.get(name, ("table",)))
+    return any(opened and opened[-1] > unclosed[name][-1] for opened in shields)
