@@ -39,10 +39,14 @@ def month_of_index(index: Column) -> dict[str, Column]:
 
 
 def in_months(months: Sequence[tuple[int, int]]) -> Column:
-    """Whether `time_collect` lies in one of the months. The lower bound lets a scan skip files."""
-    wanted = [year * 100 + month for year, month in months]
-    month = F.expr("year(time_collect) * 100 + month(time_collect)")
-    return (F.col("time_collect") >= wall_clock(datetime(*min(months), 1))) & month.isin(wanted)
+    """Whether `collect_year` and `collect_month` name one of the months.
+
+    The lower bound adds nothing to the result, but lets a scan skip the files of earlier months.
+    """
+    first_year, first_month = min(months)
+    year, month = map(F.col, MONTH)
+    late_enough = (year > first_year) | ((year == first_year) & (month >= first_month))
+    return late_enough & (year * 100 + month).isin([y * 100 + m for y, m in months])
 
 
 def date_key(day: Column | str) -> Column:

@@ -1,17 +1,21 @@
 """Keeps the stored marts up to date, and checks them against staging."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import feeds_mart
-from shelfmart.functions.times import MONTH, in_months, month_columns
+from shelfmart.functions.times import MONTH, in_months, month_columns, wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_unique
 from shelfmart.jobs.star import fill_calendar_columns, load_new_batches
 from shelfmart.operators import marts
 from shelfmart.operators.reconciliation import figure_differences, listing_fates
 from shelfmart.operators.sketches import distinct_summaries
-from shelfmart.operators.star import DATE, Star
+from shelfmart.operators.star import Star
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 
@@ -19,34 +23,38 @@ FATES_REPORT = "reports/listing_fates"
 DIFFERENCES_REPORT = "reports/reconciliation_differences"
 
 
-def refresh_marts(warehouse: Warehouse) -> Report:
-    """Rebuild both marts from the star. One whose rebuild fails keeps its earlier version."""
-    fill_calendar_columns(warehouse)
-    star = warehouse.star()
+def refresh_sales_mart(warehouse: Warehouse) -> Report:
+    """Rebuild the monthly sales mart from the star."""
+    return {"sales_mart": warehouse.sales_mart.replace(marts.sales_mart(warehouse.star())).count()}
+
 
-    def audit_chart(chart: DataFrame) -> None:
+def refresh_monthly_chart(warehouse: Warehouse) -> Report:
+    """Rebuild each month's ten best-selling products from the star."""
+
+    def audit(chart: DataFrame) -> None:
         require_unique(chart, *MONTH, "product_id", problem="A month charts a product twice")
 
-    def refresh_sales() -> int:
-        return warehouse.sales_mart.replace(marts.sales_mart(star)).count()
+    chart = marts.top_products_monthly(marts.product_months(warehouse.star()))
+    return {"top_10_monthly": warehouse.top_10_monthly.replace(chart, audit).count()}
 
-    def refresh_chart() -> int:
-        chart = marts.top_products_monthly(marts.product_months(star))
-        return warehouse.top_10_monthly.replace(chart, audit_chart).count()
 
-    mart_rows, chart_rows = concurrently(warehouse.spark, refresh_sales, refresh_chart)
-    return {"sales_mart": mart_rows, "top_10_monthly": chart_rows}
+def refresh_marts(warehouse: Warehouse) -> Report:
+    """Rebuild both marts from the star. One whose rebuild fails keeps its earlier version."""
+    steps = (fill_calendar_columns, refresh_sales_mart, refresh_monthly_chart)
+    _, sales, chart = concurrently(warehouse.spark, *[partial(step, warehouse) for step in steps])
+    return sales | chart
 
 
-def _mart_rows(listings: DataFrame, warehouse: Warehouse, times: Column) -> DataFrame:
-    """The mart for some times. Where there is a star it comes from there, so that ids agree."""
+def _mart_rows(
+    listings: DataFrame, warehouse: Warehouse, months: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """The mart for some months. Where there is a star it comes from there, so that ids agree."""
     if not warehouse.fact.exists():
-        return marts.sales_mart_from_listings(listings, only=times)
+        recent = F.col("time_collect") >= wall_clock(datetime(*min(months), 1))
+        return marts.sales_mart_from_listings(listings, only=recent & in_months(months))
     load_new_batches(listings, warehouse)
-    fill_calendar_columns(warehouse)
-    members = warehouse.members()
-    members[DATE] = members[DATE].where(times)
-    return marts.sales_mart(Star(warehouse.fact.read(), members))
+    facts = warehouse.fact.read().where(in_months(months))
+    return marts.sales_mart(Star(facts, warehouse.members()))
 
 
 def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int) -> Report:
@@ -60,7 +68,7 @@ def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int
     affected = listings.where(feeds_mart() & (F.col("ingest_seq") >= batch_start))
     months = sorted(affected.withColumns(month_columns()).select(*MONTH).distinct().collect())
     if months:
-        rebuilt = _mart_rows(listings, warehouse, in_months(months))
+        rebuilt = _mart_rows(listings, warehouse, months)
         warehouse.sales_mart.replace_partitions(rebuilt, months)
     return {"rebuilt_months": [f"{year}-{month:02d}" for year, month in months]}
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import ratio, total, total_money
+from shelfmart.functions.text import or_empty
 from shelfmart.functions.times import MONTH, month_columns, month_index, month_of_index
 from shelfmart.functions.urls import has_slug, url_slug
 from shelfmart.operators.ordered import slice_in_order, with_running
@@ -15,7 +16,8 @@ IN_TIME = ["time_collect", "ingest_seq"]
 def observations(listings: DataFrame, *columns: str) -> DataFrame:
     """The listings that have a slug and a time, with these columns."""
     usable = listings.where(F.isnotnull("time_collect") & has_slug())
-    return usable.select(url_slug().alias("slug"), *IN_TIME, *columns)
+    # If the slug could be null, every join on it would compute it once more to rule that out.
+    return usable.select(or_empty(url_slug()).alias("slug"), *IN_TIME, *columns)
 
 
 def price_observations(listings: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Joins, picks and rankings per key that hold up when one key has a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmart.session import shuffle_partitions
+
 
 def lookup(
     rows: DataFrame, members: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -19,27 +21,6 @@ def lookup(
     return rows.join(members.hint("rebalance"), on, how)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the least `order`. A task shuffles at most one row per key."""
-    return _pick_per_key(F.min_by, rows, key, order)
-
-
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `order`. A task shuffles at most one row per key."""
-    return _pick_per_key(F.max_by, rows, key, order)
-
-
-def _pick_per_key(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in key])
-    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order)).alias("picked"))
-    return picked.select(*key, "picked.*")
-
-
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows, with `rank_no` from 1. The window sees only these `n` rows."""
     rank = F.row_number().over(Window.orderBy(*order))
@@ -57,6 +38,23 @@ def top_per_group(
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in `order`. A task shuffles at most one row per key."""
+    return top_per_group(rows, key, order, 1).drop("rank_no")
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in `order`. A task shuffles at most one row per key."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more rows than an even shuffle partition, so fewer keys than partitions."""
+    counts = rows.groupBy(key).count()
+    even_share = counts.select(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    return counts.where(F.col("count") > even_share).select(key)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -55,29 +55,19 @@ def sales_measures() -> list[Column]:
     ]
 
 
-def _dated_facts(star: Star) -> DataFrame:
-    return star.fact.join(star.members[DATE].select("date_id", *MONTH), "date_id")
-
-
 def _products(star: Star) -> DataFrame:
     return star.members[PRODUCT].selectExpr("product_id", "first_seq AS product_first_seq", "title")
 
 
-def _with_product(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """Give rows with a `product` key the id and title that a star of the listings would."""
-    products = listings.groupBy(product_key().alias("product")).agg(
-        F.min("ingest_seq").alias("product_first_seq")
-    )
-    return lookup(rows, products, "product").withColumns(
-        {"product_id": F.col("product_first_seq"), "title": F.col("product.title")}
-    )
+def _product_columns() -> dict[str, Column]:
+    """The id and title that a star would show for a `product` key with its `product_first_seq`."""
+    return {"product_id": F.col("product_first_seq"), "title": F.col("product.title")}
 
 
 def sales_mart(star: Star) -> DataFrame:
     """Units, revenue and rating per month, second-level category, product and author."""
     return (
-        _dated_facts(star)
-        .where("sold_count_numeric > 0")
+        star.fact.where("sold_count_numeric > 0 AND collect_year IS NOT NULL")
         .join(star.members[CATEGORY].select("category_id", "category_2"), "category_id")
         .groupBy(*MONTH, "category_2", "product_id", "author_id")
         .agg(*sales_measures())
@@ -116,7 +106,7 @@ def sales_mart_from_listings(listings: DataFrame, only: Column | None = None) ->
     """The rows of `sales_mart` without loading a star: the listings are shuffled once.
 
     Ids are joined on afterwards, and Spark drops those joins for a report that uses no id. `only`
-    limits the listings that are summed; members still come from all of them.
+    limits the listings that are summed, and may name their month; members still come from all.
     """
     summed = _sales(listings) if only is None else _sales(listings).where(only)
     sales = summed.groupBy(
@@ -128,14 +118,17 @@ def sales_mart_from_listings(listings: DataFrame, only: Column | None = None) ->
     authors = listings.groupBy(trimmed_name("author").alias("author_name")).agg(
         F.min("ingest_seq").alias("author_id")
     )
-    with_author = lookup(sales, authors, "author_name")
-    return _with_product(with_author, listings).select(*SALES_MART_COLUMNS)
+    products = listings.groupBy(product_key().alias("product")).agg(
+        F.min("ingest_seq").alias("product_first_seq")
+    )
+    with_product = lookup(sales, products, "product").withColumns(_product_columns())
+    return lookup(with_product, authors, "author_name").select(*SALES_MART_COLUMNS)
 
 
 def product_months(star: Star) -> DataFrame:
     """Units per month and product, facts without author, category or sales included."""
     return (
-        _dated_facts(star)
+        star.fact.where("collect_year IS NOT NULL")
         .groupBy(*MONTH, "product_id")
         .agg(total("sold_count_numeric").alias("total_sold"))
         .join(_products(star), "product_id")
@@ -143,14 +136,19 @@ def product_months(star: Star) -> DataFrame:
 
 
 def product_months_from_listings(listings: DataFrame) -> DataFrame:
-    """The rows of `product_months` without loading a star."""
-    units = (
-        listings.where("title IS NOT NULL AND time_collect IS NOT NULL")
+    """The rows of `product_months` without loading a star, from one scan of the listings."""
+    # The window holds a product's months, and one more row for its listings without a time.
+    first_seq = F.min("first_seq").over(Window.partitionBy("product"))
+    return (
+        listings.where("title IS NOT NULL")
         .withColumns(month_columns())
         .groupBy(*MONTH, product_key().alias("product"))
-        .agg(total("sold_count_numeric").alias("total_sold"))
+        .agg(total("sold_count_numeric").alias("total_sold"), F.expr("min(ingest_seq) first_seq"))
+        .withColumn("product_first_seq", first_seq)
+        .where("collect_year IS NOT NULL")
+        .withColumns(_product_columns())
+        .drop("product", "first_seq")
     )
-    return _with_product(units, listings).drop("product")
 
 
 def top_products_monthly(units: DataFrame, n: int = CHART_SIZE) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Row numbers and running aggregates that never sort a table, or one key, in a single task.
+"""Row numbers and running aggregates that never sort a table, or a hot key, in a single task.
 
-The rows are cut into slices of about equal size along their sort order, so a hot key spans many
-slices. Each slice is worked on alone, and one small row carries over what came before it.
+Rows that are too many for one task are cut into slices of about equal size along their sort order.
+Each slice is worked on alone, and one small row carries over what came before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import or_zero
+from shelfmart.operators.keyed import hot_keys
 from shelfmart.sources.scratch import materialize
 
 SLICE = "slice_no"
+# The slice of a key that fits in one task.
+_UNCUT = -1
 
 # One of F.sum, F.min and F.max, with the value that it runs over.
 Running = tuple[Callable[[Column | str], Column], Column | str]
@@ -29,8 +32,17 @@ def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def slice_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Prepare rows for `with_running`. They are stored, because the cuts come from a sample."""
-    return materialize(_in_slices(rows, [key, *order]))
+    """Prepare rows for `with_running`, by cutting the hot keys into slices.
+
+    The slices are stored, because their cuts come from a sample. All other rows stay where they
+    are, so without a hot key a running aggregate is one plain window.
+    """
+    hot = F.broadcast(materialize(hot_keys(rows, key)))
+    uncut = rows.withColumn(SLICE, F.lit(_UNCUT))
+    if hot.isEmpty():
+        return uncut
+    slices = materialize(_in_slices(rows.join(hot, key, "left_semi"), [key, *order]))
+    return uncut.join(hot, key, "left_anti").unionByName(slices)
 
 
 def with_running(
@@ -53,7 +65,8 @@ def with_running(
         aggregate(name).over(earlier_slices).alias(name) for name, (aggregate, _) in columns.items()
     ]
     carried = (
-        sliced.groupBy(key, SLICE)
+        sliced.where(F.col(SLICE) != _UNCUT)
+        .groupBy(key, SLICE)
         .agg(*totals)
         .withColumns({"carried": F.struct(*before), "before": F.count("*").over(earlier_slices)})
         .where("before > 0")

@@ -7,6 +7,7 @@ from shelfmart.functions.listings import feeds_mart, people, product_key, revenu
 from shelfmart.functions.numbers import exact_mean, ratio, total, total_money
 from shelfmart.functions.text import fold, slugify, trimmed_name
 from shelfmart.operators.keyed import lookup
+from shelfmart.sources.scratch import materialize
 
 
 def party_profiles(listings: DataFrame, *roles: str) -> DataFrame:
@@ -101,33 +102,54 @@ def author_name_variants(listings: DataFrame) -> DataFrame:
     )
 
 
+def _coauthor_counts(members: DataFrame) -> DataFrame:
+    """Per `person_name` in any team: the distinct other people in their teams, as `coauthors`.
+
+    A person's largest team counts by its size. Only the people of their other teams are looked at
+    one by one, so that a single long list costs no more than its length.
+    """
+    largest = members.groupBy("person_name").agg(
+        F.max(F.struct("team_size", "team_id")).alias("largest")
+    )
+    teammates = members.selectExpr("team_id", "person_name AS teammate")
+    further = (
+        lookup(members, largest, "person_name")
+        .where("team_id != largest.team_id")
+        .join(teammates, "team_id")
+        .select("person_name", "largest.team_id", "teammate")
+        .join(teammates, ["team_id", "teammate"], "left_anti")
+        .groupBy("person_name")
+        .agg(F.count_distinct("teammate").alias("further"))
+    )
+    return largest.join(further, "person_name", "left").selectExpr(
+        "person_name", "largest.team_size - 1 + coalesce(further, 0) AS coauthors"
+    )
+
+
 def coauthor_credit(listings: DataFrame) -> DataFrame:
     """Per person: an equal share of the sales of each listing that names them, and co-authors.
 
     Sales are summed per author list first, so a list is split once however often it occurs.
     """
-    teams = (
+    members = materialize(
         listings.where(feeds_mart())
         .groupBy("author")
         .agg(
+            F.min("ingest_seq").alias("team_id"),
+            F.size(people()).alias("team_size"),
             F.count("*").alias("listings"),
             total("sold_count_numeric").alias("sold"),
             total_money(revenue()).alias("revenue"),
         )
-        .withColumn("team", people())
+        .withColumn("person_name", F.explode(people()))
+        .drop("author")
     )
-    members = teams.withColumn("person_name", F.explode_outer("team")).where("size(team) > 0")
-    team_size = F.size("team")
-    credits = members.groupBy("person_name").agg(
+    team_size = F.col("team_size")
+    shares = members.groupBy("person_name").agg(
         total("listings").alias("listings"),
         total(F.when(team_size > 1, F.col("listings"))).alias("shared_listings"),
         F.sum(ratio(F.col("sold"), team_size)).alias("credited_sold"),
         F.sum(ratio(F.col("revenue"), team_size)).alias("credited_revenue"),
     )
-    coauthors = (
-        members.where(F.col("author").contains(","))
-        .select("person_name", F.explode("team").alias("teammate"))
-        .groupBy("person_name")
-        .agg((F.count_distinct("teammate") - 1).alias("coauthors"))
-    )
-    return credits.join(coauthors, "person_name", "left").fillna(0, ["coauthors"])
+    coauthors = _coauthor_counts(members.where(team_size > 1))
+    return shares.join(coauthors, "person_name", "left").fillna(0, ["coauthors"])

@@ -79,8 +79,8 @@ def _hits(catalog: DataFrame, searches: DataFrame, matching: Matching) -> DataFr
             F.when(reduce(operator.and_, _filters(search, matching), F.lit(True)), search.search_id)
             for search in page
         ]
-        search_id = F.explode(F.array(*matched).cast("array<bigint>")).alias("search_id")
-        return books.select(search_id, *_SHOWN).where("search_id IS NOT NULL")
+        search_ids = F.array_compact(F.array(*matched).cast("array<bigint>"))
+        return books.select(F.explode(search_ids).alias("search_id"), *_SHOWN)
 
     terms = {name: matching.normalize(name) for name in ("keyword", "category")}
     pending = searches.withColumns(terms).toLocalIterator()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import category_key, product_key
 from shelfmart.functions.numbers import total
 from shelfmart.functions.text import trimmed_name
-from shelfmart.functions.times import month_columns
+from shelfmart.functions.times import MONTH, month_columns
 from shelfmart.operators.keyed import stacked
 from shelfmart.operators.ordered import shift_above
 from shelfmart.schemas import Columns, listing_columns
@@ -34,6 +34,9 @@ CALENDAR_COLUMNS = {
     "collect_hour": "int",
 }
 
+# The staged row and the batch that brought a member.
+_ORIGIN = {"first_seq": "bigint", "first_batch_id": "bigint"}
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -50,9 +53,8 @@ class Dimension:
 
     @property
     def columns(self) -> Columns:
-        """The id, the attributes, and the row and batch that brought the member."""
-        origin = {"first_seq": "bigint", "first_batch_id": "bigint"}
-        return {self.id_column: "bigint", **self.attributes, **origin}
+        """The columns of the stored dimension."""
+        return {self.id_column: "bigint", **self.attributes, **_ORIGIN}
 
 
 def _party(role: str) -> Dimension:
@@ -79,9 +81,12 @@ DATE = Dimension("date", "dates", listing_columns("time_collect"), partial(F.col
 # Small to large, so that a fact row has traded most of its text for ids before it is shuffled.
 DIMENSIONS = (CATEGORY, SUPPLIER, PUBLISHER, AUTHOR, PRODUCT, DATE)
 
+# A fact repeats its month. The timestamp dimension is nearly as long as the fact, so the monthly
+# marts would otherwise shuffle every fact to find it, and couldn't skip the files of other months.
 FACT_COLUMNS = {
     "fact_id": "bigint",
     "batch_id": "bigint",
+    **dict.fromkeys(MONTH, "int"),
     **{dimension.id_column: "bigint" for dimension in DIMENSIONS},
     **MEASURES,
 }
@@ -109,15 +114,19 @@ def _with_party_names(listings: DataFrame) -> DataFrame:
 
 def members_of(dimension: Dimension, listings: DataFrame) -> DataFrame:
     """The members in the listings, each with the values of its first row and, as id, its number."""
-    keyed = _with_party_names(listings).withColumn("member", dimension.key())
-    grouped = keyed.where("member IS NOT NULL").groupBy("member")
-    origin = [F.min("ingest_seq").alias("first_seq"), F.min("batch_id").alias("first_batch_id")]
-    # A single attribute is its own key. Picking a row would sort the listings for nothing.
-    if len(dimension.attributes) == 1:
-        members = grouped.agg(*origin).withColumn(*dimension.attributes, F.col("member"))
-    else:
-        first_row = F.min_by(F.struct(*dimension.attributes), "ingest_seq").alias("first_row")
-        members = grouped.agg(*origin, first_row).select("*", "first_row.*")
+    members = (
+        _with_party_names(listings)
+        .groupBy(*dimension.attributes)
+        .agg(F.min("ingest_seq").alias("first_seq"), F.min("batch_id").alias("first_batch_id"))
+        .withColumn("member", dimension.key())
+        .where("member IS NOT NULL")
+    )
+    # A member with several attributes may be spelled in several ways. Picking a spelling needs a
+    # sort, which is why the listings were first reduced to their distinct spellings.
+    if len(dimension.attributes) > 1:
+        first_row = F.min_by(F.struct(*dimension.attributes), "first_seq").alias("first_row")
+        origin = [F.min(name).alias(name) for name in _ORIGIN]
+        members = members.groupBy("member").agg(*origin, first_row).select("*", "first_row.*")
     return members.withColumn(dimension.id_column, F.col("first_seq"))
 
 
@@ -154,7 +163,7 @@ def load_fact(listings: DataFrame, members: Mapping[Dimension, DataFrame]) -> Da
     for dimension in DIMENSIONS:
         ids = members[dimension].select(dimension.key().alias("member"), dimension.id_column)
         facts = facts.withColumn("member", dimension.key()).join(ids, "member", "left")
-    return facts.select(*FACT_COLUMNS)
+    return facts.withColumns(month_columns()).select(*FACT_COLUMNS)
 
 
 def dangling_keys(star: Star) -> DataFrame:

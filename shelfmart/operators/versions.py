@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import BESTSELLER_UNITS, revenue
 from shelfmart.functions.numbers import or_zero
+from shelfmart.functions.text import or_empty
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.history import IN_TIME, observations
-from shelfmart.operators.keyed import last_per_key, lookup
+from shelfmart.operators.keyed import last_per_key
 from shelfmart.schemas import REVENUE, listing_columns
 
 # A change in any of these starts a new version.
@@ -65,7 +66,7 @@ def merge_into_history(history: DataFrame, listings: DataFrame, slugs: DataFrame
 
     A late row can split, move or remove old versions, so appending to the last one isn't enough.
     """
-    touched = listings.withColumn("slug", url_slug()).join(slugs, "slug", "left_semi")
+    touched = listings.withColumn("slug", or_empty(url_slug())).join(slugs, "slug", "left_semi")
     return history.join(slugs, "slug", "left_anti").unionByName(product_scd2(touched))
 
 
@@ -98,18 +99,19 @@ def broken_versions(history: DataFrame) -> DataFrame:
 
 
 def _with_version(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `slug` and `version_number`. A listing is compared only with the versions of its year."""
-    last_year = listings.select(F.year(F.max("time_collect"))).scalar()
+    """Add `slug` and `version_number`. A listing meets only the versions valid in its quarter."""
+    last_day = listings.select(F.to_date(F.max("time_collect"))).scalar()
+    quarters = F.expr("sequence(trunc(effective_date, 'quarter'), last_day, INTERVAL 3 MONTHS)")
     versions = (
-        history.withColumn("last_year", F.least(F.year("expiration_date"), last_year))
-        .withColumn("year", F.explode(F.sequence(F.year("effective_date"), "last_year")))
-        .selectExpr("slug AS book", "year", "effective_date", "expiration_date", "version_number")
+        history.withColumn("last_day", F.least("expiration_date", last_day))
+        .withColumn("quarter", F.explode(F.when(F.expr("effective_date <= last_day"), quarters)))
+        .selectExpr("slug book", "quarter", "effective_date", "last_day", "version_number")
     )
+    dated = listings.withColumns({"slug": url_slug(), "day": F.to_date("time_collect")})
     is_valid = F.expr("""
-        slug = book AND year(time_collect) = year
-        AND to_date(time_collect) BETWEEN effective_date AND expiration_date
+        slug = book AND trunc(day, 'quarter') = quarter AND day BETWEEN effective_date AND last_day
     """)
-    return lookup(listings.withColumn("slug", url_slug()), versions, is_valid)
+    return dated.join(versions, is_valid, "left")
 
 
 def fact_enriched(

@@ -21,10 +21,9 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "staging_books")
 
 
-def _with_marts(spark: SparkSession, data_dir: str) -> Warehouse:
+def _with_star(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     load_star(_listings(spark, data_dir), warehouse)
-    mart_jobs.refresh_marts(warehouse)
     return warehouse
 
 
@@ -47,7 +46,8 @@ def monthly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and units per month of both stored marts, after they were rebuilt from the star."""
-    warehouse = _with_marts(spark, data_dir)
+    warehouse = _with_star(spark, data_dir)
+    mart_jobs.refresh_marts(warehouse)
     stored = stacked(
         "mart",
         sales_mart=warehouse.sales_mart.read().select(*MONTH, "total_sold"),
@@ -89,7 +89,8 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: the staged rows that reach the sales mart, and why the others drop out."""
-    warehouse = _with_marts(spark, data_dir)
+    warehouse = _with_star(spark, data_dir)
+    mart_jobs.refresh_sales_mart(warehouse)
     mart_jobs.reconcile(_listings(spark, data_dir), warehouse)
     return warehouse.table(mart_jobs.FATES_REPORT).read()
 

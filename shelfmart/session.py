@@ -23,6 +23,7 @@ SETTINGS = {
 # Shuffled listings take about four times the room of their Parquet files.
 _STORED_BYTES_PER_PARTITION = 64 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(
@@ -36,16 +37,20 @@ def build_session(
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Start shuffles with enough partitions for this much data, unless a number was configured.
 
     Adaptive execution merges partitions that turn out small, but doesn't add any.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if needed > usual and not spark.conf.get(setting, None):
-        spark.conf.set(setting, needed)
+    if needed > shuffle_partitions(spark) and not spark.conf.get(_INITIAL_PARTITIONS, None):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmart.functions.numbers import ratio
 from shelfmart.operators.history import price_observations
+from shelfmart.operators.keyed import first_per_key
 from shelfmart.operators.ordered import slice_in_order, with_running
 from shelfmart.schemas import PRICE
+from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.streaming.batches import Progress, start_stream
 from shelfmart.warehouse import Warehouse
@@ -45,8 +47,28 @@ def _freshness() -> Column:
 
 
 def _freshest(sightings: DataFrame) -> DataFrame:
-    latest = sightings.groupBy("slug").agg(F.max(_freshness()).alias("latest"))
-    return latest.select("slug", "latest.*").select(*_SIGHTING)
+    order = [F.desc("time_collect"), "ingest_seq"]
+    return first_per_key(sightings.select(*_SIGHTING), ["slug"], order)
+
+
+def price_drops(remembered: DataFrame, arrived: DataFrame, least_drop: Decimal) -> DataFrame:
+    """The arrived sightings that are `least_drop` cheaper than the freshest one before them."""
+    sightings = remembered.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
+    sliced = slice_in_order(sightings, "slug", _ARRIVAL)
+    price, previous_price = F.col("discount_price"), F.col("previous.discount_price")
+    return (
+        with_running(sliced, "slug", _ARRIVAL, previous=(F.max, _freshness()))
+        .where("time_collect > previous.time_collect")
+        .where(price <= previous_price * (1 - least_drop))
+        .select(
+            *_SIGHTING,
+            F.col("previous.time_collect").alias("previous_time"),
+            previous_price.alias("previous_price"),
+            (1 - ratio(price, previous_price)).alias("drop_ratio"),
+        )
+    )
 
 
 def stream_price_drops(
@@ -60,30 +82,13 @@ def stream_price_drops(
     last_prices = warehouse.table("live/last_prices", _SIGHTING)
 
     def compare(batch: DataFrame, label: str) -> None:
-        arrived = price_observations(batch)
-        books = arrived.select("slug").distinct()
-        remembered = _freshest(last_prices.read().join(books, "slug", "left_semi"))
-        sightings = remembered.withColumn("is_new", F.lit(False)).unionByName(
-            arrived.withColumn("is_new", F.lit(True))
-        )
-        sliced = slice_in_order(sightings, "slug", _ARRIVAL)
-
-        price, previous_price = F.col("discount_price"), F.col("previous.discount_price")
-        alerts = (
-            with_running(sliced, "slug", _ARRIVAL, previous=(F.max, _freshness()))
-            .where("time_collect > previous.time_collect")
-            .where(price <= previous_price * (1 - least_drop))
-            .select(
-                *_SIGHTING,
-                F.col("previous.time_collect").alias("previous_time"),
-                previous_price.alias("previous_price"),
-                (1 - ratio(price, previous_price)).alias("drop_ratio"),
-            )
-        )
+        arrived = materialize(batch)
+        latest = materialize(_freshest(arrived))
+        remembered = _freshest(last_prices.read().join(latest, "slug", "left_semi"))
         # Alerts first: a replay after the prices were saved would take the whole batch as late.
-        price_alerts(warehouse).append_once(alerts, label)
-        last_prices.append_once(_freshest(sliced), label)
+        price_alerts(warehouse).append_once(price_drops(remembered, arrived, least_drop), label)
+        last_prices.append_once(latest, label)
         if len(last_prices.locations()) > BATCHES_BEFORE_COMPACTION:
             last_prices.replace(_freshest(last_prices.read()))
 
-    return start_stream(listings, compare, progress)
+    return start_stream(price_observations(listings), compare, progress)

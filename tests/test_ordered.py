@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfmart.operators.keyed import hot_keys
 from shelfmart.operators.ordered import SLICE, assign_surrogate_keys, slice_in_order, with_running
 from tests.support import assert_same_rows, frame, values
 
@@ -42,6 +43,13 @@ def test_running_aggregates_carry_across_slices(rows, inclusive):
     assert_same_rows(found.drop(SLICE), expected)
 
 
+def test_only_hot_keys_are_cut_and_stored(rows):
+    assert values(hot_keys(rows, "key"), "key") == ["hot"]
+    others = slice_in_order(rows, "key", ["at"]).where("key != 'hot'")
+    assert len(set(values(others, SLICE))) == 1
+    assert not slice_in_order(rows.where("key != 'hot'"), "key", ["at"]).inputFiles()
+
+
 @pytest.mark.parametrize("stored, first_id", [([], 1), ([3, 70], 71), ([-9], 1)])
 def test_ids_are_dense_in_order_and_above_stored_ones(spark, rows, stored, first_id):
     existing = frame(spark, {"id": "bigint"}, [{"id": id_} for id_ in stored])
