@@ -2,10 +2,12 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from shelfmart.operators import search as book_search
 from shelfmart.operators import sketches
 from shelfmart.operators.imputation import Pools, collect_pools
 from shelfmart.operators.quality import staging_rules
-from shelfmart.operators.star import AUTHOR, DIMENSIONS
+from shelfmart.operators.star import DIMENSIONS
 from shelfmart.plans.index import QUERIES
 from shelfmart.schemas import CATALOG
 from shelfmart.session import build_session, size_shuffles
@@ -38,7 +40,6 @@ from shelfmart.sources.database import Database
 from shelfmart.sources.folders import Folder
 from shelfmart.sources.json_feed import read_json_files
 from shelfmart.sources.scratch import short_lived_scratch
-from shelfmart.sources.tables import Table
 from shelfmart.streaming import landing, link_fetches, price_drops, totals
 from shelfmart.streaming.batches import Progress
 from shelfmart.warehouse import Warehouse
@@ -50,6 +51,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0, "help": "decides the stand-in values"},
     "--batch": {"type": int, "required": True, "help": "the batch to apply"},
     "--batches": {"type": int, "nargs": "+", "help": "the batches to load (default: all new ones)"},
+    "--validated": {"action": "store_true", "help": "load only what validate-staging passed"},
     "--files": {"help": "read these files instead of the input folder's table of them"},
     "--plain": {"action": "store_true", "help": "append records with a known url too"},
     "--table": {"default": "books", "help": "the database table to replace"},
@@ -80,9 +82,10 @@ class Call:
     spark: SparkSession
     args: argparse.Namespace
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.output)
+        warehouse = Warehouse(self.spark, self.args.output)
+        return warehouse.starting_from(self.args.input) if "input" in self.args else warehouse
 
     @property
     def now(self) -> datetime:
@@ -112,22 +115,11 @@ class Call:
     def pools(self) -> Pools:
         return collect_pools(self.read("fill_pools"))
 
-    def open_staging(self) -> DataFrame:
-        """The warehouse's staging table. On first use it starts as the input's, if there is one."""
-        return self._opened(self.warehouse.staging, "staging_books")
-
-    def open_catalog(self) -> DataFrame:
-        """The warehouse's catalog. On first use it starts as the input's, if there is one."""
-        return self._opened(self.warehouse.catalog, "catalog_books").select(*CATALOG)
+    def listings(self) -> DataFrame:
+        return self.warehouse.staging.read()
 
-    def open_authors(self) -> DataFrame:
-        """The author dimension. On first use it starts as the input's, if there is one."""
-        return self._opened(self.warehouse.dimension(AUTHOR), "stored_authors")
-
-    def _opened(self, table: Table, name: str) -> DataFrame:
-        if inputs.has_input(self.spark, self.args.input, name):
-            table.create_if_absent(inputs.read_input(self.spark, self.args.input, name))
-        return table.read()
+    def books(self) -> DataFrame:
+        return self.warehouse.catalog.read().select(*CATALOG)
 
 
 Command = Callable[[Call], Report | DataFrame | StreamingQuery]
@@ -148,21 +140,18 @@ def command(*options: str) -> Callable[[Command], Command]:
 @command(*_LOCATIONS, "--now")
 def pages_to_reports(call: Call) -> Report:
     """Run or resume the whole chain, from stored pages to BI files."""
-    call.open_staging()
     return chain.pages_to_reports(*call.pages(), call.warehouse, call.now)
 
 
 @command(*_LOCATIONS)
 def crawl_to_staging(call: Call) -> Report:
     """Follow list pages to product pages and stage their listings."""
-    call.open_staging()
     return crawl.crawl_to_staging(*call.pages(), call.warehouse)
 
 
 @command(*_LOCATIONS, "--seed", "--now")
 def legacy_crawl_to_catalog(call: Call) -> Report:
     """Insert unknown books by the older crawler's rules, then repair and export the catalog."""
-    call.open_catalog()
     return crawl.legacy_crawl_to_catalog(
         *call.pages(), call.warehouse, call.pools(), call.args.seed, call.now
     )
@@ -198,7 +187,6 @@ def csv_staging_refresh(call: Call) -> Report:
 @command(*_LOCATIONS, "--files", "--plain")
 def staging_append(call: Call) -> Report:
     """Append the records of JSON files to staging, refusing repeated urls."""
-    call.open_staging()
     return feeds.staging_append(call.json_files(), call.warehouse, not call.args.plain)
 
 
@@ -211,57 +199,59 @@ def merge_snapshots(call: Call) -> Report:
 @command(*_LOCATIONS, "--files", "--now")
 def json_catalog_load(call: Call) -> Report:
     """Insert the books of JSON files whose url is new."""
-    call.open_catalog()
     return catalog.json_catalog_load(call.json_files(), call.warehouse, call.now)
 
 
 @command(*_LOCATIONS, "--now")
 def catalog_upsert(call: Call) -> Report:
     """Merge each url's newest staged listing into the catalog."""
-    call.open_catalog()
-    return catalog.catalog_upsert(call.open_staging(), call.warehouse, call.now)
+    return catalog.catalog_upsert(call.listings(), call.warehouse, call.now)
+
+
+@command(*_LOCATIONS, "--now")
+def backfill_catalog(call: Call) -> Report:
+    """Fill missing and invented details of books with those that staged listings show."""
+    return catalog.backfill_catalog(call.listings(), call.warehouse, call.now)
 
 
 @command(*_LOCATIONS, "--seed")
 def repair_incomplete(call: Call) -> Report:
     """Fill the gaps of incomplete books with stand-in values."""
-    call.open_catalog()
     return catalog.repair_catalog(call.warehouse, call.pools(), call.args.seed)
 
 
 @command(*_LOCATIONS)
 def export_catalog(call: Call) -> Report:
     """Export the catalog as JSON and CSV."""
-    return exports.export_catalog(call.open_catalog(), call.warehouse)
+    return exports.export_catalog(call.books(), call.warehouse)
 
 
 @command(*_LOCATIONS, "--now")
 def export_catalog_report(call: Call) -> Report:
     """Write all books with the statistics of categories and publishers."""
-    return exports.export_catalog_report(call.open_catalog(), call.warehouse, call.now)
+    return exports.export_catalog_report(call.books(), call.warehouse, call.now)
 
 
 @command(*_LOCATIONS, "--table")
 def database_copy(call: Call) -> Report:
     """Copy the catalog to the database that the spark.shelfmart.jdbc.* settings name."""
     database = Database.from_session(call.spark)
-    return exports.jdbc_copy(call.open_catalog(), database, call.args.table)
+    return exports.jdbc_copy(call.books(), database, call.args.table)
 
 
-@command(*_LOCATIONS, "--batches")
+@command(*_LOCATIONS, "--batches", "--validated")
 def warehouse_load(call: Call) -> Report:
     """Load staged batches into the star. A named batch that was loaded before is replaced."""
-    call.open_authors()
+    listings = quality.valid_listings(call.warehouse) if call.args.validated else call.listings()
     if call.args.batches:
-        return star.load_star(call.open_staging(), call.warehouse, call.args.batches)
-    return star.load_new_batches(call.open_staging(), call.warehouse)
+        return star.load_star(listings, call.warehouse, call.args.batches)
+    return star.load_new_batches(listings, call.warehouse)
 
 
 @command(*_LOCATIONS)
 def refresh_marts(call: Call) -> Report:
     """Load any new batches into the star, and rebuild both marts from it."""
-    call.open_authors()
-    loaded = star.load_new_batches(call.open_staging(), call.warehouse)
+    loaded = star.load_new_batches(call.listings(), call.warehouse)
     return loaded | marts.refresh_marts(call.warehouse)
 
 
@@ -269,19 +259,19 @@ def refresh_marts(call: Call) -> Report:
 def mart_incremental_refresh(call: Call) -> Report:
     """Rebuild the months of the sales mart that a batch touches."""
     _sales_mart(call)
-    return marts.apply_batch_to_mart(call.open_staging(), call.warehouse, call.args.batch)
+    return marts.apply_batch_to_mart(call.listings(), call.warehouse, call.args.batch)
 
 
 @command(*_LOCATIONS)
 def mart_reconciliation(call: Call) -> Report:
     """Account for every staged row, and compare the figures with fact and mart."""
-    return marts.reconcile(call.open_staging(), call.warehouse)
+    return marts.reconcile(call.listings(), call.warehouse)
 
 
 @command(*_LOCATIONS, "--batches")
 def approx_distinct_counts(call: Call) -> DataFrame:
     """Store sketches of staged batches, and show the distinct books and authors that all give."""
-    listings, summaries = call.open_staging(), call.warehouse.distinct_summaries
+    listings, summaries = call.listings(), call.warehouse.distinct_summaries
     if call.args.batches:
         wanted = listings.batch_id.isin(call.args.batches)
     else:
@@ -294,8 +284,8 @@ def approx_distinct_counts(call: Call) -> DataFrame:
 def product_scd2_merge(call: Call) -> Report:
     """Merge a batch into the product history, or build the history if there is none."""
     if not call.warehouse.product_history.exists():
-        return history.rebuild_history(call.open_staging(), call.warehouse)
-    return history.merge_batch_into_history(call.open_staging(), call.warehouse, call.args.batch)
+        return history.rebuild_history(call.listings(), call.warehouse)
+    return history.merge_batch_into_history(call.listings(), call.warehouse, call.args.batch)
 
 
 def _sales_mart(call: Call) -> DataFrame:
@@ -320,8 +310,8 @@ def dashboard_build(call: Call) -> Report:
 def quality_profile(call: Call) -> Report:
     """Log size, incomplete rows and duplicate keys of staging, catalog and crawl log."""
     tables = {
-        "staging_books": call.open_staging(),
-        "catalog_books": call.open_catalog(),
+        "staging_books": call.listings(),
+        "catalog_books": call.books(),
         "crawl_attempts": call.read("crawl_attempts"),
     }
     return quality.log_profiles(tables, call.warehouse, call.now)
@@ -330,33 +320,31 @@ def quality_profile(call: Call) -> Report:
 @command(*_LOCATIONS, "--now")
 def quality_rules(call: Call) -> Report:
     """Log how many staged listings break each declared constraint."""
-    rules = staging_rules(call.open_catalog())
-    return quality.log_rule_checks(call.open_staging(), call.warehouse, call.now, rules)
+    rules = staging_rules(call.books())
+    return quality.log_rule_checks(call.listings(), call.warehouse, call.now, rules)
 
 
 @command(*_LOCATIONS)
 def validate_staging(call: Call) -> Report:
     """Pass valid listings once, and quarantine the rest with their reasons."""
-    return quality.validate_staging(call.open_staging(), call.warehouse)
+    return quality.validate_staging(call.listings(), call.warehouse)
 
 
 @command(*_LOCATIONS, "--model")
 def predict(call: Call) -> Report:
     """Train a model on the catalog, store its predictions and report their quality."""
-    return models.predict(call.open_catalog(), call.warehouse, call.args.model)
+    return models.predict(call.books(), call.warehouse, call.args.model)
 
 
 @command(*_STREAM)
 def stream_new_listings(call: Call) -> StreamingQuery:
     """Land arriving listings in the catalog, skipping known urls."""
-    call.open_catalog()
     return landing.stream_new_listings(call.stream("staging_books"), call.warehouse, call.progress)
 
 
 @command(*_STREAM)
 def stream_pages_to_staging(call: Call) -> StreamingQuery:
     """Stage the listing of every arriving product page, exactly once."""
-    call.open_staging()
     pages = call.stream("product_pages")
     return landing.stream_pages_to_staging(pages, call.warehouse, call.progress)
 
@@ -400,7 +388,7 @@ def search(call: Call) -> DataFrame:
     args = call.args
     matching = book_search.FOLDED if args.folded else book_search.LIKE
     filters = (args.keyword, args.category, args.min_price, args.max_price, args.min_rating)
-    return book_search.search_books(call.open_catalog(), *filters, matching)
+    return book_search.search_books(call.books(), *filters, matching)
 
 
 @command("--output")
@@ -440,6 +428,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its report as JSON."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfmart").setLevel(logging.INFO)
     spark = build_session(f"shelfmart {args.job}")
     folders = [vars(args)[name] for name in ("input", "output") if name in args]
     size_shuffles(spark, max(Folder(spark, folder).size() for folder in folders))

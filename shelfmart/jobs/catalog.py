@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.times import wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.feeds import RECORD_KEY, accept_json_files
+from shelfmart.operators import upkeep
 from shelfmart.operators.catalog_stats import catalog_totals
 from shelfmart.operators.imputation import Pools, repair_incomplete
 from shelfmart.operators.merging import new_books, upsert_catalog
 from shelfmart.session import concurrently
+from shelfmart.sources.scratch import materialize
 from shelfmart.warehouse import Warehouse
 
 NO_URL_QUARANTINE = "quarantine/records_without_url"
@@ -42,6 +45,15 @@ def catalog_upsert(listings: DataFrame, warehouse: Warehouse, now: datetime) ->
     return {action: counts.get(action, 0) for action in ("inserted", "updated", "kept")}
 
 
+def backfill_catalog(listings: DataFrame, warehouse: Warehouse, now: datetime) -> Report:
+    """Fill missing and invented details with those that listings show, all or nothing."""
+    filled = materialize(upkeep.backfill_catalog(warehouse.catalog.read(), listings))
+    was_filled = F.size("backfilled_fields") > 0
+    updated_at = F.when(was_filled, wall_clock(now)).otherwise(F.col("updated_at"))
+    warehouse.catalog.replace(filled.withColumn("updated_at", updated_at))
+    return {"backfilled_books": filled.where(was_filled).count()}
+
+
 def repair_catalog(warehouse: Warehouse, pools: Pools, seed: int) -> Report:
     """Fill the gaps of incomplete books, all or nothing. The marks of earlier repairs are kept."""
     stored = warehouse.catalog.read().withColumnRenamed("imputed_fields", "earlier_marks")

@@ -14,6 +14,7 @@ from shelfmart.jobs.exports import export_catalog
 from shelfmart.jobs.feeds import add_to_snapshot, as_next_batch
 from shelfmart.operators import crawl
 from shelfmart.operators.crawl import LINK_KEY
+from shelfmart.operators.crawl_log import crawl_run_metrics
 from shelfmart.operators.imputation import Pools
 from shelfmart.operators.merging import new_books
 from shelfmart.session import concurrently
@@ -21,6 +22,7 @@ from shelfmart.sources.scratch import materialize
 from shelfmart.warehouse import Warehouse
 
 EXTRACTED_LISTINGS = "extracted_listings"
+EXTRACTION_QUARANTINE = "quarantine/extracted_pages"
 PAGE_QUARANTINE = "quarantine/product_pages"
 LINK_QUARANTINE = "quarantine/links"
 RUNS_REPORT = "reports/listings_per_run"
@@ -47,10 +49,11 @@ def extract_listings(
 ) -> Report:
     """Store the listing of every page, and quarantine the pages that give none."""
     accepted, rejected = split_by_status(materialize(pages_to_listings(product_pages, layout)))
+    quarantine = warehouse.table(EXTRACTION_QUARANTINE, REJECTED_PAGE_COLUMNS)
     listings, quarantined = concurrently(
         warehouse.spark,
         lambda: warehouse.table(EXTRACTED_LISTINGS).replace(accepted).count(),
-        lambda: warehouse.table(PAGE_QUARANTINE, REJECTED_PAGE_COLUMNS).replace(rejected).count(),
+        lambda: quarantine.replace(rejected).count(),
     )
     return {"listings": listings, "rejected_pages": quarantined}
 
@@ -120,5 +123,5 @@ def legacy_crawl_to_catalog(
 
 def write_crawl_log(runs: DataFrame, attempts: DataFrame, warehouse: Warehouse) -> Report:
     """Rewrite the crawl log, one row per run, so that attempts that were logged late count."""
-    logged = warehouse.table(CRAWL_LOG).replace(crawl.crawl_run_metrics(runs, attempts))
+    logged = warehouse.table(CRAWL_LOG).replace(crawl_run_metrics(runs, attempts))
     return {"runs": logged.count()}

@@ -40,7 +40,7 @@ def as_next_batch(rows: DataFrame, warehouse: Warehouse, order: Sequence[str]) -
 
 def accept_csv_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Report]:
     """The cells of the well-formed lines. The others replace the quarantine, with their reason."""
-    parsed = materialize(parse_csv_lines(lines))
+    parsed = parse_csv_lines(lines)
     refused = parsed.where("reject_reason IS NOT NULL").drop(*LISTING)
     quarantined = warehouse.table(CSV_QUARANTINE).replace(refused)
     return parsed.where("reject_reason IS NULL"), {"quarantined_lines": quarantined.count()}

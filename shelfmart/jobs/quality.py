@@ -57,6 +57,14 @@ def validated_listings(warehouse: Warehouse) -> Table:
     )
 
 
+def valid_listings(warehouse: Warehouse) -> DataFrame:
+    """The listings that passed the gate. It is an error if the gate was never run."""
+    table = validated_listings(warehouse)
+    if not table.exists():
+        raise FileNotFoundError(f"Staging was never validated: {table.path} doesn't exist.")
+    return table.read().where("verdict = 'valid'").select(*STAGING)
+
+
 def validate_staging(listings: DataFrame, warehouse: Warehouse) -> Report:
     """Pass valid listings unchanged and quarantine the rest with their reasons, in one write."""
     verdict = F.when(F.col("is_valid"), "valid").otherwise("quarantined")

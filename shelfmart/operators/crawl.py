@@ -1,18 +1,16 @@
-"""What crawl runs produced: where each one stopped, how it went, and what to fetch next."""
-
-from datetime import datetime
+"""What the stored pages of crawl runs yield, and where each run stopped."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.extraction.fields import ACCEPTED
 from shelfmart.extraction.links import one_row_per_link
-from shelfmart.functions.numbers import ratio
-from shelfmart.functions.times import MONTH, month_columns, seconds_between, wall_clock
+from shelfmart.functions.times import MONTH, month_columns
 from shelfmart.operators.cleaning import default_value
 from shelfmart.operators.keyed import last_per_key, lookup
 from shelfmart.operators.ordered import slice_in_order, with_running
 from shelfmart.schemas import LISTING
+from shelfmart.sources.scratch import materialize
 
 LINK_KEY = ["run_id", "page_no", "link_no"]
 
@@ -57,12 +55,12 @@ def _page_counts(followed: DataFrame) -> DataFrame:
 
 
 def _until_stop(rows: DataFrame, page_counts: DataFrame) -> DataFrame:
-    stops = (
+    stops = materialize(
         page_counts.where("items_found > 0 AND listings_accepted = 0")
         .groupBy("run_id")
         .agg(F.min("page_no").alias("stop_page"))
     )
-    return lookup(rows, stops, "run_id").where("stop_page IS NULL OR page_no <= stop_page")
+    return rows.join(stops, "run_id", "left").where("stop_page IS NULL OR page_no <= stop_page")
 
 
 def visited_links(followed: DataFrame) -> DataFrame:
@@ -105,53 +103,6 @@ def unseen_urls(links: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def crawl_run_metrics(runs: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Duration, counts, speed and status of every run. A repeated log row counts once."""
-    outcomes = ("inserted", "updated", "failed")
-    first_error = """
-        min_by(error_message, struct(attempted_at, attempt_id))
-        FILTER (WHERE outcome = 'failed' AND error_message IS NOT NULL)
-    """
-    logged = (
-        attempts.drop("url", "elapsed_ms")
-        .distinct()
-        .groupBy("run_id")
-        .agg(
-            F.max("attempted_at").alias("last_attempt"),
-            F.expr("concat(min(page_no), '-', max(page_no))").alias("page_range"),
-            F.count("*").alias("total_found"),
-            *[F.count_if(F.col("outcome") == name).alias(f"total_{name}") for name in outcomes],
-            F.expr(first_error).alias("error_message"),
-        )
-    )
-    counts = ["total_found", *[f"total_{name}" for name in outcomes]]
-    end_time = F.coalesce("last_attempt", "launched_at")
-    duration = seconds_between(F.col("launched_at"), end_time)
-    status = F.expr("""
-        CASE WHEN total_failed = total_found THEN 'FAILED'
-             WHEN total_failed = 0 THEN 'SUCCESS'
-             ELSE 'PARTIAL' END
-    """)
-    return (
-        runs.join(logged, "run_id", "left")
-        .fillna(0, counts)
-        .select(
-            "run_id",
-            F.to_date("launched_at").alias("crawl_date"),
-            F.col("launched_at").alias("start_time"),
-            end_time.alias("end_time"),
-            duration.alias("duration_seconds"),
-            "category_crawled",
-            "page_range",
-            *counts,
-            ratio(F.col("total_found"), duration).alias("records_per_second"),
-            ratio(duration, F.col("total_found")).alias("avg_processing_time"),
-            status.alias("status"),
-            "error_message",
-        )
-    )
-
-
 def extraction_coverage(listings: DataFrame) -> DataFrame:
     """Per month and field: the share of accepted pages on which the field was found.
 
@@ -168,39 +119,3 @@ def extraction_coverage(listings: DataFrame) -> DataFrame:
         .unpivot([*MONTH, "pages"], fields, "field_name", "pages_with_field")
         .withColumn("coverage", F.expr("pages_with_field / pages"))
     )
-
-
-def recrawl_queue(
-    catalog: DataFrame, listings: DataFrame, attempts: DataFrame, stale_before: datetime
-) -> DataFrame:
-    """The catalog urls to fetch again: `failing` since their last success, or `stale`."""
-    sightings = catalog.selectExpr("url", "time_collect", "true AS in_catalog").unionByName(
-        listings.selectExpr("url", "time_collect", "false AS in_catalog")
-    )
-    urls = (
-        sightings.where("url != ''")
-        .groupBy("url")
-        .agg(F.max("time_collect").alias("last_seen"), F.max("in_catalog").alias("in_catalog"))
-        .where("in_catalog")
-    )
-    tries = attempts.withColumn("moment", F.struct("attempted_at", "attempt_id"))
-    successes = (
-        tries.where("outcome IN ('inserted', 'updated')")
-        .groupBy("url")
-        .agg(F.max("moment").alias("last_success"))
-    )
-    failures = (
-        lookup(tries.where("outcome = 'failed'"), successes, "url")
-        .where("last_success IS NULL OR moment > last_success")
-        .dropDuplicates(["attempt_id"])
-        .groupBy("url")
-        .agg(F.count("*").alias("open_failures"))
-    )
-    is_stale = F.isnull("last_seen") | (F.col("last_seen") < wall_clock(stale_before))
-    reason = F.when(F.col("open_failures") > 0, "failing").when(is_stale, "stale")
-    return (
-        urls.join(failures, "url", "left")
-        .fillna(0, ["open_failures"])
-        .select("url", reason.alias("reason"), "last_seen", "open_failures")
-        .where("reason IS NOT NULL")
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import exports
 from shelfmart.operators import catalog_stats as stats
-from shelfmart.operators import cleaning, editions, merging, search
+from shelfmart.operators import cleaning, editions, merging, search, upkeep
 from shelfmart.operators.imputation import collect_pools
 from shelfmart.operators.keyed import stacked
 from shelfmart.plans import AS_OF, SEED
@@ -24,12 +24,6 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "catalog_books")
 
 
-def _with_catalog(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.catalog.create_if_absent(_catalog(spark, data_dir))
-    return warehouse
-
-
 def _answers(spark: SparkSession, data_dir: str, matching: search.Matching) -> DataFrame:
     books = read_for_parsing(spark, data_dir, "catalog_books")
     return search.answer_searches(books, read_input(spark, data_dir, "saved_searches"), matching)
@@ -37,7 +31,7 @@ def _answers(spark: SparkSession, data_dir: str, matching: search.Matching) -> D
 
 def json_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the books with new urls in the JSON files were inserted."""
-    warehouse = _with_catalog(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     files = read_for_parsing(spark, data_dir, "json_snapshots")
     catalog_jobs.json_catalog_load(files, warehouse, AS_OF)
     stored = warehouse.catalog.read()
@@ -52,7 +46,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after each url's newest staged listing was merged into it."""
-    warehouse = _with_catalog(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     catalog_jobs.catalog_upsert(read_input(spark, data_dir, "staging_books"), warehouse, AS_OF)
     previous_id = "IF(merge_action = 'inserted', NULL, id_book) AS previous_id"
     return warehouse.catalog.read().selectExpr("id_book", previous_id, "merge_action", *_BOOK)
@@ -66,12 +60,24 @@ def find_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after its incomplete books were filled with seeded stand-in values."""
-    warehouse = _with_catalog(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     pools = collect_pools(read_input(spark, data_dir, "fill_pools"))
     catalog_jobs.repair_catalog(warehouse, pools, SEED)
     return warehouse.catalog.read().select("id_book", *LISTING, "imputed_fields")
 
 
+def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book's details, the missing ones taken from other listings of the same page."""
+    listings = read_input(spark, data_dir, "staging_books")
+    filled = upkeep.backfill_catalog(_catalog(spark, data_dir), listings)
+    return filled.select("id_book", *upkeep.BACKFILLED_FIELDS, "backfilled_fields")
+
+
+def catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books that were stored more than once under urls of one page, and which to keep."""
+    return upkeep.catalog_duplicates(_catalog(spark, data_dir))
+
+
 def with_effective_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that a shopper pays for each book."""
     priced = cleaning.with_effective_price(_catalog(spark, data_dir))

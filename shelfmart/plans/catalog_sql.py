@@ -2,8 +2,9 @@
 
 import string
 
+from shelfmart.operators.upkeep import BACKFILLED_FIELDS
 from shelfmart.plans.feeds_sql import WITH_RECORDS
-from shelfmart.plans.shared_sql import PRICE_PAID, folded
+from shelfmart.plans.shared_sql import PRICE_PAID, URL_SLUG, folded
 from shelfmart.schemas import LISTING
 
 _FIELDS = ", ".join(LISTING)
@@ -63,6 +64,41 @@ FROM catalog_books
 WHERE '' IN (publisher, supplier, category_2) OR 0 IN (publish_year, page_count, weight, rating)
 """
 
+
+def _observed(field: str) -> str:
+    """SQL for the last known value of the field among the listings of a book that lacks it."""
+    known = "trim({}, ' ') <> ''" if LISTING[field] == "string" else "{} > 0"
+    return f"""(
+        SELECT s.{field} FROM seen s
+        WHERE s.slug = b.slug AND {known.format(f"s.{field}")}
+            AND ({known.format(f"b.{field}")}) IS NOT TRUE
+        ORDER BY s.time_collect DESC, s.{field} DESC LIMIT 1
+    ) AS seen_{field}"""
+
+
+BACKFILL_CATALOG = f"""
+WITH seen AS (SELECT *, {URL_SLUG} AS slug FROM staging_books WHERE time_collect IS NOT NULL)
+SELECT id_book,
+    {", ".join(f"coalesce(seen_{name}, {name}) AS {name}" for name in BACKFILLED_FIELDS)},
+    list_filter(
+        [{", ".join(f"if(seen_{name} IS NULL, '', '{name}')" for name in BACKFILLED_FIELDS)}],
+        lambda field: field <> ''
+    ) AS backfilled_fields
+FROM (
+    SELECT *, {", ".join(map(_observed, BACKFILLED_FIELDS))}
+    FROM (SELECT *, {URL_SLUG} AS slug FROM catalog_books) b
+)
+"""
+
+CATALOG_DUPLICATES = f"""
+SELECT id_book, slug, url, time_collect,
+    first_value(id_book) OVER (PARTITION BY slug ORDER BY time_collect DESC NULLS LAST, id_book)
+        AS kept_id,
+    count(*) OVER (PARTITION BY slug) AS copies
+FROM (SELECT *, {URL_SLUG} AS slug FROM catalog_books)
+WHERE slug IS NOT NULL QUALIFY copies > 1
+"""
+
 WITH_EFFECTIVE_PRICE = f"""
 SELECT id_book, original_price, discount_price, {PRICE_PAID} AS price FROM catalog_books
 """

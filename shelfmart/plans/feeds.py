@@ -61,8 +61,7 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each JSON record when it is appended to staging that refuses known urls."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.staging.create_if_absent(read_input(spark, data_dir, "staging_books"))
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     feeds.staging_append(_json_files(spark, data_dir), warehouse)
     return warehouse.table(feeds.APPEND_REPORT).read()
 

@@ -11,7 +11,7 @@ from shelfmart.functions.times import MONTH
 from shelfmart.jobs import chain
 from shelfmart.jobs import crawl as crawl_jobs
 from shelfmart.jobs.exports import Bundle
-from shelfmart.operators import crawl
+from shelfmart.operators import crawl, crawl_log
 from shelfmart.operators.imputation import collect_pools
 from shelfmart.plans import AS_OF, SEED
 from shelfmart.schemas import LISTING, REVENUE
@@ -120,7 +120,7 @@ def pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     crawl_jobs.extract_listings(_product_pages(spark, data_dir), warehouse)
     accepted = warehouse.table(crawl_jobs.EXTRACTED_LISTINGS).read()
-    rejected = warehouse.table(crawl_jobs.PAGE_QUARANTINE).read()
+    rejected = warehouse.table(crawl_jobs.EXTRACTION_QUARANTINE).read()
     pages = accepted.unionByName(rejected, allowMissingColumns=True)
     return pages.select("fetch_id", "status", *LISTING)
 
@@ -141,8 +141,7 @@ def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_crawl_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that the older crawl job inserts into the catalog, before they are repaired."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.catalog.create_if_absent(read_input(spark, data_dir, "catalog_books"))
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     pools = collect_pools(read_input(spark, data_dir, "fill_pools"))
     crawl_jobs.legacy_crawl_to_catalog(
         _list_pages(spark, data_dir), _product_pages(spark, data_dir), warehouse, pools, SEED, AS_OF
@@ -187,9 +186,15 @@ def crawl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(crawl_jobs.CRAWL_LOG).read()
 
 
+def crawl_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The urls of each run on which the crawler's log and the stored page disagree."""
+    statuses = fields.page_statuses(_product_pages(spark, data_dir).drop("fetched_at"))
+    return crawl_log.crawl_log_mismatches(read_input(spark, data_dir, "crawl_attempts"), statuses)
+
+
 def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog urls to fetch again, because their last tries failed or their data is stale."""
-    return crawl.recrawl_queue(
+    return crawl_log.recrawl_queue(
         read_input(spark, data_dir, "catalog_books"),
         read_input(spark, data_dir, "staging_books"),
         read_input(spark, data_dir, "crawl_attempts"),

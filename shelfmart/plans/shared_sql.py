@@ -13,9 +13,13 @@ def slugified(text: str) -> str:
 
 PRICE_PAID = "CASE WHEN discount_price > 0 THEN discount_price ELSE original_price END"
 
+URL_SLUG = r"""nullif(
+    regexp_replace(regexp_extract(regexp_extract(url, '^[^?#]*'), '[^/]*$'), '\.html$', ''), ''
+)"""
+
 # `listings` is staging with each row's natural keys. A product or category is named by the
 # `ingest_seq` of its first row.
-WITH_LISTINGS = r"""
+WITH_LISTINGS = f"""
 WITH RECURSIVE listings AS (
     SELECT *,
         year(time_collect)::INT AS collect_year,
@@ -23,10 +27,7 @@ WITH RECURSIVE listings AS (
         nullif(trim(author, ' '), '') AS author_name,
         nullif(trim(publisher, ' '), '') AS publisher_name,
         nullif(trim(supplier, ' '), '') AS supplier_name,
-        nullif(
-            regexp_replace(regexp_extract(regexp_extract(url, '^[^?#]*'), '[^/]*$'), '\.html$', ''),
-            ''
-        ) AS slug,
+        {URL_SLUG} AS slug,
         CASE WHEN title IS NOT NULL THEN min(ingest_seq) OVER product END AS product_first_seq,
         CASE WHEN category_1 IS NOT NULL THEN min(ingest_seq) OVER shelf END AS category_first_seq,
         first_value(category_2) OVER shelf AS first_category_2,

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmart.functions.times import MONTH
 from shelfmart.jobs.star import batch_ids_of, fill_calendar_columns, load_dimension, load_star
 from shelfmart.operators import calendar, ordered, profiles, star
 from shelfmart.sources.inputs import read_input
@@ -42,7 +43,7 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact by itself: six foreign keys and six measures per staged listing."""
     warehouse = Warehouse.in_scratch(spark)
     load_star(_listings(spark, data_dir), warehouse)
-    return warehouse.fact.read()
+    return warehouse.fact.read().drop(*MONTH)
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,11 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored author dimension with the staged authors merged in."""
-    warehouse = Warehouse.in_scratch(spark)
-    authors = warehouse.dimension(star.AUTHOR)
-    authors.create_if_absent(read_input(spark, data_dir, "stored_authors"))
+    warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
     load_dimension(_listings(spark, data_dir), warehouse, star.AUTHOR)
     previous_id = "IF(first_seq IS NULL, author_id, NULL) AS previous_id"
-    return authors.read().selectExpr("author_name", "author_id", previous_id)
+    authors = warehouse.dimension(star.AUTHOR).read()
+    return authors.selectExpr("author_name", "author_id", previous_id)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def _new_target(spark: SparkSession) -> tuple[Warehouse, Progress]:
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that the stream of listings adds to the catalog."""
     warehouse, progress = _new_target(spark)
-    warehouse.catalog.create_if_absent(read_input(spark, data_dir, "catalog_books"))
+    warehouse.starting_from(data_dir)
     listings = stream_input(spark, data_dir, "staging_books")
     landing.stream_new_listings(listings, warehouse, progress).awaitTermination()
     added = warehouse.catalog.read().where("ingest_seq IS NOT NULL")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
-from shelfmart.operators.keyed import lookup
 from shelfmart.operators.ordered import number_rows
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
 from shelfmart.sources.formats import CSV
 from shelfmart.sources.inputs import read_whole_files
+from shelfmart.sources.scratch import materialize
 
 HEADER = ",".join(LISTING)
 
@@ -47,12 +47,15 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     bad records silently, so their form is checked before it sees them.
     """
     is_header = (F.col("line_no") == 1) & F.col("line_text").isin(HEADER, _BYTE_ORDER_MARK + HEADER)
-    accepted_files = lines.where(is_header).selectExpr("file_id", "true AS accepted").distinct()
+    accepted_files = materialize(
+        lines.where(is_header).selectExpr("file_id", "true AS accepted").distinct()
+    )
     is_record = (F.col("line_no") > 1) & F.col("line_text").rlike(_RECORD)
     reason = F.when(F.isnull("accepted"), "wrong_header").when(~is_record, "malformed_line")
     cells = F.from_csv("line_text", ddl(LISTING_AS_TEXT), {"escape": '"'})
     return (
-        lookup(lines.where(~is_header), accepted_files, "file_id")
+        lines.where(~is_header)
+        .join(accepted_files, "file_id", "left")
         .withColumn("reject_reason", reason)
         .withColumn("cells", F.when(F.isnull("reject_reason"), cells))
         .selectExpr(

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, so that it means the same to any later job."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match the pattern; none if the folder doesn't exist."""
         depth = pattern.count("/") + 1
@@ -35,7 +39,17 @@ class Folder:
 
     def make_marker(self, name: str) -> None:
         """Create an empty file; an existing one is an error."""
-        self._files.create(self._resolve(name), False).close()
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; an existing one is an error."""
+        with closing(self._files.create(self._resolve(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._resolve(name))) as file:
+            return file.readAllBytes().decode()
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

@@ -6,6 +6,11 @@ from shelfmart.schemas import INPUT_TABLES, ddl
 from shelfmart.sources.folders import Folder
 
 
+def input_path(folder: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{folder}/{name}.parquet"
+
+
 def has_input(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder holds the table."""
     return bool(Folder(spark, folder).glob(f"{name}.parquet"))
@@ -13,7 +18,7 @@ def has_input(spark: SparkSession, folder: str, name: str) -> bool:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(folder, name))
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

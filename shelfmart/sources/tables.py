@@ -11,9 +11,11 @@ Nothing is overwritten or deleted, so a job may also replace a table that it is
 A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,10 @@ from shelfmart.sources.formats import PARQUET, FileFormat
 Audit = Callable[[DataFrame], None]
 
 _MARKER = "_PUBLISHED"
+# A write of this kind holds no rows, only a file that says where they lie.
+_LINK_KIND, _LINK_FILE = "link-full", "_LOCATION"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -59,14 +65,14 @@ class Table:
         return self._load(locations[-1:], self.columns)
 
     def locations(self) -> list[str]:
-        """The folders that hold the current rows."""
-        newest: dict[str, str] = {}
-        for write in reversed(self._current()):
-            if self.partition_by:
-                for partition in self._folder.glob(write + "/*=*" * len(self.partition_by)):
-                    newest.setdefault(partition.removeprefix(write), partition)
-            else:
-                newest[write] = write
+        """The folders that hold the current rows, oldest first."""
+        if not self.partition_by:
+            return [self._location(write) for write in self._current()]
+        newest = {
+            partition.removeprefix(write): partition
+            for write in self._current()
+            for partition in self._folder.glob(write + "/*=*" * len(self.partition_by))
+        }
         return [f"{self._folder.path}/{name}" for name in sorted(newest.values())]
 
     def superseded(self) -> list[str]:
@@ -82,15 +88,20 @@ class Table:
         """Make the rows the table's whole content."""
         return self._write(rows, "full", audit)
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Start the table with the rows, unless it exists."""
+    def start_from(self, path: str) -> None:
+        """Unless the table exists, start it as the files at `path`, without copying them.
+
+        They are only ever read, and must stay in place until the table is replaced or compacted.
+        """
+        self._require_no_partitions()
         if not self.exists():
-            self.replace(rows)
+            write = self._next_write(_LINK_KIND)
+            self._folder.write_text(f"{write}/{_LINK_FILE}", Folder(self.spark, path).uri())
+            self._publish(write)
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Add the rows to a table without partitions."""
-        if self.partition_by:
-            raise ValueError(f"{self.path} is partitioned: replace partitions instead.")
+        self._require_no_partitions()
         return self._write(rows, "more", audit)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
@@ -113,6 +124,23 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def _require_no_partitions(self) -> None:
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned: replace partitions instead.")
+
+    def _location(self, write: str) -> str:
+        if write.endswith(_LINK_KIND):
+            return self._folder.read_text(f"{write}/{_LINK_FILE}")
+        return f"{self._folder.path}/{write}"
+
+    def _next_write(self, kind: str) -> str:
+        taken = [name.removeprefix("write=").split("-")[0] for name in self._folder.glob("write=*")]
+        return f"write={max(map(int, taken), default=0) + 1:08d}-{kind}"
+
+    def _publish(self, write: str) -> None:
+        self._folder.make_marker(f"{write}/{_MARKER}")
+        _log.info("Published %s/%s", self.path, write)
+
     def _published(self) -> list[str]:
         return [name.split("/")[0] for name in self._folder.glob(f"write=*/{_MARKER}")]
 
@@ -128,9 +156,8 @@ class Table:
         audit: Audit | None,
         partitions: Iterable[Sequence[int]] = (),
     ) -> DataFrame:
-        taken = [name.removeprefix("write=").split("-")[0] for name in self._folder.glob("write=*")]
-        write = f"write={max(map(int, taken), default=0) + 1:08d}-{kind}"
-        location = f"{self._folder.path}/{write}"
+        write = self._next_write(kind)
+        location = self._location(write)
 
         columns = self.columns or dict(rows.dtypes)
         rows = _with_columns(rows, columns)
@@ -145,7 +172,7 @@ class Table:
         written = self._load([location], columns)
         if audit:
             audit(written)
-        self._folder.make_marker(f"{write}/{_MARKER}")
+        self._publish(write)
         return written
 
     def _load(self, locations: list[str], columns: Columns | None) -> DataFrame:
@@ -153,10 +180,13 @@ class Table:
             if not columns:
                 raise FileNotFoundError(f"Nothing was published at {self.path}.")
             return _with_columns(self.spark.range(0).drop("id").limit(0), columns)
-        if not self.partition_by:
-            return self.file_format.read(self.spark, locations, columns)
-        rows = self.file_format.read(self.spark, locations, columns, basePath=self.path)
-        return rows.select(*columns) if columns else rows.drop("write")
+        if self.partition_by:
+            rows = self.file_format.read(self.spark, locations, columns, basePath=self.path)
+            return rows.select(*columns) if columns else rows.drop("write")
+        # Linked files are read apart from the table's own, because they may lie in partitions.
+        groups = groupby(locations, lambda path: path.startswith(f"{self._folder.path}/"))
+        parts = [self.file_format.read(self.spark, list(paths), columns) for _, paths in groups]
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _with_columns(rows: DataFrame, columns: Columns) -> DataFrame:

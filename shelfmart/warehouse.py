@@ -1,6 +1,7 @@
 """The stored tables that the jobs keep under one root folder."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from shelfmart.functions.times import MONTH
 from shelfmart.operators.marts import CHART_COLUMNS, SALES_MART_COLUMNS
 from shelfmart.operators.sketches import SUMMARY_COLUMNS
 from shelfmart.operators.star import (
+    AUTHOR,
     CALENDAR_COLUMNS,
     DATE,
     DIMENSIONS,
@@ -18,6 +20,7 @@ from shelfmart.operators.star import (
 from shelfmart.operators.versions import HISTORY_COLUMNS
 from shelfmart.schemas import CATALOG, LISTING, STAGING, Columns
 from shelfmart.sources.formats import JSON_LINES, PARQUET, FileFormat
+from shelfmart.sources.inputs import has_input, input_path
 from shelfmart.sources.scratch import scratch_path
 from shelfmart.sources.tables import Table
 
@@ -51,10 +54,25 @@ class Warehouse:
     root: str
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
+    def in_scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def starting_from(self, folder: str) -> Self:
+        """Start staging, catalog and author dimension as the input tables that the folder has.
+
+        Nothing is copied, and a table that the warehouse has already stays as it is.
+        """
+        tables = {
+            "staging_books": self.staging,
+            "catalog_books": self.catalog,
+            "stored_authors": self.dimension(AUTHOR),
+        }
+        for name, table in tables.items():
+            if has_input(self.spark, folder, name):
+                table.start_from(input_path(folder, name))
+        return self
+
     def table(
         self, name: str, columns: Columns | None = None, file_format: FileFormat = PARQUET, **layout
     ) -> Table:

@@ -11,7 +11,7 @@ import pytest
 import shelfmart
 from shelfmart.cli import main
 from shelfmart.jobs import quality
-from tests.support import run_sql, values
+from tests.support import run_sql, staged, values
 
 
 @pytest.fixture
@@ -44,6 +44,15 @@ def test_from_staging_to_dashboards(run):
     assert run("product-scd2-merge", "--batch", "27") == {"changed_versions": 0}
 
 
+def test_batches_that_reach_the_input_later_are_loaded_too(spark, warehouse, tmp_path):
+    listings = staged(spark, {}, {"batch_id": 2}, {"batch_id": 2})
+    for batch_id, facts in ((1, [1]), (2, [1, 2, 3])):
+        batch = listings.where(listings.batch_id == batch_id)
+        batch.write.parquet(str(tmp_path / "input/staging_books.parquet"), mode="append")
+        main(["warehouse-load", "--input", str(tmp_path / "input"), "--output", warehouse.root])
+        assert values(warehouse.fact.read(), "fact_id") == facts
+
+
 def test_sketches_are_added_batch_by_batch(run, folder):
     usable = "FROM staging_books WHERE time_collect IS NOT NULL AND category_1 IS NOT NULL"
     grand_total = f" {len(run_sql(folder, usable))}|"
@@ -57,6 +66,7 @@ def test_from_feeds_to_catalog_and_exports(run, tmp_path):
     assert (loaded["inserted"], loaded["total_books"]) == (1, 71)
     assert "Đom Đóm Zzz" in run("search", "--keyword", "dom zzz", "--folded")
     assert run("repair-incomplete", "--seed", "3")["repaired_books"] > 0
+    assert run("backfill-catalog")["backfilled_books"] > 0
     books = run("legacy-crawl-to-catalog")["exported_rows"] + run("catalog-upsert")["inserted"]
     assert run("export-catalog")["exported_rows"] == books
     assert run("export-catalog-report")["books"] == run("database-copy")["copied_rows"] == books
@@ -73,7 +83,7 @@ def test_from_feeds_and_pages_to_staging(run, warehouse, capsys):
     assert run("pages-to-listings")["listings"] > 0 and run("crawl-run-metrics") == {"runs": 4}
 
     main(["compact", "--output", warehouse.root])
-    assert len(json.loads(capsys.readouterr().out)["superseded"]) == 5
+    assert len(json.loads(capsys.readouterr().out)["superseded"]) == 6
     loaded = run("pages-to-reports")["star"]["fact_rows"]
     assert loaded == refreshed["staged_rows"] + appended + crawled
     assert len(set(values(warehouse.fact.read(), "fact_id"))) == loaded
@@ -87,9 +97,12 @@ def test_quality_checks_are_appended_to_their_logs(run, warehouse):
         days = [time.day for time in values(warehouse.table(log).read(), "check_time")]
         assert days == [1] * checks + [2] * checks
 
+    with pytest.raises(FileNotFoundError, match="never validated"):
+        run("warehouse-load", "--validated")
     gate = run("validate-staging")
     assert gate["valid"] + gate["quarantined"] == 1400 and gate["repeat"] > 0
-    passed = quality.validated_listings(warehouse).read().where("verdict = 'valid'")
+    assert run("warehouse-load", "--validated") == {"fact_rows": gate["valid"]}
+    passed = quality.valid_listings(warehouse)
     assert quality.validate_staging(passed, warehouse) == {"valid": gate["valid"]}
 
 

@@ -1,6 +1,7 @@
 """The queries over stored pages agree with a slow reading of one page at a time."""
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
@@ -62,6 +63,21 @@ def test_extraction_coverage(spark, data_dir, crawl):
     )
 
 
+def test_crawl_log_mismatches(spark, data_dir, crawl):
+    def last(rows: list[dict], *order: str) -> dict:
+        return {(row["run_id"], row["url"]): row for row in sorted(rows, key=itemgetter(*order))}
+
+    attempts = last(input_rows(data_dir, "crawl_attempts"), "attempted_at", "attempt_id")
+    fetches = last(crawl.fetches, "fetch_id")
+    expected = [(*key, "unlogged") for key in fetches.keys() - attempts.keys()]
+    for key, attempt in attempts.items():
+        usable = key in fetches and fetches[key]["page"].status() == "accepted"
+        if attempt["outcome"] in (["failed"] if usable else ["inserted", "updated"]):
+            expected.append((*key, "recoverable" if usable else "unconfirmed"))
+    found = pages.crawl_log_mismatches(spark, data_dir)
+    assert values(found, "run_id", "url", "mismatch") == sorted(expected)
+
+
 def test_stream_pages_to_staging(spark, data_dir, crawl):
     accepted = [fetch for fetch in crawl.fetches if fetch["page"].status() == "accepted"]
     expected = [only(fetch, "fetch_id", "run_id") | listing(fetch) for fetch in accepted]

@@ -35,13 +35,29 @@ def test_a_new_table_is_empty_if_its_columns_are_known(spark, table):
 def test_append_adds_and_replace_supersedes(table, rows):
     table.append(rows((1, 1)))
     table.append(rows((2, 1)))
-    table.create_if_absent(rows((9, 9)))
     assert values(table.read(), "id") == [1, 2]
     table.replace(table.read().withColumn("id", F.col("id") * 10))
     table.append(rows((3, 1)).drop("part"))
     assert values(table.read()) == [(3, None), (10, 1), (20, 1)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_table_starts_from_files_without_copying_them(table, rows, tmp_path, partition_by):
+    given = tmp_path / "given"
+    rows((1, 1), (2, 2)).write.parquet(str(given), partitionBy=partition_by)
+    files = set(given.rglob("*"))
+    table.start_from(str(given))
+    assert not list(Path(table.path).rglob("*.parquet"))
+
+    table.append(rows((3, 1)))
+    table.start_from(str(tmp_path / "other"))
+    assert values(table.read()) == [(1, 1), (2, 2), (3, 1)]
+
+    table.compact()
+    assert values(table.read(), "id") == [1, 2, 3] and set(given.rglob("*")) == files
+    assert all(folder.startswith(table.path) for folder in table.locations() + table.superseded())
+
+
 def test_the_newest_rows_skip_empty_writes(table, rows):
     assert table.read_newest().isEmpty()
     for written in (rows((1, 1)), rows((2, 1)), rows()):
