@@ -9,7 +9,8 @@ class AuditError(RuntimeError):
 
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Fail, with a few examples, if there is any offending row."""
-    if examples := offenders.take(3):
+    # Without an order, Spark would search a few partitions at a time for rows that seldom exist.
+    if examples := offenders.orderBy(*offenders.columns).take(3):
         raise AuditError(f"{problem}: {examples}")
 
 

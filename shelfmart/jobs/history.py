@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_none
 from shelfmart.operators import versions
-from shelfmart.operators.history import observations
+from shelfmart.session import concurrently
 from shelfmart.sources.scratch import materialize
 from shelfmart.warehouse import Warehouse
 
@@ -24,21 +24,19 @@ def rebuild_history(listings: DataFrame, warehouse: Warehouse) -> Report:
 
 
 def merge_batch_into_history(listings: DataFrame, warehouse: Warehouse, batch_id: int) -> Report:
-    """Derive anew the versions of the books in a batch, and store which versions changed.
+    """Revise the versions of the books in a batch, and store which versions changed.
 
-    `listings` are all staged rows, the batch included.
+    `listings` are all staged rows, the batch included. Every batch must be merged, in any order.
     """
-    batch = listings.where(F.col("batch_id") == batch_id)
-    slugs = materialize(observations(batch).select("slug").distinct())
-    old = warehouse.product_history.read()
-    report = warehouse.table(CHANGES_REPORT)
-
-    def audit_and_report(new: DataFrame) -> None:
-        # Once the history is published, a rerun would find no changes to report.
-        _audit(new)
-        touched = [history.join(slugs, "slug", "left_semi") for history in (old, new)]
-        report.replace(versions.history_changes(*touched))
-
-    merged = versions.merge_into_history(old, listings, slugs)
-    warehouse.product_history.replace(merged, audit_and_report)
-    return {"changed_versions": report.read().count()}
+    touched = materialize(versions.touched_books(listings.where(F.col("batch_id") == batch_id)))
+    stored = warehouse.product_history.read()
+    old = stored.join(touched, "slug", "left_semi")
+    new = materialize(versions.revised_versions(stored, listings, touched))
+    # The report comes first: once the history is published, a rerun would find no changes.
+    _, changes = concurrently(
+        warehouse.spark,
+        lambda: _audit(new),
+        lambda: warehouse.table(CHANGES_REPORT).replace(versions.history_changes(old, new)).count(),
+    )
+    warehouse.product_history.replace(stored.join(touched, "slug", "left_anti").unionByName(new))
+    return {"changed_versions": changes}

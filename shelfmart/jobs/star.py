@@ -12,33 +12,41 @@ from shelfmart.operators.star import (
     DATE,
     DIMENSIONS,
     Dimension,
+    Extent,
     Star,
     dangling_keys,
     enrich_dim_date,
     load_fact,
     members_of,
     new_members,
+    repeated_members,
 )
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 
 
-def load_dimension(listings: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:
-    """Append the members that the dimension lacks. Stored members and their ids never change."""
+def load_dimension(
+    listings: DataFrame, warehouse: Warehouse, dimension: Dimension, extent: Extent | None = None
+) -> DataFrame:
+    """Append the members that the dimension lacks, and return all that the listings may refer to.
+
+    Stored members and their ids never change. `extent` spares measuring the listings again.
+    """
     table = warehouse.dimension(dimension)
     stored = table.read()
-
-    def audit(added: DataFrame) -> None:
-        counts = [F.count_distinct(dimension.key()), F.count_distinct(dimension.id_column)]
-        members, keys, ids = stored.unionByName(added).agg(F.count("*"), *counts).first()
-        require_count(keys, members, f"distinct {dimension.plural}")
-        require_count(ids, members, f"distinct ids of {dimension.plural}")
-
     if table.exists():
-        added = new_members(dimension, listings, stored)
+        extent = extent or Extent.of(listings)
+        known = extent.within_reach(dimension, stored)
+        added = new_members(dimension, listings, stored, extent)
     else:
-        added = members_of(dimension, listings)
-    table.append(enrich_dim_date(added) if dimension is DATE else added, audit)
+        known, added = stored, members_of(dimension, listings)
+
+    def audit(written: DataFrame) -> None:
+        repeats = repeated_members(dimension, known.unionByName(written))
+        require_none(repeats, f"Expected distinct {dimension.plural} with distinct ids")
+
+    rows = enrich_dim_date(added) if dimension is DATE else added
+    return known.unionByName(table.append(rows, audit))
 
 
 def fill_calendar_columns(warehouse: Warehouse) -> None:
@@ -60,20 +68,20 @@ def load_star(
     spark = warehouse.spark
     if batch_ids is not None:
         listings = listings.where(F.col("batch_id").isin(list(batch_ids)))
-    loads = [partial(load_dimension, listings, warehouse, dimension) for dimension in DIMENSIONS]
-    staged_rows, *_ = concurrently(spark, listings.count, *loads)
-    members = warehouse.members()
+    extent = Extent.of(listings)
+    loads = [partial(load_dimension, listings, warehouse, one, extent) for one in DIMENSIONS]
+    members = dict(zip(DIMENSIONS, concurrently(spark, *loads)))
 
     def audit(facts: DataFrame) -> None:
         concurrently(
             spark,
-            lambda: require_count(facts.count(), staged_rows, "fact rows"),
+            lambda: require_count(facts.count(), extent.rows, "fact rows"),
             lambda: require_none(dangling_keys(Star(facts, members)), "Facts lack their members"),
         )
 
     batches = [[batch_id] for batch_id in batch_ids or ()]
     warehouse.fact.replace_partitions(load_fact(listings, members), batches, audit)
-    return {"fact_rows": staged_rows}
+    return {"fact_rows": extent.rows}
 
 
 def batch_ids_of(rows: DataFrame) -> list[int]:

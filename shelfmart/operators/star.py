@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import category_key, product_key
 from shelfmart.functions.numbers import total
 from shelfmart.functions.text import trimmed_name
-from shelfmart.functions.times import MONTH, month_columns
-from shelfmart.operators.keyed import stacked
-from shelfmart.operators.ordered import shift_above
+from shelfmart.functions.times import MONTH, month_columns, wall_clock
+from shelfmart.operators.keyed import stacked, union_all
+from shelfmart.operators.ordered import highest_id
 from shelfmart.schemas import Columns, listing_columns
 
 PARTIES = ("author", "publisher", "supplier")
@@ -108,6 +110,34 @@ class Star:
         return rows
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What a load covers: its number of rows, its lowest `ingest_seq` and its span of time."""
+
+    rows: int
+    lowest_seq: int
+    earliest: datetime | None
+    latest: datetime | None
+
+    @classmethod
+    def of(cls, listings: DataFrame) -> Self:
+        """Measure the listings."""
+        span = ("min(time_collect)", "max(time_collect)")
+        return cls(*listings.selectExpr("count(*)", "coalesce(min(ingest_seq), 0)", *span).first())
+
+    def within_reach(self, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """The stored members that the load may refer to.
+
+        The timestamp dimension is nearly as long as the fact. Leaving out its other periods, whose
+        files the scan skips, keeps the cost of a load in proportion to its own rows.
+        """
+        if dimension is not DATE:
+            return members
+        if self.earliest is None:
+            return members.limit(0)
+        return members.where(DATE.key().between(wall_clock(self.earliest), wall_clock(self.latest)))
+
+
 def _with_party_names(listings: DataFrame) -> DataFrame:
     return listings.withColumns({f"{role}_name": trimmed_name(role) for role in PARTIES})
 
@@ -130,17 +160,34 @@ def members_of(dimension: Dimension, listings: DataFrame) -> DataFrame:
     return members.withColumn(dimension.id_column, F.col("first_seq"))
 
 
-def new_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) -> DataFrame:
+def unknown_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `members_of` the listings that aren't stored."""
+    stored_keys = stored.select(dimension.key().alias("member"))
+    return members_of(dimension, listings).join(stored_keys, "member", "left_anti")
+
+
+def new_members(
+    dimension: Dimension, listings: DataFrame, stored: DataFrame, extent: Extent
+) -> DataFrame:
     """The members that the listings add to a dimension, with ids above all stored ones."""
-    shift = shift_above(stored, dimension.id_column, listings, "ingest_seq")
+    shift = F.greatest(highest_id(stored, dimension.id_column) + 1 - extent.lowest_seq, F.lit(0))
     return (
-        members_of(dimension, listings)
-        .join(stored.select(dimension.key().alias("member")), "member", "left_anti")
+        unknown_members(dimension, listings, extent.within_reach(dimension, stored))
         .withColumn(dimension.id_column, F.col("first_seq") + shift)
         .select(*dimension.columns)
     )
 
 
+def repeated_members(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each natural key (`member`) and each `id` that is null or occurs more than once."""
+    return (
+        members.select(dimension.key().alias("member"), F.col(dimension.id_column).alias("id"))
+        .groupingSets([["member"], ["id"]], "member", "id")
+        .count()
+        .where("count > 1 OR (member IS NULL AND id IS NULL)")
+    )
+
+
 def enrich_dim_date(dates: DataFrame) -> DataFrame:
     """Add, or compute anew, the five calendar columns of the timestamp dimension."""
     return dates.withColumns(
@@ -167,10 +214,23 @@ def load_fact(listings: DataFrame, members: Mapping[Dimension, DataFrame]) -> Da
 
 
 def dangling_keys(star: Star) -> DataFrame:
-    """The foreign keys in the fact that no member has, as `id_column` and `id`."""
-    ids = {d.id_column: star.members[d].select(F.col(d.id_column).alias("id")) for d in DIMENSIONS}
-    used = star.fact.unpivot([], list(ids), "id_column", "id").where("id IS NOT NULL").distinct()
-    return used.join(stacked("id_column", **ids), ["id_column", "id"], "left_anti")
+    """The foreign keys in the fact that no member has, as `id_column` and `id`.
+
+    Used and known ids of all six dimensions meet in one aggregation, which needs no sort.
+    """
+    id_columns = [dimension.id_column for dimension in DIMENSIONS]
+    used = star.fact.select(F.posexplode(F.array(*id_columns)), F.lit(False))
+    known = [
+        star.members[dimension].select(F.lit(number), dimension.id_column, F.lit(True))
+        for number, dimension in enumerate(DIMENSIONS)
+    ]
+    return (
+        union_all(ids.toDF("dimension_no", "id", "is_known") for ids in (used, *known))
+        .groupBy("dimension_no", "id")
+        .agg(F.bool_or("is_known").alias("is_known"))
+        .where("id IS NOT NULL AND NOT is_known")
+        .select(F.get(F.lit(id_columns), F.col("dimension_no")).alias("id_column"), "id")
+    )
 
 
 def batch_summary(star: Star) -> DataFrame:

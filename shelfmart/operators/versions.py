@@ -32,19 +32,23 @@ HISTORY_COLUMNS = {
 
 END_OF_TIME = date(9999, 12, 31)
 
+_DAY_COLUMNS = ("slug", "effective_date", *TRACKED, "url")
+
 
 def _by_book() -> WindowSpec:
     return Window.partitionBy("slug").orderBy("effective_date")
 
 
-def product_scd2(listings: DataFrame) -> DataFrame:
-    """One version per change of a book's attributes, valid until the day before the next.
+def _sightings(listings: DataFrame) -> DataFrame:
+    day = F.to_date("time_collect")
+    return observations(listings, *TRACKED, "url").withColumn("effective_date", day)
 
-    Of each day, only the last observation counts.
-    """
-    dated = observations(listings, *TRACKED, "url").withColumn(
-        "effective_date", F.to_date("time_collect")
-    )
+
+def _last_of_each_day(sightings: DataFrame) -> DataFrame:
+    return last_per_key(sightings, ["slug", "effective_date"], IN_TIME).select(*_DAY_COLUMNS)
+
+
+def _versions(days: DataFrame) -> DataFrame:
     attributes = F.struct(*TRACKED)
     next_start = F.lead("effective_date").over(_by_book())
     validity = {
@@ -53,21 +57,38 @@ def product_scd2(listings: DataFrame) -> DataFrame:
         "is_current": F.isnull(next_start),
     }
     return (
-        last_per_key(dated, ["slug", "effective_date"], IN_TIME)
-        .withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(_by_book())))
+        days.withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(_by_book())))
         .where("changed")
         .withColumns(validity)
         .select(*HISTORY_COLUMNS)
     )
 
 
-def merge_into_history(history: DataFrame, listings: DataFrame, slugs: DataFrame) -> DataFrame:
-    """The history with the versions of these slugs derived anew from all their listings.
+def product_scd2(listings: DataFrame) -> DataFrame:
+    """One version per change of a book's attributes, valid until the day before the next.
+
+    Of each day, only the last observation counts.
+    """
+    return _versions(_last_of_each_day(_sightings(listings)))
+
+
+def touched_books(batch: DataFrame) -> DataFrame:
+    """Per `slug` in the batch: `since`, the first day on which its history may change."""
+    return _sightings(batch).groupBy("slug").agg(F.min("effective_date").alias("since"))
+
+
+def revised_versions(history: DataFrame, listings: DataFrame, touched: DataFrame) -> DataFrame:
+    """All versions of the `touched_books`, given their history before the batch.
 
     A late row can split, move or remove old versions, so appending to the last one isn't enough.
+    But versions that began before a book's first touched day still begin as they did, and stand in
+    for all its listings up to there. Only the files of later listings are read.
     """
-    touched = listings.withColumn("slug", or_empty(url_slug())).join(slugs, "slug", "left_semi")
-    return history.join(slugs, "slug", "left_anti").unionByName(product_scd2(touched))
+    earliest = touched.select(F.min("since").cast("timestamp_ntz")).scalar()
+    recent = _sightings(listings.where(F.col("time_collect") >= earliest))
+    reopened = _last_of_each_day(recent.join(touched, "slug").where("effective_date >= since"))
+    settled = history.join(touched, "slug").where("effective_date < since")
+    return _versions(settled.select(*_DAY_COLUMNS).unionByName(reopened))
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:

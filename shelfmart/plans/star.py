@@ -69,7 +69,8 @@ def load_dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged authors that aren't stored, with ids that follow the stored ones without gaps."""
     stored = read_input(spark, data_dir, "stored_authors")
-    names = star.new_members(star.AUTHOR, _listings(spark, data_dir), stored).select("author_name")
+    unknown = star.unknown_members(star.AUTHOR, _listings(spark, data_dir), stored)
+    names = unknown.select("author_name")
     return ordered.assign_surrogate_keys(names, stored, ["author_name"], "author_id")
 
 

@@ -9,7 +9,7 @@ from shelfmart.jobs import marts as mart_jobs
 from shelfmart.jobs.audits import AuditError
 from shelfmart.jobs.star import fill_calendar_columns, load_dimension, load_new_batches, load_star
 from shelfmart.operators import marts, reports, sketches, versions
-from shelfmart.operators.star import AUTHOR, DATE, Star, dangling_keys
+from shelfmart.operators.star import AUTHOR, DATE, Star, dangling_keys, repeated_members
 from tests import awkward
 from tests.support import assert_same_rows, frame, staged, values
 
@@ -105,6 +105,25 @@ def test_a_dimension_with_repeated_members_is_not_extended(spark, warehouse):
         load_dimension(staged(spark, {}), warehouse, AUTHOR)
 
 
+def test_repeated_and_missing_keys_and_ids_are_found(spark):
+    members = [(1, "An"), (2, "An"), (3, "Bình"), (3, "Chi"), (4, None), (5, "Dũng")]
+    rows = [{"author_id": id_, "author_name": name} for id_, name in members]
+    repeats = repeated_members(AUTHOR, frame(spark, "stored_authors", rows))
+    assert values(repeats) == [(None, None, 1), (None, 3, 2), ("An", None, 2)]
+
+
+def test_a_load_meets_only_the_timestamps_of_its_own_span(spark, warehouse):
+    def load(*days: int | None) -> list:
+        rows = [{"time_collect": day and f"2025-01-0{day} 00:00:00"} for day in days]
+        members = load_dimension(staged(spark, *rows), warehouse, DATE)
+        return values(members, "collect_day", "date_id")
+
+    assert load(1, 3, 5, 9) == [(1, 1), (3, 2), (5, 3), (9, 4)]
+    assert load(4, 3, 5) == [(3, 2), (4, 5), (5, 3)]
+    assert load(None) == []
+    assert values(warehouse.dimension(DATE).read(), "date_id") == [1, 2, 3, 4, 5]
+
+
 def test_facts_without_their_member_are_found(spark, warehouse):
     load_star(staged(spark, {}, {"author": "Bình"}, {"author": None}), warehouse)
     star = warehouse.star()
@@ -179,6 +198,44 @@ def test_a_merged_history_equals_a_rebuilt_one(listings, warehouse, stop_before)
     assert_same_rows(warehouse.product_history.read(), versions.product_scd2(listings))
 
 
+def test_batches_may_be_merged_in_any_order(listings, warehouse):
+    history_jobs.rebuild_history(listings.where("batch_id = 2"), warehouse)
+    for batch_id in (7, 1, 3):
+        history_jobs.merge_batch_into_history(listings, warehouse, batch_id)
+    assert_same_rows(warehouse.product_history.read(), versions.product_scd2(listings))
+
+
+def test_a_merge_needs_no_listings_from_before_the_batch(spark, warehouse):
+    def seen(batch_id: int, book: str, titles: str) -> list[dict]:
+        """The book's title day by day; a dot is a day without a listing."""
+        return [
+            {"batch_id": batch_id, "url": book, "title": title, "time_collect": f"2025-01-0{day}"}
+            for day, title in enumerate(titles, 1)
+            if title != "."
+        ]
+
+    stored_and_late = {
+        "split": ("ab..b", "...c"),
+        "moved": ("ab..c", "...c"),
+        "removed": ("ab.cb", "...b"),
+        "continued": ("ab", "....b"),
+        "new": ("", "...a"),
+        "untouched": ("ab.c", ""),
+    }
+    rows = [
+        row
+        for book, titles in stored_and_late.items()
+        for batch_id in (0, 1)
+        for row in seen(batch_id, book, titles[batch_id])
+    ]
+    listings = staged(spark, *rows)
+    history_jobs.rebuild_history(listings.where("batch_id = 0"), warehouse)
+    history_jobs.merge_batch_into_history(listings.where("day(time_collect) > 3"), warehouse, 1)
+    assert_same_rows(warehouse.product_history.read(), versions.product_scd2(listings))
+    changed = values(warehouse.table(history_jobs.CHANGES_REPORT).read(), "slug")
+    assert set(changed) == {"split", "moved", "removed", "new"}
+
+
 def test_gaps_and_missing_current_versions_are_found(spark):
     titles = {"2025-01-01": "a", "2025-01-03": "b", "2025-01-05": "a"}
     days = [{"title": title, "time_collect": day} for day, title in titles.items()]
