@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
-from shelfmart.operators.ordered import number_rows
+from shelfmart.operators.keyed import lookup
+from shelfmart.operators.ordered import number_rows, slice_in_order, with_running
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
 from shelfmart.sources.formats import CSV
-from shelfmart.sources.inputs import read_whole_files
+from shelfmart.sources.inputs import file_id
 from shelfmart.sources.scratch import materialize
 
 HEADER = ",".join(LISTING)
@@ -15,12 +16,16 @@ HEADER = ",".join(LISTING)
 _BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180: a field is quoted, with its own quotes doubled, or holds no quote, comma or line break.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING) - 1}}}\z"
-# A line break ends a record unless it lies in a whole quoted field, so that a stray quote spoils
-# only its own record.
-_UP_TO_LINE_END = rf"(?!\z)((?:(?<![^,\n]){_QUOTED}(?![^,\r\n])|[^\r\n]|\r(?!\n))*+)(?:\r?\n|\z)"
+
+# A record with line breaks has a line that ends in an open field, any number that begin and end in
+# one, and a line that closes it.
+_TO_OPEN_FIELD = rf'(?:{_FIELD},)*+"{_IN_QUOTES}'
+_OPENING_LINE = rf"\A{_TO_OPEN_FIELD}\z"
+_MIDDLE_LINE = rf'\A{_IN_QUOTES}(?:",{_TO_OPEN_FIELD})?\z'
+_CLOSING_LINE = rf'\A{_IN_QUOTES}"(?:,|\r?\z)'
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,15 +33,59 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_listings(CSV.read(spark, path, LISTING_AS_TEXT, mode="FAILFAST"))
 
 
+def _shared_records(lines: DataFrame) -> DataFrame:
+    """Each `line` of a record that has several, with the record's `first_line`.
+
+    An opening line must be answered by a closing one with only middle lines between, so a stray
+    quote spoils no other record. A line like `a,",b` can do either, so in a chain of such lines
+    every second one closes.
+    """
+    text, order = F.col("line_text"), ["line"]
+    ends = lines.where(~text.rlike(_MIDDLE_LINE)).withColumns(
+        {"opens": text.rlike(_OPENING_LINE), "closes": text.rlike(_CLOSING_LINE)}
+    )
+    sliced = slice_in_order(ends.drop("line_text"), "file_id", order)
+    counted = with_running(
+        sliced, "file_id", order, previous=(F.max, F.struct("line", "opens")), n=(F.sum, F.lit(1))
+    )
+    unanswering = F.expr("IF(previous.opens AND closes, NULL, n)")
+    return (
+        with_running(counted, "file_id", order, inclusive=True, chain_start=(F.max, unanswering))
+        .where("(n - chain_start) % 2 = 1")
+        .selectExpr("explode(sequence(previous.line, line)) AS line", "previous.line AS first_line")
+    )
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Untrusted CSV files as a `csv_lines` table, one row per record."""
-    records = F.regexp_extract_all("text", F.lit(_UP_TO_LINE_END))
-    lines = (
-        read_whole_files(spark, path)
-        .select("file_id", F.posexplode(records).alias("line_no", "line_text"))
-        .withColumn("line_no", F.col("line_no") + 1)
+    """Untrusted CSV files as a `csv_lines` table, one row per record.
+
+    Spark's own reader gives a whole file to one task if fields may hold line breaks. Here files
+    are split like any text, and the few lines that share a record are joined afterwards.
+    """
+    in_files = spark.read.text(path, lineSep="\n").select(
+        file_id().alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place_in_split"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = number_rows(in_files, ["file_id", "split_start", "place_in_split"], "line")
+    lines = numbered.select("file_id", "line", "line_text")
+    placed = lines.join(materialize(_shared_records(lines)), "line", "left")
+    pieces = F.sort_array(F.collect_list(F.struct("line", "line_text"))).line_text
+    records = (
+        placed.where("first_line IS NOT NULL")
+        .groupBy("file_id", F.col("first_line").alias("line"))
+        .agg(F.array_join(pieces, "\n").alias("line_text"))
+        .unionByName(placed.where("first_line IS NULL").drop("first_line"))
+        .transform(number_rows, ["line"], "line_id")
+    )
+    file_starts = records.groupBy("file_id").agg(F.min("line_id").alias("first_id"))
+    return lookup(records, file_starts, "file_id").select(
+        "line_id",
+        "file_id",
+        F.expr("line_id - first_id + 1").alias("line_no"),
+        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
     )
-    return number_rows(lines, ["file_id", "line_no"], "line_id")
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: one `<name>.parquet` file or folder each, under a common folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.schemas import INPUT_TABLES, ddl
 from shelfmart.sources.folders import Folder
@@ -38,16 +39,15 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_input(spark, folder, name))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its `text`, and a `file_id` that rises with the second it was saved in.
+def file_id() -> Column:
+    """For rows read from files: an id that rises with the second in which their file was saved.
 
-    The id depends only on that time and the path, so a rerun recognises the file.
+    It depends only on that time and the path, so a rerun recognises the file.
     """
-    saved = "unix_seconds(_metadata.file_modification_time)"
-    return spark.read.text(path, wholetext=True).selectExpr(
-        f"shiftleft({saved}, 31) + pmod(xxhash64(_metadata.file_path), 2147483648) AS file_id",
-        "value AS text",
-    )
+    return F.expr("""
+        shiftleft(unix_seconds(_metadata.file_modification_time), 31)
+        + pmod(xxhash64(_metadata.file_path), 2147483648)
+    """)
 
 
 def stream_input(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
-from shelfmart.sources.inputs import read_whole_files
+from shelfmart.sources.inputs import file_id
 
 # A key's closing quote and colon, then a number. A quote inside a string follows a backslash.
 _BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
@@ -22,7 +22,8 @@ def read_listings_json(spark: SparkSession, path: str, lines: bool = False) -> D
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Untrusted JSON files as a `json_snapshots` table, one row per file."""
-    return read_whole_files(spark, path).toDF("snapshot_id", "json_text")
+    files = spark.read.text(path, wholetext=True)
+    return files.select(file_id(), "value").toDF("snapshot_id", "json_text")
 
 
 def _array_elements(text: Column | str) -> Column:

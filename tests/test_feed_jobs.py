@@ -3,8 +3,11 @@
 The feeds, corrupted parts included, are made up for the tests.
 """
 
+import csv
+import io
 import json
 import os
+import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +94,22 @@ def test_raw_csv_files_are_cut_into_records(spark, tmp_path):
     assert lines == [*[(n, n, text) for n, text in enumerate(records, 1)], (8, 1, "later")]
 
 
+def test_a_large_csv_file_is_cut_by_many_tasks(spark, tmp_path, configure, many_partitions):
+    draw = random.Random(8)
+
+    def record() -> str:
+        cells = ["".join(draw.choices('aaađ,"\n\r', k=draw.randrange(4))) for _ in range(3)]
+        text = io.StringIO()
+        csv.writer(text).writerow(cells)
+        return text.getvalue().removesuffix("\r\n")
+
+    records = [record() for _ in range(3000)]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(records).encode())
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = read_csv_lines(spark, str(tmp_path))
+    assert values(lines, "line_no", "line_text") == list(enumerate(records, 1))
+
+
 def test_json_files_with_absent_and_extra_keys(spark, tmp_path):
     books = [{"title": "Gió", "original_price": 12000000.0, "description": "x"}, {"weight": "0.25"}]
     (tmp_path / "books.json").write_text(json.dumps(books, indent=2, ensure_ascii=False), "utf-8")
