@@ -19,11 +19,6 @@ def _with_unknown_url(one_per_url: DataFrame, known: DataFrame) -> DataFrame:
     return one_per_url.join(known.select("url").distinct(), "url", "left_anti")
 
 
-def first_unknown(batch: DataFrame, known: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row, by `order`, of each url that isn't known. '' is a url and null is not."""
-    return _with_unknown_url(first_per_key(batch.where("url IS NOT NULL"), ["url"], order), known)
-
-
 def as_books(
     listings: DataFrame, catalog: DataFrame, order: Sequence[str], now: datetime
 ) -> DataFrame:
@@ -35,15 +30,29 @@ def as_books(
 def new_books(
     catalog: DataFrame, batch: DataFrame, order: Sequence[str], now: datetime
 ) -> DataFrame:
-    """The books that a batch adds: the first row of each url that the catalog lacks."""
-    return as_books(first_unknown(batch, catalog, order), catalog, order, now)
+    """The first row, by `order`, of each url that the catalog lacks. '' is a url; null is not."""
+    firsts = first_per_key(batch.where("url IS NOT NULL"), ["url"], order)
+    return as_books(_with_unknown_url(firsts, catalog), catalog, order, now)
 
 
-def insert_if_absent(
-    catalog: DataFrame, batch: DataFrame, order: Sequence[str], now: datetime
-) -> DataFrame:
-    """The catalog with the batch's `new_books`. Stored rows never change."""
-    added = new_books(catalog, batch, order, now)
+def new_staged_books(catalog: DataFrame, listings: DataFrame, now: datetime) -> DataFrame:
+    """The `new_books` among staged listings, in order of arrival.
+
+    Staging holds many rows per url. Only urls and row numbers are shuffled to choose among them,
+    and the chosen rows are fetched at the end. The urls are looked for in the catalog, not the
+    reverse, so that Spark can broadcast those of a small batch and leave the catalog where it lies.
+    """
+    arrived = materialize(
+        listings.where("url IS NOT NULL").groupBy("url").agg(F.expr("min(ingest_seq) ingest_seq"))
+    )
+    unknown = _with_unknown_url(arrived, catalog.join(arrived, "url", "left_semi"))
+    books = materialize(as_books(unknown.select("ingest_seq"), catalog, ["ingest_seq"], now))
+    return listings.join(books, "ingest_seq")
+
+
+def insert_if_absent(catalog: DataFrame, listings: DataFrame, now: datetime) -> DataFrame:
+    """The catalog with the `new_staged_books`. Stored rows never change."""
+    added = new_staged_books(catalog, listings, now)
     return catalog.unionByName(added, allowMissingColumns=True).select(*catalog.columns)
 
 

@@ -41,7 +41,7 @@ def json_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with the first staged listing of every url that it lacks."""
     listings = read_input(spark, data_dir, "staging_books")
-    return merging.insert_if_absent(_catalog(spark, data_dir), listings, ["ingest_seq"], AS_OF)
+    return merging.insert_if_absent(_catalog(spark, data_dir), listings, AS_OF)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

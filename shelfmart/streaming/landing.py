@@ -10,7 +10,7 @@ from shelfmart.extraction.fields import pages_to_listings
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.jobs.crawl import PAGE_QUARANTINE, REJECTED_PAGE_COLUMNS, split_by_status
 from shelfmart.jobs.feeds import as_next_batch
-from shelfmart.operators.merging import as_books, first_unknown
+from shelfmart.operators.merging import new_staged_books
 from shelfmart.sources.inputs import spread
 from shelfmart.sources.scratch import materialize
 from shelfmart.streaming.batches import Progress, start_stream
@@ -30,11 +30,7 @@ def stream_new_listings(
     """
 
     def insert(batch: DataFrame, _label: str) -> None:
-        catalog, order = warehouse.catalog, ["ingest_seq"]
-        # Looking for a small batch's urls in the catalog, not the reverse, spares it a shuffle.
-        stored, arrived = (rows.select("url").distinct() for rows in (catalog.read(), batch))
-        unknown = first_unknown(batch, stored.join(arrived, "url", "left_semi"), order)
-        catalog.append(as_books(unknown, catalog.read_newest(), order, clock()))
+        warehouse.catalog.append(new_staged_books(warehouse.catalog.read(), batch, clock()))
 
     return start_stream(listings, insert, progress)
 
