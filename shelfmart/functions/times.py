@@ -66,7 +66,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def as_instant(moment: Column) -> Column:
-    """The wall clock read as UTC, for watermarks, which only accept instants."""
-    seconds = (moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(19,6)")
-    return F.timestamp_seconds(seconds)
+def watermark_time(moment: Column) -> Column:
+    """The wall clock as an instant, for watermarks. Only its distance to others has a meaning.
+
+    Every watermark starts in 1970 and drops what is older, so year 1 is moved to just after that.
+    """
+    seconds = (moment - wall_clock(datetime.min)).cast("decimal(19,6)")
+    return F.timestamp_seconds(seconds + 1)

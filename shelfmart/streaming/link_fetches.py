@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmart.extraction.links import extract_product_links
-from shelfmart.functions.times import as_instant, seconds_between, wall_clock
+from shelfmart.functions.times import seconds_between, wall_clock, watermark_time
 from shelfmart.sources.scratch import materialize
 from shelfmart.sources.tables import Table
 from shelfmart.streaming.batches import Progress, start_stream
@@ -37,7 +37,7 @@ def _links(list_pages: DataFrame) -> DataFrame:
 
 def _event_time(moment: str) -> Column:
     """Declared as never null: Spark infers this in only some batches and then rejects its state."""
-    return F.coalesce(as_instant(F.col(moment)), F.timestamp_seconds(F.lit(0)))
+    return F.coalesce(watermark_time(F.col(moment)), F.timestamp_seconds(F.lit(0)))
 
 
 def _period(instant: str) -> Column:

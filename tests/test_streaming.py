@@ -152,3 +152,15 @@ def test_link_fetches(
         link_fetches.close_open_links(read_input(spark, whole, "list_pages"), warehouse)
     expected = streams.stream_link_fetches(spark, whole)
     assert_same_rows(outcomes.read().select(*expected.columns), expected)
+
+
+def test_links_are_matched_whatever_the_clock_said(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
+    page = {"url": "https://s.example/a", "html": "<p class=item-inner><a href=/a></a>"}
+    pages = [
+        {"list_id": n, "fetch_id": n, "run_id": n, "page_no": 1, "fetched_at": time, **page}
+        for n, time in enumerate(times)
+    ]
+    folder = write_inputs(tmp_path, {"list_pages": pages, "product_pages": pages})
+    matched = streams.stream_link_fetches(spark, folder)
+    assert values(matched, "list_id", "fetch_id", "lag_seconds") == [(n, n, 0) for n in range(3)]
