@@ -1,7 +1,8 @@
 """Spark settings for the jobs, and running independent steps side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the few partitions that a task holds side by side, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A load repeats more generated code than the default of 100 entries keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +42,22 @@ def build_session(
     )
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the session these settings for the length of the block."""
+    earlier = {setting: spark.conf.get(setting, None) for setting in settings}
+    try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
+        yield
+    finally:
+        for setting, value in earlier.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get(_INITIAL_PARTITIONS, None)

@@ -1,20 +1,22 @@
 """Starting a stream whose micro-batches are written to stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmart.session import runs_in_one_process
+from shelfmart.session import changed_settings, runs_in_one_process
+from shelfmart.sources.folders import Folder
 from shelfmart.sources.scratch import materialize, short_lived_scratch
 from shelfmart.sources.tables import Table
 
 # Takes a micro-batch and a label for it that is the same when the batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -28,28 +30,25 @@ class Progress:
     interval: str | None = None
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, progress: Progress) -> dict[str, str | int]:
     """Settings for a stream's state. The stream keeps those that hold when it first starts.
 
     On a cluster the state goes to RocksDB, where it may outgrow memory. On one machine it gets no
     more partitions than cores: they are never coalesced, and every batch saves files for each.
     """
-    if runs_in_one_process(spark):
-        setting = "spark.sql.shuffle.partitions"
-        value = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
-    else:
-        setting = "spark.sql.streaming.stateStore.providerClass"
-        value = spark.conf.get(setting, None) or _ROCKSDB
-    earlier = spark.conf.get(setting, None)
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, earlier)
+
+    def unless_configured(setting: str, value: str) -> dict[str, str]:
+        return {setting: spark.conf.get(setting, None) or value}
+
+    if not runs_in_one_process(spark):
+        return unless_configured("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    settings = {partitions: min(int(spark.conf.get(partitions)), cores)}
+    if Folder(spark, progress.location).uri().startswith("file:"):
+        # On a local disk, Spark's default starts several processes for every file that it renames.
+        manager = "spark.sql.streaming.checkpointFileManagerClass"
+        settings |= unless_configured(manager, _PLAIN_RENAMES)
+    return settings
 
 
 def start_stream(
@@ -63,7 +62,7 @@ def start_stream(
             write(batch, f"{query_id}-{batch_no}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    with _state_settings(rows.sparkSession):
+    with changed_settings(rows.sparkSession, _state_settings(rows.sparkSession, progress)):
         return (
             rows.writeStream.outputMode(mode)
             .foreachBatch(write_batch)
