@@ -19,6 +19,7 @@ from shelfmart.jobs import (
     chain,
     crawl,
     exports,
+    extended,
     feeds,
     history,
     marts,
@@ -54,7 +55,9 @@ _OPTIONS = {
     "--validated": {"action": "store_true", "help": "load only what validate-staging passed"},
     "--files": {"help": "read these files instead of the input folder's table of them"},
     "--plain": {"action": "store_true", "help": "append records with a known url too"},
-    "--table": {"default": "books", "help": "the database table to replace"},
+    "--table": {"default": "books", "help": "the table in the database"},
+    "--row-id": {"default": "id", "help": "the table's unique integer column"},
+    "--source": {"required": True, "help": "the name of the crawled shop, stored with each fact"},
     "--model": {"choices": models.MODELS, "required": True},
     "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--every": {"help": "keep running, and look for new files this often, like '1 minute'"},
@@ -184,6 +187,13 @@ def csv_staging_refresh(call: Call) -> Report:
     return feeds.csv_staging_refresh(call.csv_lines(), call.warehouse)
 
 
+@command("--output", "--table", "--row-id")
+def database_staging_refresh(call: Call) -> Report:
+    """Replace staging by a table of the database that the spark.shelfmart.jdbc.* settings name."""
+    database, args = Database.from_session(call.spark), call.args
+    return feeds.database_staging_refresh(database, args.table, args.row_id, call.warehouse)
+
+
 @command(*_LOCATIONS, "--files", "--plain")
 def staging_append(call: Call) -> Report:
     """Append the records of JSON files to staging, refusing repeated urls."""
@@ -288,6 +298,16 @@ def product_scd2_merge(call: Call) -> Report:
     return history.merge_batch_into_history(call.listings(), call.warehouse, call.args.batch)
 
 
+@command(*_LOCATIONS, "--source")
+def refresh_extended_model(call: Call) -> Report:
+    """Rebuild the calendar, the profiles, the category tree and the fact with product versions."""
+    listings, warehouse = call.listings(), call.warehouse
+    if not warehouse.product_history.exists():
+        history.rebuild_history(listings, warehouse)
+    sizes = extended.refresh_dimensions(listings, call.read("holidays"), warehouse)
+    return sizes | extended.refresh_fact(listings, warehouse, call.args.source)
+
+
 def _sales_mart(call: Call) -> DataFrame:
     if not call.warehouse.sales_mart.exists():
         refresh_marts(call)

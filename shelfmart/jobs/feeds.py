@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.jobs import Report
+from shelfmart.jobs.audits import require_none
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.operators.imputation import Pools, clean_for_import
 from shelfmart.operators.merging import APPENDED, snapshot_additions, with_append_outcome
 from shelfmart.operators.ordered import assign_surrogate_keys, highest_id, shift_above
 from shelfmart.schemas import LISTING
 from shelfmart.sources.csv_feed import parse_csv_lines
+from shelfmart.sources.database import Database
 from shelfmart.sources.formats import CSV
 from shelfmart.sources.json_feed import parse_json_files
 from shelfmart.sources.scratch import materialize
@@ -68,6 +70,21 @@ def csv_staging_refresh(lines: DataFrame, warehouse: Warehouse) -> Report:
     return staging_replace(listings, warehouse, ["line_id"]) | report
 
 
+def database_staging_refresh(
+    database: Database, table: str, row_id: str, warehouse: Warehouse
+) -> Report:
+    """Replace staging by a database table of listings, in the order of its unique `row_id`.
+
+    Listing fields that the table lacks get their defaults. The rows are copied first, so that all
+    later steps see the same ones even if the table is still being written.
+    """
+    given = database.read_table(warehouse.spark, table, None, split_by=row_id)
+    listings = materialize(conform_listings(given, keep=[row_id], fill_nulls=False))
+    ids = listings.groupBy(row_id).count()
+    require_none(ids.where(F.isnull(row_id) | (ids["count"] > 1)), f"{row_id} is no row id")
+    return staging_replace(listings, warehouse, [row_id])
+
+
 def csv_clean_for_import(
     lines: DataFrame, warehouse: Warehouse, pools: Pools, seed: int, now: datetime
 ) -> Report:

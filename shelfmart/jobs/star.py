@@ -97,4 +97,5 @@ def last_batch_id(rows: DataFrame) -> int:
 def load_new_batches(listings: DataFrame, warehouse: Warehouse) -> Report:
     """Load the batches that the star has no facts of yet."""
     loaded = batch_ids_of(warehouse.fact.read())
-    return load_star(listings.where(~F.col("batch_id").isin(loaded)), warehouse)
+    pending = listings.where(~F.col("batch_id").isin(loaded))
+    return {"fact_rows": 0} if loaded and pending.isEmpty() else load_star(pending, warehouse)

@@ -65,9 +65,12 @@ class Database:
         return _typed(rows.toDF(*columns), columns)
 
     def read_table(
-        self, spark: SparkSession, table: str, columns: Columns, split_by: str
+        self, spark: SparkSession, table: str, columns: Columns | None, split_by: str
     ) -> DataFrame:
-        """A table's `columns`, read in parallel over ranges of the integer column `split_by`."""
+        """A table, read in parallel over ranges of the integer column `split_by`.
+
+        Without `columns`, it comes with all of its own, as the database types them.
+        """
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         column = dialect.quoteIdentifier(split_by)
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
@@ -80,7 +83,7 @@ class Database:
                 upperBound=high,
                 numPartitions=self.connections,
             )
-        return _typed(reader.load(), columns)
+        return _typed(reader.load(), columns) if columns else reader.load()
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The table's rows, counted by the database."""
@@ -89,7 +92,7 @@ class Database:
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         # Without a fetch size, some databases hand over a whole result at once.
-        options = {"fetchsize": "10000", **self.options}
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return spark.read.format("jdbc").options(url=self.url, **options)
 
 

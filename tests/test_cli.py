@@ -42,6 +42,8 @@ def test_from_staging_to_dashboards(run):
     assert bundle["location"].endswith("20260203_040506") and bundle["top_books"] == 50
     assert "versions" in run("product-scd2-merge", "--batch", "27")
     assert run("product-scd2-merge", "--batch", "27") == {"changed_versions": 0}
+    extended = run("refresh-extended-model", "--source", "shop.example")
+    assert (extended["calendar"], extended["fact_rows"]) == (365 + 366 + 365, 1400)
 
 
 def test_batches_that_reach_the_input_later_are_loaded_too(spark, warehouse, tmp_path):
@@ -60,7 +62,7 @@ def test_sketches_are_added_batch_by_batch(run, folder):
     assert grand_total in run("approx-distinct-counts")
 
 
-def test_from_feeds_to_catalog_and_exports(run, tmp_path):
+def test_from_feeds_to_catalog_and_exports(run, warehouse, tmp_path):
     (tmp_path / "new.json").write_text('[{"url": "/new", "title": "Đom Đóm Zzz"}]', "utf-8")
     loaded = run("json-catalog-load", "--files", str(tmp_path / "new.json"))
     assert (loaded["inserted"], loaded["total_books"]) == (1, 71)
@@ -71,6 +73,8 @@ def test_from_feeds_to_catalog_and_exports(run, tmp_path):
     assert run("export-catalog")["exported_rows"] == books
     assert run("export-catalog-report")["books"] == run("database-copy")["copied_rows"] == books
     assert run("predict", "--model", "weight")["test_rows"] > 0
+    main(["database-staging-refresh", "--output", warehouse.root, "--row-id", "id_book"])
+    assert warehouse.staging.read().count() == books
 
 
 def test_from_feeds_and_pages_to_staging(run, warehouse, capsys):

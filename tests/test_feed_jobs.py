@@ -1,4 +1,4 @@
-"""CSV and JSON feeds on their way into staging, snapshot and catalog.
+"""CSV, JSON and database feeds on their way into staging, snapshot and catalog.
 
 The feeds, corrupted parts included, are made up for the tests.
 """
@@ -16,9 +16,11 @@ import pytest
 
 from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import feeds
+from shelfmart.jobs.audits import AuditError
 from shelfmart.operators import cleaning
 from shelfmart.schemas import CATALOG, LISTING
 from shelfmart.sources.csv_feed import HEADER, read_csv_lines, read_listings_csv
+from shelfmart.sources.database import Database
 from shelfmart.sources.json_feed import parse_json_files, read_listings_json
 from tests.support import BOOK, NOW, assert_same_rows, catalog, frame, staged, values
 
@@ -65,6 +67,24 @@ def test_csv_refresh_replaces_staging_only_when_complete(spark, warehouse, stop_
     ]
 
 
+def test_a_database_table_replaces_staging_in_the_order_of_its_ids(spark, warehouse):
+    database = Database.from_session(spark)
+    columns = {"id": "int", "title": "string", "weight": "double", "time_collect": "timestamp_ntz"}
+
+    def refresh(*rows: tuple) -> dict:
+        table = frame(spark, columns, [dict(zip(columns, row)) for row in rows])
+        table.write.jdbc(database.url, "landed", mode="overwrite")
+        return feeds.database_staging_refresh(database, "landed", "id", warehouse)
+
+    assert refresh((9, None, 0.25, NOW), (4, "Gió", 1e30, None)) == {"staged_rows": 2}
+    for bad_ids in ([(1,), (1,)], [(1,), (None,)]):
+        with pytest.raises(AuditError, match="id is no row id"):
+            refresh(*bad_ids)
+    shown = ("ingest_seq", "title", "author", "weight", "time_collect")
+    staging = values(warehouse.staging.read(), *shown)
+    assert staging == [(4, "Gió", "", 0, None), (9, None, "", 0.25, NOW)]
+
+
 def test_a_cleaned_csv_can_be_imported(spark, warehouse):
     lines = csv_files(spark, [HEADER, csv_line(publisher="", weight="N/A", time_collect="")])
     report = feeds.csv_clean_for_import(lines, warehouse, {"publisher": ["Một"]}, 1, NOW)

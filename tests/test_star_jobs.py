@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shelfmart.jobs import extended
 from shelfmart.jobs import history as history_jobs
 from shelfmart.jobs import marts as mart_jobs
 from shelfmart.jobs.audits import AuditError
@@ -76,7 +77,7 @@ def test_later_loads_keep_members_and_replace_their_own_facts(spark, warehouse,
         load_star(listings, warehouse, [2])
     assert values(warehouse.fact.read(), "fact_id") == [1]
 
-    assert load_new_batches(listings, warehouse) == {"fact_rows": 2}
+    assert [load_new_batches(listings, warehouse)["fact_rows"] for _ in range(2)] == [2, 0]
     shown = ("fact_id", "product_id", "page_count", "url", "author_id")
     assert values(warehouse.star().flattened(), *shown) == [
         (1, 1, None, "first", 1),
@@ -236,6 +237,17 @@ def test_a_merge_needs_no_listings_from_before_the_batch(spark, warehouse):
     assert set(changed) == {"split", "moved", "removed", "new"}
 
 
+def test_the_extended_fact_waits_for_the_history_of_all_its_books(spark, warehouse):
+    listings = staged(spark, {}, {"url": None}, {"batch_id": 2, "url": "later"})
+    history_jobs.rebuild_history(listings.where("batch_id = 1"), warehouse)
+    with pytest.raises(AuditError, match="lacks a batch.*batch_id=2"):
+        extended.refresh_fact(listings, warehouse, "shop")
+    history_jobs.merge_batch_into_history(listings, warehouse, 2)
+    assert extended.refresh_fact(listings, warehouse, "shop") == {"fact_rows": 3}
+    facts = warehouse.table(extended.ENRICHED_FACT).read()
+    assert values(facts, "ingest_seq", "version_number") == [(1, 1), (2, None), (3, 1)]
+
+
 def test_gaps_and_missing_current_versions_are_found(spark):
     titles = {"2025-01-01": "a", "2025-01-03": "b", "2025-01-05": "a"}
     days = [{"title": title, "time_collect": day} for day, title in titles.items()]
