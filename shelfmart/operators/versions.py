@@ -15,7 +15,7 @@ from shelfmart.functions.text import or_empty
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.history import IN_TIME, observations
-from shelfmart.operators.keyed import last_per_key
+from shelfmart.operators.keyed import last_per_key, stacked
 from shelfmart.schemas import REVENUE, listing_columns
 
 # A change in any of these starts a new version.
@@ -85,10 +85,10 @@ def revised_versions(history: DataFrame, listings: DataFrame, touched: DataFrame
     for all its listings up to there. Only the files of later listings are read.
     """
     earliest = touched.select(F.min("since").cast("timestamp_ntz")).scalar()
-    recent = _sightings(listings.where(F.col("time_collect") >= earliest))
-    reopened = _last_of_each_day(recent.join(touched, "slug").where("effective_date >= since"))
-    settled = history.join(touched, "slug").where("effective_date < since")
-    return _versions(settled.select(*_DAY_COLUMNS).unionByName(reopened))
+    recent = _last_of_each_day(_sightings(listings.where(F.col("time_collect") >= earliest)))
+    days = stacked("source", history=history.select(*_DAY_COLUMNS), listings=recent)
+    decides = F.expr("source = IF(effective_date < since, 'history', 'listings')")
+    return _versions(days.join(touched, "slug").where(decides))
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,8 @@ _STORED_BYTES_PER_PARTITION = 64 * 2**20
 _MAX_SHUFFLE_PARTITIONS = 200_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+_settings_lock = RLock()
+
 
 def build_session(
     app_name: str = "shelfmart", settings: Mapping[str, str] | None = None
@@ -44,18 +47,22 @@ def build_session(
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Give the session these settings for the length of the block."""
-    earlier = {setting: spark.conf.get(setting, None) for setting in settings}
-    try:
-        for setting, value in settings.items():
-            spark.conf.set(setting, value)
-        yield
-    finally:
-        for setting, value in earlier.items():
-            if value is None:
-                spark.conf.unset(setting)
-            else:
+    """Give the session these settings for the length of the block.
+
+    Blocks in other threads wait, or they would take the changed settings for those to restore.
+    """
+    with _settings_lock:
+        earlier = {setting: spark.conf.get(setting, None) for setting in settings}
+        try:
+            for setting, value in settings.items():
                 spark.conf.set(setting, value)
+            yield
+        finally:
+            for setting, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
