@@ -29,7 +29,10 @@ _CLOSING_LINE = rf'\A{_IN_QUOTES}"(?:,|\r?\z)'
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Listings from trusted CSV files with a header. A wrong header or record fails the read."""
+    """Listings from trusted CSV files with a header. A wrong header or record fails the read.
+
+    Each file is one task, which suits the part files of an export. `read_csv_lines` splits them.
+    """
     return conform_listings(CSV.read(spark, path, LISTING_AS_TEXT, mode="FAILFAST"))
 
 

@@ -16,7 +16,8 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # No test runs long enough to repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -11,6 +11,7 @@ import pytest
 import shelfmart
 from shelfmart.cli import main
 from shelfmart.jobs import quality
+from shelfmart.plans.index import QUERIES
 from tests.support import run_sql, staged, values
 
 
@@ -127,6 +128,12 @@ def test_streams_work_off_their_files_and_end(run, warehouse, tmp_path, job, tab
     assert not warehouse.table(table).read().isEmpty()
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs/queries.md").read_text("utf-8")
+    rows = [line for line in listed.splitlines() if line.startswith("| `")]
+    assert rows == [f"| `{name}` | {query.__doc__} |" for name, query in QUERIES.items()]
+
+
 def test_executors_need_no_copy_of_the_package(spark, folder, tmp_path):
     home = str(Path(shelfmart.__file__).parent.parent)
     program = f"import sys; sys.path.append({home!r}); from shelfmart.cli import main; main()"
