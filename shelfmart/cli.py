@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmart.extraction.layouts import SHOP_LAYOUT, ShopLayout
 from shelfmart.functions.times import MONTH
 from shelfmart.jobs import (
     Report,
@@ -54,6 +56,7 @@ _OPTIONS = {
     "--batches": {"type": int, "nargs": "+", "help": "the batches to load (default: all new ones)"},
     "--validated": {"action": "store_true", "help": "load only what validate-staging passed"},
     "--files": {"help": "read these files instead of the input folder's table of them"},
+    "--layout": {"type": Path, "help": "a JSON file of the selectors and labels that have changed"},
     "--plain": {"action": "store_true", "help": "append records with a known url too"},
     "--table": {"default": "books", "help": "the table in the database"},
     "--row-id": {"default": "id", "help": "the table's unique integer column"},
@@ -98,6 +101,11 @@ class Call:
     def progress(self) -> Progress:
         return Progress(self.args.progress, self.args.every)
 
+    @cached_property
+    def layout(self) -> ShopLayout:
+        file = self.args.layout
+        return SHOP_LAYOUT.changed(json.loads(file.read_bytes())) if file else SHOP_LAYOUT
+
     def read(self, name: str) -> DataFrame:
         return inputs.read_for_parsing(self.spark, self.args.input, name)
 
@@ -140,30 +148,30 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(*_LOCATIONS, "--now")
+@command(*_LOCATIONS, "--layout", "--now")
 def pages_to_reports(call: Call) -> Report:
     """Run or resume the whole chain, from stored pages to BI files."""
-    return chain.pages_to_reports(*call.pages(), call.warehouse, call.now)
+    return chain.pages_to_reports(*call.pages(), call.warehouse, call.now, call.layout)
 
 
-@command(*_LOCATIONS)
+@command(*_LOCATIONS, "--layout")
 def crawl_to_staging(call: Call) -> Report:
     """Follow list pages to product pages and stage their listings."""
-    return crawl.crawl_to_staging(*call.pages(), call.warehouse)
+    return crawl.crawl_to_staging(*call.pages(), call.warehouse, call.layout)
 
 
-@command(*_LOCATIONS, "--seed", "--now")
+@command(*_LOCATIONS, "--layout", "--seed", "--now")
 def legacy_crawl_to_catalog(call: Call) -> Report:
     """Insert unknown books by the older crawler's rules, then repair and export the catalog."""
     return crawl.legacy_crawl_to_catalog(
-        *call.pages(), call.warehouse, call.pools(), call.args.seed, call.now
+        *call.pages(), call.warehouse, call.pools(), call.args.seed, call.now, call.layout
     )
 
 
-@command(*_LOCATIONS)
+@command(*_LOCATIONS, "--layout")
 def pages_to_listings(call: Call) -> Report:
     """Extract the listing of every product page, and quarantine pages that give none."""
-    return crawl.extract_listings(call.read("product_pages"), call.warehouse)
+    return crawl.extract_listings(call.read("product_pages"), call.warehouse, call.layout.products)
 
 
 @command(*_LOCATIONS)
@@ -362,11 +370,11 @@ def stream_new_listings(call: Call) -> StreamingQuery:
     return landing.stream_new_listings(call.stream("staging_books"), call.warehouse, call.progress)
 
 
-@command(*_STREAM)
+@command(*_STREAM, "--layout")
 def stream_pages_to_staging(call: Call) -> StreamingQuery:
     """Stage the listing of every arriving product page, exactly once."""
-    pages = call.stream("product_pages")
-    return landing.stream_pages_to_staging(pages, call.warehouse, call.progress)
+    pages, layout = call.stream("product_pages"), call.layout.products
+    return landing.stream_pages_to_staging(pages, call.warehouse, call.progress, layout)
 
 
 @command(*_STREAM)
@@ -388,15 +396,14 @@ def stream_price_drops(call: Call) -> StreamingQuery:
     return price_drops.stream_price_drops(listings, call.warehouse, call.progress)
 
 
-@command(*_STREAM, "--close")
+@command(*_STREAM, "--layout", "--close")
 def stream_link_fetches(call: Call) -> StreamingQuery:
     """Match arriving links with the fetches that follow them."""
-    query = link_fetches.stream_link_fetches(
-        call.stream("list_pages"), call.stream("product_pages"), call.warehouse, call.progress
-    )
+    pages, layout = (call.stream("list_pages"), call.stream("product_pages")), call.layout.lists
+    query = link_fetches.stream_link_fetches(*pages, call.warehouse, call.progress, layout)
     if call.args.close:
         query.awaitTermination()
-        link_fetches.close_open_links(call.read("list_pages"), call.warehouse)
+        link_fetches.close_open_links(call.read("list_pages"), call.warehouse, layout)
     return query
 
 

@@ -86,7 +86,7 @@ def normalize_specs(raw: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> D
 
 
 def resolve_categories(raw: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> DataFrame:
-    """Add the three category levels, and levels 2 and 3 as the older crawler reads them.
+    """Add the three category levels.
 
     A path of exactly four crumbs has its last two joined into the third level.
     """
@@ -96,6 +96,14 @@ def resolve_categories(raw: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -
             "category_1": F.lit(layout.root_category),
             "category_2": or_empty(F.get("breadcrumbs", 1)),
             "category_3": F.expr(leaf),
+        }
+    )
+
+
+def resolve_legacy_categories(raw: DataFrame) -> DataFrame:
+    """Add levels 2 and 3 as the older crawler reads them, which takes separators for crumbs."""
+    return raw.withColumns(
+        {
             "legacy_category_2": or_empty(F.get("legacy_breadcrumbs", 1)),
             "legacy_category_3": or_empty(F.get("legacy_breadcrumbs", 2)),
         }
@@ -229,6 +237,7 @@ def pages_to_legacy_listings(pages: DataFrame, layout: ProductLayout = PRODUCT_L
     fields = {
         "author": or_empty(_spec(layout.author_label).value),
         "publisher": or_empty(_spec(layout.publisher_label).value),
+        "category_1": F.lit(layout.root_category),
         "category_2": F.col("legacy_category_2"),
         "category_3": F.col("legacy_category_3"),
         "original_price": F.col("found_price"),
@@ -237,6 +246,6 @@ def pages_to_legacy_listings(pages: DataFrame, layout: ProductLayout = PRODUCT_L
         **dict.fromkeys(("supplier", "sold_count", "dimensions"), F.lit("")),
         **_typed(**dict.fromkeys((*unread, "weight"), F.lit(0))),
     }
-    raw = extract_product_fields(pages, layout, ("title", "crumbs", "specs", "prices", "cover"))
-    resolved = resolve_categories(resolve_prices(raw), layout).withColumns(fields)
+    raw = extract_product_fields(pages, layout, ("title", "specs", "prices", "legacy"))
+    resolved = resolve_legacy_categories(resolve_prices(raw)).withColumns(fields)
     return _as_listings(resolved, pages, layout)

@@ -1,6 +1,8 @@
 """Where the shop's pages show each field. Pass another layout when the markup changes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from shelfmart.extraction.markup import Selector
 
@@ -59,3 +61,34 @@ class ProductLayout:
 
 LIST_LAYOUT = ListLayout()
 PRODUCT_LAYOUT = ProductLayout()
+
+
+@dataclass(frozen=True)
+class ShopLayout:
+    """Both kinds of page."""
+
+    lists: ListLayout = LIST_LAYOUT
+    products: ProductLayout = PRODUCT_LAYOUT
+
+    def changed(self, settings: Mapping[str, Any]) -> Self:
+        """The layout with other values for some fields of either kind, as read from a JSON file.
+
+        A selector is given as its CSS, or as a mapping of those of its fields that change.
+        """
+        if unknown := settings.keys() - vars(self.lists).keys() - vars(self.products).keys():
+            raise ValueError(f"Unknown layout fields: {sorted(unknown)}")
+
+        def changed_page(page: ListLayout | ProductLayout) -> ListLayout | ProductLayout:
+            names = settings.keys() & vars(page).keys()
+            return replace(page, **{n: _new_value(getattr(page, n), settings[n]) for n in names})
+
+        return replace(self, lists=changed_page(self.lists), products=changed_page(self.products))
+
+
+def _new_value(current: Selector | tuple | str, given: Any) -> Selector | tuple | str:
+    if isinstance(current, Selector):
+        return replace(current, css=given) if isinstance(given, str) else replace(current, **given)
+    return tuple(given) if isinstance(given, list) else given
+
+
+SHOP_LAYOUT = ShopLayout()

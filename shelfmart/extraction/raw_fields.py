@@ -24,13 +24,7 @@ def _title(layout: ProductLayout) -> _Part:
 
 
 def _crumbs(layout: ProductLayout) -> _Part:
-    selectors = {
-        "crumbs": layout.crumbs,
-        "crumb_links": layout.legacy_crumb_links,
-        "crumb_spans": layout.legacy_crumb_spans,
-    }
-    legacy = F.sort_array(F.concat("crumb_links", "crumb_spans")).text
-    return _Part(selectors, {"breadcrumbs": F.col("crumbs.text"), "legacy_breadcrumbs": legacy})
+    return _Part({"crumbs": layout.crumbs}, {"breadcrumbs": F.col("crumbs.text")})
 
 
 def _specs(_layout: ProductLayout) -> _Part:
@@ -90,9 +84,8 @@ def _cover(layout: ProductLayout) -> _Part:
         "has_image": F.size("images") > 0,
         "image_src": first("images").src,
         "image_data_src": first("images")["data-src"],
-        "legacy_image_src": first("legacy_images").src,
     }
-    return _Part({"images": layout.image, "legacy_images": layout.legacy_image}, fields)
+    return _Part({"images": layout.image}, fields)
 
 
 def _rating(layout: ProductLayout) -> _Part:
@@ -104,6 +97,20 @@ def _counter(layout: ProductLayout) -> _Part:
     return _Part({"counters": layout.counter}, {"sold_text": first("counters").text})
 
 
+def _legacy(layout: ProductLayout) -> _Part:
+    """Breadcrumb and cover as the older crawler finds them."""
+    selectors = {
+        "crumb_links": layout.legacy_crumb_links,
+        "crumb_spans": layout.legacy_crumb_spans,
+        "legacy_images": layout.legacy_image,
+    }
+    fields = {
+        "legacy_breadcrumbs": F.sort_array(F.concat("crumb_links", "crumb_spans")).text,
+        "legacy_image_src": first("legacy_images").src,
+    }
+    return _Part(selectors, fields)
+
+
 PAGE_PARTS: Mapping[str, Callable[[ProductLayout], _Part]] = {
     "title": _title,
     "crumbs": _crumbs,
@@ -113,11 +120,14 @@ PAGE_PARTS: Mapping[str, Callable[[ProductLayout], _Part]] = {
     "cover": _cover,
     "rating": _rating,
     "counter": _counter,
+    "legacy": _legacy,
 }
 
+LISTING_PARTS = tuple(name for name in PAGE_PARTS if name != "legacy")
+
 
 def extract_product_fields(
-    pages: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT, parts: Collection[str] = PAGE_PARTS
+    pages: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT, parts: Collection[str] = LISTING_PARTS
 ) -> DataFrame:
     """Replace each page's `html` by its raw fields.
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.extraction.layouts import SHOP_LAYOUT, ShopLayout
 from shelfmart.functions.times import wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.crawl import crawl_to_staging
@@ -49,11 +50,15 @@ def _run_logged(log: Table, chain_run: int, name: str, stage: Callable[[], Repor
 
 
 def pages_to_reports(
-    list_pages: DataFrame, product_pages: DataFrame, warehouse: Warehouse, now: datetime
+    list_pages: DataFrame,
+    product_pages: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+    layout: ShopLayout = SHOP_LAYOUT,
 ) -> Report:
     """Run the four stages in order. If the last run didn't finish, resume it where it stopped."""
     stages = {
-        "staging": lambda: crawl_to_staging(list_pages, product_pages, warehouse),
+        "staging": lambda: crawl_to_staging(list_pages, product_pages, warehouse, layout),
         "star": lambda: load_new_batches(warehouse.staging.read(), warehouse),
         "marts": lambda: refresh_marts(warehouse),
         "bi_export": lambda: export_bi_bundle(warehouse.sales_mart.read(), warehouse, now),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.extraction.fields import ACCEPTED, pages_to_legacy_listings, pages_to_listings
-from shelfmart.extraction.layouts import LIST_LAYOUT, PRODUCT_LAYOUT, ListLayout, ProductLayout
+from shelfmart.extraction.layouts import PRODUCT_LAYOUT, SHOP_LAYOUT, ProductLayout, ShopLayout
 from shelfmart.extraction.links import read_list_pages
 from shelfmart.jobs import Report
 from shelfmart.jobs.catalog import repair_catalog
@@ -62,15 +62,14 @@ def crawl_to_staging(
     list_pages: DataFrame,
     product_pages: DataFrame,
     warehouse: Warehouse,
-    list_layout: ListLayout = LIST_LAYOUT,
-    product_layout: ProductLayout = PRODUCT_LAYOUT,
+    layout: ShopLayout = SHOP_LAYOUT,
 ) -> Report:
     """Follow each run's links to their pages, stage the listings and add new urls to the snapshot.
 
     Every output skips what it holds already, so a stopped job is simply run again.
     """
     followed = crawl.follow_links(
-        read_list_pages(list_pages, list_layout), pages_to_listings(product_pages, product_layout)
+        read_list_pages(list_pages, layout.lists), pages_to_listings(product_pages, layout.products)
     )
     links = crawl.visited_links(materialize(followed))
     accepted, rejected = split_by_status(links)
@@ -103,6 +102,7 @@ def legacy_crawl_to_catalog(
     pools: Pools,
     seed: int,
     now: datetime,
+    layout: ShopLayout = SHOP_LAYOUT,
 ) -> Report:
     """The older crawl: insert unknown urls straight into the catalog, then repair and export it.
 
@@ -110,8 +110,9 @@ def legacy_crawl_to_catalog(
     it as new, so the other order could leave it out of the snapshot for good.
     """
     catalog = warehouse.catalog.read()
-    listings = pages_to_legacy_listings(crawl.unknown_pages(product_pages, catalog))
-    followed = materialize(crawl.follow_links(read_list_pages(list_pages), listings))
+    unknown = crawl.unknown_pages(product_pages, catalog)
+    listings = pages_to_legacy_listings(unknown, layout.products)
+    followed = materialize(crawl.follow_links(read_list_pages(list_pages, layout.lists), listings))
     accepted, _ = split_by_status(crawl.visited_links(crawl.skip_repeated_links(followed)))
     added = warehouse.table(INSERTED_REPORT).replace(new_books(catalog, accepted, LINK_KEY, now))
 

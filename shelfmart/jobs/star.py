@@ -1,6 +1,7 @@
 """Loads listings into the stored star."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -80,7 +81,8 @@ def load_star(
         )
 
     batches = [[batch_id] for batch_id in batch_ids or ()]
-    warehouse.fact.replace_partitions(load_fact(listings, members), batches, audit)
+    fact = replace(warehouse.fact, gather_partitions=extent.has_several_batches)
+    fact.replace_partitions(load_fact(listings, members), batches, audit)
     return {"fact_rows": extent.rows}
 
 

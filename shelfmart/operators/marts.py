@@ -84,9 +84,8 @@ def _sales(listings: DataFrame) -> DataFrame:
     """
     unnamed = F.when(or_empty("category_2") == "", category_key())
     spellings = materialize(
-        listings.withColumn("unnamed", unnamed)
-        .where("unnamed IS NOT NULL")
-        .groupBy("unnamed")
+        listings.where("category_1 IS NOT NULL AND (category_2 IS NULL OR category_2 = '')")
+        .groupBy(unnamed.alias("unnamed"))
         .agg(F.min_by(F.isnull("category_2"), "ingest_seq").alias("shows_null"))
     )
     return (
@@ -97,6 +96,12 @@ def _sales(listings: DataFrame) -> DataFrame:
     )
 
 
+def month_totals(listings: DataFrame) -> DataFrame:
+    """The mart's units and revenue per month, from one scan and without a join."""
+    sales = listings.where(feeds_mart()).withColumns(month_columns())
+    return sales.groupBy(*MONTH).agg(*sales_measures()).drop("avg_rating")
+
+
 def category_months(listings: DataFrame) -> DataFrame:
     """The mart's units and revenue per month and category, without shuffling it by product."""
     return _sales(listings).groupBy(*MONTH, "category_2").agg(*sales_measures()).drop("avg_rating")

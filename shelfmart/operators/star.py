@@ -112,9 +112,10 @@ class Star:
 
 @dataclass(frozen=True)
 class Extent:
-    """What a load covers: its number of rows, its lowest `ingest_seq` and its span of time."""
+    """What a load covers: its rows, batches, lowest `ingest_seq` and span of time."""
 
     rows: int
+    has_several_batches: bool
     lowest_seq: int
     earliest: datetime | None
     latest: datetime | None
@@ -122,8 +123,14 @@ class Extent:
     @classmethod
     def of(cls, listings: DataFrame) -> Self:
         """Measure the listings."""
-        span = ("min(time_collect)", "max(time_collect)")
-        return cls(*listings.selectExpr("count(*)", "coalesce(min(ingest_seq), 0)", *span).first())
+        measures = listings.selectExpr(
+            "count(*)",
+            "min(batch_id) IS DISTINCT FROM max(batch_id)",
+            "coalesce(min(ingest_seq), 0)",
+            "min(time_collect)",
+            "max(time_collect)",
+        )
+        return cls(*measures.first())
 
     def within_reach(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """The stored members that the load may refer to.

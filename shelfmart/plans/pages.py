@@ -58,7 +58,7 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, still unparsed fields of every product page."""
-    return _raw(spark, data_dir, *raw_fields.PAGE_PARTS).selectExpr(
+    return _raw(spark, data_dir, *raw_fields.LISTING_PARTS).selectExpr(
         "fetch_id",
         "title",
         "breadcrumbs",
@@ -89,7 +89,8 @@ def normalize_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels of every product page, by the current rule and by the older one."""
     current = ["category_1", "category_2", "category_3"]
-    categories = fields.resolve_categories(_raw(spark, data_dir, "crumbs"))
+    raw = _raw(spark, data_dir, "crumbs", "legacy")
+    categories = fields.resolve_legacy_categories(fields.resolve_categories(raw))
     return categories.select("fetch_id", *current, "legacy_category_2", "legacy_category_3")
 
 

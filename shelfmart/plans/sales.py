@@ -204,7 +204,7 @@ def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the calendar month before."""
-    return measures.revenue_growth(marts.category_months(_listings(spark, data_dir)))
+    return measures.revenue_growth(marts.month_totals(_listings(spark, data_dir)))
 
 
 def category_period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmart.extraction.layouts import LIST_LAYOUT, ListLayout
 from shelfmart.extraction.links import extract_product_links
 from shelfmart.functions.times import seconds_between, wall_clock, watermark_time
 from shelfmart.sources.scratch import materialize
@@ -30,8 +31,8 @@ def link_fetches(warehouse: Warehouse) -> Table:
     return warehouse.table("live/link_fetches", columns)
 
 
-def _links(list_pages: DataFrame) -> DataFrame:
-    links = extract_product_links(list_pages)
+def _links(list_pages: DataFrame, layout: ListLayout) -> DataFrame:
+    links = extract_product_links(list_pages, layout)
     return links.withColumnRenamed("fetched_at", "listed_at").select(*_LINK)
 
 
@@ -49,6 +50,7 @@ def stream_link_fetches(
     product_pages: DataFrame,
     warehouse: Warehouse,
     progress: Progress,
+    layout: ListLayout = LIST_LAYOUT,
     disorder: str = "1 minute",
     salts: int = 4,
 ) -> StreamingQuery:
@@ -64,7 +66,7 @@ def stream_link_fetches(
     lanes = 2 * salts
     first_lane = _period("link_time") * salts
     links = (
-        _links(list_pages)
+        _links(list_pages, layout)
         .withColumn("link_time", _event_time("listed_at"))
         .withColumn("lane", F.explode(F.sequence(first_lane, first_lane + lanes - 1)))
         .withWatermark("link_time", disorder)
@@ -98,7 +100,9 @@ def stream_link_fetches(
     return start_stream(joined, write, progress)
 
 
-def close_open_links(list_pages: DataFrame, warehouse: Warehouse) -> None:
+def close_open_links(
+    list_pages: DataFrame, warehouse: Warehouse, layout: ListLayout = LIST_LAYOUT
+) -> None:
     """Once both streams have ended for good, write the links still waiting as missed.
 
     No later row will move the watermark past them. Pages up to the last missed link are settled and
@@ -108,6 +112,6 @@ def close_open_links(list_pages: DataFrame, warehouse: Warehouse) -> None:
     written = table.read()
     last_miss = F.coalesce(F.max("listed_at"), wall_clock(datetime.min))
     settled = written.where("fetch_id IS NULL").select(last_miss).scalar()
-    recent = _links(list_pages.where(F.col("fetched_at") >= settled))
+    recent = _links(list_pages.where(F.col("fetched_at") >= settled), layout)
     reported = written.where(F.col("listed_at") >= settled).select("list_id", "link_no").distinct()
     table.append(recent.join(reported, reported.columns, "left_anti"))

@@ -12,7 +12,7 @@ import shelfmart
 from shelfmart.cli import main
 from shelfmart.jobs import quality
 from shelfmart.plans.index import QUERIES
-from tests.support import run_sql, staged, values
+from tests.support import NOW, run_sql, staged, values, write_inputs
 
 
 @pytest.fixture
@@ -56,6 +56,16 @@ def test_batches_that_reach_the_input_later_are_loaded_too(spark, warehouse, tmp
         assert values(warehouse.fact.read(), "fact_id") == facts
 
 
+def test_a_layout_file_follows_a_change_of_markup(warehouse, tmp_path):
+    page = {"list_id": 1, "fetch_id": 1, "run_id": 1, "page_no": 1, "fetched_at": NOW}
+    page |= {"url": "https://s.example/a", "html": "<h2>Gió</h2><p class=book><a href=/a>50 đ</a>"}
+    folder = write_inputs(tmp_path / "input", {"list_pages": [page], "product_pages": [page]})
+    (tmp_path / "layout.json").write_text('{"item": ".book", "title": "h2"}')
+    for options, titles in (([], []), (["--layout", str(tmp_path / "layout.json")], ["Gió"])):
+        main(["crawl-to-staging", "--input", folder, "--output", warehouse.root, *options])
+        assert values(warehouse.staging.read(), "title") == titles
+
+
 def test_sketches_are_added_batch_by_batch(run, folder):
     usable = "FROM staging_books WHERE time_collect IS NOT NULL AND category_1 IS NOT NULL"
     grand_total = f" {len(run_sql(folder, usable))}|"

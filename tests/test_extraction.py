@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfmart.extraction import fields
-from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ListLayout
+from shelfmart.extraction.layouts import PRODUCT_LAYOUT, SHOP_LAYOUT, ListLayout
 from shelfmart.extraction.links import extract_product_links
 from shelfmart.extraction.markup import ElementFinder, Selector
 from shelfmart.extraction.raw_fields import extract_product_fields
@@ -208,3 +208,15 @@ def test_another_layout_is_a_matter_of_configuration(spark):
         ("no_price", None, None),
         ("no_title", None, None),
     ]
+
+
+def test_settings_change_only_the_parts_of_a_layout_that_they_name():
+    layout = SHOP_LAYOUT.changed({"image": "#cover", "prices": {"lead": "$"}, "excluded_word": ""})
+    assert layout.lists == ListLayout(excluded_word="")
+    assert layout.products == replace(
+        PRODUCT_LAYOUT,
+        image=Selector("#cover", attributes=("src", "data-src")),
+        prices=Selector("*", lead="$"),
+    )
+    with pytest.raises(ValueError, match="Unknown layout fields: .'titel'"):
+        SHOP_LAYOUT.changed({"titel": "h2"})
