@@ -13,6 +13,7 @@ from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_unique
 from shelfmart.jobs.star import fill_calendar_columns, load_new_batches
 from shelfmart.operators import marts
+from shelfmart.operators.history import collected_since
 from shelfmart.operators.reconciliation import figure_differences, listing_fates
 from shelfmart.operators.sketches import distinct_summaries
 from shelfmart.operators.star import Star
@@ -50,7 +51,7 @@ def _mart_rows(
 ) -> DataFrame:
     """The mart for some months. Where there is a star it comes from there, so that ids agree."""
     if not warehouse.fact.exists():
-        recent = F.col("time_collect") >= wall_clock(datetime(*min(months), 1))
+        recent = collected_since(listings, wall_clock(datetime(*min(months), 1)))
         return marts.sales_mart_from_listings(listings, only=recent & in_months(months))
     load_new_batches(listings, warehouse)
     facts = warehouse.fact.read().where(in_months(months))

@@ -1,6 +1,6 @@
 """How books change over time. A book is identified by the slug of its url."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import ratio, total, total_money
@@ -13,6 +13,17 @@ from shelfmart.operators.ordered import slice_in_order, with_running
 IN_TIME = ["time_collect", "ingest_seq"]
 
 
+def collected_since(listings: DataFrame, moment: Column) -> Column:
+    """Whether a listing is from the moment or later, in a form that lets a scan skip older files.
+
+    Spark doesn't use Parquet's statistics for times without a zone, but it does for `ingest_seq`.
+    Finding the first such listing reads only these two columns.
+    """
+    is_recent = F.col("time_collect") >= moment
+    first_arrival = listings.where(is_recent).select(F.min("ingest_seq")).scalar()
+    return is_recent & (F.col("ingest_seq") >= first_arrival)
+
+
 def observations(listings: DataFrame, *columns: str) -> DataFrame:
     """The listings that have a slug and a time, with these columns."""
     usable = listings.where(F.isnotnull("time_collect") & has_slug())

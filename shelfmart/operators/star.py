@@ -136,13 +136,16 @@ class Extent:
         """The stored members that the load may refer to.
 
         The timestamp dimension is nearly as long as the fact. Leaving out its other periods, whose
-        files the scan skips, keeps the cost of a load in proportion to its own rows.
+        files the scan skips, keeps the cost of a load in proportion to its own rows. Spark skips
+        files by dates but not by times without a zone, so the span is given as both.
         """
         if dimension is not DATE:
             return members
         if self.earliest is None:
             return members.limit(0)
-        return members.where(DATE.key().between(wall_clock(self.earliest), wall_clock(self.latest)))
+        span, day = (wall_clock(self.earliest), wall_clock(self.latest)), F.col("collect_date")
+        on_its_days = day.isNull() | day.between(*map(F.to_date, span))
+        return members.where(on_its_days & DATE.key().between(*span))
 
 
 def _with_party_names(listings: DataFrame) -> DataFrame:

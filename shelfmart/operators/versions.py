@@ -14,7 +14,7 @@ from shelfmart.functions.numbers import or_zero
 from shelfmart.functions.text import or_empty
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
-from shelfmart.operators.history import IN_TIME, observations
+from shelfmart.operators.history import IN_TIME, collected_since, observations
 from shelfmart.operators.keyed import last_per_key, stacked
 from shelfmart.schemas import REVENUE, listing_columns
 
@@ -82,10 +82,10 @@ def revised_versions(history: DataFrame, listings: DataFrame, touched: DataFrame
 
     A late row can split, move or remove old versions, so appending to the last one isn't enough.
     But versions that began before a book's first touched day still begin as they did, and stand in
-    for all its listings up to there. Only the files of later listings are read.
+    for all its listings up to there. Only later listings are read in full.
     """
     earliest = touched.select(F.min("since").cast("timestamp_ntz")).scalar()
-    recent = _last_of_each_day(_sightings(listings.where(F.col("time_collect") >= earliest)))
+    recent = _last_of_each_day(_sightings(listings.where(collected_since(listings, earliest))))
     days = stacked("source", history=history.select(*_DAY_COLUMNS), listings=recent)
     decides = F.expr("source = IF(effective_date < since, 'history', 'listings')")
     return _versions(days.join(touched, "slug").where(decides))

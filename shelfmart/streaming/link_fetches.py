@@ -106,7 +106,7 @@ def close_open_links(
     """Once both streams have ended for good, write the links still waiting as missed.
 
     No later row will move the watermark past them. Pages up to the last missed link are settled and
-    aren't read again.
+    aren't parsed again.
     """
     table = link_fetches(warehouse)
     written = table.read()

@@ -164,3 +164,10 @@ def test_links_are_matched_whatever_the_clock_said(spark, tmp_path):
     folder = write_inputs(tmp_path, {"list_pages": pages, "product_pages": pages})
     matched = streams.stream_link_fetches(spark, folder)
     assert values(matched, "list_id", "fetch_id", "lag_seconds") == [(n, n, 0) for n in range(3)]
+
+
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, whole, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    before = spark.conf.getAll
+    streams.stream_category_sales(spark, whole)
+    assert spark.conf.getAll == before
