@@ -13,7 +13,7 @@ from shelfmart.functions.numbers import exact_mean, total, total_money
 from shelfmart.functions.text import or_empty, trimmed_name
 from shelfmart.functions.times import MONTH, month_columns, month_index
 from shelfmart.operators.keyed import lookup, top_per_group
-from shelfmart.operators.star import AUTHOR, CATEGORY, DATE, PRODUCT, Star
+from shelfmart.operators.star import AUTHOR, CATEGORY, PRODUCT, Star
 from shelfmart.schemas import REVENUE
 from shelfmart.sources.scratch import materialize
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import BESTSELLER_UNITS, revenue
 from shelfmart.functions.numbers import or_zero
-from shelfmart.functions.text import or_empty
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.history import IN_TIME, collected_since, observations
