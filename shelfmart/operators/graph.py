@@ -32,6 +32,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("open").isEmpty()
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Follow links, given as two columns of nodes, through chains of any length.
+
+    Returns `node` and `root`, the least node of its component. Roots themselves have no row.
+    """
+    ends = links.toDF("one", "other").where("one != other")
+    ordered = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    edges = materialize(ordered.distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.selectExpr("high AS node", "low AS root")
+
+
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Join nodes that share a value of `link`, through chains of any length.
 
@@ -41,7 +54,4 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     pairs = memberships.select(node, link).dropna()
     hubs = pairs.groupBy(link).agg(F.min(node).alias("low"), F.count("*").alias("size"))
     spokes = lookup(pairs, hubs.where("size > 1"), link, "inner")
-    edges = materialize(spokes.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr(f"high AS {node}", "low AS root")
+    return connected_components(spokes.select(node, "low")).withColumnRenamed("node", node)
