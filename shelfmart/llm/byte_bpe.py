@@ -32,13 +32,15 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level pattern always splits, so that a text may be cut there.
 
     Those are a space or line end after a character that isn't white space, and a full stop or
-    comma after an ASCII letter.
+    comma after a letter of ASCII or Latin-1.
     """
     padded = np.pad(data, (3, 0))
     third_last, second_last, last = padded[:-3], padded[1:-2], padded[2:-1]
     # All white space beyond ASCII begins with one of these bytes.
     maybe_space = (last <= 0x20) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
-    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    # Of the characters that begin with 0xC3, only the signs × and ÷ are no letters.
+    lower = last | 0x20
+    after_letter = (lower - np.uint8(ord("a")) < 26) | (second_last == 0xC3) & (lower != 0xB7)
     starts = np.ones(len(data) + 1, bool)
     starts[:-1] = ((data == ord(" ")) | (data == ord("\n"))) & ~maybe_space
     starts[:-1] |= ((data == ord(".")) | (data == ord(","))) & after_letter
@@ -80,7 +82,7 @@ class WordEncoder:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
         unknown = [word for word, ids in zip(words, found) if ids is None]
-        spaced = [word for word in unknown if word[0] in b" \n" and word.decode()[-1].isalpha()]
+        spaced = [word for word in unknown if word[0] in b" \n" and not word.decode()[-1].isspace()]
         new = dict(zip(spaced, self._ask_together(spaced)))
         new |= {word: self._ask(word) for word in unknown if word not in new}
         if len(self._known) < _REMEMBERED_WORDS:

@@ -25,9 +25,7 @@ _DIGIT = 2**32 - 1
 # The number of ids, of lanes, and of bytes in the packed alphabet and lane lengths.
 _HEADER = "<QII"
 
-# How a guess's trust of 0 to 3 changes when it misses, and then when it hits.
-_TRUST_STEPS = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
-# Both trusts, and whether the guesses agree.
+# The trust of 0 to 3 in each of the two guesses, and whether they agree.
 _SITUATIONS = 32
 
 
@@ -72,9 +70,9 @@ class _Model:
     def _predict(self) -> None:
         self._entries = [table.take(at) for table, at in zip(self._tables, self._contexts)]
         self._guesses = [entry >> 2 for entry in self._entries]
-        self._trusts = [entry & 3 for entry in self._entries]
+        self._trusts = [entry.astype(np.uint8) & 3 for entry in self._entries]
         agree = self._guesses[0] == self._guesses[1]
-        self._situation = (self._trusts[0] << 3) + (self._trusts[1] << 1) + agree
+        self._situation = self._trusts[0] * 8 + self._trusts[1] * 2 + agree.view(np.uint8)
         situation = self._situation.astype(np.intp)
         self._weight = self._order_0_weights.take(situation)
         self._masses = [masses.take(situation) for masses in self._guess_masses]
@@ -97,14 +95,16 @@ class _Model:
         """Give the start and width of each symbol's interval, out of 2 ** `bits`, and move on."""
         start = self._weight * self._below.take(at := symbols.astype(np.intp))
         width = self._weight * self._shares.take(at)
-        outcome, fresh = self._situation << 2, symbols << 2
+        outcome, fresh = self._situation * 4, symbols << 2
         for order, (guess, mass) in enumerate(zip(self._guesses, self._masses)):
             entry, trust = self._entries[order], self._trusts[order]
-            hit = (guess == symbols).astype(np.int32)
+            hit = guess == symbols
             start += mass * (guess < symbols)
             width += mass * hit
-            outcome += hit << order
-            entry += (fresh - entry) * (trust == 0) + _TRUST_STEPS.take(trust + (hit << 2))
+            outcome += hit.view(np.uint8) * (order + 1)
+            # A hit adds trust and a miss costs some; a guess without any gives way.
+            entry += (fresh - entry) * (trust == 0)
+            entry += (hit & (trust < 3)).view(np.int8) - (~hit & (trust > 0)).view(np.int8)
             self._tables[order][self._contexts[order]] = entry
 
         self.symbols[self._step], self._outcomes[self._step] = symbols, outcome

@@ -23,7 +23,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, tokenize
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(BYTE_BPE)
 ENCODER = WordEncoder(Path(BYTE_BPE).read_text("utf-8"))
-FRAGMENTS = [*" \n\t\r.,'stA1é日ế😀  　\u0085\x1c", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'stA1é×÷ß日ế😀  　\u0085\x1c", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 def library_ids(text: str | None) -> list[int]:
