@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 
 _EXCERPT_CHARACTERS = 512
 _LEVEL = 4
+# Zstandard stores a few words as they are, whatever the dictionary, unless it has more to gain.
+_FILLER = bytes(32)
 # ASCII digits and punctuation say little about a language, and white space is all alike.
 _DROPPED = bytes(byte for byte in range(128) if not (chr(byte).isalpha() or chr(byte).isspace()))
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -74,7 +76,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _packed_size(compressor: zstandard.ZstdCompressor, text: bytes, part: int = 2**13) -> int:
     """A long text is packed in parts, or it would soon be its own best dictionary."""
-    return sum(len(compressor.compress(text[at : at + part])) for at in range(0, len(text), part))
+    parts = (text[at : at + part] + _FILLER for at in range(0, len(text), part))
+    return sum(map(len, map(compressor.compress, parts)))
 
 
 def identify_languages(
