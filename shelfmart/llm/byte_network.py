@@ -21,8 +21,8 @@ _CHUNK_BYTES = WINDOWS_PER_CHUNK + WIDTH - 1
 _PADDING = 0xFF
 # Chunks whose responses stay in the processor's cache.
 _CHUNKS_AT_ONCE = 8
-_BATCH = 32
-_LEARNING_RATE = 0.01
+_BATCH = 16
+_LEARNING_RATE = 0.005
 _WEIGHT_DECAY = 0.1
 
 
@@ -110,12 +110,18 @@ class ByteNetwork:
         }
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> "ByteNetwork":
-        """Train with AdamW. Without both labels, every text scores the smoothed share of label 1."""
-        ones = labels.sum()
-        self.weights["output_bias"][:] = np.log((ones + 1) / (len(labels) - ones + 1))
+        """Train with AdamW, drawing both labels equally often so that the rarer one is learned too.
+
+        Without both labels, every text scores the smoothed share of label 1.
+        """
+        ones, zeros = labels.sum(), (1 - labels).sum()
+        if not (ones and zeros):
+            self.weights["output_bias"][:] = np.log((ones + 1) / (zeros + 1))
+            return self
+        chances = (labels / ones + (1 - labels) / zeros) / 2
         means, squares = dict.fromkeys(self.weights, 0), dict.fromkeys(self.weights, 0)
-        for step in range(1, steps + 1 if 0 < ones < len(labels) else 0):
-            batch = self._random.choice(len(labels), min(_BATCH, len(labels)), replace=False)
+        for step in range(1, steps + 1):
+            batch = self._random.choice(len(labels), _BATCH, p=chances)
             rate = _LEARNING_RATE * min(2 * (1 - (step - 1) / steps), 1)
             for name, gradient in self.gradients(texts.take(batch), labels[batch]).items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient

@@ -32,7 +32,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_rows: int = 6_000,
     max_bytes: int = 2**25,
-    steps: int = 200,
+    steps: int = 500,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "quality",
