@@ -15,10 +15,8 @@ from shelfmart.sources.scratch import materialize
 
 # Weights and votes are whole numbers of this unit, so that their sums don't depend on row order.
 _UNIT = 1_000_000
-# A book with more terms than this, such as a boxed set, spreads the same weight more thinly.
-_FULL_WEIGHT_TERMS = 20
-# A term doesn't vote for a category with a smaller share, so it has at most ten votes.
-_LEAST_SHARE = 0.1
+# The terms of a book with so many weigh one unit each. The more a book has, the less each weighs.
+_USUAL_TERMS = 20
 
 
 def _with_terms(books: DataFrame) -> DataFrame:
@@ -34,8 +32,8 @@ def _with_terms(books: DataFrame) -> DataFrame:
 
 
 def _learn_votes(train: DataFrame) -> DataFrame:
-    """Per `term`: its `votes`, an array of categories with their strengths."""
-    weight = F.expr(f"least({_UNIT}, {_UNIT * _FULL_WEIGHT_TERMS} DIV size(terms))")
+    """Per `term`: its `votes`, with one strength for each category in which it was seen."""
+    weight = F.expr(f"{2 * _USUAL_TERMS * _UNIT} DIV ({_USUAL_TERMS} + size(terms))")
     seen = (
         train.withColumn("weight", weight)
         .withColumn("term", F.explode("terms"))
@@ -46,12 +44,7 @@ def _learn_votes(train: DataFrame) -> DataFrame:
     totals = seen.groupBy("term").agg((F.sum("weight") + _UNIT).alias("term_weight"))
     share = F.col("weight") / F.col("term_weight")
     vote = F.struct("category_2", (share * share * _UNIT).cast("bigint").alias("strength"))
-    return (
-        lookup(seen, totals, "term")
-        .where(share >= _LEAST_SHARE)
-        .groupBy("term")
-        .agg(F.collect_list(vote).alias("votes"))
-    )
+    return lookup(seen, totals, "term").groupBy("term").agg(F.collect_list(vote).alias("votes"))
 
 
 def predict_missing_category(catalog: DataFrame) -> DataFrame:
