@@ -7,7 +7,6 @@ from shelfmart.operators.cleaning import conform_listings
 from shelfmart.operators.keyed import lookup
 from shelfmart.operators.ordered import number_rows, slice_in_order, with_running
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
-from shelfmart.sources.formats import CSV
 from shelfmart.sources.inputs import file_id
 from shelfmart.sources.scratch import materialize
 
@@ -28,14 +27,6 @@ _MIDDLE_LINE = rf'\A{_IN_QUOTES}(?:",{_TO_OPEN_FIELD})?\z'
 _CLOSING_LINE = rf'\A{_IN_QUOTES}"(?:,|\r?\z)'
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Listings from trusted CSV files with a header. A wrong header or record fails the read.
-
-    Each file is one task, which suits the part files of an export. `read_csv_lines` splits them.
-    """
-    return conform_listings(CSV.read(spark, path, LISTING_AS_TEXT, mode="FAILFAST"))
-
-
 def _shared_records(lines: DataFrame) -> DataFrame:
     """Each `line` of a record that has several, with the record's `first_line`.
 
@@ -119,3 +110,10 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
             *[f"coalesce(cells.{name}, '') AS {name}" for name in LISTING],
         )
     )
+
+
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Listings from trusted CSV files of any size. A wrong header or record fails the read."""
+    problem = "reject_reason || ' at record ' || line_no || ': ' || left(line_text, 200)"
+    cells = parse_csv_lines(read_csv_lines(spark, path).where("line_text != ''"))
+    return conform_listings(cells.where(f"isnull(assert_true(reject_reason IS NULL, {problem}))"))

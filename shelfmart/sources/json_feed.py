@@ -9,6 +9,7 @@ from shelfmart.sources.inputs import file_id
 
 # A key's closing quote and colon, then a number. A quote inside a string follows a backslash.
 _BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
 
 def read_listings_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
@@ -26,15 +27,33 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(file_id(), "value").toDF("snapshot_id", "json_text")
 
 
+def _parse(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+
+
 def _array_elements(text: Column | str) -> Column:
-    """The elements of a JSON array, each as JSON text; null unless the text is just one array."""
+    """The elements of a JSON array: objects as JSON text, and null for those of any other type.
+
+    It is null unless the text is exactly one valid array.
+    """
     # Spark would pass a bare number through a double, turning 12000000.0 into 1.2E7.
-    exact = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
-    # Spark also ignores what follows a complete value, so the array is given something to precede.
-    wrapped = F.concat(F.lit('{"elements":'), exact, F.lit(',"whole":true}'))
-    schema = "elements array<string>, whole boolean"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(parsed), lambda file: file.whole), 0).elements
+    elements = _parse(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'), "array<string>")
+    # Spark gives a string element as its content, and ignores what follows a complete value. In the
+    # outline all strings are empty, so none can pose as an object or as the mark after the array.
+    outline = F.concat(F.lit("["), F.regexp_replace(text, _STRING, '""'), F.lit(',["end"]]'))
+
+    def objects(file: Column) -> Column:
+        is_one_array = (F.size(file.outlines) == 2) & (F.get(file.outlines, 1) == F.lit(["end"]))
+        typed = F.zip_with(
+            file.elements,
+            F.get(file.outlines, 0),
+            lambda element, shape: F.when(shape.startswith("{"), element),
+        )
+        return F.when(is_one_array, typed)
+
+    outlines = _parse(outline, "array<array<string>>")
+    file = F.struct(elements.alias("elements"), outlines.alias("outlines"))
+    return F.transform(F.array(file), objects)[0]
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
@@ -42,6 +61,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
     An absent key gets its default, while an explicit null stays null; `has_url` tells an absent or
     null url from an empty one. A file that isn't a JSON array gives one row with a `reject_reason`.
+    A file is cut into records by the task that reads it; all tasks then share in typing them.
     """
     unreadable = F.array(F.lit(None).cast("string"))
     reason = F.expr(r"""
@@ -50,10 +70,13 @@ def parse_json_files(files: DataFrame) -> DataFrame:
              WHEN json_text RLIKE r'\S' THEN 'not_an_array'
              ELSE 'empty_file' END
     """)
+    records = F.posexplode(F.coalesce("elements", unreadable)).alias("position", "record")
     fields = (
         files.withColumn("elements", _array_elements("json_text"))
         .select("snapshot_id", "elements", reason.alias("reject_reason"))
-        .select("*", F.posexplode(F.coalesce("elements", unreadable)).alias("position", "record"))
+        .select("snapshot_id", "reject_reason", records)
+        .where("reject_reason IS NOT NULL OR record IS NOT NULL")
+        .repartition("snapshot_id", "position")
         .select(
             "snapshot_id",
             "position",
@@ -61,7 +84,6 @@ def parse_json_files(files: DataFrame) -> DataFrame:
             F.json_object_keys("record").alias("keys"),
             F.from_json("record", ddl(LISTING_AS_TEXT)).alias("given"),
         )
-        .where("reject_reason IS NOT NULL OR startswith(record, '{')")
         .selectExpr(
             "snapshot_id",
             "IF(reject_reason IS NULL, position + 1, NULL) AS record_no",
