@@ -1,8 +1,5 @@
 """Running totals for dashboards. They have no watermark, so a late row corrects its own period."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,19 +66,11 @@ def stream_crawl_health(
 
     The state holds every attempt id, so a long log calls for the RocksDB state store.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark's streaming deduplication has no step before its shuffle, so all copies of an
-        # attempt would otherwise reach one task.
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
     logged = attempts.select("attempt_id", "attempted_at", "elapsed_ms", "outcome")
     attempted, failed = F.count("*"), F.count_if(F.col("outcome") == "failed")
     is_alert = (attempted >= ALERT_ATTEMPTS) & (failed >= attempted * ALERT_FAILURE_RATE)
     totals = (
-        logged.mapInArrow(drop_nearby_copies, logged.schema)
-        .dropDuplicates(["attempt_id"])
+        logged.dropDuplicates(["attempt_id"])
         .groupBy(hour_start("attempted_at").alias("hour_start"))
         .agg(
             attempted.alias("attempts"),
