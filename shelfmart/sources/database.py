@@ -47,10 +47,12 @@ class Database:
     def write(self, rows: DataFrame, table: str, replace: bool = True) -> None:
         """Write the rows over parallel connections, creating the table if it is absent.
 
-        Times are stored as ISO text. JDBC passes a timestamp through the JVM's time zone, which
-        changes wall clocks near a switch to or from summer time.
+        Times are stored as SQL timestamps if Spark's JVMs run in UTC, and otherwise as ISO text:
+        JDBC passes a timestamp through the JVM's time zone, which would change wall clocks.
         """
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        zones = getattr(rows.sparkSession._jvm, "java.util.TimeZone")
+        in_utc = zones.getDefault().hasSameRules(zones.getTimeZone("UTC"))
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz" and not in_utc]
         (
             rows.withColumns({name: F.col(name).cast("string") for name in times})
             .repartition(self.connections)
