@@ -18,12 +18,23 @@ PRICE_BAND_EDGES = (50_000, 100_000, 200_000, 500_000)
 
 
 def _cells(mart: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partial measures per group, which can be summed up to any coarser group."""
-    return mart.groupBy(*by).agg(
+    """Partial measures per group, which can be summed up to any coarser group.
+
+    Picking a title needs a sort, so that is left to the few rows with their group's most units.
+    """
+    rows = mart.withColumn("cell", F.struct(*by))
+    sums = rows.groupBy("cell").agg(
         *mart_totals(),
         F.sum("avg_rating").alias("rating_sum"),
         F.count("avg_rating").alias("rated_rows"),
-        F.max(F.struct("total_sold", "title")).alias("best"),
+        F.max("total_sold").alias("most_sold"),
+    )
+    titles = rows.selectExpr("cell", "total_sold AS most_sold", "title")
+    return (
+        titles.join(sums.hint("shuffle_hash"), ["cell", "most_sold"])
+        .groupBy(*sums.columns)
+        .agg(F.struct("most_sold", F.max("title").alias("title")).alias("best"))
+        .select("cell.*", "*")
     )
 
 
