@@ -4,9 +4,10 @@ Observations are first reduced to one per book and day. The windows that follow
 more rows than the calendar has days, however often a book is crawled.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import BESTSELLER_UNITS, revenue
@@ -14,7 +15,7 @@ from shelfmart.functions.numbers import or_zero
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.history import IN_TIME, collected_since, observations
-from shelfmart.operators.keyed import last_per_key, stacked
+from shelfmart.operators.keyed import last_per_key, lookup, stacked
 from shelfmart.schemas import REVENUE, listing_columns
 
 # A change in any of these starts a new version.
@@ -119,19 +120,22 @@ def broken_versions(history: DataFrame) -> DataFrame:
 
 
 def _with_version(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `slug` and `version_number`. A listing meets only the versions valid in its quarter."""
-    last_day = listings.select(F.to_date(F.max("time_collect"))).scalar()
-    quarters = F.expr("sequence(trunc(effective_date, 'quarter'), last_day, INTERVAL 3 MONTHS)")
+    """Add `slug` and `version_number`.
+
+    A book's days with listings and the starts of its versions are sorted together, and each day
+    takes the last version that has begun. No step grows with the time between the dates.
+    """
+    dated = listings.withColumns({"slug": url_slug(), "effective_date": F.to_date("time_collect")})
+    key = ["slug", "effective_date"]
+    days = _sightings(listings).select(*key, F.lit(None).alias("version_number"))
     versions = (
-        history.withColumn("last_day", F.least("expiration_date", last_day))
-        .withColumn("quarter", F.explode(F.when(F.expr("effective_date <= last_day"), quarters)))
-        .selectExpr("slug book", "quarter", "effective_date", "last_day", "version_number")
+        history.select(*key, "version_number")
+        .union(days)
+        .groupBy(key)
+        .agg(F.max("version_number").alias("begins"))
+        .select(*key, F.last("begins", ignorenulls=True).over(_by_book()).alias("version_number"))
     )
-    dated = listings.withColumns({"slug": url_slug(), "day": F.to_date("time_collect")})
-    is_valid = F.expr("""
-        slug = book AND trunc(day, 'quarter') = quarter AND day BETWEEN effective_date AND last_day
-    """)
-    return dated.join(versions, is_valid, "left")
+    return lookup(dated, versions, key)
 
 
 def fact_enriched(
@@ -139,8 +143,12 @@ def fact_enriched(
     history: DataFrame,
     data_source: str,
     bestseller_units: int = BESTSELLER_UNITS,
+    also: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """One row per listing with date key, revenue, flags and the product version of its day."""
+    """One row per listing with date key, revenue, flags and the product version of its day.
+
+    `also` are further columns, made from the listing's own and its `slug` and `version_number`.
+    """
     on_sale = F.expr("coalesce(0 < discount_price AND discount_price < original_price, false)")
     units = or_zero("sold_count_numeric")
     return _with_version(listings, history).select(
@@ -157,4 +165,5 @@ def fact_enriched(
         "url",
         F.col("time_collect").alias("crawl_timestamp"),
         F.lit(data_source).alias("data_src"),
+        *also,
     )
