@@ -41,6 +41,16 @@ def category_key() -> Column:
     """)
 
 
+def category_path() -> Column:
+    """The category levels as an array, which ends before the first blank one."""
+    return F.expr("""
+        slice(array(category_1, category_2, category_3), 1,
+            CASE WHEN coalesce(trim(category_1), '') = '' THEN 0
+                 WHEN coalesce(trim(category_2), '') = '' THEN 1
+                 WHEN coalesce(trim(category_3), '') = '' THEN 2 ELSE 3 END)
+    """)
+
+
 def category_label() -> Column:
     """`category_2` as reports show it: null gets a label, '' stays."""
     return F.coalesce("category_2", F.lit(UNCATEGORIZED))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.listings import feeds_mart, people, product_key, revenue
+from shelfmart.functions.listings import category_path, feeds_mart, people, product_key, revenue
 from shelfmart.functions.numbers import exact_mean, ratio, total, total_money
 from shelfmart.functions.text import fold, slugify, trimmed_name
 from shelfmart.operators.keyed import lookup
@@ -58,20 +58,10 @@ def category_hierarchy(listings: DataFrame) -> DataFrame:
 
     A listing's path ends before its first blank level.
     """
-    prefixes = F.expr("""
-        slice(
-            array(
-                array(category_1),
-                array(category_1, category_2),
-                array(category_1, category_2, category_3)
-            ),
-            1,
-            CASE WHEN trim(category_2) != '' THEN IF(trim(category_3) != '', 3, 2) ELSE 1 END
-        )
-    """)
     nodes = (
-        listings.where("trim(category_1) != ''")
-        .select(F.explode(prefixes).alias("path"), product_key().alias("product"))
+        listings.select(category_path().alias("levels"), product_key().alias("product"))
+        .select("*", F.posexplode("levels"))
+        .selectExpr("slice(levels, 1, pos + 1) AS path", "product")
         .groupBy("path")
         .agg(F.count_distinct("product").alias("total_products"))
     )
@@ -105,23 +95,31 @@ def author_name_variants(listings: DataFrame) -> DataFrame:
 def _coauthor_counts(members: DataFrame) -> DataFrame:
     """Per `person_name` in any team: the distinct other people in their teams, as `coauthors`.
 
-    A person's largest team counts by its size. Only the people of their other teams are looked at
-    one by one, so that a single long list costs no more than its length.
+    People of exactly the same teams are a circle, which is known by 128 bits of hashes of the teams
+    and counted once. Its largest team counts by its size; in its other teams it meets whole circles.
+    Long lists that overlap therefore cost no more than their length.
     """
-    largest = members.groupBy("person_name").agg(
-        F.max(F.struct("team_size", "team_id")).alias("largest")
+    hashes = [F.bit_xor(F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2)]
+    persons = materialize(
+        members.groupBy("person_name").agg(
+            F.struct(*hashes).alias("circle"),
+            F.max(F.struct("team_size", "team_id")).alias("largest"),
+        )
+    )
+    circles = materialize(
+        members.join(persons, "person_name").groupBy("team_id", "circle", "largest").count()
     )
-    teammates = members.selectExpr("team_id", "person_name AS teammate")
+    mates = circles.selectExpr("team_id", "circle AS mates", "count AS people")
     further = (
-        lookup(members, largest, "person_name")
-        .where("team_id != largest.team_id")
-        .join(teammates, "team_id")
-        .select("person_name", "largest.team_id", "teammate")
-        .join(teammates, ["team_id", "teammate"], "left_anti")
-        .groupBy("person_name")
-        .agg(F.count_distinct("teammate").alias("further"))
+        circles.where("team_id != largest.team_id")
+        .join(mates, "team_id")
+        .select("circle", "largest.team_id", "mates", "people")
+        .distinct()
+        .join(mates, ["team_id", "mates"], "left_anti")
+        .groupBy("circle")
+        .agg(F.sum("people").alias("further"))
     )
-    return largest.join(further, "person_name", "left").selectExpr(
+    return lookup(persons, further, "circle").selectExpr(
         "person_name", "largest.team_size - 1 + coalesce(further, 0) AS coauthors"
     )
 
