@@ -24,6 +24,7 @@ from shelfmart.jobs import (
     extended,
     feeds,
     history,
+    imports,
     marts,
     models,
     quality,
@@ -31,7 +32,7 @@ from shelfmart.jobs import (
 )
 from shelfmart.operators import search as book_search
 from shelfmart.operators import sketches
-from shelfmart.operators.imputation import Pools, collect_pools
+from shelfmart.operators.imputation import Pools
 from shelfmart.operators.quality import staging_rules
 from shelfmart.operators.star import DIMENSIONS
 from shelfmart.plans.index import QUERIES
@@ -44,7 +45,7 @@ from shelfmart.sources.folders import Folder
 from shelfmart.sources.json_feed import read_json_files
 from shelfmart.sources.scratch import short_lived_scratch
 from shelfmart.streaming import landing, link_fetches, price_drops, totals
-from shelfmart.streaming.batches import Progress
+from shelfmart.streaming.batches import Progress, await_end
 from shelfmart.warehouse import Warehouse
 
 _OPTIONS = {
@@ -54,7 +55,8 @@ _OPTIONS = {
     "--seed": {"type": int, "default": 0, "help": "decides the stand-in values"},
     "--batch": {"type": int, "required": True, "help": "the batch to apply"},
     "--batches": {"type": int, "nargs": "+", "help": "the batches to load (default: all new ones)"},
-    "--validated": {"action": "store_true", "help": "load only what validate-staging passed"},
+    "--validated": {"action": "store_true", "help": "from now on, load only valid listings"},
+    "--delivery": {"type": int, "required": True, "help": "rises from one delivery to the next"},
     "--files": {"help": "read these files instead of the input folder's table of them"},
     "--layout": {"type": Path, "help": "a JSON file of the selectors and labels that have changed"},
     "--plain": {"action": "store_true", "help": "append records with a known url too"},
@@ -64,7 +66,9 @@ _OPTIONS = {
     "--model": {"choices": models.MODELS, "required": True},
     "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
     "--every": {"help": "keep running, and look for new files this often, like '1 minute'"},
-    "--files-per-batch": {"type": int},
+    "--files-per-batch": {"type": int, "help": "default: 64 MB of files for each core"},
+    "--disorder": {"default": link_fetches.DISORDER, "help": "how late a page may arrive"},
+    "--salts": {"type": int, "default": link_fetches.SALTS, "help": "the tasks for one url's hour"},
     "--close": {"action": "store_true", "help": "both streams have ended for good"},
     "--keyword": {"default": ""},
     "--category": {"default": ""},
@@ -124,11 +128,18 @@ class Call:
         return read_json_files(self.spark, files) if files else self.read("json_snapshots")
 
     def pools(self) -> Pools:
-        return collect_pools(self.read("fill_pools"))
+        return Pools.of(self.read("fill_pools"))
 
     def listings(self) -> DataFrame:
         return self.warehouse.staging.read()
 
+    def listings_for_star(self) -> DataFrame:
+        """All of staging or, for a star that was once loaded with --validated, what is valid."""
+        if not self.warehouse.fact.marks().get("validated"):
+            return self.listings()
+        quality.validate_staging(self.listings(), self.warehouse)
+        return quality.valid_listings(self.warehouse)
+
     def books(self) -> DataFrame:
         return self.warehouse.catalog.read().select(*CATALOG)
 
@@ -195,6 +206,12 @@ def csv_staging_refresh(call: Call) -> Report:
     return feeds.csv_staging_refresh(call.csv_lines(), call.warehouse)
 
 
+@command(*_LOCATIONS, "--files", "--delivery")
+def csv_to_warehouse(call: Call) -> Report:
+    """Replace staging by a delivery of CSV files, add it to the star and rebuild the marts."""
+    return imports.csv_to_warehouse(call.csv_lines(), call.args.delivery, call.warehouse)
+
+
 @command("--output", "--table", "--row-id")
 def database_staging_refresh(call: Call) -> Report:
     """Replace staging by a table of the database that the spark.shelfmart.jdbc.* settings name."""
@@ -260,7 +277,11 @@ def database_copy(call: Call) -> Report:
 @command(*_LOCATIONS, "--batches", "--validated")
 def warehouse_load(call: Call) -> Report:
     """Load staged batches into the star. A named batch that was loaded before is replaced."""
-    listings = quality.valid_listings(call.warehouse) if call.args.validated else call.listings()
+    if call.args.validated and not call.warehouse.fact.marks().get("validated"):
+        listings = quality.valid_listings(call.warehouse)
+        call.warehouse.fact.mark(validated=1)
+    else:
+        listings = call.listings_for_star()
     if call.args.batches:
         return star.load_star(listings, call.warehouse, call.args.batches)
     return star.load_new_batches(listings, call.warehouse)
@@ -269,7 +290,7 @@ def warehouse_load(call: Call) -> Report:
 @command(*_LOCATIONS)
 def refresh_marts(call: Call) -> Report:
     """Load any new batches into the star, and rebuild both marts from it."""
-    loaded = star.load_new_batches(call.listings(), call.warehouse)
+    loaded = star.load_new_batches(call.listings_for_star(), call.warehouse)
     return loaded | marts.refresh_marts(call.warehouse)
 
 
@@ -277,7 +298,7 @@ def refresh_marts(call: Call) -> Report:
 def mart_incremental_refresh(call: Call) -> Report:
     """Rebuild the months of the sales mart that a batch touches."""
     _sales_mart(call)
-    return marts.apply_batch_to_mart(call.listings(), call.warehouse, call.args.batch)
+    return marts.apply_batch_to_mart(call.listings_for_star(), call.warehouse, call.args.batch)
 
 
 @command(*_LOCATIONS)
@@ -292,9 +313,9 @@ def approx_distinct_counts(call: Call) -> DataFrame:
     listings, summaries = call.listings(), call.warehouse.distinct_summaries
     if call.args.batches:
         wanted = listings.batch_id.isin(call.args.batches)
+        marts.summarize_batches(listings.where(wanted), call.warehouse)
     else:
-        wanted = ~listings.batch_id.isin(star.batch_ids_of(summaries.read()))
-    marts.summarize_batches(listings.where(wanted), call.warehouse)
+        marts.summarize_new_batches(listings, call.warehouse)
     return sketches.approx_distinct_counts(summaries.read()).orderBy("category_1", *MONTH)
 
 
@@ -307,13 +328,16 @@ def product_scd2_merge(call: Call) -> Report:
 
 
 @command(*_LOCATIONS, "--source")
-def refresh_extended_model(call: Call) -> Report:
-    """Rebuild the calendar, the profiles, the category tree and the fact with product versions."""
-    listings, warehouse = call.listings(), call.warehouse
-    if not warehouse.product_history.exists():
-        history.rebuild_history(listings, warehouse)
-    sizes = extended.refresh_dimensions(listings, call.read("holidays"), warehouse)
-    return sizes | extended.refresh_fact(listings, warehouse, call.args.source)
+def extended_warehouse_load(call: Call) -> Report:
+    """Rebuild the six extended dimensions and the fact that has a key to each."""
+    holidays, source = call.read("holidays"), call.args.source
+    return extended.load_extended_warehouse(call.listings(), holidays, call.warehouse, source)
+
+
+@command("--output", "--now")
+def extended_warehouse_audit(call: Call) -> Report:
+    """Publish the extended warehouse with its keys and ranges enforced, and log each rule."""
+    return extended.publish_extended_warehouse(call.warehouse, call.now)
 
 
 def _sales_mart(call: Call) -> DataFrame:
@@ -396,15 +420,17 @@ def stream_price_drops(call: Call) -> StreamingQuery:
     return price_drops.stream_price_drops(listings, call.warehouse, call.progress)
 
 
-@command(*_STREAM, "--layout", "--close")
-def stream_link_fetches(call: Call) -> StreamingQuery:
-    """Match arriving links with the fetches that follow them."""
+@command(*_STREAM, "--layout", "--disorder", "--salts", "--close")
+def stream_link_fetches(call: Call) -> Report:
+    """Match arriving links with the fetches that follow them, and report rows that came too late."""
     pages, layout = (call.stream("list_pages"), call.stream("product_pages")), call.layout.lists
-    query = link_fetches.stream_link_fetches(*pages, call.warehouse, call.progress, layout)
+    query = link_fetches.stream_link_fetches(
+        *pages, call.warehouse, call.progress, layout, call.args.disorder, call.args.salts
+    )
+    late_rows = await_end(query)
     if call.args.close:
-        query.awaitTermination()
         link_fetches.close_open_links(call.read("list_pages"), call.warehouse, layout)
-    return query
+    return {"late_rows": late_rows}
 
 
 @command(

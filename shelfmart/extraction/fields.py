@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.extraction.elements import first
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
-from shelfmart.extraction.raw_fields import extract_product_fields
+from shelfmart.extraction.raw_fields import MAX_PRICE_DIGITS, extract_product_fields
 from shelfmart.functions.listings import LEAST_PRICE, MAX_KILOGRAMS
 from shelfmart.functions.numbers import or_zero
 from shelfmart.functions.text import contains_any_case, or_empty
@@ -34,7 +34,8 @@ def _keep_only(text: Column | str, characters: str) -> Column:
 
 def _price_number(text: Column | str) -> Column:
     """The text's digits joined, if a price has room for them."""
-    return F.regexp_extract(_keep_only(text, "0-9"), r"^\d{1,13}$", 0).try_cast("bigint")
+    fitting = rf"^\d{{1,{MAX_PRICE_DIGITS}}}$"
+    return F.regexp_extract(_keep_only(text, "0-9"), fitting, 0).try_cast("bigint")
 
 
 def _spec(label: str) -> Column:
@@ -44,11 +45,11 @@ def _spec(label: str) -> Column:
 def resolve_prices(raw: DataFrame) -> DataFrame:
     """Add `found_price`, `price_found`, both prices and `discount_percent`.
 
-    The found price is the first positive number among the price texts and then the older layouts;
+    The found price is the first positive number in the price text and then the older layouts;
     below 1000 it is in thousands. The dedicated price spans override it as they are. The percent
     keeps its sign and loses any decimal point, as it does in the stored listings.
     """
-    numbers = F.transform(F.concat("price_texts", "fallback_price_texts"), _price_number)
+    numbers = F.transform(F.concat(F.array("price_text"), "fallback_price_texts"), _price_number)
     positive = F.filter(numbers, lambda number: number > 0)
     in_dong = F.transform(positive, lambda n: F.when(n < LEAST_PRICE, n * 1000).otherwise(n))
     prices = _typed(
@@ -129,7 +130,7 @@ def resolve_parties(raw: DataFrame, layout: ProductLayout = PRODUCT_LAYOUT) -> D
     publishers = F.filter(
         labelled, lambda spans: is_about(publisher, spans) & ~is_about(supplier, spans)
     )
-    block_text = F.trim(F.replace(first("party_blocks"), F.lit(f"{supplier}:")))
+    block_text = F.trim(F.replace(F.col("party_text"), F.lit(f"{supplier}:")))
     names = {
         "author": _spec(layout.author_label).value,
         "publisher": F.coalesce(last_value(publishers), _spec(publisher).value),

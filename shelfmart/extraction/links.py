@@ -17,7 +17,7 @@ def read_list_pages(pages: DataFrame, layout: ListLayout = LIST_LAYOUT) -> DataF
     An item's link is its first anchor, made absolute. Items whose first anchor is missing, empty
     or excluded give none; later anchors never stand in.
     """
-    items = replace(layout.item, inner="a", attributes=("href",))
+    items = replace(layout.item, inner="a", attributes=("href",), text=False)
     trimmed = F.transform("items.href", lambda href: F.regexp_replace(href, r"(?U)^\s+|\s+\z", ""))
     given = F.filter(trimmed, lambda href: href != "")
     absolute = F.transform(given, lambda href: joined_url(F.col("url"), href))

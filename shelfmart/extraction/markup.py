@@ -9,8 +9,9 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import entities, unescape
+from itertools import accumulate, islice
 
 # Everything that isn't text. The groups are the name of a script or style, and a tag's inside.
 _MARKUP = re.compile(
@@ -51,6 +52,10 @@ class Selector:
     combinator. `lead` must occur in the element's first direct piece of text, and `containing` in
     its whole text. With `parent`, the element's parent is reported instead, if it has that tag.
     With `inner`, the first such element inside it supplies `inner_text` and the attributes.
+    With `max_digits`, the text must have at most so many digits: two side by side, not all of them 0.
+
+    Unclosed elements hold each other, so all their texts grow with the square of the page. Ask for
+    `first_only`, or for elements without `text`, where that will do.
     """
 
     css: str
@@ -59,6 +64,9 @@ class Selector:
     containing: str = ""
     parent: str = ""
     inner: str = ""
+    max_digits: int = 0
+    first_only: bool = False
+    text: bool = True
 
     def __post_init__(self):
         if not self.css.strip() or _CSS_TEST.sub("", self.css).strip(" *"):
@@ -87,6 +95,7 @@ class _Page:
         # Per element: its parent and its end. Per text: the element that holds it directly.
         self.parents, self.ends = [0] * len(tags), [len(tags)] * len(tags)
         self.owners = [0] * len(tags)
+        self._matches: dict[str, tuple[list[int], list[int]]] = {}
         self._nest()
 
     def _nest(self) -> None:
@@ -115,6 +124,26 @@ class _Page:
         """All text inside the element, with white space collapsed."""
         return " ".join("".join(self.texts[element : self.ends[element]]).split())
 
+    @cached_property
+    def _content(self) -> tuple[str, list[int]]:
+        """All the page's text, and where each piece of it begins."""
+        return "".join(self.texts), [*accumulate(map(len, self.texts), initial=0)]
+
+    def count(self, element: int, pattern: str) -> int:
+        """How often the pattern occurs in the element, found without building its text."""
+        content, offsets = self._content
+        if pattern not in self._matches:
+            spans = [match.span(1) for match in re.finditer(f"(?=({pattern}))", content)]
+            self._matches[pattern] = [start for start, _ in spans], [end for _, end in spans]
+        starts, ends = self._matches[pattern]
+        first = bisect_left(starts, offsets[element])
+        return bisect_right(ends, offsets[self.ends[element]], first) - first
+
+    def shows_number(self, element: int, max_digits: int) -> bool:
+        """Whether the element's digits are what `Selector.max_digits` asks for."""
+        is_number = self.count(element, "[0-9]{2}") and self.count(element, "[1-9]")
+        return bool(is_number) and self.count(element, "[0-9]") <= max_digits
+
     def inside(self, containers: Iterable[int], step: str) -> list[int]:
         """The elements that match the step and lie in any of the containers."""
         candidates, found, done = self.by_step[step], [], 0
@@ -133,20 +162,24 @@ class _Page:
             leads = {one: text for one, text in zip(self.owners[::-1], self.texts[::-1]) if text}
             hits = [hit for hit in hits if selector.lead in leads.get(hit, "")]
         if selector.containing:
-            hits = [hit for hit in hits if selector.containing in self.text(hit)]
+            pattern = r"\s+".join(map(re.escape, selector.containing.split(" ")))
+            hits = [hit for hit in hits if self.count(hit, pattern)]
+        if selector.max_digits:
+            hits = (hit for hit in hits if self.shows_number(hit, selector.max_digits))
         if selector.parent:
             parents = sorted({self.parents[hit] for hit in hits})
             hits = [parent for parent in parents if self.tags[parent].name == selector.parent]
-        return hits
+        return [*islice(hits, 1 if selector.first_only else None)]
 
     def describe(self, element: int, selector: Selector) -> tuple:
         """The element's start, end, parent, text and inner text, then the selected attributes."""
         attributes, inner_text = self.tags[element].attributes, None
         if selector.inner:
-            attributes = {}
-            if inner := self.inside([element], selector.inner):
-                attributes, inner_text = self.tags[inner[0]].attributes, self.text(inner[0])
-        found = element, self.ends[element], self.parents[element], self.text(element), inner_text
+            attributes, inner = {}, self.by_step[selector.inner]
+            if (at := bisect_right(inner, element)) < len(inner) and inner[at] < self.ends[element]:
+                attributes, inner_text = self.tags[inner[at]].attributes, self.text(inner[at])
+        text = self.text(element) if selector.text else None
+        found = element, self.ends[element], self.parents[element], text, inner_text
         return (*found, *map(attributes.get, selector.attributes)) if selector.attributes else found
 
 

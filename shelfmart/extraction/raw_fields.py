@@ -11,6 +11,9 @@ from shelfmart.extraction.elements import find_elements, first
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, ProductLayout
 from shelfmart.extraction.markup import Selector
 
+# A text with more digits than a price has room for is no price.
+MAX_PRICE_DIGITS = 13
+
 
 class _Part(NamedTuple):
     """A part of the page: the elements to find, and the raw fields that are made of them."""
@@ -19,8 +22,13 @@ class _Part(NamedTuple):
     fields: Mapping[str, Column]
 
 
+def _firsts(**selectors: Selector) -> dict[str, Selector]:
+    """The selectors, each stopping at its first hit."""
+    return {name: replace(selector, first_only=True) for name, selector in selectors.items()}
+
+
 def _title(layout: ProductLayout) -> _Part:
-    return _Part({"headings": layout.title}, {"title": first("headings").text})
+    return _Part(_firsts(headings=layout.title), {"title": first("headings").text})
 
 
 def _crumbs(layout: ProductLayout) -> _Part:
@@ -48,35 +56,47 @@ def _prices(layout: ProductLayout) -> _Part:
         F.expr(f"coalesce(nullif(get({name}, 0).text, ''), get({name}, 0).`data-price`)")
         for name in fallbacks
     ]
-    selectors = {
-        "prices": layout.prices,
-        "current_prices": layout.current_price,
-        "old_prices": layout.old_price,
-        "percents": layout.percent,
-    }
+    selectors = _firsts(
+        prices=replace(layout.prices, max_digits=MAX_PRICE_DIGITS),
+        current_prices=layout.current_price,
+        old_prices=layout.old_price,
+        percents=layout.percent,
+        **fallbacks,
+    )
     fields = {
-        "price_texts": F.expr("filter(prices.text, text -> text RLIKE '[0-9]{2}')"),
+        "price_text": first("prices").text,
         "fallback_price_texts": F.array(*fallback_texts).cast("array<string>"),
         "current_price_text": first("current_prices").text,
         "old_price_text": first("old_prices").text,
         "percent_text": first("percents").text,
     }
-    return _Part(selectors | fallbacks, fields)
+    return _Part(selectors, fields)
 
 
 def _parties(layout: ProductLayout) -> _Part:
-    """The text of each party block, and its parts: the texts of its spans and first link."""
+    """The text of the first party block, and of each one's first two spans and first link."""
     selectors = {
-        "blocks": replace(layout.parties, inner="a"),
+        **_firsts(first_blocks=layout.parties),
+        "blocks": replace(layout.parties, inner="a", text=False),
         "spans": Selector(f"{layout.parties.css} span"),
     }
     parts = F.expr("""
         transform(blocks, block -> struct(
-            filter(spans, one -> one.start > block.start AND one.start < block.end).text AS spans,
+            slice(filter(spans, one -> one.start > block.start AND one.start < block.end), 1, 2).text
+                AS spans,
             block.inner_text AS link
         ))
     """)
-    return _Part(selectors, {"party_blocks": F.col("blocks.text"), "party_parts": parts})
+    return _Part(selectors, {"party_text": first("first_blocks").text, "party_parts": parts})
+
+
+def _candidates(layout: ProductLayout) -> _Part:
+    """Every text that looks like a price, and every party block, for a look at a page's markup."""
+    fields = {
+        "price_texts": F.expr("filter(all_prices.text, text -> text RLIKE '[0-9]{2}')"),
+        "party_blocks": F.col("all_blocks.text"),
+    }
+    return _Part({"all_prices": layout.prices, "all_blocks": layout.parties}, fields)
 
 
 def _cover(layout: ProductLayout) -> _Part:
@@ -85,16 +105,16 @@ def _cover(layout: ProductLayout) -> _Part:
         "image_src": first("images").src,
         "image_data_src": first("images")["data-src"],
     }
-    return _Part({"images": layout.image}, fields)
+    return _Part(_firsts(images=layout.image), fields)
 
 
 def _rating(layout: ProductLayout) -> _Part:
     fields = {"rating_text": first("scores").text, "rating_bar_style": first("bars").style}
-    return _Part({"scores": layout.score, "bars": layout.rating_bar}, fields)
+    return _Part(_firsts(scores=layout.score, bars=layout.rating_bar), fields)
 
 
 def _counter(layout: ProductLayout) -> _Part:
-    return _Part({"counters": layout.counter}, {"sold_text": first("counters").text})
+    return _Part(_firsts(counters=layout.counter), {"sold_text": first("counters").text})
 
 
 def _legacy(layout: ProductLayout) -> _Part:
@@ -102,7 +122,7 @@ def _legacy(layout: ProductLayout) -> _Part:
     selectors = {
         "crumb_links": layout.legacy_crumb_links,
         "crumb_spans": layout.legacy_crumb_spans,
-        "legacy_images": layout.legacy_image,
+        **_firsts(legacy_images=layout.legacy_image),
     }
     fields = {
         "legacy_breadcrumbs": F.sort_array(F.concat("crumb_links", "crumb_spans")).text,
@@ -121,9 +141,10 @@ PAGE_PARTS: Mapping[str, Callable[[ProductLayout], _Part]] = {
     "rating": _rating,
     "counter": _counter,
     "legacy": _legacy,
+    "candidates": _candidates,
 }
 
-LISTING_PARTS = tuple(name for name in PAGE_PARTS if name != "legacy")
+LISTING_PARTS = tuple(name for name in PAGE_PARTS if name not in ("legacy", "candidates"))
 
 
 def extract_product_fields(

@@ -1,5 +1,6 @@
 """The crawl jobs, run over pages that a fetcher has stored."""
 
+import zlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,12 @@ from shelfmart.operators.crawl import LINK_KEY
 from shelfmart.operators.crawl_log import crawl_run_metrics
 from shelfmart.operators.imputation import Pools
 from shelfmart.operators.merging import new_books
+from shelfmart.schemas import LISTING
 from shelfmart.session import concurrently
 from shelfmart.sources.scratch import materialize
+from shelfmart.sources.tables import Table
 from shelfmart.warehouse import Warehouse
 
-EXTRACTED_LISTINGS = "extracted_listings"
-EXTRACTION_QUARANTINE = "quarantine/extracted_pages"
 PAGE_QUARANTINE = "quarantine/product_pages"
 LINK_QUARANTINE = "quarantine/links"
 RUNS_REPORT = "reports/listings_per_run"
@@ -37,6 +38,7 @@ REJECTED_PAGE_COLUMNS = {
     "time_collect": "timestamp_ntz",
 }
 REJECTED_LINK_COLUMNS = {**REJECTED_PAGE_COLUMNS, "page_no": "int", "link_no": "int"}
+_RUN_COLUMNS = {"run_id": "bigint", "listings_collected": "bigint"}
 
 
 def split_by_status(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,18 +46,35 @@ def split_by_status(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("status") == ACCEPTED), rows.where(F.col("status") != ACCEPTED)
 
 
+def extracted_pages(warehouse: Warehouse) -> Table:
+    """One row per product page: listings under `status=accepted`, and the others by their reason."""
+    columns = {"fetch_id": "bigint", "run_id": "bigint", "status": "string", **LISTING}
+    return warehouse.table(
+        "extracted_pages", columns, partition_by=["status"], gather_partitions=False
+    )
+
+
 def extract_listings(
     product_pages: DataFrame, warehouse: Warehouse, layout: ProductLayout = PRODUCT_LAYOUT
 ) -> Report:
-    """Store the listing of every page, and quarantine the pages that give none."""
-    accepted, rejected = split_by_status(materialize(pages_to_listings(product_pages, layout)))
-    quarantine = warehouse.table(EXTRACTION_QUARANTINE, REJECTED_PAGE_COLUMNS)
-    listings, quarantined = concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(EXTRACTED_LISTINGS).replace(accepted).count(),
-        lambda: quarantine.replace(rejected).count(),
+    """Store the listing of every page and quarantine the pages that give none, in one write."""
+    stored = extracted_pages(warehouse).replace(pages_to_listings(product_pages, layout))
+    is_accepted = F.col("status") == ACCEPTED
+    counts = stored.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+    return dict(zip(("listings", "rejected_pages"), counts))
+
+
+def _finished_runs(warehouse: Warehouse) -> Table:
+    """The runs that were staged completely, with the pages and the layout that they then had."""
+    return warehouse.table("logs/staged_runs", dict.fromkeys(("run_id", "pages", "layout"), "bigint"))
+
+
+def _run_states(list_pages: DataFrame, product_pages: DataFrame, layout: ShopLayout) -> DataFrame:
+    pages = list_pages.select("run_id", F.xxhash64("list_id").alias("page")).union(
+        product_pages.select("run_id", F.xxhash64("fetch_id", "fetched_at"))
     )
-    return {"listings": listings, "rejected_pages": quarantined}
+    checksum = F.lit(zlib.crc32(repr(layout).encode())).alias("layout")
+    return pages.groupBy("run_id").agg(F.bit_xor("page").alias("pages"), checksum)
 
 
 def crawl_to_staging(
@@ -66,8 +85,19 @@ def crawl_to_staging(
 ) -> Report:
     """Follow each run's links to their pages, stage the listings and add new urls to the snapshot.
 
-    Every output skips what it holds already, so a stopped job is simply run again.
+    The pages of a finished run aren't parsed again, unless it has gained some or the layout has
+    changed. Every output skips what it holds already, so a stopped job is simply run again.
     """
+    finished, per_run = _finished_runs(warehouse), warehouse.table(RUNS_REPORT, _RUN_COLUMNS)
+    runs = _run_states(list_pages, product_pages, layout)
+    if finished.exists():
+        runs = materialize(runs.subtract(finished.read()))
+        # The bound lets the scans skip the files of earlier runs.
+        is_recent = F.col("run_id") >= runs.agg(F.min("run_id")).first()[0]
+        list_pages, product_pages = (
+            pages.where(is_recent).join(runs, "run_id", "left_semi")
+            for pages in (list_pages, product_pages)
+        )
     followed = crawl.follow_links(
         read_list_pages(list_pages, layout.lists), pages_to_listings(product_pages, layout.products)
     )
@@ -89,9 +119,11 @@ def crawl_to_staging(
 
     def count_per_run() -> Report:
         collected = crawl.listings_per_run(list_pages, accepted)
-        return {"runs": warehouse.table(RUNS_REPORT).replace(collected).count()}
+        earlier = per_run.read().join(collected, "run_id", "left_anti")
+        return {"runs": per_run.replace(earlier.unionByName(collected)).count()}
 
     parts = concurrently(warehouse.spark, stage, quarantine, snapshot, count_per_run)
+    finished.append(runs)
     return {name: figure for part in parts for name, figure in part.items()}
 
 

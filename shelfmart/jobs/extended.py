@@ -1,44 +1,85 @@
-"""Stores the extended model: the daily calendar, profiles, the category tree and a wider fact."""
+"""Loads the extended model, and publishes a copy of it in which the declared rules hold."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmart.functions.times import wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_count, require_none
-from shelfmart.operators import calendar, profiles
-from shelfmart.operators.versions import fact_enriched
+from shelfmart.jobs.quality import rules_log
+from shelfmart.operators import extended, quality
+from shelfmart.operators.extended import FACT, KEYS
+from shelfmart.operators.keyed import union_all
+from shelfmart.operators.versions import product_scd2
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 
-ENRICHED_FACT = "extended/fact"
+LOADED = "extended"
+PUBLISHED = "published"
+FACT_QUARANTINE = "quarantine/extended_facts"
 
 
-def refresh_dimensions(listings: DataFrame, holidays: DataFrame, warehouse: Warehouse) -> Report:
-    """Rebuild the calendar, and the dimensions whose members carry totals over all listings."""
-    dimensions = {
-        "calendar": calendar.calendar_dim(calendar.collected_years(listings), holidays),
-        "authors": profiles.author_profile(listings),
-        "publishers": profiles.publisher_profile(listings),
-        "suppliers": profiles.supplier_profile(listings),
-        "categories": profiles.category_hierarchy(listings),
-    }
+def loaded_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The six dimensions and the fact, by name, as the last load left them."""
+    return {name: warehouse.table(f"{LOADED}/{name}").read() for name in (*KEYS, FACT)}
 
-    def store(name: str) -> int:
-        return warehouse.table(f"extended/{name}").replace(dimensions[name]).count()
 
-    sizes = concurrently(warehouse.spark, *[partial(store, name) for name in dimensions])
-    return dict(zip(dimensions, sizes))
+def load_extended_warehouse(
+    listings: DataFrame, holidays: DataFrame, warehouse: Warehouse, data_source: str
+) -> Report:
+    """Rebuild the six dimensions and then the fact, which must find a member for each of its keys.
 
-
-def refresh_fact(listings: DataFrame, warehouse: Warehouse, data_source: str) -> Report:
-    """Rebuild the extended fact. The stored product history must cover all the listings."""
+    If the warehouse keeps a product history, that is used and must cover all the listings.
+    """
+    spark, kept = warehouse.spark, warehouse.product_history
+    history = kept.read() if kept.exists() else product_scd2(listings)
+    members = extended.dimensions(listings, holidays, history)
+    stores = [partial(warehouse.table(f"{LOADED}/{n}").replace, members[n]) for n in members]
+    stored = dict(zip(members, concurrently(spark, *stores)))
+    expected = listings.count()
 
     def audit(facts: DataFrame) -> None:
-        require_count(facts.count(), listings.count(), "fact rows")
         datable = facts.where("slug IS NOT NULL AND date_key IS NOT NULL")
         uncovered = datable.where("version_number IS NULL").select("batch_id", "slug", "date_key")
-        require_none(uncovered, "The product history lacks a batch")
+        broken = extended.broken_keys({**stored, FACT: facts})
+        concurrently(
+            spark,
+            lambda: require_count(facts.count(), expected, "fact rows"),
+            lambda: require_none(uncovered, "The product history lacks a batch"),
+            lambda: require_none(broken, "Keys don't have exactly one member"),
+        )
+
+    facts = extended.keyed_facts(listings, stored["dim_product"], data_source)
+    warehouse.table(f"{LOADED}/{FACT}").replace(facts, audit)
+    sizes = concurrently(spark, *[rows.count for rows in stored.values()])
+    return dict(zip(stored, sizes)) | {FACT: expected}
+
+
+def publish_extended_warehouse(warehouse: Warehouse, now: datetime) -> Report:
+    """Copy the loaded tables with their rules enforced, and append every rule to the quality log.
+
+    A fact that lacks a key goes to the quarantine instead, and a value out of range becomes null.
+    """
+    spark, tables, rules = warehouse.spark, loaded_tables(warehouse), extended.publishing_rules()
+    passed, withheld = quality.enforce(tables[FACT], rules[FACT])
+    quarantined = warehouse.table(FACT_QUARANTINE).replace(withheld).count()
+
+    def audit(facts: DataFrame) -> None:
+        require_count(facts.count() + quarantined, tables[FACT].count(), "published or withheld facts")
+
+    def publish(name: str) -> int:
+        table = warehouse.table(f"{PUBLISHED}/{name}")
+        return (table.replace(passed, audit) if name == FACT else table.replace(tables[name])).count()
+
+    def check(name: str) -> DataFrame:
+        checks = quality.quality_rules(tables[name], rules[name], KEYS.get(name, "fact_id"))
+        return checks.withColumns({"table_name": F.lit(name), "records_published": F.lit(sizes[name])})
 
-    facts = fact_enriched(listings, warehouse.product_history.read(), data_source)
-    return {"fact_rows": warehouse.table(ENRICHED_FACT).replace(facts, audit).count()}
+    sizes = dict(zip(KEYS, concurrently(spark, *[partial(publish, name) for name in KEYS])))
+    sizes[FACT] = publish(FACT)
+    checks = union_all(concurrently(spark, *[partial(check, name) for name in rules]))
+    rules_log(warehouse).append(checks.withColumn("check_time", wall_clock(now)))
+    return sizes | {"quarantined_facts": quarantined}

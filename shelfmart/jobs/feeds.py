@@ -11,7 +11,7 @@ from shelfmart.jobs.audits import require_none
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.operators.imputation import Pools, clean_for_import
 from shelfmart.operators.merging import APPENDED, snapshot_additions, with_append_outcome
-from shelfmart.operators.ordered import assign_surrogate_keys, highest_id, shift_above
+from shelfmart.operators.ordered import number_rows
 from shelfmart.schemas import LISTING
 from shelfmart.sources.csv_feed import parse_csv_lines
 from shelfmart.sources.database import Database
@@ -29,15 +29,29 @@ APPEND_REPORT = "reports/append_outcomes"
 RECORD_KEY = ["snapshot_id", "record_no"]
 
 
-def as_next_batch(rows: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> DataFrame:
-    """Give rows the `batch_id` and, in a unique `order`, the `ingest_seq` that follow staging's."""
-    staged = warehouse.staging.read_newest()
+def _used_numbers(warehouse: Warehouse) -> dict[str, int]:
+    """The highest `batch_id` and `ingest_seq` that staging has ever had, even before a refresh."""
+    staging, names = warehouse.staging, ("batch_id", "ingest_seq")
+    if not staging.exists():
+        return dict.fromkeys(names, 0)
+    marks, peaks = staging.marks(), staging.read_newest().agg(*map(F.max, names)).first()
+    return {name: max(peak or 0, marks.get(name, 0)) for name, peak in zip(names, peaks)}
+
+
+def _numbered(rows: DataFrame, used: dict[str, int], order: Sequence[str]) -> DataFrame:
     if len(order) == 1:
-        shift = shift_above(staged, "ingest_seq", rows, order[0])
-        numbered = rows.withColumn("ingest_seq", F.col(order[0]) + shift)
+        lowest = rows.select(F.min(order[0])).scalar()
+        shift = F.greatest(used["ingest_seq"] + 1 - lowest.cast("bigint"), F.lit(0))
+        ingest_seq = F.col(order[0]) + shift
     else:
-        numbered = assign_surrogate_keys(rows, staged, order, "ingest_seq")
-    return numbered.withColumn("batch_id", highest_id(staged, "batch_id") + 1)
+        rows = number_rows(rows, order, "ingest_seq")
+        ingest_seq = F.col("ingest_seq") + used["ingest_seq"]
+    return rows.withColumns({"ingest_seq": ingest_seq, "batch_id": F.lit(used["batch_id"] + 1)})
+
+
+def as_next_batch(rows: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> DataFrame:
+    """Give rows a `batch_id` and, in a unique `order`, an `ingest_seq` that were never used."""
+    return _numbered(rows, _used_numbers(warehouse), order)
 
 
 def accept_csv_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Report]:
@@ -57,17 +71,23 @@ def accept_json_files(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame
     return records, {"unreadable_files": quarantined.count()}
 
 
-def staging_replace(listings: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> Report:
-    """Make the listings the whole of staging. Its old content stays until they are all written."""
-    batch = as_next_batch(listings, warehouse, order)
-    return {"staged_rows": warehouse.staging.replace(batch).count()}
+def staging_replace(
+    listings: DataFrame, warehouse: Warehouse, order: Sequence[str], **marks: int
+) -> Report:
+    """Make the listings the whole of staging. Its old content stays until they are all written.
+
+    The numbers that the old content used are kept as marks of the table, beside any given ones.
+    """
+    used = _used_numbers(warehouse)
+    staged = warehouse.staging.replace(_numbered(listings, used, order), **used, **marks)
+    return {"staged_rows": staged.count()}
 
 
-def csv_staging_refresh(lines: DataFrame, warehouse: Warehouse) -> Report:
+def csv_staging_refresh(lines: DataFrame, warehouse: Warehouse, **marks: int) -> Report:
     """Replace staging by the content of CSV files."""
     cells, report = accept_csv_lines(lines, warehouse)
     listings = conform_listings(cells, keep=["line_id", "file_id"])
-    return staging_replace(listings, warehouse, ["line_id"]) | report
+    return staging_replace(listings, warehouse, ["line_id"], **marks) | report
 
 
 def database_staging_refresh(

@@ -11,11 +11,12 @@ from shelfmart.functions.listings import feeds_mart
 from shelfmart.functions.times import MONTH, in_months, month_columns, wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_unique
-from shelfmart.jobs.star import fill_calendar_columns, load_new_batches
+from shelfmart.jobs.star import differing_batches, fill_calendar_columns, load_new_batches
 from shelfmart.operators import marts
 from shelfmart.operators.history import collected_since
+from shelfmart.operators.keyed import lookup
 from shelfmart.operators.reconciliation import figure_differences, listing_fates
-from shelfmart.operators.sketches import distinct_summaries
+from shelfmart.operators.sketches import IS_SUMMARIZED, distinct_summaries
 from shelfmart.operators.star import Star
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
@@ -49,26 +50,28 @@ def refresh_marts(warehouse: Warehouse) -> Report:
 def _mart_rows(
     listings: DataFrame, warehouse: Warehouse, months: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """The mart for some months. Where there is a star it comes from there, so that ids agree."""
-    if not warehouse.fact.exists():
-        recent = collected_since(listings, wall_clock(datetime(*min(months), 1)))
-        return marts.sales_mart_from_listings(listings, only=recent & in_months(months))
-    load_new_batches(listings, warehouse)
-    facts = warehouse.fact.read().where(in_months(months))
-    return marts.sales_mart(Star(facts, warehouse.members()))
+    """The mart for some months, with the ids that the star or else the other months have."""
+    if warehouse.fact.exists():
+        load_new_batches(listings, warehouse)
+        facts = warehouse.fact.read().where(in_months(months))
+        return marts.sales_mart(Star(facts, warehouse.members()))
+    recent = collected_since(listings, wall_clock(datetime(*min(months), 1)))
+    rebuilt = marts.sales_mart_from_listings(listings, only=recent & in_months(months))
+    known = warehouse.sales_mart.read().groupBy("author_name").agg(F.expr("min(author_id) known_id"))
+    return lookup(rebuilt, known, "author_name").withColumn(
+        "author_id", F.coalesce("known_id", "author_id")
+    )
 
 
 def apply_batch_to_mart(listings: DataFrame, warehouse: Warehouse, batch_id: int) -> Report:
-    """Rebuild the months of the sales mart that a batch touches, and leave the others as stored.
+    """Rebuild the months of the sales mart that a batch changes, and leave the others as stored.
 
     `listings` are all staged rows, the batch included. A month is summed anew from them, so
-    applying a batch twice counts nothing twice. If the batch is applied out of order it may hold
-    the first rows of known members, so the months of rows that arrived after it are rebuilt too.
+    applying a batch twice counts nothing twice.
     """
-    batch_start = listings.where(F.col("batch_id") == batch_id).select(F.min("ingest_seq")).scalar()
-    affected = listings.where(feeds_mart() & (F.col("ingest_seq") >= batch_start))
-    months = sorted(affected.withColumns(month_columns()).select(*MONTH).distinct().collect())
-    if months:
+    in_batch, stored = F.col("batch_id") == batch_id, warehouse.sales_mart.read()
+    touched = marts.touched_months(listings.where(in_batch), listings.where(~in_batch), stored)
+    if months := sorted(touched.collect()):
         rebuilt = _mart_rows(listings, warehouse, months)
         warehouse.sales_mart.replace_partitions(rebuilt, months)
     return {"rebuilt_months": [f"{year}-{month:02d}" for year, month in months]}
@@ -81,6 +84,14 @@ def summarize_batches(listings: DataFrame, warehouse: Warehouse) -> Report:
     return {"summaries": table.replace(others.unionByName(summaries)).count()}
 
 
+def summarize_new_batches(listings: DataFrame, warehouse: Warehouse) -> None:
+    """Sketch every batch whose stored sketches don't cover as many listings as it has."""
+    staged = listings.where(IS_SUMMARIZED).groupBy("batch_id").count()
+    stored = warehouse.distinct_summaries.read().groupBy("batch_id").sum("listings")
+    if (pending := differing_batches(listings, staged, stored)) is not None:
+        summarize_batches(pending, warehouse)
+
+
 def reconcile(listings: DataFrame, warehouse: Warehouse) -> Report:
     """Store the fate of the staged rows, and each figure in which fact or mart differ from it."""
     fates = warehouse.table(FATES_REPORT).replace(listing_fates(listings))

@@ -19,6 +19,20 @@ RULES_LOG = "logs/quality_rules"
 REASONS_REPORT = "reports/validation_counts"
 
 
+def rules_log(warehouse: Warehouse) -> Table:
+    """One row per check of a rule. `records_published` is null where nothing was published."""
+    columns = {
+        "check_time": "timestamp_ntz",
+        **dict.fromkeys(("table_name", "rule_name", "rule_description", "severity"), "string"),
+        **dict.fromkeys(("records_checked", "records_passed", "records_failed"), "bigint"),
+        "failure_rate": "decimal(5,2)",
+        "sample_failed_records": "string",
+        "action_taken": "string",
+        "records_published": "bigint",
+    }
+    return warehouse.table(RULES_LOG, columns)
+
+
 def log_profiles(
     tables: Mapping[str, DataFrame],
     warehouse: Warehouse,
@@ -45,7 +59,7 @@ def log_rule_checks(
     checks = quality.quality_rules(rows, rules, row_id).withColumns(
         {"table_name": F.lit(table_name), "check_time": wall_clock(now)}
     )
-    logged = warehouse.table(RULES_LOG).append(checks)
+    logged = rules_log(warehouse).append(checks)
     return dict(logged.select("rule_name", "records_failed").collect())
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.jobs import Report
-from shelfmart.jobs.audits import require_count, require_none
+from shelfmart.jobs.audits import require_count, require_none, require_unique
+from shelfmart.operators.keyed import lookup
 from shelfmart.operators.star import (
     DATE,
     DIMENSIONS,
@@ -23,6 +24,7 @@ from shelfmart.operators.star import (
     repeated_members,
 )
 from shelfmart.session import concurrently
+from shelfmart.sources.scratch import materialize
 from shelfmart.warehouse import Warehouse
 
 
@@ -86,18 +88,39 @@ def load_star(
     return {"fact_rows": extent.rows}
 
 
-def batch_ids_of(rows: DataFrame) -> list[int]:
-    """The batches that the rows belong to, in order. There is one per load."""
-    return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
-
-
 def last_batch_id(rows: DataFrame) -> int:
     """The highest batch among the rows, 0 if there are none."""
     return rows.agg(F.max("batch_id")).first()[0] or 0
 
 
+def differing_batches(listings: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """The listings of each batch whose `staged` figures aren't among the `stored` ones, if any."""
+    batches = materialize(staged.subtract(stored).select("batch_id"))
+    lowest = batches.agg(F.min("batch_id")).first()[0]
+    if lowest is None:
+        return None
+    # The bound lets the scan skip the files of earlier batches.
+    return listings.where(F.col("batch_id") >= lowest).join(batches, "batch_id", "left_semi")
+
+
 def load_new_batches(listings: DataFrame, warehouse: Warehouse) -> Report:
-    """Load the batches that the star has no facts of yet."""
-    loaded = batch_ids_of(warehouse.fact.read())
-    pending = listings.where(~F.col("batch_id").isin(loaded))
-    return {"fact_rows": 0} if loaded and pending.isEmpty() else load_star(pending, warehouse)
+    """Load every batch of which the star doesn't have exactly the staged rows.
+
+    A batch that has gained or lost rows is loaded anew, and one that has left staging stays. It is
+    an error if two rows have the same `ingest_seq`, as when two sources numbered them unawares.
+    """
+
+    def per_batch(ids: DataFrame) -> DataFrame:
+        return ids.groupBy("batch_id").agg(F.count("*"), F.bit_xor(F.xxhash64("ingest_seq")))
+
+    loaded = warehouse.fact.read().selectExpr("batch_id", "fact_id AS ingest_seq")
+    pending = differing_batches(listings, per_batch(listings), per_batch(loaded))
+    if pending is None:
+        return {"fact_rows": 0}
+
+    lowest = pending.select(F.min("ingest_seq")).scalar()
+    rivals = loaded.where(F.col("ingest_seq") >= lowest)
+    staying = lookup(rivals, pending.select("batch_id").distinct(), "batch_id", "left_anti")
+    ids = pending.select(*loaded.columns).unionByName(staying)
+    require_unique(ids, "ingest_seq", problem="Different rows were staged under one ingest_seq")
+    return load_star(pending, warehouse)

@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import BESTSELLER_UNITS
@@ -11,13 +11,12 @@ from shelfmart.functions.numbers import ratio, total
 from shelfmart.functions.text import slugify
 from shelfmart.models.features import list_price, log_ratio, with_unknown_flags
 from shelfmart.models.holdout import IS_TEST, IS_TRAIN, with_row_use
+from shelfmart.operators.ordered import with_running_totals
 
 # Names are hashed into this many weights, so the model's size doesn't grow with the catalog.
 _MODEL_SIZE = 1 << 12
 # The ridge penalty per book. It keeps a publisher with a few books from getting a large weight.
 _PENALTY = 1.0
-# Scores are compared to this many places when the ranking is measured.
-_SCORE_PLACES = 4
 
 
 def _inputs(recent_year: int) -> dict[str, Column]:
@@ -62,13 +61,13 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     """One row: the test books, and the share of pairs in which the bestseller scores higher."""
     levels = (
         predictions.where(IS_TEST)
-        .groupBy(F.round("score", _SCORE_PLACES).alias("level"))
+        .groupBy("score")
         .agg(F.expr("count_if(is_bestseller) AS hits"), F.expr("count_if(!is_bestseller) AS rest"))
     )
-    # The window runs over the rounded scores, not over books. A tie counts half.
-    outscored = F.sum("rest").over(Window.orderBy("level")) - F.col("rest") / 2
+    # A tie counts half.
+    wins = F.expr("hits * (rest_so_far - rest / 2)")
     pairs = F.sum("hits").cast("double") * F.sum("rest")
-    return levels.withColumn("wins", F.col("hits") * outscored).agg(
+    return with_running_totals(levels, ["score"], rest_so_far="rest").agg(
         total(F.expr("hits + rest")).alias("test_rows"),
-        ratio(F.sum("wins"), pairs).alias("area_under_roc"),
+        ratio(F.sum(wins), pairs).alias("area_under_roc"),
     )

@@ -1,74 +1,111 @@
-"""Natural price tiers: k-means on the logarithm of the price.
+"""Natural price tiers: weighted k-means on the logarithm of the price.
 
-Spark reduces the catalog to a histogram of bounded size. In one dimension, the best split of such a
-histogram can be found exactly, so there is no seed and no local optimum.
+Spark sums all distinct prices into ranges, of which only the centres and ends leave the cluster. In
+one dimension the best tiers of whole ranges can be found exactly, so there is no seed and no local
+optimum. The widest ranges are then divided, until the tiers are provably close to the best of all.
 """
 
+import math
+from dataclasses import dataclass
+from decimal import Decimal
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import LEAST_PRICE
 from shelfmart.operators.cleaning import with_effective_price
+from shelfmart.sources.scratch import materialize
+
+# A pass adds so many ranges, shared among those that hide most error.
+_NEW_RANGES = 256
+
+
+@dataclass(frozen=True)
+class _Range:
+    """The books from the `lowest` to the `highest` price, and the mean of their logarithms."""
+
+    lowest: Decimal
+    highest: Decimal
+    books: int
+    centre: float
+
+    @property
+    def hidden_error(self) -> float:
+        """The most squared error that the books can have around the centre."""
+        below, above = self.centre - math.log(self.lowest), math.log(self.highest) - self.centre
+        return max(self.books * below * above, 1e-30) if self.lowest < self.highest else 0.0
+
+
+def _ranges(prices: DataFrame, edges: list[float]) -> list[_Range]:
+    splits = [-math.inf, 0.0, *edges, math.inf]
+    # Decimal sums don't depend on row order, so neither do the tiers.
+    log_sum = F.sum(F.log("price").cast("decimal(19,17)") * F.col("count").cast("decimal(15,0)"))
+    sums = (
+        Bucketizer(splits=splits, inputCol="value", outputCol="range_no")
+        .transform(prices.withColumn("value", F.col("price").cast("double")))
+        .groupBy("range_no")
+        .agg(F.min("price"), F.max("price"), F.sum("count"), log_sum)
+    )
+    return [_Range(low, high, n, float(logs / n)) for _, low, high, n, logs in sorted(sums.collect())]
 
-MAX_BINS = 2048
-
-
-def _histogram(prices: DataFrame) -> list[Row]:
-    """Rising bins with `lowest` price, `books` and `log_sum`. Few prices get a bin each."""
-    log_price = F.log("price")
-
-    def bins(key: Column) -> list[Row]:
-        counted = prices.groupBy(key).agg(
-            F.min("price").alias("lowest"),
-            F.count("*").alias("books"),
-            # Decimal sums don't depend on row order, so neither do the tiers.
-            F.sum(log_price.cast("decimal(16,14)")).cast("double").alias("log_sum"),
-        )
-        return counted.orderBy("lowest").take(MAX_BINS + 1)
-
-    found = bins(F.col("price"))
-    if len(found) > MAX_BINS:
-        low, high = prices.agg(F.min(log_price), F.max(log_price)).first()
-        # Empty bins cost nothing, so start fine enough to see into clusters beside an outlier.
-        resolution = (MAX_BINS - 1) * 8**4
-        while len(found) > MAX_BINS:
-            found = bins(F.floor((log_price - low) / (high - low) * resolution))
-            resolution //= 8
-    return found
-
-
-def best_split(weights: np.ndarray, sums: np.ndarray, parts: int) -> list[int]:
-    """Where each of `parts` runs of bins begins, so that the squared error within runs is least."""
-    centred = sums - weights * sums.sum() / weights.sum()
-    weight_to, sum_to = np.append(0, weights.cumsum()), np.append(0, centred.cumsum())
-    # gain[i, j] is the squared error that one run over bins i to j - 1 removes.
-    run_weight, run_sum = weight_to - weight_to[:, None], sum_to - sum_to[:, None]
-    gain = np.where(run_weight > 0, run_sum**2 / np.maximum(run_weight, 1), -np.inf)
-
-    best, choices = gain[0], []
+
+def _finer_edges(ranges: list[_Range]) -> list[float]:
+    """Dividing a range in n cuts its error by n squared, so parts go by the error's cube root."""
+    need = np.cbrt([one.hidden_error for one in ranges])
+    extra = np.floor(need / need.sum() * _NEW_RANGES).astype(int) + (need == need.max())
+    edges = {float(one.lowest) for one in ranges}
+    for one, parts in zip(ranges, extra):
+        edges.update(np.geomspace(float(one.lowest), float(one.highest), parts + 1)[1:].tolist())
+    return sorted(edges)
+
+
+def best_split(weights: np.ndarray, centres: np.ndarray, parts: int) -> tuple[list[int], float]:
+    """Where each of `parts` runs of rising centres begins for the least squared error, and that."""
+    # errors[i, j] is that of one run from centre i to centre j - 1.
+    errors = np.full((len(weights) + 1,) * 2, np.inf)
+    for start, centre in enumerate(centres):
+        own, offsets = weights[start:], centres[start:] - centre
+        squares, sums = np.cumsum(own * offsets**2), np.cumsum(own * offsets)
+        errors[start, start + 1 :] = np.maximum(squares - sums**2 / np.cumsum(own), 0)
+
+    least, choices = errors[0], []
     for _ in range(parts - 1):
-        extended = best[:, None] + gain
-        choices.append(extended.argmax(axis=0))
-        best = extended.max(axis=0)
+        extended = least[:, None] + errors
+        choices.append(extended.argmin(axis=0))
+        least = extended.min(axis=0)
     bounds = [len(weights)]
     for choice in reversed(choices):
         bounds.insert(0, int(choice[bounds[0]]))
-    return [0, *bounds[:-1]]
+    return [0, *bounds[:-1]], float(least[-1])
 
 
-def learn_price_tiers(catalog: DataFrame, tiers: int = 5) -> DataFrame:
-    """Every priced book with its `tier_no`, from 1 for the cheapest, and the tier's mean price."""
-    prices = with_effective_price(catalog).where(F.col("price") >= LEAST_PRICE)
-    tier_no, tier_price = F.lit(None).cast("int"), F.lit(None).cast("double")
+def _tiers(prices: DataFrame, tiers: int, tolerance: float) -> list[tuple[Decimal, float]]:
+    """Each tier's lowest price and geometric mean."""
+    edges = []
+    while ranges := _ranges(prices, edges):
+        books, centres = np.array([(one.books, one.centre) for one in ranges]).T
+        starts, error = best_split(books, centres, min(tiers, len(ranges)))
+        hidden = sum(one.hidden_error for one in ranges)
+        # By the triangle inequality, no division of the single prices has less error than this.
+        least_possible = max(math.sqrt(error) - math.sqrt(hidden), 0) ** 2
+        if not hidden or error + hidden <= (1 + tolerance) * least_possible:
+            means = np.add.reduceat(books * centres, starts) / np.add.reduceat(books, starts)
+            return [(ranges[start].lowest, math.exp(mean)) for start, mean in zip(starts, means)]
+        edges = _finer_edges(ranges)
+    return []
+
 
-    if bins := _histogram(prices):
-        books, log_sums = np.array([(row.books, row.log_sum) for row in bins]).T
-        starts = best_split(books, log_sums, min(tiers, len(bins)))
-        means = np.exp(np.add.reduceat(log_sums, starts) / np.add.reduceat(books, starts))
-        for number, (start, mean) in enumerate(zip(starts, means), start=1):
-            reached = F.col("price") >= bins[start].lowest
-            tier_no = F.when(reached, number).otherwise(tier_no)
-            tier_price = F.when(reached, float(mean)).otherwise(tier_price)
-    tier = {"tier_no": tier_no, "tier_price": tier_price}
-    return prices.select("id_book", "price").withColumns(tier)
+def learn_price_tiers(catalog: DataFrame, tiers: int = 5, tolerance: float = 0.05) -> DataFrame:
+    """Every priced book with its `tier_no`, from 1 for the cheapest, and the tier's mean price.
+
+    The tiers' squared error exceeds the least possible by no more than the share `tolerance`.
+    """
+    books = with_effective_price(catalog).where(F.col("price") >= LEAST_PRICE)
+    prices = materialize(books.groupBy("price").count())
+    tier_no, tier_price = F.lit(None).cast("int"), F.lit(None).cast("double")
+    for number, (lowest, mean) in enumerate(_tiers(prices, tiers, tolerance), start=1):
+        tier_no = F.when(F.col("price") >= lowest, number).otherwise(tier_no)
+        tier_price = F.when(F.col("price") >= lowest, mean).otherwise(tier_price)
+    return books.select("id_book", "price", tier_no.alias("tier_no"), tier_price.alias("tier_price"))

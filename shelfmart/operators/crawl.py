@@ -14,6 +14,8 @@ from shelfmart.sources.scratch import materialize
 
 LINK_KEY = ["run_id", "page_no", "link_no"]
 
+_PAGE_ORDER = ["page_no", "list_id"]
+
 _NOT_READ_FROM_PAGES = ("category_1", "rating_count", "language", "url", "time_collect")
 
 
@@ -58,9 +60,10 @@ def _until_stop(rows: DataFrame, page_counts: DataFrame) -> DataFrame:
     stops = materialize(
         page_counts.where("items_found > 0 AND listings_accepted = 0")
         .groupBy("run_id")
-        .agg(F.min("page_no").alias("stop_page"))
+        .agg(F.min(F.struct(*_PAGE_ORDER)).alias("stop_page"))
     )
-    return rows.join(stops, "run_id", "left").where("stop_page IS NULL OR page_no <= stop_page")
+    is_visited = F.isnull("stop_page") | (F.struct(*_PAGE_ORDER) <= F.col("stop_page"))
+    return rows.join(stops, "run_id", "left").where(is_visited)
 
 
 def visited_links(followed: DataFrame) -> DataFrame:
@@ -72,17 +75,18 @@ def visited_links(followed: DataFrame) -> DataFrame:
 def page_yield(followed: DataFrame) -> DataFrame:
     """Items, links and listings of each list page up to its run's stop, with a running total."""
     counts = _page_counts(followed)
-    pages = slice_in_order(_until_stop(counts, counts), "run_id", ["page_no"])
+    pages = slice_in_order(_until_stop(counts, counts), "run_id", _PAGE_ORDER)
     return with_running(
-        pages, "run_id", ["page_no"], inclusive=True, running_total=(F.sum, "listings_accepted")
-    ).selectExpr(
+        pages, "run_id", _PAGE_ORDER, inclusive=True, running_total=(F.sum, "listings_accepted")
+    ).select(
+        "list_id",
         "run_id",
         "page_no",
         "items_found",
         "links_found",
         "listings_accepted",
         "running_total",
-        "page_no <=> stop_page AS is_stop_page",
+        F.struct(*_PAGE_ORDER).eqNullSafe(F.col("stop_page")).alias("is_stop_page"),
     )
 
 

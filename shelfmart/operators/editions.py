@@ -1,10 +1,17 @@
-"""Which books are editions, reprints or boxed sets of the same work."""
+"""Which books are editions, reprints or boxed sets of the same work.
+
+A title is compared whole, as the set of its words and its volume and grade, once the recognised
+notes on its edition are taken out. Case, accents, word order and doubled letters don't matter.
+Every link between books is a key that they share, so they are never compared in pairs.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import people
-from shelfmart.functions.text import fold, hyphenate, or_empty, slugify
+from shelfmart.functions.text import fold, or_empty, slugify
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.graph import linked_groups
 from shelfmart.operators.keyed import lookup
@@ -12,86 +19,223 @@ from shelfmart.sources.scratch import materialize
 
 # How titles, without case and accents, speak of a boxed set, a reprint or a special edition.
 _BOXED_SET = r"hop sach|bo sach|tron bo|box ?set|combo"
-_REPRINT = r"in lan|tai ban"
-_SPECIAL = r"bia (?:cung|mem)|ban (?:dep|thu|dac biet|gioi han)|(?:phien|an) ban|tranh mau|ke lai"
-# Volumes and school grades share a title but are different works.
-_VOLUME = r"\b(?:quyen|tap|phan|lop) (\d+|[ivx]+|[a-z](?:_[a-z])?)\b"
+_REPRINT = r"(?:in|tai ban) lan(?: thu)?|tai ban(?: nam)?"
+_SPECIAL = (
+    r"bia (?:cung|mem)|(?:phien |an )?ban (?:dep|thu|moi|dac biet|gioi han)|(?:\d+% )?tranh mau"
+    r"|ke lai theo loi [\w']+|loi (?:tua|gioi thieu) moi"
+)
+# A note is set off from the words before it, and no further word follows it.
+_NOTE = (
+    rf"(?:^|(?<=[(<\[\"])|(?<=[-|,] ))(?:{_BOXED_SET}|{_REPRINT}|{_SPECIAL})(?: \d++)?+(?! ?[a-z])"
+)
+_BOX_LABEL = rf"^(?:{_BOXED_SET})\b"
 
-# A note stands in brackets, or follows a dash or bar and runs to the next note.
-_NOTE_START = r"(?:[(<\[]| [-|] )"
-_IN_NOTE = rf"(?:(?!{_NOTE_START})[^)>\]])"
-_EDITION_NOTE = rf"{_NOTE_START}{_IN_NOTE}*?\b(?:{_BOXED_SET}|{_REPRINT}|{_SPECIAL})\b{_IN_NOTE}*+"
+# Volumes and school grades share a title but are different works.
+_VOLUME = r"(?:\b(?:quyen|tap|phan|vol) ?\.? ?|#)(\d+|(?<= )(?:[ivx]+|[a-z](?:_[a-z])?)(?! ?[a-z]))"
+_GRADE = r"\blop (\d+)"
 
 # Credits that name nobody in particular, as slugs.
 _NOBODY = ["", "nhieu-tac-gia", "nhom-soan-gia", "ban-bien-tap", "khong-xac-dinh"]
 
-# Shorter titles, like "Toán 1", are too common to identify a work without its author.
-_DISTINCTIVE_WORDS = 5
+# A title is rare if another one would have all its words by chance less often than this.
+_CHANCE_OF_A_NAMESAKE = 0.001
+# So many unseen titles are assumed, or a small catalog would make every word look common.
+_UNSEEN_TITLES = 100
+# A word may be lost or added by mistake if it holds no more than this share of a title's rarity.
+_SLIGHT_WORD = 0.3
 
 
 def _edition_kind(title: Column) -> Column:
-    notes = F.array_join(F.regexp_extract_all(title, F.lit(_EDITION_NOTE), 0), " ")
+    notes = F.array_join(F.regexp_extract_all(title, F.lit(_NOTE), 0), " ")
     return (
-        F.when(title.rlike(rf"^(?:{_BOXED_SET})\b") | notes.rlike(_BOXED_SET), "boxed_set")
+        F.when(title.rlike(_BOX_LABEL) | notes.rlike(_BOXED_SET), "boxed_set")
         .when(notes.rlike(_REPRINT), "reprint")
         .when(notes != "", "special")
         .otherwise("plain")
     )
 
 
-def _described(catalog: DataFrame) -> DataFrame:
-    """Take each title apart. A boxed set of several works belongs to the one it names first."""
-    folded = F.trim(F.regexp_replace(fold(or_empty("title")), r"(?U)\s+", " "))
-    unboxed = F.regexp_replace("folded", rf"^(?:{_BOXED_SET})\b\W*(.*?)(?: \+ .*)?$", "$1")
-    main_title = hyphenate(F.regexp_replace(unboxed, f"(?<=.){_NOTE_START}.*", ""))
-    volume = F.array_join(F.regexp_extract_all(unboxed, F.lit(_VOLUME)), "-")
-    without_notes = F.regexp_replace(unboxed, f"{_EDITION_NOTE}|{_VOLUME}", "")
-    credited = F.transform(people(or_empty("author")), slugify)
-    return catalog.withColumn("folded", folded).select(
+def _pieces(books: DataFrame) -> DataFrame:
+    """One numbered row for each work that a book names: its title, or each one in a boxed set."""
+    spaced = F.trim(F.regexp_replace(fold(or_empty("title")), r"(?U)\s+", " "))
+    # Roman numerals keep their doubled letters.
+    folded = F.regexp_replace(spaced, r"(?<=quyen |tap |phan )([ivx]+\b)|([a-z])\2+", "$1$2")
+    title, name = F.col("folded"), F.col("name")
+    bare = F.regexp_replace(title, f"{_BOX_LABEL}|{_NOTE}", "")
+    names = F.when(title.rlike(_BOX_LABEL), F.split(bare, r" \+ ")).otherwise(F.array(bare))
+    numbers = [F.regexp_extract_all(name, F.lit(pattern)) for pattern in (_VOLUME, _GRADE)]
+    words = F.regexp_extract_all(
+        F.regexp_replace(name, f"{_VOLUME}|{_GRADE}", ""), F.lit(r"[\p{L}\p{N}]+"), 0
+    )
+    credited = F.array_except(F.transform(people(or_empty("author")), slugify), F.lit(_NOBODY))
+    described = books.withColumn("folded", folded).select(
         "id_book",
         "title",
-        _edition_kind(F.col("folded")).alias("edition_kind"),
+        _edition_kind(title).alias("edition_kind"),
+        F.xxhash64(F.regexp_extract_all(title, F.lit(_NOTE), 0)).alias("edition"),
         url_slug().alias("slug"),
-        F.array_except(credited, F.lit(_NOBODY)).alias("people"),
-        hyphenate(F.concat_ws(" ", without_notes, volume)).alias("work_key"),
-        F.nullif(main_title, F.lit("")).alias("main_title"),
-        volume.alias("volume"),
+        F.nullif(slugify("publisher"), F.lit("")).alias("publisher"),
+        F.sort_array(credited).alias("people"),
+        names.alias("names"),
+    )
+    return (
+        described.select("*", F.posexplode("names").alias("piece_no", "name"))
+        .withColumns(
+            {
+                "piece": F.monotonically_increasing_id(),
+                "title": F.when(F.col("piece_no") == 0, F.col("title")),
+                "page": F.expr("slug || '/' || piece_no || '/' || size(names)"),
+                "words": F.sort_array(F.array_distinct(words)),
+                "numbers": F.to_json(F.array(*numbers)),
+            }
+        )
+        .withColumn("stem", F.expr("aggregate(words, 0L, (stem, word) -> stem ^ xxhash64(word))"))
+        .drop("names", "name", "slug")
     )
 
 
-def match_book_editions(catalog: DataFrame) -> DataFrame:
-    """Give every book its kind of edition, and the `work_id` that all its editions share.
+def _stems(pieces: DataFrame) -> DataFrame:
+    """For each set of words: whether it `is_rare`, and its `slips`, the sets less a slight word.
+
+    A `stem` is the XOR of the hashes of the words, so taking one word out takes one step.
+    """
+    stems = pieces.where("size(words) > 0").select("stem", "words").distinct()
+    uses = stems.select("stem", F.explode("words").alias("word"))
+    titles = stems.select(F.count("*") + _UNSEEN_TITLES).scalar()
+    # Decimal sums don't depend on row order.
+    rarity = F.log(titles / (F.col("count") + 1)).cast("decimal(9,6)")
+    slips = F.expr(f"""transform(
+        filter(words, one -> one.rarity <= {_SLIGHT_WORD} * rarity AND one.word NOT RLIKE '[0-9]'),
+        one -> stem ^ xxhash64(one.word)
+    )""")
+    is_rare = F.col("rarity") >= F.log(titles) - math.log(_CHANCE_OF_A_NAMESAKE)
+    return (
+        lookup(uses, uses.groupBy("word").count(), "word")
+        .withColumn("rarity", rarity)
+        .groupBy("stem")
+        .agg(F.sum("rarity").alias("rarity"), F.collect_list(F.struct("word", "rarity")).alias("words"))
+        .select("stem", is_rare.alias("is_rare"), slips.alias("slips"))
+    )
+
+
+def _links_by_person(pieces: DataFrame) -> DataFrame:
+    """A person's pieces of the same title, or of a rare title and of that less one slight word.
+
+    The shorter title must fit only one longer one: it may otherwise be the name of their series.
+    """
+    credits = pieces.withColumn("person", F.explode("people"))
+    key = ["person", "numbers", "stem"]
+    completions = (
+        credits.where("is_rare")
+        .selectExpr("person", "numbers", "stem AS longer", "explode(slips) AS stem")
+        .groupBy(key)
+        .agg(F.expr("IF(min(longer) = max(longer), min(longer), NULL) AS longer"))
+    )
+    stems = F.explode(F.array_compact(F.array("stem", "longer")))
+    return (
+        lookup(credits.select("piece", *key), completions, key)
+        .withColumn("stem", stems)
+        .select("piece", F.concat_ws("/", F.lit("by"), *key).alias("link"))
+    )
+
+
+def _links_by_title(pieces: DataFrame) -> DataFrame:
+    """The pieces of a rare title, unless they show that several authors have used it.
 
-    Books are linked if they have the same product page, or the same main title and volume and an
-    author in common. They are also linked by a distinctive title once notes on the edition are
-    removed, provided that one of them has such a note or their authors don't disagree. Every link
-    is a shared key, so books are never compared in pairs.
+    The title's owner is its only credit, or the only one with a plain edition or with two others.
+    Pieces that credit nobody join the owner's. One that credits someone else needs a publisher in
+    common with them too.
     """
-    books = materialize(_described(catalog))
-    telling_titles = (
-        books.where(F.size(F.split("work_key", "-")) >= _DISTINCTIVE_WORDS)
-        .withColumn("credit", F.expr("nullif(array_join(sort_array(people), ','), '')"))
-        .groupBy("work_key")
-        .agg(F.expr("bool_or(edition_kind != 'plain') OR min(credit) <=> max(credit) AS telling"))
+    rare = pieces.where("is_rare").selectExpr(
+        "piece",
+        "publisher",
+        "concat_ws('/', 'title', numbers, stem) AS title_key",
+        "IF(size(people) > 0, xxhash64(people), NULL) AS credit",
+        "IF(edition_kind = 'plain', 0, edition) AS edition",
     )
-    links = F.expr("""
-        concat(
-            array('page/' || slug, IF(telling, 'title/' || work_key, NULL)),
-            transform(people, person -> 'by/' || person || '/' || main_title || '/' || volume)
+    proven = "IF(bool_or(edition = 0) OR min(edition) < max(edition), credit, NULL) AS proven"
+    owners = (
+        rare.groupBy("title_key", "credit")
+        .agg(F.expr(proven))
+        .groupBy("title_key")
+        .agg(
+            F.expr("coalesce(min(proven), min(credit)) AS owner"),
+            F.expr("coalesce(max(proven), max(credit)) AS rival"),
         )
-    """)
-    memberships = lookup(books, telling_titles, "work_key").select(
-        "id_book", F.explode(links).alias("link")
+        .where("owner <=> rival")
     )
-    roots = linked_groups(materialize(memberships), "id_book", "link")
+    links = "array(IF(credit != owner, NULL, title_key), title_key || '/' || publisher)"
+    return lookup(rare, owners, "title_key", "inner").selectExpr("piece", f"explode({links})")
 
-    editions = books.join(roots, "id_book", "left").withColumn(
-        "work_id", F.coalesce("root", "id_book")
+
+def _grouped_pieces(books: DataFrame) -> DataFrame:
+    """The pieces with the `root` of their group, and whether another book `is_shared` in it."""
+    pieces = materialize(_pieces(books))
+    titled = materialize(lookup(pieces.drop("title", "words"), _stems(pieces), "stem", "inner"))
+    by_page = pieces.selectExpr("piece", "'page/' || page AS link")
+    links = materialize(by_page.union(_links_by_person(titled)).union(_links_by_title(titled)))
+    rooted = pieces.join(linked_groups(links, "piece", "link"), "piece", "left").withColumn(
+        "root", F.coalesce("root", "piece")
     )
-    plainest = F.expr("struct(work_key = '', edition_kind != 'plain', length(title), id_book)")
-    works = editions.groupBy("work_id").agg(
-        F.min_by("title", plainest).alias("work_title"), F.count("*").alias("work_books")
+    groups = rooted.groupBy("root").agg(F.expr("min(id_book) != max(id_book) AS is_shared"))
+    return lookup(rooted, groups, "root")
+
+
+def match_book_editions(books: DataFrame) -> DataFrame:
+    """Give every book its kind of edition, and the `work_id` that all its editions share.
+
+    Books are linked by their product page, or by their title and an author in common. Without such
+    an author, the title must be rare in the catalog and not be claimed by several authors. A
+    boxed set doesn't merge its works: it belongs to the first one that another book has too, and
+    `named_works` lists all of them that have a book.
+    """
+    editions = materialize(
+        _grouped_pieces(books)
+        .groupBy("id_book", "edition_kind")
+        .agg(
+            F.max("title").alias("title"),
+            F.expr("min_by(root, struct(NOT is_shared, piece_no)) AS root"),
+            F.collect_set("root").alias("roots"),
+            F.expr("max(size(words)) = 0 AS has_no_words"),
+        )
     )
-    return lookup(editions, works, "work_id").select(
-        "id_book", "title", "edition_kind", *works.columns
+    plainest = F.expr("struct(has_no_words, edition_kind != 'plain', length(title), id_book)")
+    works = editions.groupBy("root").agg(
+        F.min("id_book").alias("work_id"),
+        F.min_by("title", plainest).alias("work_title"),
+        F.count("*").alias("work_books"),
+    )
+    contents = editions.where("size(roots) > 1").selectExpr("id_book", "explode(roots) AS root")
+    named = (
+        lookup(contents, works, "root", "inner")
+        .groupBy("id_book")
+        .agg(F.sort_array(F.collect_list("work_id")).alias("named"))
+    )
+    return lookup(editions.join(named, "id_book", "left"), works, "root").selectExpr(
+        "id_book",
+        "title",
+        "edition_kind",
+        "work_id",
+        "work_title",
+        "work_books",
+        "coalesce(named, array(work_id)) AS named_works",
+    )
+
+
+def match_backlist_offers(catalog: DataFrame, backlist: DataFrame) -> DataFrame:
+    """Give every offer the `catalog_work_id` of which it is an edition; null for a new work."""
+    details = ("title", "author", "publisher")
+    stocked = catalog.selectExpr("struct(false is_offer, id_book id) AS id_book", *details, "url")
+    offers = backlist.selectExpr("struct(true is_offer, backlist_id id)", *details, "NULL")
+    return (
+        match_book_editions(stocked.union(offers))
+        .where("id_book.is_offer")
+        .selectExpr(
+            "id_book.id AS backlist_id",
+            "title",
+            "edition_kind",
+            "IF(work_id.is_offer, NULL, work_id.id) AS catalog_work_id",
+            "work_title",
+            "work_books",
+        )
     )

@@ -8,6 +8,7 @@ a retried task picks the same.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 from shelfmart.functions.text import contains_any_case, names_that_hold, or_empty
 from shelfmart.functions.times import wall_clock
 from shelfmart.operators.cleaning import conform_listings, default_value, missing_essentials
+from shelfmart.operators.ordered import number_rows
 from shelfmart.schemas import LISTING
-
-Pools = Mapping[str, Sequence[str]]
+from shelfmart.sources.scratch import materialize
 
 POOLED_FIELDS = ("publisher", "supplier", "category_2", "category_3", "dimensions")
-MAX_POOL_VALUES = 10_000
 
 # Inclusive ranges of the stand-in numbers: least, greatest and decimal places.
 IMPORT_RANGES = {
@@ -37,16 +37,21 @@ SCHOOL_BOOK_PAGES = (100, 300, 0)
 SOLD_LABEL_PREFIX = "Đã bán "
 
 
-def collect_pools(fill_pools: DataFrame) -> Pools:
-    """The sorted stand-in texts per field. They go into the plan, so their number is checked."""
-    usable = fill_pools.where(F.col("field_name").isin(*POOLED_FIELDS))
-    rows = usable.select("field_name", "fill_value").take(MAX_POOL_VALUES + 1)
-    if len(rows) > MAX_POOL_VALUES:
-        raise ValueError(f"The fill pools may hold at most {MAX_POOL_VALUES} values.")
-    pools: dict[str, list[str]] = {}
-    for field, value in sorted(set(rows)):
-        pools.setdefault(field, []).append(value)
-    return pools
+@dataclass(frozen=True)
+class Pools:
+    """The stand-in `texts` as a table numbered by `pool_no`, and the `numbers` of each field."""
+
+    texts: DataFrame
+    numbers: Mapping[str, range]
+
+    @classmethod
+    def of(cls, fill_pools: DataFrame) -> Self:
+        """Number any amount of distinct `field_name` and `fill_value` pairs, in their sort order."""
+        usable = fill_pools.where(F.col("field_name").isin(*POOLED_FIELDS))
+        pairs = usable.select("field_name", "fill_value").distinct()
+        texts = materialize(number_rows(pairs, pairs.columns, "pool_no"))
+        bounds = texts.groupBy("field_name").agg(F.min("pool_no"), F.max("pool_no")).collect()
+        return cls(texts, {field: range(first, last + 1) for field, first, last in sorted(bounds)})
 
 
 @dataclass(frozen=True)
@@ -56,19 +61,24 @@ class _Picks:
 
     def among(self, field: str, choices: int) -> Column:
         draw = F.xxhash64(F.lit(f"{self.seed}:{field}"), self.row_id)
-        return F.pmod(draw, F.lit(choices)).cast("int")
+        return F.pmod(draw, F.lit(choices))
 
     def number(self, field: str, least: float, greatest: float, places: int) -> Column:
         scale = 10**places
         low, high = round(least * scale), round(greatest * scale)
         return ((low + self.among(field, high - low + 1)) / scale).cast(LISTING[field])
 
+    def join_texts(self, rows: DataFrame, pools: Pools) -> DataFrame:
+        """Add each row's pick from every pool, for `values` to refer to."""
+        for field, numbers in pools.numbers.items():
+            pool = pools.texts.where(F.col("field_name") == field)
+            named = pool.selectExpr("pool_no", f"fill_value AS picked_{field}")
+            is_picked = F.col("pool_no") == numbers.start + self.among(field, len(numbers))
+            rows = rows.join(named, is_picked, "left").drop("pool_no")
+        return rows
+
     def values(self, pools: Pools, ranges: Mapping[str, tuple]) -> dict[str, Column]:
-        texts = {
-            field: F.get(F.lit(list(pool)), self.among(field, len(pool)))
-            for field, pool in pools.items()
-            if pool
-        }
+        texts = {field: F.col(f"picked_{field}") for field in pools.numbers}
         numbers = {field: self.number(field, *bounds) for field, bounds in ranges.items()}
         label = F.concat(F.lit(SOLD_LABEL_PREFIX), numbers["sold_count_numeric"].cast("string"))
         return {**texts, **numbers, "sold_count": label}
@@ -81,7 +91,8 @@ def _fill(rows: DataFrame, missing: dict[str, Column], values: dict[str, Column]
     fields = [field for field in LISTING if field in values]
     filled = {name: F.when(missing[name], values[name]).otherwise(F.col(name)) for name in fields}
     marks = names_that_hold({name: missing[name] for name in fields})
-    return rows.withColumns({**filled, "imputed_fields": marks})
+    picked = [f"picked_{field}" for field in POOLED_FIELDS]
+    return rows.withColumns({**filled, "imputed_fields": marks}).drop(*picked)
 
 
 def _null_or_default(fields: Sequence[str]) -> dict[str, Column]:
@@ -90,8 +101,9 @@ def _null_or_default(fields: Sequence[str]) -> dict[str, Column]:
 
 def impute_listings(listings: DataFrame, row_id: str, pools: Pools, seed: int) -> DataFrame:
     """Fill null, '' and 0 in the pooled text fields and the estimated numbers of every row."""
-    values = _Picks(seed, row_id).values(pools, IMPORT_RANGES)
-    return _fill(listings, _null_or_default(list(values)), values)
+    picks = _Picks(seed, row_id)
+    values = picks.values(pools, IMPORT_RANGES)
+    return _fill(picks.join_texts(listings, pools), _null_or_default(list(values)), values)
 
 
 def clean_for_import(
@@ -99,8 +111,9 @@ def clean_for_import(
 ) -> DataFrame:
     """Type CSV cells and fill them as `impute_listings` does; an empty time cell becomes `now`."""
     marked = cells.withColumn("no_time", F.col("time_collect") == "")
-    listings = conform_listings(marked, keep=[row_id, "no_time"])
-    values = _Picks(seed, row_id).values(pools, IMPORT_RANGES)
+    picks = _Picks(seed, row_id)
+    listings = picks.join_texts(conform_listings(marked, keep=[row_id, "no_time"]), pools)
+    values = picks.values(pools, IMPORT_RANGES)
     missing = {**_null_or_default(list(values)), "time_collect": F.col("no_time")}
     return _fill(listings, missing, {**values, "time_collect": wall_clock(now)}).drop("no_time")
 
@@ -119,10 +132,10 @@ def repair_incomplete(catalog: DataFrame, pools: Pools, seed: int) -> DataFrame:
     values["page_count"] = F.when(is_school_book, school_pages).otherwise(values["page_count"])
 
     gaps = {
-        **{field: ~or_empty(field).rlike(r"(?U)\S") for field in pools},
+        **{field: ~or_empty(field).rlike(r"(?U)\S") for field in pools.numbers},
         **{field: F.col(field) == 0 for field in REPAIR_RANGES},
         "sold_count": or_empty("sold_count") == "",
     }
     missing = {field: F.col("incomplete") & gap for field, gap in gaps.items()}
     marked = catalog.withColumn("incomplete", F.size(missing_essentials()) > 0)
-    return _fill(marked, missing, values).drop("incomplete")
+    return _fill(picks.join_texts(marked, pools), missing, values).drop("incomplete")

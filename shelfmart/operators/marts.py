@@ -12,7 +12,7 @@ from shelfmart.functions.listings import category_key, feeds_mart, product_key,
 from shelfmart.functions.numbers import exact_mean, total, total_money
 from shelfmart.functions.text import or_empty, trimmed_name
 from shelfmart.functions.times import MONTH, month_columns, month_index
-from shelfmart.operators.keyed import lookup, top_per_group
+from shelfmart.operators.keyed import lookup, top_per_group, union_all
 from shelfmart.operators.star import AUTHOR, CATEGORY, PRODUCT, Star
 from shelfmart.schemas import REVENUE
 from shelfmart.sources.scratch import materialize
@@ -77,25 +77,70 @@ def sales_mart(star: Star) -> DataFrame:
     )
 
 
+def _unnamed_category() -> Column:
+    return F.when(or_empty("category_2") == "", category_key())
+
+
+def _spellings(listings: DataFrame) -> DataFrame:
+    """Per category without a second level: its first row, and whether that has null or ''."""
+    return (
+        listings.where("category_1 IS NOT NULL AND (category_2 IS NULL OR category_2 = '')")
+        .groupBy(_unnamed_category().alias("unnamed"))
+        .agg(
+            F.min_by(F.isnull("category_2"), "ingest_seq").alias("shows_null"),
+            F.min("ingest_seq").alias("first_seq"),
+        )
+    )
+
+
 def _sales(listings: DataFrame) -> DataFrame:
     """The listings that feed the mart, with their month and the `category_2` that a star shows.
 
     That is the value in the category's first row, which only ever decides between null and ''.
     """
-    unnamed = F.when(or_empty("category_2") == "", category_key())
-    spellings = materialize(
-        listings.where("category_1 IS NOT NULL AND (category_2 IS NULL OR category_2 = '')")
-        .groupBy(unnamed.alias("unnamed"))
-        .agg(F.min_by(F.isnull("category_2"), "ingest_seq").alias("shows_null"))
-    )
     return (
         listings.where(feeds_mart())
-        .withColumns({**month_columns(), "unnamed": unnamed})
-        .join(spellings, "unnamed", "left")
+        .withColumns({**month_columns(), "unnamed": _unnamed_category()})
+        .join(materialize(_spellings(listings).drop("first_seq")), "unnamed", "left")
         .withColumn("category_2", F.expr("IF(shows_null, NULL, coalesce(category_2, ''))"))
     )
 
 
+def touched_months(batch: DataFrame, others: DataFrame, mart: DataFrame) -> DataFrame:
+    """The months in which the `mart` of the `others` changes when the batch is added to them.
+
+    They are those of its own sales. A batch that comes out of order may also hold the first row of
+    a known product or category, and so change how that shows in further months.
+    """
+    own = batch.where(feeds_mart()).withColumns(month_columns()).select(*MONTH)
+    start = batch.agg(F.min("ingest_seq")).first()[0]
+    overtaken = others.where(F.col("ingest_seq") > start)
+    if overtaken.isEmpty():
+        return own.distinct()
+
+    product = product_key().alias("product")
+    firsts = batch.groupBy(product).agg(F.min("ingest_seq").alias("new_first"))
+    displaced = lookup(overtaken.select(product, "ingest_seq"), firsts, "product", "inner").where(
+        "new_first < ingest_seq"
+    )
+    renumbered = mart.join(displaced, F.expr("product_first_seq = ingest_seq"), "left_semi")
+
+    respelled = (
+        _spellings(others)
+        .join(_spellings(batch).toDF("unnamed", "new_null", "new_first"), "unnamed")
+        .where("new_first < first_seq AND new_null != shows_null")
+    )
+    sales = others.where(feeds_mart()).withColumns({**month_columns(), "unnamed": _unnamed_category()})
+    relabelled = lookup(sales, respelled, "unnamed", "left_semi")
+    return union_all(rows.select(*MONTH) for rows in (own, renumbered, relabelled)).distinct()
+
+
+def author_totals(listings: DataFrame) -> DataFrame:
+    """The mart's units and revenue per author, from one scan and without a join."""
+    authors = listings.where(feeds_mart()).groupBy(trimmed_name("author").alias("author_name"))
+    return authors.agg(*sales_measures()).drop("avg_rating")
+
+
 def month_totals(listings: DataFrame) -> DataFrame:
     """The mart's units and revenue per month, from one scan and without a join."""
     sales = listings.where(feeds_mart()).withColumns(month_columns())

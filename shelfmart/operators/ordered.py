@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.functions.numbers import or_zero
 from shelfmart.operators.keyed import hot_keys
 from shelfmart.sources.scratch import materialize
 
@@ -17,17 +16,18 @@ SLICE = "slice_no"
 # The slice of a key that fits in one task.
 _UNCUT = -1
 
+Order = Sequence[Column | str]
 # One of F.sum, F.min and F.max, with the value that it runs over.
 Running = tuple[Callable[[Column | str], Column], Column | str]
 
 _COMBINE = {
-    F.sum: lambda carried, local: or_zero(carried) + or_zero(local),
+    F.sum: lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local),
     F.min: F.least,
     F.max: F.greatest,
 }
 
 
-def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
@@ -46,7 +46,7 @@ def slice_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 
 def with_running(
-    sliced: DataFrame, key: str, order: Sequence[str], inclusive: bool = False, **columns: Running
+    sliced: DataFrame, key: str, order: Order, inclusive: bool = False, **columns: Running
 ) -> DataFrame:
     """Add aggregates over the earlier rows of the same key.
 
@@ -81,20 +81,18 @@ def with_running(
     return joined.withColumns(running).drop("carried")
 
 
+def with_running_totals(rows: DataFrame, order: Order, **values: Column | str) -> DataFrame:
+    """Add the sum of each value over all rows up to this one in `order`, itself and ties included."""
+    sliced = materialize(_in_slices(rows.withColumn("whole_table", F.lit(0)), order))
+    sums = {name: (F.sum, value) for name, value in values.items()}
+    return with_running(sliced, "whole_table", order, inclusive=True, **sums).drop("whole_table")
+
+
 def highest_id(existing: DataFrame, id_column: str) -> Column:
     """The greatest stored id, but at least 0, as a scalar subquery."""
     return existing.select(F.greatest(F.max(id_column), F.lit(0))).scalar()
 
 
-def shift_above(existing: DataFrame, id_column: str, new: DataFrame, number: str) -> Column:
-    """What to add to a unique number of the new rows to lift it above every existing id.
-
-    Such ids are unique, ordered and repeatable without a sort; the price is gaps between them.
-    """
-    lowest = new.select(F.min(number)).scalar()
-    return F.greatest(highest_id(existing, id_column) + 1 - lowest, F.lit(0))
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
     """Put a `number` column first that counts the rows from 1 in `order`.
 
@@ -117,3 +115,12 @@ def assign_surrogate_keys(
     """Give the new rows ids without gaps, in `order`, starting above every existing id."""
     numbered = number_rows(new, order, id_column)
     return numbered.withColumn(id_column, F.col(id_column) + highest_id(existing, id_column))
+
+
+def in_equal_runs(rows: DataFrame, column: str, runs: int) -> list[DataFrame]:
+    """The rows cut into runs of about equally many values of the column, in their order."""
+    shares = [run / runs for run in range(1, runs + 1)]
+    ends = rows.select(column).distinct().agg(F.percentile_approx(column, shares)).first()[0]
+    bounds, value = sorted(set(ends or [])), F.col(column)
+    later = [value > end for end in bounds]
+    return [rows.where(after & (value <= end)) for after, end in zip([F.lit(True), *later], bounds)]

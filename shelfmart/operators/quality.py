@@ -4,6 +4,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from shelfmart.schemas import LISTING
 from shelfmart.sources.scratch import materialize
 
 CRITICAL, WARNING, INFO = "CRITICAL", "WARNING", "INFO"
+# What `enforce` does about a failure: nothing, make the value null, or withhold the row.
+LOGGED, AUTO_FIX, QUARANTINE = "logged", "auto_fix", "quarantine"
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,10 @@ class RowRule:
 
     name: str
     severity: str
+    description: str
+    column: str
     fails: Column
+    action: str = LOGGED
 
 
 @dataclass(frozen=True)
@@ -64,6 +70,11 @@ class Unique:
     name: str
     severity: str
     key: Sequence[str]
+    action: ClassVar[str] = LOGGED
+
+    @property
+    def description(self) -> str:
+        return f"No two rows may have the same {' and '.join(self.key)}."
 
     def failing(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The rows that break the rule."""
@@ -78,6 +89,11 @@ class ForeignKey:
     severity: str
     column: str
     known: DataFrame
+    action: ClassVar[str] = LOGGED
+
+    @property
+    def description(self) -> str:
+        return f"{self.column} must be null or occur in the table that it refers to."
 
     def failing(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The rows that break the rule."""
@@ -88,14 +104,18 @@ class ForeignKey:
 Rule = RowRule | Unique | ForeignKey
 
 
-def not_null(name: str, severity: str, column: str) -> RowRule:
+def not_null(name: str, severity: str, column: str, action: str = LOGGED) -> RowRule:
     """The column must have a value."""
-    return RowRule(name, severity, F.isnull(column))
+    return RowRule(name, severity, f"{column} must not be null.", column, F.isnull(column), action)
 
 
-def in_range(name: str, severity: str, column: str, least: float, greatest: float) -> RowRule:
+def in_range(
+    name: str, severity: str, column: str, least: float, greatest: float, action: str = LOGGED
+) -> RowRule:
     """The column must be null or within the inclusive bounds."""
-    return RowRule(name, severity, ~F.col(column).between(least, greatest))
+    description = f"{column} must be null or lie between {least} and {greatest}."
+    fails = ~F.col(column).between(least, greatest)
+    return RowRule(name, severity, description, column, fails, action)
 
 
 def staging_rules(catalog: DataFrame) -> list[Rule]:
@@ -103,7 +123,7 @@ def staging_rules(catalog: DataFrame) -> list[Rule]:
     return [
         not_null("title_not_null", CRITICAL, "title"),
         not_null("time_not_null", CRITICAL, "time_collect"),
-        RowRule("author_known", CRITICAL, is_blank("author")),
+        RowRule("author_known", CRITICAL, "author must not be blank.", "author", is_blank("author")),
         not_null("price_not_null", WARNING, "original_price"),
         in_range("percent_in_range", WARNING, "discount_percent", 0, 100),
         in_range("rating_in_range", WARNING, "rating", 0, 5),
@@ -133,22 +153,21 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule], row_id: str) -> DataFr
 def quality_rules(
     rows: DataFrame, rules: Sequence[Rule], row_id: str, examples: int = 5
 ) -> DataFrame:
-    """Per rule: records checked, passed and failed, and the lowest failing ids as JSON."""
+    """Per rule: records checked, passed and failed, the lowest failing ids as JSON, and its action."""
     failures = materialize(rule_failures(rows, rules, row_id))
     samples = (
         top_per_group(failures, ["rule_name"], [row_id], examples)
         .groupBy("rule_name")
         .agg(F.to_json(F.sort_array(F.collect_list(F.struct(row_id)))).alias("sample"))
     )
-    declared = [
-        F.struct(F.lit(rule.name).alias("rule_name"), F.lit(rule.severity).alias("severity"))
-        for rule in rules
-    ]
+    declared = F.array(
+        *[F.struct(*map(F.lit, (r.name, r.description, r.severity, r.action))) for r in rules]
+    )
     checked, failed = F.col("records_checked"), or_zero("count")
     percent = F.try_divide(failed.cast("decimal(19,0)") * 100, checked)
     return (
         rows.agg(F.count("*").alias("records_checked"))
-        .select(F.inline(F.array(*declared)), checked)
+        .select(F.inline(declared).alias("rule_name", "description", "severity", "action"), checked)
         .join(failures.groupBy("rule_name").count(), "rule_name", "left")
         .join(samples, "rule_name", "left")
         .select(
@@ -159,10 +178,25 @@ def quality_rules(
             failed.alias("records_failed"),
             or_zero(percent, "decimal(5,2)").alias("failure_rate"),
             F.coalesce("sample", F.lit("[]")).alias("sample_failed_records"),
+            F.col("description").alias("rule_description"),
+            F.when(failed > 0, F.col("action")).otherwise("none").alias("action_taken"),
         )
     )
 
 
+def enforce(rows: DataFrame, rules: Sequence[RowRule]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may pass, with their fixes made, and the withheld ones with `failed_rules`."""
+    withholding = [rule.fails for rule in rules if rule.action == QUARANTINE]
+    is_withheld = F.coalesce(reduce(operator.or_, withholding, F.lit(False)), F.lit(False))
+    passed = rows.where(~is_withheld)
+    for rule in rules:
+        if rule.action == AUTO_FIX:
+            fixed = F.when(rule.fails, None).otherwise(F.col(rule.column))
+            passed = passed.withColumn(rule.column, fixed)
+    failed_rules = names_that_hold({rule.name: rule.fails for rule in rules})
+    return passed, rows.where(is_withheld).withColumn("failed_rules", failed_rules)
+
+
 def validate_listings(listings: DataFrame) -> DataFrame:
     """Add all `reasons` to keep a listing out of the warehouse, and `is_valid` if there is none."""
     firsts = _first_ids(listings, list(LISTING), "ingest_seq").withColumn("is_first", F.lit(True))

@@ -11,6 +11,7 @@ from shelfmart.functions.listings import UNKNOWN_NAME, category_label
 from shelfmart.functions.numbers import or_zero, ratio, total, total_money
 from shelfmart.functions.times import MONTH
 from shelfmart.operators.keyed import top
+from shelfmart.operators.ordered import with_running_totals
 from shelfmart.sources.scratch import materialize
 
 _MEASURES = ("total_sold", "total_revenue", "avg_rating", "record_count")
@@ -159,6 +160,43 @@ def category_distribution(mart: DataFrame, n: int = 15) -> DataFrame:
     return top(categories, [F.desc("book_count"), "category_2"], n)
 
 
+def author_revenue_ranking(mart: DataFrame) -> DataFrame:
+    """Every author's `rank_no` by revenue, ties to the lesser name, and shares of all revenue."""
+    authors = materialize(mart.groupBy("author_name").agg(*mart_totals()))
+    everything = authors.select(F.sum("total_revenue")).scalar()
+    order = [F.desc("total_revenue"), "author_name"]
+    return with_running_totals(authors, order, rank_no=F.lit(1), so_far="total_revenue").select(
+        "author_name",
+        "rank_no",
+        "total_sold",
+        "total_revenue",
+        ratio(F.col("total_revenue"), everything).alias("revenue_share"),
+        ratio(F.col("so_far"), everything).alias("cumulative_share"),
+    )
+
+
+def top_rated_books(mart: DataFrame, n: int = 50) -> DataFrame:
+    """The products, per author, whose mart rows rated above 0 and up to 5 have the highest mean.
+
+    Ratings are counted in millionths, rounded half up, so that ties are exact. They go to the book
+    with more units.
+    """
+    millionths = (F.col("avg_rating").cast("decimal(12,6)") * 10**6).cast("bigint")
+    mean = F.expr("(2 * sum(millionths) + count(*)) DIV (2 * count(*)) * 0.000001")
+    books = (
+        mart.withColumn("millionths", millionths)
+        .where(F.col("millionths").between(1, 5 * 10**6))
+        .groupBy("product_first_seq", "title", "author_name")
+        .agg(
+            mean.cast("decimal(7,6)").alias("book_rating"),
+            F.count("*").alias("rated_rows"),
+            total("total_sold").alias("total_sold"),
+        )
+    )
+    order = [F.desc("book_rating"), F.desc("total_sold"), "product_first_seq", "author_name"]
+    return top(books, order, n)
+
+
 def rating_histogram(mart: DataFrame, bins: int = 20) -> DataFrame:
     """The rated mart rows in equal bins between the least and greatest rating, with their mean.
 

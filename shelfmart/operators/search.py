@@ -1,28 +1,30 @@
 """Catalog search by keyword, category, price and rating.
 
-Saved searches become predicates of one scan of the catalog, so books and searches are never paired
-up, and each task passes on only its best hits.
+Every search is filed under three characters that any hit must contain. One scan of the catalog
+looks up each book's own runs of three characters, so a book is only tested against the searches
+that may match it, and each task passes on only its best hits.
 """
 
-import operator
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.text import ascii_lower, fold
+from shelfmart.functions.numbers import total
+from shelfmart.functions.text import ascii_lower, fold, or_empty
 from shelfmart.operators.cleaning import with_effective_price
 from shelfmart.operators.keyed import top_per_group, union_all
 from shelfmart.schemas import INPUT_TABLES
+from shelfmart.sources.scratch import materialize
 
 # A maximum price from here up means that there is none.
 NO_MAXIMUM = 999_999_999
 
-SEARCHES_PER_SCAN = 200
+# The searches are broadcast. Beyond this size, some 200,000 of them, they take another scan.
+SEARCH_BYTES_PER_SCAN = 32 * 2**20
 
 _KEYWORD_FIELDS = ("title", "author", "publisher")
 _SHOWN = ("id_book", *_KEYWORD_FIELDS, "category_1", "price", "rating", "url")
@@ -48,59 +50,74 @@ LIKE = Matching(ascii_lower, wildcards=True, strict_price=False)
 FOLDED = Matching(fold, wildcards=False, strict_price=True)
 
 
-def _filters(search: Row, matching: Matching) -> Iterator[Column]:
-    def occurs(text: str, field: str) -> Column:
+def _filed(searches: DataFrame, matching: Matching) -> DataFrame:
+    """The searches with normalized texts and their `trigram`, which is '' if they have none."""
+    terms = {name: or_empty(matching.normalize(name)) for name in ("keyword", "category")}
+    character = "[^%_]" if matching.wildcards else "."
+    # The end of a keyword tells more than its start, where titles have their stock phrases.
+    trigram = F.regexp_extract("keyword", f"(?s)^.*({character}{{3}})", 1)
+    return searches.withColumns(terms).withColumn("trigram", trigram)
+
+
+def _passes(matching: Matching) -> Column:
+    def occurs(term: str, *fields: str) -> str:
+        pattern = rf"'%' || replace({term}, '\\', '\\\\') || '%'"
+        test = f"contains({{0}}, {term})"
         if matching.wildcards:
-            return F.like(f"normalized_{field}", F.lit("%" + text.replace("\\", "\\\\") + "%"))
-        return F.contains(f"normalized_{field}", F.lit(text))
+            # A pattern that differs from row to row is compiled for each, so few rows should need one.
+            test = f"IF(contains({term}, '%') OR contains({term}, '_'), {{0}} LIKE {pattern}, {test})"
+        return " OR ".join([f"{term} = ''", *(test.format(f"normalized_{name}") for name in fields)])
 
-    def priced(bound: str) -> Column:
+    def priced(bound: str) -> str:
         lenient = f"discount_price {bound} OR (discount_price = 0 AND original_price {bound})"
-        return F.expr(f"price {bound}" if matching.strict_price else lenient)
+        return f"price {bound}" if matching.strict_price else lenient
 
-    if search.keyword:
-        yield reduce(operator.or_, [occurs(search.keyword, field) for field in _KEYWORD_FIELDS])
-    if search.category:
-        yield occurs(search.category, "category_1")
-    if search.min_price is not None and search.min_price > 0:
-        yield priced(f">= {search.min_price:f}")
-    if search.max_price is not None and search.max_price < NO_MAXIMUM:
-        yield priced(f"<= {search.max_price:f}")
-    if search.min_rating is not None and search.min_rating > 0:
-        yield F.expr(f"rating >= {search.min_rating:f}")
+    filters = [
+        f"coalesce(min_price <= 0, true) OR {priced('>= min_price')}",
+        f"coalesce(max_price >= {NO_MAXIMUM}, true) OR {priced('<= max_price')}",
+        "coalesce(min_rating <= 0, true) OR rating >= min_rating",
+        occurs("category", "category_1"),
+        occurs("keyword", *_KEYWORD_FIELDS),
+    ]
+    return F.expr(" AND ".join(f"({one})" for one in filters))
 
 
 def _hits(catalog: DataFrame, searches: DataFrame, matching: Matching) -> DataFrame:
     texts = {f"normalized_{n}": matching.normalize(n) for n in (*_KEYWORD_FIELDS, "category_1")}
-    books = with_effective_price(catalog).withColumns(texts)
+    searched = F.concat_ws(" ", *(f"normalized_{name}" for name in _KEYWORD_FIELDS))
+    trigrams = F.array_union(F.regexp_extract_all(searched, F.lit("(?s)(?=(...)).")), F.lit([""]))
+    books = with_effective_price(catalog).withColumns(texts).withColumn("trigram", F.explode(trigrams))
 
-    def scan(page: list[Row]) -> DataFrame:
-        matched = [
-            F.when(reduce(operator.and_, _filters(search, matching), F.lit(True)), search.search_id)
-            for search in page
-        ]
-        search_ids = F.array_compact(F.array(*matched).cast("array<bigint>"))
-        return books.select(F.explode(search_ids).alias("search_id"), *_SHOWN)
+    filed = _filed(searches, matching)
+    size = total(F.octet_length(F.concat_ws("", "keyword", "category")) + 128)
+    scans = max(math.ceil(searches.agg(size).first()[0] / SEARCH_BYTES_PER_SCAN), 1)
+    parts = [filed.where(F.pmod(F.xxhash64("search_id"), scans) == scan) for scan in range(scans)]
+    candidates = union_all(books.join(F.broadcast(part), "trigram") for part in parts)
+    return candidates.where(_passes(matching)).select("search_id", *_SHOWN)
 
-    terms = {name: matching.normalize(name) for name in ("keyword", "category")}
-    pending = searches.withColumns(terms).toLocalIterator()
-    pages = iter(lambda: list(islice(pending, SEARCHES_PER_SCAN)), [])
-    return union_all([scan(page) for page in pages] or [scan([])])
+
+def _best(hits: DataFrame, limit: int) -> DataFrame:
+    best = top_per_group(hits, ["search_id"], [F.desc("rating"), "price", "url", "id_book"], limit)
+    return best.selectExpr("search_id", "rank_no AS result_no", *_SHOWN)
 
 
 def answer_searches(
     catalog: DataFrame, searches: DataFrame, matching: Matching = LIKE, limit: int = 50
 ) -> DataFrame:
-    """The best `limit` books of every saved search, numbered by `result_no`, and its `total_hits`.
+    """The best `limit` books of every saved search, numbered by `result_no`.
 
-    Best means highest rating, then lowest price. Spark skips the count for a caller that drops it.
+    Best means highest rating, then lowest price.
     """
-    hits = _hits(catalog, searches, matching)
-    best = top_per_group(hits, ["search_id"], [F.desc("rating"), "price", "url", "id_book"], limit)
+    return _best(_hits(catalog, searches, matching), limit)
+
+
+def answer_and_count(
+    catalog: DataFrame, searches: DataFrame, matching: Matching = LIKE, limit: int = 50
+) -> DataFrame:
+    """As `answer_searches`, with each search's `total_hits`. The hits are found only once."""
+    hits = materialize(_hits(catalog, searches, matching))
     totals = hits.groupBy("search_id").agg(F.count("*").alias("total_hits"))
-    return best.join(totals, "search_id", "left").selectExpr(
-        "search_id", "rank_no AS result_no", *_SHOWN, "total_hits"
-    )
+    return _best(hits, limit).join(totals, "search_id")
 
 
 def search_books(
@@ -119,5 +136,4 @@ def search_books(
     search = catalog.sparkSession.range(1, numPartitions=1).select(
         *[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(values, columns)]
     )
-    answers = answer_searches(catalog, search, matching, limit)
-    return answers.drop("search_id", "total_hits").orderBy("result_no")
+    return answer_searches(catalog, search, matching, limit).drop("search_id").orderBy("result_no")

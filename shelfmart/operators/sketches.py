@@ -19,6 +19,8 @@ SUMMARY_COLUMNS = {
     "authors": "binary",
 }
 
+IS_SUMMARIZED = "time_collect IS NOT NULL AND category_1 IS NOT NULL"
+
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
 
@@ -31,7 +33,7 @@ _MERGE_GROUPS = 256
 def distinct_summaries(listings: DataFrame) -> DataFrame:
     """Per batch, month and top category: listings, and mergeable sketches of books and authors."""
     return (
-        listings.where("time_collect IS NOT NULL AND category_1 IS NOT NULL")
+        listings.where(IS_SUMMARIZED)
         .withColumns(month_columns())
         .groupBy("batch_id", *MONTH, "category_1")
         .agg(

@@ -12,3 +12,6 @@ from datetime import datetime
 # The queries run their jobs with a fixed clock and seed, so that their results repeat.
 AS_OF = datetime(2026, 1, 1)
 SEED = 42
+
+# The name of the crawled shop, which is stored with each extended fact.
+DATA_SOURCE = "hieusach.example"

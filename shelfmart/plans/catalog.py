@@ -9,7 +9,7 @@ from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import exports
 from shelfmart.operators import catalog_stats as stats
 from shelfmart.operators import cleaning, editions, merging, search, upkeep
-from shelfmart.operators.imputation import collect_pools
+from shelfmart.operators.imputation import Pools
 from shelfmart.operators.keyed import stacked
 from shelfmart.plans import AS_OF, SEED
 from shelfmart.schemas import CATALOG, LISTING
@@ -24,9 +24,9 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "catalog_books")
 
 
-def _answers(spark: SparkSession, data_dir: str, matching: search.Matching) -> DataFrame:
+def _books_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     books = read_for_parsing(spark, data_dir, "catalog_books")
-    return search.answer_searches(books, read_input(spark, data_dir, "saved_searches"), matching)
+    return books, read_input(spark, data_dir, "saved_searches")
 
 
 def json_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def find_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after its incomplete books were filled with seeded stand-in values."""
     warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
-    pools = collect_pools(read_input(spark, data_dir, "fill_pools"))
+    pools = Pools.of(read_input(spark, data_dir, "fill_pools"))
     catalog_jobs.repair_catalog(warehouse, pools, SEED)
     return warehouse.catalog.read().select("id_book", *LISTING, "imputed_fields")
 
@@ -111,12 +111,12 @@ def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best books of every saved search, matched as SQL's LIKE does."""
-    return _answers(spark, data_dir, search.LIKE).drop("total_hits")
+    return search.answer_searches(*_books_and_searches(spark, data_dir), search.LIKE)
 
 
 def search_books_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best books of every saved search, ignoring case and accents."""
-    return _answers(spark, data_dir, search.FOLDED).select(
+    return search.answer_and_count(*_books_and_searches(spark, data_dir), search.FOLDED).select(
         "search_id", "result_no", "id_book", "title", "price", "rating", "total_hits"
     )
 
@@ -126,6 +126,12 @@ def match_book_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.match_book_editions(read_for_parsing(spark, data_dir, "catalog_books"))
 
 
+def match_backlist_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offer of the backlist with the catalog work of which it is an edition, if any."""
+    tables = [read_for_parsing(spark, data_dir, f"{name}_books") for name in ("catalog", "backlist")]
+    return editions.match_backlist_offers(*tables)
+
+
 def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's JSON and CSV exports, as read back."""
     warehouse = Warehouse.in_scratch(spark)

@@ -20,7 +20,7 @@ def _json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pools(spark: SparkSession, data_dir: str) -> imputation.Pools:
-    return imputation.collect_pools(read_input(spark, data_dir, "fill_pools"))
+    return imputation.Pools.of(read_input(spark, data_dir, "fill_pools"))
 
 
 def csv_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

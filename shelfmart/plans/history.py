@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from shelfmart.jobs import history as history_jobs
 from shelfmart.jobs.star import last_batch_id
 from shelfmart.operators import history, identity, versions
+from shelfmart.plans import DATA_SOURCE
 from shelfmart.sources.inputs import read_input
 from shelfmart.warehouse import Warehouse
 
-DATA_SOURCE = "hieusach.example"
-
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "staging_books")

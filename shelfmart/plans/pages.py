@@ -12,7 +12,7 @@ from shelfmart.jobs import chain
 from shelfmart.jobs import crawl as crawl_jobs
 from shelfmart.jobs.exports import Bundle
 from shelfmart.operators import crawl, crawl_log
-from shelfmart.operators.imputation import collect_pools
+from shelfmart.operators.imputation import Pools
 from shelfmart.plans import AS_OF, SEED
 from shelfmart.schemas import LISTING, REVENUE
 from shelfmart.sources.inputs import read_for_parsing, read_input
@@ -58,7 +58,7 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, still unparsed fields of every product page."""
-    return _raw(spark, data_dir, *raw_fields.LISTING_PARTS).selectExpr(
+    return _raw(spark, data_dir, *raw_fields.LISTING_PARTS, "candidates").selectExpr(
         "fetch_id",
         "title",
         "breadcrumbs",
@@ -120,10 +120,7 @@ def pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product page as a stored listing, or with the reason for which it was quarantined."""
     warehouse = Warehouse.in_scratch(spark)
     crawl_jobs.extract_listings(_product_pages(spark, data_dir), warehouse)
-    accepted = warehouse.table(crawl_jobs.EXTRACTED_LISTINGS).read()
-    rejected = warehouse.table(crawl_jobs.EXTRACTION_QUARANTINE).read()
-    pages = accepted.unionByName(rejected, allowMissingColumns=True)
-    return pages.select("fetch_id", "status", *LISTING)
+    return crawl_jobs.extracted_pages(warehouse).read().select("fetch_id", "status", *LISTING)
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +140,7 @@ def crawl_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_crawl_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that the older crawl job inserts into the catalog, before they are repaired."""
     warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)
-    pools = collect_pools(read_input(spark, data_dir, "fill_pools"))
+    pools = Pools.of(read_input(spark, data_dir, "fill_pools"))
     crawl_jobs.legacy_crawl_to_catalog(
         _list_pages(spark, data_dir), _product_pages(spark, data_dir), warehouse, pools, SEED, AS_OF
     )

@@ -22,7 +22,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, listings = Warehouse.in_scratch(spark), read_input(spark, data_dir, "staging_books")
     rules = staging_rules(read_input(spark, data_dir, "catalog_books"))
     quality_jobs.log_rule_checks(listings, warehouse, AS_OF, rules)
-    return warehouse.table(quality_jobs.RULES_LOG).read().drop("table_name", "check_time")
+    counts = ["records_checked", "records_passed", "records_failed", "failure_rate"]
+    logged = quality_jobs.rules_log(warehouse).read()
+    return logged.select("rule_name", "severity", *counts, "sample_failed_records")
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.functions.listings import feeds_mart
 from shelfmart.functions.numbers import total, total_money
-from shelfmart.functions.times import MONTH, month_columns
+from shelfmart.functions.times import MONTH
 from shelfmart.jobs import exports
 from shelfmart.jobs import marts as mart_jobs
 from shelfmart.jobs.star import last_batch_id, load_star
@@ -65,10 +64,11 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     in_batch = F.col("batch_id") == batch_id
     earlier_mart = marts.sales_mart_from_listings(listings.where(~in_batch))
     earlier = warehouse.sales_mart.replace(earlier_mart)
+    earlier_folders = warehouse.sales_mart.partitions()
     mart_jobs.apply_batch_to_mart(listings, warehouse, batch_id)
 
-    batch_sales = listings.where(in_batch & feeds_mart()).withColumns(month_columns())
-    touched = batch_sales.selectExpr(*MONTH, "true AS was_rebuilt").distinct()
+    written = warehouse.sales_mart.partitions().items() - earlier_folders.items()
+    was_rebuilt = F.concat_ws("/", *MONTH).isin(["/".join(month) for month, _ in written])
     before = earlier.groupBy(*MONTH).agg(total("total_sold").alias("sold_before"))
     figures = {
         "mart_rows": F.count("*"),
@@ -80,10 +80,9 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.sales_mart.read()
         .groupBy(*MONTH)
         .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .join(touched, list(MONTH), "left")
         .join(before, list(MONTH), "left")
-        .fillna({"was_rebuilt": False, "sold_before": 0})
-        .select(*MONTH, "was_rebuilt", "sold_before", *figures)
+        .fillna({"sold_before": 0})
+        .select(*MONTH, was_rebuilt.alias("was_rebuilt"), "sold_before", *figures)
     )
 
 
@@ -192,6 +191,16 @@ def top_authors_and_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All authors ranked by revenue, with their share of it and the share up to their rank."""
+    return reports.author_revenue_ranking(marts.author_totals(_listings(spark, data_dir)))
+
+
+def top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best-rated books over all months and categories."""
+    return reports.top_rated_books(sales_mart(spark, data_dir))
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's ratings in twenty equal bins."""
     return reports.rating_histogram(sales_mart(spark, data_dir))

@@ -52,15 +52,24 @@ SELECT 'top_10_monthly', collect_year, collect_month, count(*), sum(total_sold):
 FROM ranked WHERE place <= 10 GROUP BY ALL
 """
 
-MART_INCREMENTAL_REFRESH = f"""{WITH_MART}, arrivals AS (
-    SELECT collect_year, collect_month, bool_or(is_new) AS was_rebuilt,
-        sum(CASE WHEN is_new THEN 0 ELSE units END)::BIGINT AS sold_before
-    FROM (SELECT *, batch_id = (SELECT max(batch_id) FROM staging_books) AS is_new FROM sales)
-    GROUP BY ALL
+_EARLIER_BATCHES = "(FROM staging_books WHERE batch_id < (SELECT max(batch_id) FROM staging_books))"
+
+MART_INCREMENTAL_REFRESH = f"""{WITH_MART}, earlier AS (
+    {WITH_MART.replace("staging_books", _EARLIER_BATCHES)} FROM mart
+), changed AS (
+    SELECT DISTINCT collect_year, collect_month, true AS was_rebuilt
+    FROM (FROM mart EXCEPT FROM earlier)
+), sold AS (
+    SELECT collect_year, collect_month, sum(total_sold)::BIGINT AS sold_before
+    FROM earlier GROUP BY ALL
 )
-SELECT collect_year, collect_month, was_rebuilt, sold_before, count(*) AS mart_rows, {_SUMS},
+SELECT collect_year, collect_month, coalesce(was_rebuilt, false) AS was_rebuilt,
+    coalesce(sold_before, 0) AS sold_before, count(*) AS mart_rows, {_SUMS},
     sum(record_count)::BIGINT AS record_count
-FROM mart JOIN arrivals USING (collect_year, collect_month) GROUP BY ALL
+FROM mart
+LEFT JOIN changed USING (collect_year, collect_month)
+LEFT JOIN sold USING (collect_year, collect_month)
+GROUP BY ALL
 """
 
 MART_RECONCILIATION = f"""{WITH_LISTINGS}
@@ -291,3 +300,29 @@ FROM listings
 WHERE time_collect IS NOT NULL AND discount_price > 0 AND discount_price <= original_price
 GROUP BY ALL
 """
+
+AUTHOR_REVENUE_RANKING = f"""{WITH_MART}
+SELECT author_name, row_number() OVER ranks AS rank_no, total_sold, total_revenue,
+    total_revenue::DOUBLE / nullif(sum(total_revenue) OVER (), 0)::DOUBLE AS revenue_share,
+    (sum(total_revenue) OVER ranks)::DOUBLE / nullif(sum(total_revenue) OVER (), 0)::DOUBLE
+        AS cumulative_share
+FROM (SELECT author_name, {_SUMS} FROM mart GROUP BY ALL)
+WINDOW ranks AS (ORDER BY total_revenue DESC, author_name)
+"""
+
+TOP_RATED_BOOKS = f"""{WITH_LISTINGS}, rated AS (
+    SELECT product_first_seq, title, author_name, sum(units) AS sold,
+        ((sum(rating) * 2000000)::BIGINT + count(rating)) // (2 * count(rating)) AS millionths
+    FROM sales
+    GROUP BY collect_year, collect_month, first_category_2, product_first_seq, title, author_name
+), books AS (
+    SELECT product_first_seq, title, author_name,
+        (floor(avg(millionths) + 0.5)::BIGINT * 0.000001)::DECIMAL(7,6) AS book_rating,
+        count(*) AS rated_rows, sum(sold)::BIGINT AS total_sold
+    FROM rated WHERE millionths BETWEEN 1 AND 5000000 GROUP BY ALL
+)
+SELECT *, (row_number() OVER (
+    ORDER BY book_rating DESC, total_sold DESC, product_first_seq, author_name
+))::INT AS rank_no
+FROM books QUALIFY rank_no <= 50
+"""

@@ -1,13 +1,17 @@
 """Queries that load the star schema and build the dimensions around it."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.functions.times import MONTH
-from shelfmart.jobs.star import batch_ids_of, fill_calendar_columns, load_dimension, load_star
+from shelfmart.jobs import extended, imports
+from shelfmart.jobs.quality import rules_log
+from shelfmart.jobs.star import fill_calendar_columns, last_batch_id, load_dimension, load_star
 from shelfmart.operators import calendar, ordered, profiles, star
-from shelfmart.sources.inputs import read_input
+from shelfmart.operators.extended import flattened_facts
+from shelfmart.operators.reports import mart_totals
+from shelfmart.plans import AS_OF, DATA_SOURCE
+from shelfmart.sources.inputs import input_path, read_for_parsing, read_input
 from shelfmart.warehouse import Warehouse
 
 INCREMENTAL_LOADS = 3
@@ -49,14 +53,67 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and new members per batch, after three loads and a replay of the last batch."""
     warehouse, listings = Warehouse.in_scratch(spark), _listings(spark, data_dir)
-    batches = batch_ids_of(listings)
-    cuts = {len(batches) * load // INCREMENTAL_LOADS for load in range(INCREMENTAL_LOADS + 1)}
-    for start, end in pairwise(sorted(cuts)):
-        load_star(listings, warehouse, batches[start:end])
-    load_star(listings, warehouse, batches[-1:])
+    for batches in ordered.in_equal_runs(listings, "batch_id", INCREMENTAL_LOADS):
+        load_star(batches, warehouse)
+    load_star(listings, warehouse, [last_batch_id(listings)])
     return star.batch_summary(warehouse.star())
 
 
+def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and sales per month, after staging and then the CSV files in several deliveries."""
+    warehouse, lines = Warehouse.in_scratch(spark), read_for_parsing(spark, data_dir, "csv_lines")
+    warehouse.staging.start_from(input_path(data_dir, "staging_books"))
+    load_star(warehouse.staging.read(), warehouse)
+    was_imported = F.col("batch_id") > last_batch_id(warehouse.staging.read())
+
+    deliveries = ordered.in_equal_runs(lines, "file_id", INCREMENTAL_LOADS)
+    deliveries.insert(1, lines.limit(0))
+    for number, delivery in enumerate(deliveries, start=1):
+        imports.add_delivery(delivery, number, warehouse)
+    imports.csv_to_warehouse(deliveries[-1], len(deliveries), warehouse)
+
+    facts = (
+        warehouse.fact.read()
+        .groupBy(*MONTH)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(was_imported).alias("imported_rows"),
+            F.count_distinct("product_id").alias("products"),
+            F.count_distinct("author_id").alias("authors"),
+        )
+    )
+    sales = warehouse.sales_mart.read().groupBy(*MONTH).agg(*mart_totals()).drop("book_count")
+    return facts.join(sales, list(MONTH), "left").fillna(0, ["total_sold", "total_revenue"])
+
+
+def _extended_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, listings = Warehouse.in_scratch(spark), _listings(spark, data_dir)
+    holidays = read_input(spark, data_dir, "holidays")
+    extended.load_extended_warehouse(listings, holidays, warehouse, DATA_SOURCE)
+    return warehouse
+
+
+def extended_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored extended fact, joined to its six dimensions by their keys."""
+    return flattened_facts(extended.loaded_tables(_extended_warehouse(spark, data_dir)))
+
+
+def extended_warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule that is enforced when the extended warehouse is published, and what it did."""
+    warehouse = _extended_warehouse(spark, data_dir)
+    extended.publish_extended_warehouse(warehouse, AS_OF)
+    return rules_log(warehouse).read().select(
+        "table_name",
+        "rule_name",
+        "rule_description",
+        "severity",
+        "records_checked",
+        "records_failed",
+        "action_taken",
+        "records_published",
+    )
+
+
 def load_dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored author dimension with the staged authors merged in."""
     warehouse = Warehouse.in_scratch(spark).starting_from(data_dir)

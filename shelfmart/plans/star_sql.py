@@ -3,6 +3,7 @@
 In a star that starts empty, a member's id is the `ingest_seq` of its first row.
 """
 
+from shelfmart.plans.feeds_sql import CSV_STAGING_REFRESH
 from shelfmart.plans.shared_sql import WITH_LISTINGS, folded, slugified
 
 
@@ -197,3 +198,69 @@ SELECT person_name, count(*) AS listings, count(*) FILTER (len(team) > 1) AS sha
     len(list_distinct(flatten(list(team)))) - 1 AS coauthors
 FROM (SELECT *, unnest(team) AS person_name FROM teams) GROUP BY person_name
 """
+
+_STAGED_AND_IMPORTED = f"""(
+    SELECT row_number() OVER () AS ingest_seq, * FROM (
+        SELECT * EXCLUDE (ingest_seq) FROM staging_books UNION ALL BY NAME FROM ({CSV_STAGING_REFRESH})
+    )
+)"""
+
+CSV_TO_WAREHOUSE = f"""{WITH_LISTINGS.replace("staging_books", _STAGED_AND_IMPORTED)}, sold AS (
+    SELECT collect_year, collect_month, sum(units)::BIGINT AS sold, sum(revenue) AS earned
+    FROM sales GROUP BY ALL
+)
+SELECT collect_year, collect_month, count(*) AS fact_rows, count(line_id) AS imported_rows,
+    count(DISTINCT product_first_seq) AS products, count(DISTINCT author_name) AS authors,
+    coalesce(sold, 0) AS total_sold, coalesce(earned, 0) AS total_revenue
+FROM listings LEFT JOIN sold USING (collect_year, collect_month) GROUP BY ALL
+"""
+
+_MISSING_KEYS = {
+    "date_key": "time_collect IS NULL",
+    "product_key": "(time_collect IS NULL OR slug IS NULL)",
+    **{f"{role}_key": f"{role}_name IS NULL" for role in ("author", "publisher", "supplier")},
+    "category_key": "coalesce(trim(category_1, ' '), '') = ''",
+}
+
+
+def _fact_rule(name: str, description: str, severity: str, fails: str, action: str) -> str:
+    return f"""
+    SELECT 'fact_book_sales' AS table_name, '{name}' AS rule_name,
+        '{description}' AS rule_description, '{severity}' AS severity, count(*) AS records_checked,
+        count(*) FILTER ({fails}) AS records_failed, '{action}' AS action,
+        count(*) FILTER (NOT ({" OR ".join(_MISSING_KEYS.values())})) AS records_published
+    FROM listings
+    """
+
+
+_RULES = [
+    *[
+        _fact_rule(f"{key}_not_null", f"{key} must not be null.", "CRITICAL", fails, "quarantine")
+        for key, fails in _MISSING_KEYS.items()
+    ],
+    *[
+        _fact_rule(
+            f"{name}_in_range",
+            f"{column} must be null or lie between 0 and {most}.",
+            "WARNING",
+            f"{column} NOT BETWEEN 0 AND {most}",
+            "auto_fix",
+        )
+        for name, column, most in [("percent", "discount_percent", 100), ("rating", "rating", 5)]
+    ],
+    *[
+        f"""SELECT 'dim_{name}', 'slug_unique', 'No two rows may have the same slug.', 'INFO',
+            count(*), count(*) - count(DISTINCT slug), 'logged', count(*) FROM ({members})"""
+        for name, members in [
+            ("author", AUTHOR_PROFILE),
+            ("publisher", PUBLISHER_PROFILE),
+            ("supplier", SUPPLIER_PROFILE),
+            ("category", CATEGORY_HIERARCHY),
+        ]
+    ],
+]
+
+EXTENDED_WAREHOUSE_AUDIT = f"""{WITH_LISTINGS}
+SELECT * EXCLUDE (action), if(records_failed > 0, action, 'none') AS action_taken
+FROM ({" UNION ALL ".join(_RULES)})
+"""

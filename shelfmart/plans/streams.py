@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmart.jobs.audits import require_count
 from shelfmart.schemas import LISTING
 from shelfmart.sources.inputs import read_input, spread, stream_input
 from shelfmart.streaming import landing, link_fetches, price_drops, totals
-from shelfmart.streaming.batches import Progress
+from shelfmart.streaming.batches import Progress, await_end
+from shelfmart.streaming.replay import replay_in_order
 from shelfmart.warehouse import Warehouse
 
 
@@ -18,7 +20,7 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that the stream of listings adds to the catalog."""
     warehouse, progress = _new_target(spark)
     warehouse.starting_from(data_dir)
-    listings = stream_input(spark, data_dir, "staging_books")
+    [listings] = replay_in_order(spark, data_dir, ["staging_books"], "ingest_seq")
     landing.stream_new_listings(listings, warehouse, progress).awaitTermination()
     added = warehouse.catalog.read().where("ingest_seq IS NOT NULL")
     return added.select("ingest_seq", "id_book", *LISTING)
@@ -51,7 +53,7 @@ def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for books that arrived at least a fifth cheaper than before."""
     warehouse, progress = _new_target(spark)
-    listings = stream_input(spark, data_dir, "staging_books")
+    [listings] = replay_in_order(spark, data_dir, ["staging_books"], "ingest_seq")
     price_drops.stream_price_drops(listings, warehouse, progress).awaitTermination()
     return price_drops.price_alerts(warehouse).read()
 
@@ -60,9 +62,9 @@ def stream_link_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the fetches that followed it within an hour, or as missed."""
     warehouse, progress = _new_target(spark)
     all_lists = read_input(spark, data_dir, "list_pages")
-    lists = spread(stream_input(spark, data_dir, "list_pages"), all_lists)
-    fetches = stream_input(spark, data_dir, "product_pages")
-    link_fetches.stream_link_fetches(lists, fetches, warehouse, progress).awaitTermination()
+    lists, fetches = replay_in_order(spark, data_dir, ["list_pages", "product_pages"], "fetched_at")
+    query = link_fetches.stream_link_fetches(spread(lists, all_lists), fetches, warehouse, progress)
+    require_count(await_end(query), 0, "rows behind the watermark")
     link_fetches.close_open_links(all_lists, warehouse)
     outcomes = link_fetches.link_fetches(warehouse).read()
     return outcomes.select("list_id", "link_no", "fetch_id", "run_id", "url", "lag_seconds")

@@ -93,6 +93,10 @@ INPUT_TABLES: Mapping[str, Columns] = {
         "outcome": "string",
         "error_message": "string",
     },
+    "backlist_books": {
+        "backlist_id": "bigint",
+        **{name: LISTING[name] for name in "title author publisher publish_year page_count".split()},
+    },
     "holidays": {"holiday_date": "date", "holiday_name": "string"},
     "fill_pools": {"field_name": "string", "fill_value": "string"},
     "saved_searches": {

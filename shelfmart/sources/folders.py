@@ -37,14 +37,23 @@ class Folder:
         """Create a folder with its parents, unless it exists."""
         self._files.mkdirs(self._resolve(name))
 
-    def make_marker(self, name: str) -> None:
-        """Create an empty file; an existing one is an error."""
-        self.write_text(name, "")
+    def has(self, name: str) -> bool:
+        """Whether the file or folder exists."""
+        return self._files.exists(self._resolve(name))
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file; an existing one is an error."""
-        with closing(self._files.create(self._resolve(name), False)) as file:
+    def make_marker(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all. An existing one is an error."""
+        draft = self._resolve(f"{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as file:
             file.write(text.encode())
+        if self.has(name) or not self._files.rename(draft, self._resolve(name)):
+            raise FileExistsError(f"Another job has written {self.path}/{name} meanwhile.")
+
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        """Give a file this time of modification. A store that can't do so is an error."""
+        self._files.setTimes(self._resolve(name), milliseconds, -1)
+        if self._files.getFileStatus(self._resolve(name)).getModificationTime() != milliseconds:
+            raise OSError(f"The store of {self.path} doesn't let the times of files be set.")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

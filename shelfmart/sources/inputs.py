@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shelfmart.schemas import INPUT_TABLES, ddl
 from shelfmart.sources.folders import Folder
 
+BATCH_BYTES_SETTING = "spark.shelfmart.stream.batchBytes"
+
 
 def input_path(folder: str, name: str) -> str:
     """Where an input table lies."""
@@ -50,12 +52,24 @@ def file_id() -> Column:
     """)
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files in one micro-batch: 64 MB for each core, unless a size is set."""
+    default = 64 * 2**20 * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
 def stream_input(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
+    """An input table as a stream of its files, oldest first, in micro-batches of bounded size."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes or micro_batch_bytes(spark))
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

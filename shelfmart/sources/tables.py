@@ -1,19 +1,24 @@
 """Stored tables, changed by write, audit, publish.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a failed job loses both.
-Here each write goes to a numbered folder of its own and counts only once it holds a marker:
+Here each write goes to a new folder, and counts only once the next numbered marker names it:
 
-    staging/write=00000001-full/_PUBLISHED
-    staging/write=00000002-more/              (stopped halfway, never read)
-    staging/write=00000003-more/_PUBLISHED
+    staging/write=00000001-5be1c0de/
+    staging/write=00000002-0ddba115/          (stopped halfway, never read)
+    staging/write=00000002-f005ba11/
+    staging/_published/00000001
+    staging/_published/00000002               (names the first and the third folder)
 
-Nothing is overwritten or deleted, so a job may also replace a table that it is reading.
-A table has one writer at a time.
+The last marker is found by bisection, so nothing lists the table's history. Nothing is overwritten
+or deleted, so a job may also replace a table that it is reading. A table has one writer at a time.
 """
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from itertools import groupby
 
@@ -26,13 +31,26 @@ from shelfmart.sources.formats import PARQUET, FileFormat
 # Inspects the written rows before they are published, and raises to refuse them.
 Audit = Callable[[DataFrame], None]
 
-_MARKER = "_PUBLISHED"
-# A write of this kind holds no rows, only a file that says where they lie.
-_LINK_KIND, _LINK_FILE = "link-full", "_LOCATION"
+# Named numbers that are published along with a write, and that no later write lowers.
+Marks = Mapping[str, int]
 
 _log = logging.getLogger(__name__)
 
 
+def _marker(number: int) -> str:
+    return f"_published/{number:08d}"
+
+
+@dataclass(frozen=True)
+class _Version:
+    """What a marker says: the files that the table starts from, if any, and the writes since."""
+
+    number: int = 0
+    link: str | None = None
+    writes: Sequence[str] = ()
+    marks: Marks = field(default_factory=dict)
+
+
 @dataclass
 class Table:
     """A dataset whose writes become visible all at once or not at all.
@@ -51,42 +69,55 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was published."""
-        return bool(self._published())
+        return self._folder.has(_marker(1))
 
     def read(self) -> DataFrame:
         """The current rows. A table with declared columns is empty before its first write."""
         return self._load(self.locations(), self.columns)
 
     def read_newest(self) -> DataFrame:
-        """The rows of the last write that has any. Numbers that rise with each write peak here."""
-        locations = self.locations()
-        while len(locations) > 1 and self._load(locations[-1:], self.columns).isEmpty():
-            locations.pop()
-        return self._load(locations[-1:], self.columns)
+        """The rows among which numbers that rise with each write have their peak.
+
+        They are those of the last write that has any, and of linked files, which may have grown.
+        """
+        current = self._current()
+        writes = (self._location(write) for write in reversed(current.writes))
+        newest = next((path for path in writes if not self._load([path], self.columns).isEmpty()), None)
+        return self._load([path for path in (current.link, newest) if path], self.columns)
+
+    def marks(self) -> Marks:
+        """The highest value that any write has given to each mark."""
+        return self._current().marks
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, oldest first."""
-        if not self.partition_by:
-            return [self._location(write) for write in self._current()]
-        newest = {
-            partition.removeprefix(write): partition
-            for write in self._current()
-            for partition in self._folder.glob(write + "/*=*" * len(self.partition_by))
+        if self.partition_by:
+            return sorted(self.partitions().values())
+        current = self._current()
+        return [path for path in (current.link, *map(self._location, current.writes)) if path]
+
+    def partitions(self) -> dict[tuple[str, ...], str]:
+        """The values of each partition, as text, with the folder that holds its current rows."""
+        return {
+            tuple(level.partition("=")[2] for level in name.split("/")[1:]): self._location(name)
+            for write in self._current().writes
+            for name in self._folder.glob(write + "/*=*" * len(self.partition_by))
         }
-        return [f"{self._folder.path}/{name}" for name in sorted(newest.values())]
 
     def superseded(self) -> list[str]:
         """The folders before the last full write, for a retention job to remove.
 
-        It should leave them for as long as a running job may read them or a stream replay a batch.
+        It should leave them for as long as a running job may read them.
         """
-        oldest = min(self._current(), default="")
-        writes = self._folder.glob("write=*")
-        return [f"{self._folder.path}/{write}" for write in writes if write < oldest]
+        oldest = min(self._current().writes, default="")
+        return [self._location(write) for write in self._folder.glob("write=*") if write < oldest]
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, **marks: int) -> DataFrame:
         """Make the rows the table's whole content."""
-        return self._write(rows, "full", audit)
+        current = self._current()
+        write, written = self._write(current, rows, audit)
+        self._publish(current, None, [write], marks)
+        return written
 
     def start_from(self, path: str) -> None:
         """Unless the table exists, start it as the files at `path`, without copying them.
@@ -95,25 +126,30 @@ class Table:
         """
         self._require_no_partitions()
         if not self.exists():
-            write = self._next_write(_LINK_KIND)
-            self._folder.write_text(f"{write}/{_LINK_FILE}", Folder(self.spark, path).uri())
-            self._publish(write)
+            self._publish(_Version(), Folder(self.spark, path).uri(), [], {})
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Add the rows to a table without partitions."""
         self._require_no_partitions()
-        return self._write(rows, "more", audit)
+        return self._add(rows, audit)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Add the rows unless a write with this label was published, as after a replay."""
-        if not self._folder.glob(f"write=*-more-{label}/{_MARKER}"):
-            self._write(rows, f"more-{label}", None)
+        """Add the rows, unless the batch labelled `<stream>-<rising number>` is being replayed."""
+        self._require_no_partitions()
+        stream, number = label.rsplit("-", 1)
+        if int(number) > self.marks().get(stream, -1):
+            self._add(rows, None, marks={stream: int(number)})
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Sequence[int]], audit: Audit | None = None
     ) -> DataFrame:
         """Make the rows the content of these partitions, and leave the others as stored."""
-        return self._write(rows, "more", audit, partitions)
+        return self._add(rows, audit, partitions)
+
+    def mark(self, **marks: int) -> None:
+        """Raise marks without changing any row."""
+        current = self._current()
+        self._publish(current, current.link, current.writes, marks)
 
     def compact(self) -> None:
         """Rewrite the rows of many small writes as one write of well-sized files."""
@@ -128,35 +164,47 @@ class Table:
         if self.partition_by:
             raise ValueError(f"{self.path} is partitioned: replace partitions instead.")
 
-    def _location(self, write: str) -> str:
-        if write.endswith(_LINK_KIND):
-            return self._folder.read_text(f"{write}/{_LINK_FILE}")
-        return f"{self._folder.path}/{write}"
+    def _location(self, name: str) -> str:
+        return f"{self._folder.path}/{name}"
 
-    def _next_write(self, kind: str) -> str:
-        taken = [name.removeprefix("write=").split("-")[0] for name in self._folder.glob("write=*")]
-        return f"write={max(map(int, taken), default=0) + 1:08d}-{kind}"
+    def _current(self) -> _Version:
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_marker(number))
 
-    def _publish(self, write: str) -> None:
-        self._folder.make_marker(f"{write}/{_MARKER}")
-        _log.info("Published %s/%s", self.path, write)
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+        return _Version(last, **json.loads(self._folder.read_text(_marker(last)))) if last else _Version()
 
-    def _published(self) -> list[str]:
-        return [name.split("/")[0] for name in self._folder.glob(f"write=*/{_MARKER}")]
+    def _publish(
+        self, after: _Version, link: str | None, writes: Sequence[str], marks: Marks
+    ) -> None:
+        raised = {name: max(value, after.marks.get(name, value)) for name, value in marks.items()}
+        content = {"link": link, "writes": writes, "marks": {**after.marks, **raised}}
+        self._folder.make_marker(_marker(after.number + 1), json.dumps(content))
+        _log.info("Published version %d of %s", after.number + 1, self.path)
 
-    def _current(self) -> list[str]:
-        published = self._published()
-        last_full = max((write for write in published if write.endswith("-full")), default="")
-        return [write for write in published if write >= last_full]
+    def _add(
+        self,
+        rows: DataFrame,
+        audit: Audit | None,
+        partitions: Iterable[Sequence[int]] = (),
+        marks: Marks | None = None,
+    ) -> DataFrame:
+        current = self._current()
+        write, written = self._write(current, rows, audit, partitions)
+        self._publish(current, current.link, [*current.writes, write], marks or {})
+        return written
 
     def _write(
         self,
+        after: _Version,
         rows: DataFrame,
-        kind: str,
         audit: Audit | None,
         partitions: Iterable[Sequence[int]] = (),
-    ) -> DataFrame:
-        write = self._next_write(kind)
+    ) -> tuple[str, DataFrame]:
+        write = f"write={after.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         location = self._location(write)
 
         columns = self.columns or dict(rows.dtypes)
@@ -172,8 +220,7 @@ class Table:
         written = self._load([location], columns)
         if audit:
             audit(written)
-        self._publish(write)
-        return written
+        return write, written
 
     def _load(self, locations: list[str], columns: Columns | None) -> DataFrame:
         if not locations:

@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches are written to stored tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -72,6 +75,19 @@ def start_stream(
         )
 
 
+def await_end(query: StreamingQuery) -> int:
+    """Wait for the stream to end. Rows dropped behind a watermark are logged, and their sum given."""
+    late_rows, last_batch, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(5)
+        for batch in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > last_batch:
+                _log.warning("Batch %d dropped %d rows that came too late.", batch.batchId, dropped)
+                late_rows, last_batch = late_rows + dropped, batch.batchId
+    return late_rows
+
+
 def keep_totals(
     totals: DataFrame, table: Table, key: Sequence[str], progress: Progress
 ) -> StreamingQuery:

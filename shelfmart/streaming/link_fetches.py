@@ -15,6 +15,8 @@ from shelfmart.streaming.batches import Progress, start_stream
 from shelfmart.warehouse import Warehouse
 
 WAIT_SECONDS = 3600
+DISORDER = "1 minute"
+SALTS = 4
 
 _LINK = {
     "list_id": "bigint",
@@ -51,14 +53,16 @@ def stream_link_fetches(
     warehouse: Warehouse,
     progress: Progress,
     layout: ListLayout = LIST_LAYOUT,
-    disorder: str = "1 minute",
-    salts: int = 4,
+    disorder: str = DISORDER,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Write matches as they happen, and missed links once both streams have passed their hour.
 
     Each stream must arrive in order of `fetched_at`, give or take `disorder`; the state then holds
     about an hour of rows. To split a url that is fetched all the time, a fetch goes to one lane,
     chosen by its hour and a salt, and a link waits in every lane that its fetches can take.
+    The number of `salts` must stay the same across restarts. Later rows can't be matched; they are
+    reported by `await_end`, a link once for each of its lanes.
 
     After a restart the watermark moves only once both streams have delivered again, so an idle
     stream delays missed links. It never loses them.

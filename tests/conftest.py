@@ -35,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in `sf0.001`, `sf0.01` and `sf0.1`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -74,10 +76,10 @@ def stop_before(monkeypatch) -> Callable[[str], AbstractContextManager]:
 
     @contextmanager
     def stopping(table: str) -> Iterator[None]:
-        def publish_or_stop(folder: Folder, name: str) -> None:
+        def publish_or_stop(folder: Folder, name: str, text: str) -> None:
             if folder.path.endswith(f"/{table}"):
                 raise OSError("stopped by the test")
-            publish(folder, name)
+            publish(folder, name, text)
 
         with monkeypatch.context() as patch:
             patch.setattr(Folder, "make_marker", publish_or_stop)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from html.parser import HTMLParser
+from operator import itemgetter
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, SubElement
 
@@ -247,7 +248,7 @@ class Crawl:
         for fetch in self.fetches:
             fetch["page"] = Page(fetch["html"])
 
-        self.lists = sorted(list_pages, key=lambda page: (page["run_id"], page["page_no"]))
+        self.lists = sorted(list_pages, key=itemgetter("run_id", "page_no", "list_id"))
         for page in self.lists:
             items = select(tree(page["html"]), ".item-inner")
             hrefs = [a.get("href", "").strip() for item in items for a in select(item, "a")[:1]]

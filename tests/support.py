@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmart.operators.imputation import Pools
 from shelfmart.schemas import CATALOG, INPUT_TABLES, STAGING, Columns
 
 NOW = datetime(2026, 1, 1)
@@ -90,6 +91,25 @@ def catalog(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return frame(spark, CATALOG, catalog_rows(*changes))
 
 
+def csv_line(**changes) -> str:
+    return ",".join(map(str, (BOOK | changes).values()))
+
+
+def csv_files(spark, *files: list[str]):
+    rows = [
+        {"line_id": 100 * file_id + n, "file_id": file_id, "line_no": n, "line_text": text}
+        for file_id, lines in enumerate(files, 1)
+        for n, text in enumerate(lines, 1)
+    ]
+    return frame(spark, "csv_lines", rows)
+
+
+def pools(spark: SparkSession, **texts: Iterable[str]) -> Pools:
+    """Stand-in texts for the named fields."""
+    rows = [{"field_name": name, "fill_value": text} for name in texts for text in texts[name]]
+    return Pools.of(frame(spark, "fill_pools", rows))
+
+
 def write_inputs(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all input tables to the folder; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -32,7 +32,7 @@ def run(folder, warehouse, capsys):
     return run_job
 
 
-def test_from_staging_to_dashboards(run):
+def test_from_staging_to_dashboards(run, warehouse):
     first = run("warehouse-load", "--batches", "1", "2")["fact_rows"]
     marts = run("refresh-marts")
     assert first > 0 and first + marts["fact_rows"] == 1400
@@ -43,8 +43,12 @@ def test_from_staging_to_dashboards(run):
     assert bundle["location"].endswith("20260203_040506") and bundle["top_books"] == 50
     assert "versions" in run("product-scd2-merge", "--batch", "27")
     assert run("product-scd2-merge", "--batch", "27") == {"changed_versions": 0}
-    extended = run("refresh-extended-model", "--source", "shop.example")
-    assert (extended["calendar"], extended["fact_rows"]) == (365 + 366 + 365, 1400)
+    extended = run("extended-warehouse-load", "--source", "shop.example")
+    assert (extended["dim_date"], extended["fact_book_sales"]) == (365 + 366 + 365, 1400)
+    imported = run("csv-to-warehouse", "--delivery", "1")
+    assert imported["fact_rows"] == imported["staged_rows"] > 0
+    main(["extended-warehouse-audit", "--output", warehouse.root])
+    assert 0 < warehouse.table("published/fact_book_sales").read().count() < 1400
 
 
 def test_batches_that_reach_the_input_later_are_loaded_too(spark, warehouse, tmp_path):
@@ -98,7 +102,7 @@ def test_from_feeds_and_pages_to_staging(run, warehouse, capsys):
     assert run("pages-to-listings")["listings"] > 0 and run("crawl-run-metrics") == {"runs": 4}
 
     main(["compact", "--output", warehouse.root])
-    assert len(json.loads(capsys.readouterr().out)["superseded"]) == 6
+    assert len(json.loads(capsys.readouterr().out)["superseded"]) == 5
     loaded = run("pages-to-reports")["star"]["fact_rows"]
     assert loaded == refreshed["staged_rows"] + appended + crawled
     assert len(set(values(warehouse.fact.read(), "fact_id"))) == loaded

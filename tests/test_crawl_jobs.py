@@ -1,9 +1,14 @@
 """The crawl jobs and the whole chain can be stopped and run again. The pages are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfmart.extraction.fields import page_statuses
+from shelfmart.extraction.links import read_list_pages
 from shelfmart.jobs import chain, crawl, exports
-from tests.support import NOW, catalog, frame, values
+from shelfmart.operators.crawl import follow_links, page_yield
+from shelfmart.sources.scratch import materialize
+from tests.support import NOW, catalog, frame, pools, values
 
 PRODUCT = """
     <h1>Book {}</h1><b>50.000 đ</b><div class="product-view-qty-num">Đã bán 3</div>
@@ -50,11 +55,28 @@ def test_a_stopped_crawl_stages_every_link_once(spark, warehouse, stop_before):
     assert rejected == [(1, 1, "page_missing"), (1, 4, "no_title"), (2, 1, "no_title")]
 
 
+def test_a_finished_run_is_parsed_again_only_if_it_gains_pages(spark, warehouse):
+    crawl.crawl_to_staging(*stored_pages(spark, {1: ["a"], 2: ["b"]}), warehouse)
+    fails_if_read = F.expr("IF(run_id = 2, raise_error('parsed again'), html)")
+    for staged_rows in (2, 0):
+        pages = stored_pages(spark, {1: ["a", "c"], 2: ["b"], 3: ["d"]})
+        guarded = [materialize(rows).withColumn("html", fails_if_read) for rows in pages]
+        assert crawl.crawl_to_staging(*guarded, warehouse)["staged_rows"] == staged_rows
+    assert values(warehouse.table(crawl.RUNS_REPORT).read()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_pages_with_the_same_number_are_walked_by_their_id(spark):
+    lists, products = stored_pages(spark, {1: ["ab", "c", "x", "d"]})
+    followed = follow_links(read_list_pages(lists.withColumn("page_no", F.lit(1))), page_statuses(products))
+    walked = values(page_yield(followed), "list_id", "running_total", "is_stop_page")
+    assert walked == [(11, 2, False), (12, 3, False), (13, 3, True)]
+
+
 @pytest.mark.parametrize("stopped_at", ["catalog_books", "exports/catalog_csv"])
 def test_a_stopped_legacy_crawl_inserts_every_url_once(spark, warehouse, stop_before, stopped_at):
     warehouse.catalog.replace(catalog(spark, {"url": "https://s.example/k", "title": "Known"}))
     pages = stored_pages(spark, {1: ["ak", "a", "b"], 2: ["ca"], 3: ["k", "d"]})
-    arguments = (*pages, warehouse, {"supplier": ["Kho"]}, 1, NOW)
+    arguments = (*pages, warehouse, pools(spark, supplier=["Kho"]), 1, NOW)
     with stop_before(stopped_at):
         crawl.legacy_crawl_to_catalog(*arguments)
     assert crawl.legacy_crawl_to_catalog(*arguments)["exported_rows"] == 3

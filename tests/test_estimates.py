@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -136,13 +137,23 @@ def test_price_tiers_are_the_best_of_all_splits(spark):
     assert squared_error(found) == pytest.approx(least)
 
 
-def test_price_tiers_stay_near_the_best_when_prices_are_binned(spark, monkeypatch):
-    draw = random.Random(4)
-    prices = [round(draw.lognormvariate(11, 0.05)) for _ in range(900)] + [10**12]
+@pytest.mark.parametrize(
+    "prices",
+    [
+        pytest.param([1000] + [50_000_000 + Decimal(n) / 100 for n in range(2100)], id="cents apart"),
+        pytest.param(
+            [*np.random.default_rng(4).lognormal(11, 0.5, 2500).astype(int).tolist(), 10**12],
+            id="an outlier",
+        ),
+    ],
+)
+def test_many_prices_get_five_tiers_near_the_best(spark, prices):
+    logs = np.sort(np.log(np.array(prices, float)))
+    _, least = price_tiers.best_split(np.ones(len(logs)), logs, 5)
     books = catalog(spark, *[{"discount_price": price} for price in prices])
-    least = squared_error(records(price_tiers.learn_price_tiers(books)))
-    monkeypatch.setattr(price_tiers, "MAX_BINS", 128)
-    assert squared_error(records(price_tiers.learn_price_tiers(books))) <= 1.15 * least
+    found = records(price_tiers.learn_price_tiers(books))
+    assert {row["tier_no"] for row in found} == {1, 2, 3, 4, 5}
+    assert squared_error(found) <= 1.05 * least
 
 
 @pytest.mark.parametrize("prices, tiers", [([], []), ([5000] * 2, [1, 1]), ([9000, 2000], [2, 1])])
@@ -179,7 +190,13 @@ def test_bestsellers_outscore_other_held_out_books(spark, data_root):
     wins = (np.sign(np.subtract.outer(scores[True], scores[False])).mean() + 1) / 2
     assert wins >= 0.75
     reported = MODELS["bestsellers"][1](predictions).first().area_under_roc
-    assert reported == pytest.approx(wins, abs=0.002)
+    assert reported == pytest.approx(wins)
+
+
+def test_tiny_scores_are_ranked_exactly(spark):
+    scores = [(True, 3e-9), (True, 2e-9), (False, 2e-9), (False, 1e-9)]
+    tested = spark.createDataFrame(scores, "is_bestseller boolean, score double")
+    assert values(MODELS["bestsellers"][1](tested.withColumn("row_use", F.lit("test")))) == [(4, 0.875)]
 
 
 LABELS = {

@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmart.extraction import fields
+from shelfmart.extraction import fields, markup
 from shelfmart.extraction.layouts import PRODUCT_LAYOUT, SHOP_LAYOUT, ListLayout
 from shelfmart.extraction.links import extract_product_links
 from shelfmart.extraction.markup import ElementFinder, Selector
-from shelfmart.extraction.raw_fields import extract_product_fields
+from shelfmart.extraction.raw_fields import LISTING_PARTS, PAGE_PARTS, extract_product_fields
 from tests.support import frame, values
 
 PAGE_URL = "https://shop.example/b/c/d.html?p=1#top"
@@ -82,6 +82,19 @@ def test_a_long_page_is_read_to_its_end():
     assert texts(html, "div h1") == ["last"]
 
 
+def test_unclosed_divs_cost_text_in_proportion_to_the_page(spark, monkeypatch):
+    div = "<div class='product-view-sa-supplier product-view-qty-num' data-price=1>"
+    html = "<h1>Gió</h1>" + f"{div}52.500 đ <span>4/5</span>" * 4000
+    listing = fields.pages_to_listings(pages(spark, [html]))
+    assert values(listing, "status", "discount_price", "rating") == [("accepted", 5_250_045, 4)]
+
+    built, text = [], markup._Page.text
+    monkeypatch.setattr(markup._Page, "text", lambda *at: built.append(text(*at)) or built[-1])
+    parts = [PAGE_PARTS[name](PRODUCT_LAYOUT) for name in LISTING_PARTS]
+    ElementFinder([selector for part in parts for selector in part.selectors.values()]).find(html)
+    assert sum(map(len, built)) < len(html)
+
+
 @pytest.mark.parametrize("css", ["", "a > b", "a:hover", "a, b"])
 def test_unsupported_selectors_are_refused(css):
     with pytest.raises(ValueError, match="Unsupported"):

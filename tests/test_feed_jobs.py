@@ -13,6 +13,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmart.jobs import catalog as catalog_jobs
 from shelfmart.jobs import feeds
@@ -22,20 +23,17 @@ from shelfmart.schemas import CATALOG, LISTING
 from shelfmart.sources.csv_feed import HEADER, read_csv_lines, read_listings_csv
 from shelfmart.sources.database import Database
 from shelfmart.sources.json_feed import parse_json_files, read_listings_json
-from tests.support import BOOK, NOW, assert_same_rows, catalog, frame, staged, values
-
-
-def csv_line(**changes) -> str:
-    return ",".join(map(str, (BOOK | changes).values()))
-
-
-def csv_files(spark, *files: list[str]):
-    rows = [
-        {"line_id": 100 * file_id + n, "file_id": file_id, "line_no": n, "line_text": text}
-        for file_id, lines in enumerate(files, 1)
-        for n, text in enumerate(lines, 1)
-    ]
-    return frame(spark, "csv_lines", rows)
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    catalog,
+    csv_files,
+    csv_line,
+    frame,
+    pools,
+    staged,
+    values,
+)
 
 
 def json_files(spark, *files, first_id: int = 1):
@@ -87,7 +85,7 @@ def test_a_database_table_replaces_staging_in_the_order_of_its_ids(spark, wareho
 
 def test_a_cleaned_csv_can_be_imported(spark, warehouse):
     lines = csv_files(spark, [HEADER, csv_line(publisher="", weight="N/A", time_collect="")])
-    report = feeds.csv_clean_for_import(lines, warehouse, {"publisher": ["Một"]}, 1, NOW)
+    report = feeds.csv_clean_for_import(lines, warehouse, pools(spark, publisher=["Một"]), 1, NOW)
     cleaned = warehouse.table(feeds.CLEANING_REPORT).read()
     assert values(cleaned, "imputed_fields") == [["publisher", "weight", "time_collect"]]
     assert_same_rows(read_listings_csv(spark, report["location"]), cleaned.select(*LISTING))
@@ -158,6 +156,22 @@ def test_unreadable_json_files_are_quarantined(spark, warehouse):
     assert reasons == ["empty_file"] * 2 + ["not_an_array"] * 2 + ["invalid_json"] * 3
 
 
+def test_only_the_objects_of_exactly_one_array_are_records(spark):
+    forged = ['[{"url":"a"}],"x":1', '[{}],["end"]]', "[{}],[{}]", '[{}],["end', '[{"a":"\\q"}]']
+    strings = json.dumps(["{oops", '{"url":"b"}', [{"url": "c"}], {"url": "d"}])
+    parsed = parse_json_files(json_files(spark, *forged, strings, '["\\u007b}"]'))
+    assert values(parsed, "snapshot_id", "record_no", "reject_reason") == [
+        *[(n, None, "invalid_json") for n in range(1, 6)],
+        (6, 4, None),
+    ]
+
+
+def test_the_records_of_one_large_file_are_typed_by_several_tasks(spark, many_partitions):
+    parsed = parse_json_files(json_files(spark, with_urls(*map(str, range(500)))).coalesce(1))
+    typed = parsed.select("url", F.spark_partition_id().alias("task"))
+    assert len(set(values(typed, "url"))) == 500 and len(set(values(typed, "task"))) > 4
+
+
 @pytest.mark.parametrize(
     "unique_url, urls", [(True, ["b", None, None]), (False, ["a", "b", "b", None, None])]
 )
@@ -211,7 +225,7 @@ def test_upserting_twice_changes_no_stored_value(spark, warehouse, stop_before):
 
 def test_a_repaired_book_keeps_its_marks(spark, warehouse):
     warehouse.catalog.replace(catalog(spark, {"weight": 0}, {"rating_count": 0}))
-    repairs = [catalog_jobs.repair_catalog(warehouse, {}, seed) for seed in (1, 2)]
+    repairs = [catalog_jobs.repair_catalog(warehouse, pools(spark), seed) for seed in (1, 2)]
     assert repairs == [{"repaired_books": 1}, {"repaired_books": 0}]
     marks = values(warehouse.catalog.read(), "id_book", "imputed_fields")
     assert marks == [(1, ["weight"]), (2, [])]

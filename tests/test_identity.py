@@ -1,12 +1,13 @@
 """Groups of linked books, and editions of one work. The books are made up for the tests."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from shelfmart.functions.urls import has_slug, url_slug
 from shelfmart.operators import graph
-from shelfmart.operators.editions import match_book_editions
+from shelfmart.operators.editions import match_backlist_offers, match_book_editions
 from shelfmart.plans import catalog as catalog_queries
 from shelfmart.sources.inputs import read_input
 from tests.support import catalog, frame, input_rows, records, values
@@ -32,7 +33,7 @@ WORKS = [
         ("CHUYỆN MÙA GIÓ BÊN SÔNG VẮNG (In Lần 2) (In Lần 3)", "Ban Biên Tập", "reprint"),
         ('Chuyen mua gio ben song vang - "Bản Đẹp" 📚', "", "special"),
         ("Hộp Sách: Chuyện Mùa Gió Bên Sông Vắng + Bản Đồ + Sổ Tay", None, "boxed_set"),
-        ("Chuyện Mùa Gió Bên Sông Vắng - Lời Tựa Mới", " Bình , AN", "plain"),
+        ("Chuyện Mùa Gió Bên Sông Vắng - Lời Tựa Mới", " Bình , AN", "special"),
     ],
     [
         ("Chuyện Mùa Gió Bên Sông Vắng - Quyển 2", "An", "plain"),
@@ -47,6 +48,15 @@ WORKS = [
     [("Những Ngày Mưa Ở Phố Cũ", "Khoa", "plain"), ("Những ngày mưa ở phố cũ!", "", "plain")],
     [("Toán 1", "Nhiều Tác Giả", "plain")],
     [("TOÁN 1", "Nhiều Tác Giả", "plain")],
+    [("Harry Potter - Hòn Đá Phù Thủy", "Lan", "plain")],
+    [("Harry Potter - Phòng Chứa Bí Mật", "Lan", "plain")],
+    [("Thám Tử Nhí #1", "Minh", "plain"), ("Thám Tử Nhí (Vol. 1)", "Minh", "plain")],
+    [("Thám Tử Nhí (Vol. 2)", "Minh", "plain")],
+    [("Thám Tử Nhí - Tập II", "Oanh", "plain")],
+    [("Thám Tử Nhí - Tập III", "Oanh", "plain")],
+    [("Giáo Trình Kinh Tế Vi Mô", "Nam", "plain")],
+    [("Giáo Trình Kinh Tế Vi Mô", "Phúc", "plain")],
+    [("Giáo Trình Kinh Tế Vi Mô (Tái Bản)", "Quân", "reprint")],
     [(None, "An", "plain")],
     [("", "An", "plain")],
 ]
@@ -58,10 +68,74 @@ def test_editions_of_one_work_are_grouped_and_no_others(spark):
         work_id = len(books) + 1
         for title, author, kind in work:
             books.append({"title": title, "author": author, "url": f"/{len(books)}.html"})
-            expected.append((len(books), title, kind, work_id, work[0][0], len(work)))
+            expected.append((len(books), title, kind, work_id, work[0][0], len(work), [work_id]))
     assert values(match_book_editions(catalog(spark, *books))) == expected
 
 
+def test_a_boxed_set_names_all_its_works_and_merges_none(spark):
+    titles = ["Combo: Bản Đồ + Mùa Gió + Phố Cũ - Quyển 2 (Tái Bản 2020)", "Phố Cũ #2", "Mùa Gió"]
+    books = catalog(spark, *[{"title": title, "url": ""} for title in titles])
+    matched = values(match_book_editions(books), "id_book", "work_id", "named_works")
+    assert matched == [(1, 1, [1, 2]), (2, 2, [2]), (3, 1, [1])]
+
+
+def keyed_in(draw: random.Random, words: list[str]) -> str:
+    """The words as someone might type them."""
+    at = draw.randrange(len(words))
+    slips = [
+        [*words[:at], *words[at + 1 :]],
+        ["Sách", *words],
+        [*words[at:], "-", *words[:at]],
+        [*words[:at], words[at] + words[at][-1], *words[at + 1 :]],
+        [word.upper() for word in words],
+    ]
+    return " ".join(draw.choice([words] * 10 + slips))
+
+
+def test_precision_and_recall_on_titles_keyed_in_by_hand(spark):
+    draw, books, works = random.Random(7), [], []
+    syllables = [a + b for a in "b c đ g h kh l m ng ph s tr".split() for b in "à ân iêu ơm ục".split()]
+    notes = ["", "", " (Tái Bản 2021)", " (In Lần 3)", " - Bìa Cứng", " [Bìa Mềm]", ' - "Bản Đẹp"']
+    for series in range(150):
+        words, author = draw.sample(syllables, 6), f"Người {series % 60}"
+        # Different works that look alike: volumes, grades, a sequel and another author's namesake.
+        relatives = [
+            (words, [" - Quyển 1", ", tập 1", " (Vol. 1)"], author),
+            (words, [" - Tập 2", " #2"], author),
+            (words, [" - Lớp 2"], author),
+            (words + draw.sample(syllables, 4), [""], author),
+            (words, [""], f"Người Khác {series}"),
+        ]
+        for number, (own, volumes, name) in enumerate([(words, [""], author), *draw.sample(relatives, 2)]):
+            for _ in range(draw.randint(1, 4)):
+                title = keyed_in(draw, own) + draw.choice(volumes) + draw.choice(notes)
+                credit = draw.choice([name] * 6 + [name.upper(), f"Dịch Giả {len(books)}, {name}", ""])
+                publisher = f"NXB {draw.randrange(10)}"
+                books.append({"title": title, "author": credit, "publisher": publisher, "url": ""})
+                works.append((series, number))
+
+    def pairs(labels) -> int:
+        return sum(size * (size - 1) for size in Counter(labels).values())
+
+    matched = values(match_book_editions(catalog(spark, *books)), "id_book", "work_id")
+    found = [work_id for _, work_id in matched]
+    right = pairs(zip(works, found))
+    assert right / pairs(found) >= 0.92 and right / pairs(works) >= 0.85
+
+
+def test_offers_are_matched_with_catalog_works(spark):
+    offers = [("MÙA GIÓ [Bìa Mềm]", "An"), ("Mùa Gió - Tập 2", "An"), ("Mùa Gió", "Bình")]
+    rows = [{"backlist_id": n, "title": t, "author": a} for n, (t, a) in enumerate(offers)]
+    matched = match_backlist_offers(catalog(spark, {}), frame(spark, "backlist_books", rows))
+    assert values(matched, "backlist_id", "catalog_work_id") == [(0, 1), (1, None), (2, None)]
+
+
+def test_an_edition_note_alone_joins_no_other_author(spark):
+    title = "Chuyện Mùa Gió Bên Sông Vắng"
+    reprint = {"title": f"{title} (Tái Bản)", "author": "Chi", "publisher": "NXB Hai", "url": ""}
+    assert values(match_book_editions(catalog(spark, {"title": title}, reprint)), "work_id") == [1, 2]
+
+
 def test_a_renamed_book_is_known_by_its_page(spark):
     books = catalog(spark, {"title": "Cũ", "url": "/a.html?x"}, {"title": "Mới", "url": "/a.html"})
     assert values(match_book_editions(books), "work_id") == [1, 1]
@@ -73,7 +147,7 @@ def test_titles_of_one_page_are_matched_with_the_page_hidden(spark, data_root):
         listings.where((F.col("title") != "") & has_slug())
         .groupBy(url_slug().alias("page"), "title")
         .agg(F.min("ingest_seq").alias("id_book"), F.min_by("author", "ingest_seq").alias("author"))
-        .withColumn("url", F.lit(""))
+        .withColumns({"url": F.lit(""), "publisher": F.lit("")})
     )
     matched = match_book_editions(spellings).join(spellings, "id_book")
     per_page = matched.groupBy("page").agg(F.count("*"), F.count_distinct("work_id"))

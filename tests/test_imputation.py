@@ -7,13 +7,24 @@ import pytest
 
 from shelfmart.operators import imputation
 from shelfmart.plans import catalog as catalog_queries
-from shelfmart.plans import feeds, feeds_sql
+from shelfmart.plans import feeds, feeds_sql, pages
 from shelfmart.schemas import LISTING
-from tests.support import NOW, catalog, frame, input_rows, records, run_sql, staged, values
+from tests import awkward
+from tests.support import (
+    NOW,
+    catalog,
+    input_rows,
+    pools,
+    records,
+    run_sql,
+    staged,
+    values,
+    write_inputs,
+)
 
 POOLED = ("publisher", "supplier", "category_2", "category_3", "dimensions")
 COUNTER = {"sold_count", "sold_count_numeric"}
-POOLS = {"publisher": ["Một", "Hai", "Ba"]}
+PUBLISHERS = ["Một", "Hai", "Ba"]
 
 
 def choices(data_dir: str) -> dict:
@@ -81,9 +92,10 @@ def test_repair_incomplete(spark, data_dir):
 
 def test_picks_are_even_and_depend_only_on_the_seed(spark):
     listings = staged(spark, *[{"publisher": "", "publish_year": 0, "rating": 0}] * 3000)
+    three = pools(spark, publisher=PUBLISHERS)
 
     def picks(rows, seed):
-        filled = imputation.impute_listings(rows, "ingest_seq", POOLS, seed)
+        filled = imputation.impute_listings(rows, "ingest_seq", three, seed)
         return values(filled, "ingest_seq", "publisher", "publish_year", "rating")
 
     found = picks(listings, 1)
@@ -95,14 +107,26 @@ def test_picks_are_even_and_depend_only_on_the_seed(spark):
 
 def test_a_second_repair_changes_nothing(spark):
     books = catalog(spark, {"publisher": "", "weight": 0}, {"supplier": "", "sold_count": None})
-    once = imputation.repair_incomplete(books, POOLS, seed=1)
-    twice = imputation.repair_incomplete(once, POOLS, seed=2)
+    once = imputation.repair_incomplete(books, pools(spark, publisher=PUBLISHERS), seed=1)
+    twice = imputation.repair_incomplete(once, pools(spark, publisher=PUBLISHERS), seed=2)
     assert values(twice, *LISTING) == values(once, *LISTING)
     assert values(twice, "imputed_fields") == [[], []]
 
 
-def test_oversized_pools_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(imputation, "MAX_POOL_VALUES", 2)
-    rows = [{"field_name": "publisher", "fill_value": name} for name in POOLS["publisher"]]
-    with pytest.raises(ValueError, match="at most 2"):
-        imputation.collect_pools(frame(spark, "fill_pools", rows))
+@pytest.fixture(scope="module")
+def large_pool(tmp_path_factory) -> str:
+    rows = [{"field_name": "supplier", "fill_value": f"Kho {n}"} for n in range(20_000)]
+    return write_inputs(tmp_path_factory.mktemp("pool"), awkward.tables(seed=4) | {"fill_pools": rows})
+
+
+@pytest.mark.parametrize(
+    "query", [feeds.impute_listings, feeds.csv_clean_for_import, catalog_queries.repair_incomplete]
+)
+def test_picks_range_over_a_pool_of_any_size(spark, large_pool, query):
+    filled = query(spark, large_pool).where("array_contains(imputed_fields, 'supplier')")
+    numbers = [int(name.removeprefix("Kho ")) for name in values(filled, "supplier")]
+    assert min(numbers) < 10_000 < max(numbers) and len(set(numbers)) > 0.9 * len(numbers)
+
+
+def test_the_older_crawl_takes_a_pool_of_any_size(spark, large_pool):
+    assert pages.legacy_crawl_to_catalog(spark, large_pool).count() > 0

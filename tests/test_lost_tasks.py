@@ -10,7 +10,13 @@ from shelfmart.jobs import catalog, crawl, feeds, star
 from shelfmart.session import concurrently
 from shelfmart.warehouse import Warehouse
 from tests import awkward
-from tests.support import NOW, assert_same_rows, frame, records
+from tests.support import NOW, assert_same_rows, frame, pools, records
+
+
+def clean_csv(lines: DataFrame, warehouse: Warehouse) -> None:
+    texts = pools(warehouse.spark, publisher=["Một", "Hai"])
+    feeds.csv_clean_for_import(lines, warehouse, texts, seed=1, now=NOW)
+
 
 # Each job with its input tables, and how to read what it stored.
 JOBS = {
@@ -25,11 +31,7 @@ JOBS = {
         ["staging_books"],
         lambda done: done.catalog.read(),
     ),
-    "stand-ins": (
-        partial(feeds.csv_clean_for_import, pools={"publisher": ["Một", "Hai"]}, seed=1, now=NOW),
-        ["csv_lines"],
-        lambda done: done.table(feeds.CLEANING_REPORT).read(),
-    ),
+    "stand-ins": (clean_csv, ["csv_lines"], lambda done: done.table(feeds.CLEANING_REPORT).read()),
 }
 
 

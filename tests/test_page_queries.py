@@ -118,7 +118,7 @@ def test_page_yield(spark, data_dir, crawl):
             "running_total": totals[page["run_id"]],
             "is_stop_page": page["items"] > 0 and not accepted,
         }
-        expected.append(only(page, "run_id", "page_no") | counts)
+        expected.append(only(page, "list_id", "run_id", "page_no") | counts)
     assert_same_rows(pages.page_yield(spark, data_dir), expected)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from shelfmart.operators import search
 from shelfmart.operators.catalog_stats import catalog_totals
+from shelfmart.sources.scratch import materialize
 from tests.support import catalog, frame, values
 
 
@@ -38,12 +39,21 @@ def test_one_search(books, filters, like, folded):
 
 
 def test_searches_beyond_one_scan_are_all_answered(spark, books, monkeypatch):
-    monkeypatch.setattr(search, "SEARCHES_PER_SCAN", 2)
+    monkeypatch.setattr(search, "SEARCH_BYTES_PER_SCAN", 256)
     searches = frame(spark, "saved_searches", [{"search_id": n} for n in range(5)])
-    answers = search.answer_searches(books, searches, limit=1)
+    answers = search.answer_and_count(books, searches, limit=1)
     assert values(answers, "search_id", "id_book", "total_hits") == [(n, 1, 3) for n in range(5)]
 
 
+def test_a_thousand_searches_take_one_scan(spark, capsys):
+    books = materialize(catalog(spark, *[{"title": f"📚 số {n}."} for n in range(1, 1001)]))
+    rows = [{"search_id": n, "keyword": f"📚_số {n}."} for n in range(1, 1001)]
+    answers = search.answer_searches(books, frame(spark, "saved_searches", rows))
+    answers.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert values(answers, "search_id", "id_book") == [(n, n) for n in range(1, 1001)]
+
+
 @pytest.mark.parametrize("prices, mean", [([2, 3], 2), ([3, 4], 4), ([0], 0)])
 def test_the_mean_price_rounds_half_to_even(spark, prices, mean):
     books = catalog(spark, *[{"discount_price": price, "original_price": 0} for price in prices])

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from shelfmart.jobs import extended
 from shelfmart.jobs import history as history_jobs
 from shelfmart.jobs import marts as mart_jobs
 from shelfmart.jobs.audits import AuditError
@@ -168,6 +167,32 @@ def test_a_batch_rebuilds_only_the_months_that_it_touches(spark, warehouse):
     assert february[0] in warehouse.sales_mart.locations()
 
 
+@pytest.mark.parametrize(
+    "late, months",
+    [
+        ({"title": "New"}, ["2025-03"]),
+        ({"title": "January"}, ["2025-01", "2025-03"]),
+        ({"title": "New", "category_2": "", "sold_count_numeric": 0}, ["2025-02"]),
+        ({"title": "New", "category_2": None, "sold_count_numeric": 0}, []),
+    ],
+)
+def test_a_batch_out_of_order_rebuilds_only_what_it_changes(spark, warehouse, late, months):
+    listings = staged(
+        spark,
+        {"batch_id": 2, "time_collect": "2025-03-01", **late},
+        {"title": "January", "time_collect": "2025-01-01"},
+        {"title": "February", "time_collect": "2025-02-01", "category_2": None},
+    )
+    mart = warehouse.sales_mart
+    mart.replace(marts.sales_mart_from_listings(listings.where("batch_id = 1")))
+    earlier = set(mart.locations())
+    assert mart_jobs.apply_batch_to_mart(listings, warehouse, 2) == {"rebuilt_months": months}
+    assert len(set(mart.locations()) - earlier) == len(months)
+    rebuilt = marts.sales_mart_from_listings(listings)
+    assert_same_rows(mart.read().drop("author_id"), rebuilt.drop("author_id"))
+    assert len(set(values(mart.read(), "author_id"))) == 1
+
+
 def test_rebuilt_months_take_their_ids_from_the_star(spark, warehouse):
     stored = frame(spark, "stored_authors", [{"author_id": 500, "author_name": "An"}])
     warehouse.dimension(AUTHOR).replace(stored)
@@ -237,17 +262,6 @@ def test_a_merge_needs_no_listings_from_before_the_batch(spark, warehouse):
     assert set(changed) == {"split", "moved", "removed", "new"}
 
 
-def test_the_extended_fact_waits_for_the_history_of_all_its_books(spark, warehouse):
-    listings = staged(spark, {}, {"url": None}, {"batch_id": 2, "url": "later"})
-    history_jobs.rebuild_history(listings.where("batch_id = 1"), warehouse)
-    with pytest.raises(AuditError, match="lacks a batch.*batch_id=2"):
-        extended.refresh_fact(listings, warehouse, "shop")
-    history_jobs.merge_batch_into_history(listings, warehouse, 2)
-    assert extended.refresh_fact(listings, warehouse, "shop") == {"fact_rows": 3}
-    facts = warehouse.table(extended.ENRICHED_FACT).read()
-    assert values(facts, "ingest_seq", "version_number") == [(1, 1), (2, None), (3, 1)]
-
-
 def test_gaps_and_missing_current_versions_are_found(spark):
     titles = {"2025-01-01": "a", "2025-01-03": "b", "2025-01-05": "a"}
     days = [{"title": title, "time_collect": day} for day, title in titles.items()]

@@ -9,7 +9,7 @@ import pytest
 from shelfmart.jobs.crawl import PAGE_QUARANTINE
 from shelfmart.plans import streams, streams_sql
 from shelfmart.schemas import INPUT_TABLES, LISTING
-from shelfmart.sources.inputs import read_input, stream_input
+from shelfmart.sources.inputs import BATCH_BYTES_SETTING, read_input, stream_input
 from shelfmart.streaming import batches, landing, link_fetches, price_drops, totals
 from shelfmart.streaming.batches import Progress
 from tests import awkward
@@ -154,6 +154,34 @@ def test_link_fetches(
     assert_same_rows(outcomes.read().select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_new_listings", "staging_books"),
+        ("stream_price_drops", "staging_books"),
+        ("stream_link_fetches", "product_pages"),
+    ],
+)
+def test_a_large_unsorted_table_is_replayed_in_several_batches(
+    spark, whole, warehouse, progress, configure, monkeypatch, name, table
+):
+    at_once = getattr(streams, name)(spark, whole)
+    monkeypatch.setattr(streams, "_new_target", lambda _: (warehouse, progress))
+    configure({BATCH_BYTES_SETTING: Path(whole, f"{table}.parquet").stat().st_size // 3 + 1})
+    assert_same_rows(getattr(streams, name)(spark, whole).drop("id_book"), at_once.drop("id_book"))
+    assert Path(progress.location, "commits/2").exists()
+
+
+def test_a_fetch_behind_the_watermark_is_reported(spark, whole, tmp_path, warehouse, progress):
+    lists = Feed(spark, whole, tmp_path, "list_pages", "fetched_at")
+    fetches = Feed(spark, whole, tmp_path, "product_pages", "fetched_at")
+    fetches.rows.append(fetches.rows.pop(0))
+    for feed in (lists, fetches):
+        feed.deliver(0, 1, 2)
+    query = link_fetches.stream_link_fetches(lists.stream, fetches.stream, warehouse, progress)
+    assert batches.await_end(query) == 1
+
+
 def test_links_are_matched_whatever_the_clock_said(spark, tmp_path):
     times = ["0001-01-01 00:00:00", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
     page = {"url": "https://s.example/a", "html": "<p class=item-inner><a href=/a></a>"}

@@ -85,6 +85,31 @@ def test_a_label_is_appended_once_even_across_compaction(table, rows):
     assert (len(table.locations()), len(table.superseded())) == (1, 2)
 
 
+def test_marks_only_rise_and_outlast_the_rows(table, rows):
+    table.replace(rows((1, 1)), peak=7)
+    table.replace(rows(), peak=3, other=-1)
+    table.mark(last=1)
+    table.compact()
+    assert table.marks() == {"peak": 7, "other": -1, "last": 1}
+
+
+def test_a_long_history_is_never_listed(table, rows, monkeypatch):
+    for number in range(70):
+        table.mark(number=number)
+        assert table.marks() == {"number": number}
+    probes, has = [], Folder.has
+    monkeypatch.delattr(Folder, "glob")
+    table.append_once(rows((1, 1)), "a-0")
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    assert values(table.read(), "id") == [1] and len(probes) <= 15
+
+
+def test_a_second_writer_fails_instead_of_hiding_rows(table, rows):
+    with pytest.raises(FileExistsError, match="Another job"):
+        table.append(rows((1, 1)), audit=lambda _: table.append(rows((2, 1))))
+    assert values(table.read(), "id") == [2]
+
+
 def test_only_the_named_partitions_are_replaced(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "with space"), COLUMNS, partition_by=["part"])
     table.replace(rows((1, 1), (2, 2), (3, -3)))
