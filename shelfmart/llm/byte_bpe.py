@@ -18,7 +18,8 @@ def _splits_into_words(settings: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, none of whose tokens crosses `_word_starts`."""
     splitter = settings["pre_tokenizer"] or {}
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*" \n.,"}
+        any(token[rule] for rule in ("lstrip", "rstrip", "single_word"))
+        or any(mark in token["content"] for mark in " \n.,")
         for token in settings["added_tokens"]
     )
     return (

@@ -59,7 +59,8 @@ def _index(nodes: DataFrame, count: int, search: Search) -> tuple[ProductQuantiz
 
     def encode(vectors: pa.Array) -> pa.Array:
         entry = quantizer.encode(unit_vectors(matrix(vectors)))
-        return struct_array(**entry | {name: list_array(entry[name]) for name in ("probes", "codes")})
+        lists = {name: list_array(entry[name]) for name in ("probes", "codes")}
+        return struct_array(**entry | lists)
 
     entries = nodes.withColumn("entry", vectorized(encode, _ENTRY, 2**18)("vector"))
     return quantizer, materialize(entries.select("node", "copies", "vector", "entry.*"))
@@ -80,7 +81,8 @@ def _tiles(entries: DataFrame, dimensions: int) -> DataFrame:
     of its queries meet all its members.
     """
     roles = F.expr("""inline(concat(
-        transform(probes, (list_no, rank) -> struct(list_no, in_core AND rank = 0 for_core, true is_left)),
+        transform(probes,
+            (list_no, rank) -> struct(list_no, in_core AND rank = 0 for_core, true is_left)),
         transform(IF(in_core, array(false), array(false, true)),
             for_core -> struct(probes[0] list_no, for_core, false is_left))
     ))""")
@@ -120,7 +122,8 @@ def _search_tile(tile: pa.Table, quantizer: ProductQuantizer) -> pa.Table:
             listed = quantizer.shortlist(tables, codes[members], errors[members])
             rows, columns = listed.any(axis=1), listed.any(axis=0)
             cosines = units[members[rows]] @ units[queries[columns]].T
-            at_row, at_column = np.nonzero(listed[rows][:, columns] & (cosines >= quantizer.threshold))
+            linked = listed[rows][:, columns] & (cosines >= quantizer.threshold)
+            at_row, at_column = np.nonzero(linked)
             member, query = members[rows][at_row], queries[columns][at_column]
             # A pair that is also found the other way round counts where the lower node asks.
             found_twice = (probes[member] == probes[query, :1]).any(axis=1)

@@ -46,7 +46,8 @@ def learn_dictionaries(
     that is less. Rows without a language or without a letter teach nothing, and neither does an
     empty table. Repeated texts count once. Other columns are left.
     """
-    labelled = docs.select(F.col(language).alias("language"), whole_text(text).alias("text")).dropna()
+    named = docs.select(F.col(language).alias("language"), whole_text(text).alias("text"))
+    labelled = named.where("language IS NOT NULL")
     languages = labelled.select("language").distinct().count()
     size = min(dictionary_bytes, total_bytes // max(languages, 1))
 
@@ -58,7 +59,7 @@ def learn_dictionaries(
     )
     picked = top_per_group(excerpts.distinct(), ["language"], ["draw"], 1 + size // 400)
     contents = picked.groupBy("language").agg(
-        F.expr("array_join(sort_array(collect_list(struct(draw, excerpt))).excerpt, ' ') AS content")
+        F.expr("array_join(sort_array(collect_list(struct(draw, excerpt))).excerpt, ' ') content")
     )
     table = contents.toArrow().sort_by("language")
     plain = _plain(table["content"].combine_chunks())

@@ -39,13 +39,13 @@ def _nodes(texts: DataFrame, method: MinHash) -> DataFrame:
     sign = vectorized(method.sign, SIGNATURE, _SIGNED_AT_ONCE)
     signed = texts.select("key", "id", sign("text").alias("signature"))
     distinct = first_per_key(signed, ["key"], [F.asc_nulls_last("id")])
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "key", "id", "signature.*")
+    return distinct.selectExpr("monotonically_increasing_id() AS node", "key", "id", "signature.*")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """`bucket`, `node` and the bucket's `pivot`, for the buckets with more than one node."""
     entries = nodes.where("n_shingles > 0").select(F.explode("bands").alias("bucket"), "node")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket").agg(F.expr("min(node) pivot"), F.expr("count(*) size"))
     return lookup(entries, buckets.where("size > 1").drop("size"), "bucket", "inner")
 
 
@@ -96,7 +96,8 @@ def _open_buckets(rooted: DataFrame) -> DataFrame:
 def _screen(tile: pa.Table, method: MinHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The left and right rows of a tile and their distances, too large within a component."""
     is_left, roots = tile["is_left"].to_numpy(), tile["root"].to_numpy()
-    left, right, sketches = np.flatnonzero(is_left), np.flatnonzero(~is_left), matrix(tile["sketch"])
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    sketches = matrix(tile["sketch"])
     apart = distances(sketches[left], sketches[right])
     apart[roots[left, None] == roots[right]] = method.sketch_bits + 1
     return left, right, apart

@@ -53,7 +53,7 @@ def _draw(doc_id: str, seed: int) -> Column:
 
 
 def _plan(units: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """For each source: its whole `epochs`, the draw at which the next is cut, and what that gets."""
+    """Per source: its whole `epochs`, the draw at which the next is cut, and what that one gets."""
     sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"))
     budget = "CAST(floor(least(target + 0.5, cap)) AS bigint)"
     sources = _targets(materialize(_weighed(sizes, weights)), share, max_epochs).selectExpr(
@@ -63,7 +63,8 @@ def _plan(units: DataFrame, weights: Weights, share: float, max_epochs: float) -
         f"{budget} div greatest(source_size, 1) AS epochs",
         f"{budget} % greatest(source_size, 1) AS rest",
     )
-    in_order = with_sums_before(units.withColumnRenamed("source", "of"), ["of"], ["draw"], before="size")
+    summed = with_sums_before(units, ["source"], ["draw"], before="size")
+    in_order = summed.withColumnRenamed("source", "of")
     is_cut = F.expr("`of` <=> source AND before <= rest AND rest < before + size")
     cuts = in_order.join(sources, is_cut).selectExpr(
         "`of`", "draw AS cut_draw", "(rest - before) div copies AS cut_tokens"

@@ -28,9 +28,9 @@ _LOW_HALF = 2**32 - 1
 _NO_MERGE = 2**62
 # Every pass costs a word's whole length, so a longer one is merged from a heap, to the same result.
 _LONGEST_IN_PASSES = 128
-_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 # Made-up text that any normaliser would change.
-_AWKWARD_TEXT = "  Two  spaces,\ta ﬁne ① é\n\U0001f9ff "
+_AWKWARD_TEXT = "  Two  spaces,\ta ﬁne ① e\u0301\n\U0001f9ff "
 
 
 class PieceModel:
@@ -42,7 +42,8 @@ class PieceModel:
     def __init__(self, library: SentencePieceProcessor):
         self.size, self.begin_id, self.end_id = len(library), library.bos_id(), library.eos_id()
         numbers = list(range(self.size))
-        is_byte, self._is_control = np.array([library.is_byte(numbers), library.is_control(numbers)])
+        is_byte = np.array(library.is_byte(numbers))
+        self._is_control = np.array(library.is_control(numbers))
         is_special = is_byte | self._is_control | library.is_unknown(numbers)
         pieces = library.id_to_piece(numbers)
         ids = {piece: number for number, piece in enumerate(pieces) if not is_special[number]}

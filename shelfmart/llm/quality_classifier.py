@@ -1,4 +1,4 @@
-"""A quality classifier: a byte-level network is fitted on labelled documents and scores them all."""
+"""A quality classifier: a byte-level network is fitted on labelled documents and scores all."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window

@@ -74,7 +74,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in the range-coded token files, and a checksum of the ids read back."""
+    """Every document's place in range-coded token files, and a checksum of the ids read back."""
     path = scratch_path(spark, "tokens")
     documents = _read(spark, sf_dir, "documents")
     token_store.write_tokens(documents, path, _tokenizer_file("byte_bpe_50k.json"), end_id=0)
@@ -122,7 +122,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     sharded = assign_shards(materialize(described), 8, F.col("size"), F.col("digest"), ["doc_id"])
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 

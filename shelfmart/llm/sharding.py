@@ -21,6 +21,15 @@ from shelfmart.sources.scratch import materialize
 
 _UNTIED_LEAVES = 2
 
+# The weights in a subset: none, the index of one, or a pair of further members.
+_Members = None | int | tuple
+
+
+def _together(members: _Members, added: _Members) -> _Members:
+    if members is None or added is None:
+        return added if members is None else members
+    return members, added
+
 
 def difference(weights: Sequence[int], parts: int) -> np.ndarray:
     """Give each weight one of `parts` parts, numbered from the heaviest.
@@ -28,14 +37,13 @@ def difference(weights: Sequence[int], parts: int) -> np.ndarray:
     Each weight starts as a partial partition of its own. The two with the largest spread are
     combined again and again, the heaviest subset of one with the lightest of the other.
     """
-    # A subset is its total and its members, which are an index, a pair of members or None.
     empty = [(0, None)] * (parts - 1)
     heap = [(-weight, at, [(weight, at), *empty]) for at, weight in enumerate(weights)]
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, at, one), (_, _, other) = heapq.heappop(heap), heapq.heappop(heap)
         combined = [
-            (total + more, added if members is None else members if added is None else (members, added))
+            (total + more, _together(members, added))
             for (total, members), (more, added) in zip(one, reversed(other))
         ]
         combined.sort(key=lambda subset: -subset[0])
@@ -73,12 +81,12 @@ def _place(items: DataFrame, shards: int, leaf_size: int) -> DataFrame:
         dealt = items.withColumn("leaf", F.pmod(F.xxhash64("key", F.lit(len(levels))), leaves))
         untied = untied.union(dealt.where(F.col("leaf") < _UNTIED_LEAVES).drop("leaf"))
         levels.append(_split_leaves(dealt.where(F.col("leaf") >= _UNTIED_LEAVES), shards))
-        items = levels[-1].groupBy(F.col("bundle").alias("key")).agg(F.sum("weight").alias("weight"))
+        items = levels[-1].groupBy("bundle").sum("weight").toDF("key", "weight")
 
     top = _split_leaves(items.union(untied).withColumn("leaf", F.lit(0)), shards)
     placed = top.selectExpr("key", "part AS shard")
     for level in reversed(levels):
-        members = placed.toDF("bundle", "shard").join(level.select("bundle", "key"), "bundle", "left")
+        members = placed.toDF("bundle", "shard").join(level, "bundle", "left")
         placed = members.selectExpr("coalesce(key, bundle) AS key", "shard")
     return placed
 

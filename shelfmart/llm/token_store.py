@@ -120,7 +120,7 @@ def write_tokens(
                 ids = np.insert(ids, offsets[1:], end_id)
                 length = file.write(pack_block(doc_ids, np.diff(offsets) + 1, ids))
                 span = {"first_id": doc_ids[0].as_py(), "last_id": doc_ids[-1].as_py()}
-                yield {"file": name, "offset": offset, "length": length, "n_tokens": len(ids)} | span
+                yield dict(span, file=name, offset=offset, length=length, n_tokens=len(ids))
                 offset += length
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

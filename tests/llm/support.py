@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
@@ -25,10 +26,10 @@ ODD_TEXTS = [
     "12 345 !?",
     "x\n\nx\n \n \nx\r\nx",
     "  two  spaces   three \n",
-    "no break em \u0085 next　 wide\x1c\x1f sep",
+    "no\u00a0break\u2003em \u0085 next\u3000 wide\x1c\x1f sep",
     "#*$%&|<> <s> </s> <unk> <0x41> a<|endoftext|> b",
     "it's they'll 'tis a.b, c.,d ▁marked▁ word",
-    "日本語の文章です。 Tiếng Việt é İSTANBUL ΣΟΦΟΣ 😀\U0001f9ff � \x00 end",
+    "日本語の文章です。 Tiếng Việt e\u0301 İSTANBUL ΣΟΦΟΣ 😀\U0001f9ff \ufffd \x00 end",
 ]
 
 
@@ -42,6 +43,12 @@ def prose(seed: int, words: int, letters: str = "aeinorst") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(words))
 
 
+def batches_of(fragments: list[str]) -> st.SearchStrategy[list[str]]:
+    """Lists of texts that are pieced together from the fragments, or from any characters."""
+    pieced = st.lists(st.sampled_from(fragments), max_size=40).map("".join)
+    return st.lists(pieced | st.text(), min_size=1)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (doc_id, text), which may go on with source and lang."""
     records = [dict(zip(("doc_id", "text", "source", "lang"), row)) for row in rows]

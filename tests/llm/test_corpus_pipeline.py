@@ -60,7 +60,8 @@ def test_odd_rows_and_an_empty_table(spark, data_root, name, stage):
     corpus = f"{data_root}/sf0.001"
     good = {row["doc_id"] for row in sample_rows(corpus, "labels") if row["quality"]}
     texts = [row["text"] for row in sample_rows(corpus, "documents") if row["doc_id"] in good]
-    rows = [*enumerate(ODD_TEXTS), (50, "\n".join(set(texts))), (None, texts[0]), *[(51, texts[1])] * 2]
+    long = "\n".join(dict.fromkeys(texts))
+    rows = [*enumerate(ODD_TEXTS), (50, long), (None, texts[0]), *[(51, texts[1])] * 2]
     docs = documents(spark, rows).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     found = stage(spark, docs, corpus).collect()
     assert {50, 51, None} <= {row.doc_id for row in found}

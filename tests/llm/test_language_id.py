@@ -30,7 +30,8 @@ def test_held_out_accuracy(spark, corpus):
 
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark):
     first, second = (speech(1, 200, letters) for letters in LETTERS.values())
-    texts = [None, "", "12 !? 😀", first.upper(), second, first + speech(2, 200_000, LETTERS["bb"]), "z"]
+    mostly_second = first + speech(2, 200_000, LETTERS["bb"])
+    texts = [None, "", "12 !? 😀", first.upper(), second, mostly_second, "z"]
     docs = documents(spark, [*enumerate(texts), (None, first), (None, first)])
     found = identify_languages(docs.withColumn("margin", F.lit("mine")), DICTIONARIES).collect()
     assert [(row.best_language, row.language, row.margin > 0) for row in found] == [
@@ -63,5 +64,6 @@ def test_one_language_or_none_and_an_empty_table(spark):
     alone = identify_languages(docs, {"aa": DICTIONARIES["aa"]}).collect()
     assert [row.language for row in alone] == ["aa", "und"] and alone[1].margin >= 0
     assert learn_dictionaries(documents(spark, [])) == {}
-    assert {(row.language, row.margin) for row in identify_languages(docs, {}).collect()} == {("und", 0)}
+    unlearned = identify_languages(docs, {}).collect()
+    assert {(row.language, row.margin) for row in unlearned} == {("und", 0)}
     assert identify_languages(documents(spark, []), DICTIONARIES).count() == 0

@@ -32,7 +32,8 @@ def assert_meets_targets(rows) -> None:
         taken[row.source] += row.taken
     targets = slow_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         epochs = taken[row.source] // max(row.source_size, 1)
         assert epochs * (row.size or 0) <= row.taken <= min(epochs + 1, 3) * (row.size or 0)
@@ -48,7 +49,7 @@ def test_the_sample_meets_its_targets(spark, corpus):
 
 
 def test_caps_pass_their_excess_on_and_reruns_agree(spark, many_partitions):
-    counts = {"Z": 3, "a": 900, "é": 25, "￿": 150, "😀": 60, None: 200, "": 40}
+    counts = {"Z": 3, "a": 900, "é": 25, "\uffff": 150, "😀": 60, None: 200, "": 40}
     names = [name for name, count in counts.items() for _ in range(count)]
     rows = [(n, name, n * 7 % 90) for n, name in enumerate(names)] + [(-1, "void", None)]
     frame = spark.createDataFrame(rows, SIZED).withColumn("taken", F.lit("mine"))
@@ -64,7 +65,8 @@ def test_the_mix_has_exactly_the_budgets_words(spark):
     rows = [(n, f" {prose(n, 5)}\n\t{prose(-n, 5)} ", "small") for n in range(10)]
     rows += [(20, prose(20, 99_700), "long"), (21, prose(21, 200), "unweighted")]
     rows += [(22, None, "small"), (23, " ", None)]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["size", "row", "epoch"], F.lit("mine")))
+    clashing = dict.fromkeys(["size", "row", "epoch"], F.lit("mine"))
+    docs = documents(spark, rows).withColumns(clashing)
     mixed = mix_documents(docs, {"small": 253, "long": 99_747, None: 1}).collect()
     texts, words = {doc_id: text for doc_id, text, _ in rows}, Counter()
     for row in mixed:
@@ -81,7 +83,8 @@ def test_the_mix_has_exactly_the_budgets_words(spark):
 
 def test_rows_that_tie_share_the_cut(spark):
     frame = spark.createDataFrame([(None, "a", 10)] * 4, SIZED)
-    assert [row.taken for row in plan_mix(frame, F.col("size"), [1], share=1.35).collect()] == [13] * 4
+    planned = plan_mix(frame, F.col("size"), [1], share=1.35)
+    assert [row.taken for row in planned.collect()] == [13] * 4
 
 
 def test_an_empty_table_and_bad_weights(spark):

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfmart.llm import queries
 from shelfmart.llm.piece_encoding import decode_pieces, encode_pieces
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, tokenizer_file
+from tests.llm.support import ODD_TEXTS, batches_of, documents, prose, sample_rows, tokenizer_file
 
 LIBRARY = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
 FRAGMENTS = [*" ▁\n-=.aeé1日😀\U0001f9ff", " " * 7, "the", "ing", "ll", "----", "<s>"]
@@ -21,14 +21,16 @@ def library_ids(text: str | None) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(), min_size=1))
+@given(batches_of(FRAGMENTS))
 def test_encoding_equals_the_library(texts):
-    assert queries.piece_model().encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+    encoded = queries.piece_model().encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
 
 
 def test_runs_of_every_length_where_ranks_tie():
     texts = [f"{unit * length}x" for unit in (" ", "-", "a", "er") for length in range(1, 200)]
-    assert queries.piece_model().encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+    encoded = queries.piece_model().encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
 
 
 @settings(max_examples=300, deadline=None)
@@ -50,7 +52,8 @@ def test_the_sample_matches_the_library(spark, corpus):
     for row in sample_rows(corpus, "documents"):
         ids = library_ids(row["text"])
         contents = np.array(ids, "<u4"), LIBRARY.decode(ids).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(map(tuple, queries.piece_round_trip(spark, corpus).collect())) == expected
 
 

@@ -12,7 +12,8 @@ def test_sums_carry_over_the_slices_of_a_hot_or_null_group(spark, many_partition
     summed = with_sums_before(frame, ["name"], ["n"], before="value", rank=F.lit(1))
     totals, counts = Counter(), Counter()
     for row in summed.orderBy("n").collect():
-        assert (row.before, row["rank"], row["_slice"]) == (totals[row.name], counts[row.name], "mine")
+        assert (row.before, row["rank"]) == (totals[row.name], counts[row.name])
+        assert row["_slice"] == "mine"
         totals[row.name] += row.value
         counts[row.name] += 1
     assert counts.total() == 600

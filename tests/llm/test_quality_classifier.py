@@ -50,7 +50,8 @@ def test_held_out_accuracy(spark, data_root):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     tested = [row for row in sample_rows(corpus, "labels") if found[row["doc_id"]].held_out]
     for label in (0, 1):
-        right = [found[row["doc_id"]].predicted == label for row in tested if row["quality"] == label]
+        ids = [row["doc_id"] for row in tested if row["quality"] == label]
+        right = [found[doc_id].predicted == label for doc_id in ids]
         assert sum(right) >= 0.95 * len(right) > 50
 
 
@@ -61,7 +62,8 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_are_scored(spark):
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(120)], LABELS)
     model, long = fit_quality_model(docs, labels, steps=150), prose(500, 300_000)
     rows = [(0, long), (1, long + spam), *[(None, text) for text in ODD_TEXTS]]
-    found = score_quality(documents(spark, rows).withColumn("score", F.lit("mine")), model).collect()
+    clashing = documents(spark, rows).withColumn("score", F.lit("mine"))
+    found = score_quality(clashing, model).collect()
     assert [row.predicted for row in found[:2]] == [1, 0]
     assert found[2].score == found[3].score and all(0 <= row.score <= 1 for row in found)
     assert score_quality(documents(spark, rows[2:3]), model, found[2].score).first().predicted == 1
@@ -73,7 +75,7 @@ def test_the_sample_is_bounded_and_skips_what_teaches_nothing(spark):
     marks = [*((n, 1) for n in range(50)), (0, 0), (50, None), (51, 7), (60, 1), (99, 1), (None, 1)]
     labels = spark.createDataFrame(marks, "id long, label int")
     whole = training_sample(docs, labels, 100, 8000).collect()
-    assert sorted((row.id, row.label) for row in whole) == [(0, 0.5), *((n, 1) for n in range(1, 50))]
+    assert sorted(row[:2] for row in whole) == [(0, 0.5), *((n, 1) for n in range(1, 50))]
     assert training_sample(docs, labels, 100, 1000).count() == 10
     assert training_sample(docs, labels, 5, 10**6).count() == 5
 

@@ -37,7 +37,8 @@ def test_differencing_worked_by_hand():
 def test_the_sample_is_balanced(spark, corpus):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(corpus, "documents")}
     found = by_id(queries.balanced_shards(spark, corpus))
-    assert {n: (row.size, row.text_crc32, row.law, row.grown_shard) for n, row in found.items()} == {
+    described = {n: (r.size, r.text_crc32, r.law, r.grown_shard) for n, r in found.items()}
+    assert described == {
         n: (len(text) + 1, zlib.crc32(text), "bytes", None) for n, text in texts.items()
     }
     sizes = checked_sizes(found.values(), lambda row: texts[row.doc_id])
@@ -51,7 +52,7 @@ def test_several_levels_even_out_large_groups_and_reruns_agree(spark, many_parti
     rows += [(8000 + n, "too large", 2500) for n in range(3600)]
     frame = spark.createDataFrame(rows, "n long, name string, size long")
     runs = [
-        sorted(assign_shards(dealt, 8, F.col("size"), digest("name"), ["n"], leaf_size=100).collect())
+        sorted(assign_shards(dealt, 8, F.col("size"), digest("name"), ["n"], 100).collect())
         for dealt in (frame, frame.repartition(5))
     ]
     *others, largest = checked_sizes(runs[0], lambda row: row.name)
@@ -63,8 +64,9 @@ def test_odd_rows_are_written_and_an_empty_table_is_none(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 300_000)]), (None, "one"), (4, "one")]
     docs = documents(spark, rows).withColumns({"shard": F.lit("mine"), "_key": F.lit("mine")})
     write_shards(docs, str(tmp_path / "shards"), 3)
-    found = spark.read.parquet(str(tmp_path / "shards")).withColumn("size", text_size("text")).collect()
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    found = written.withColumn("size", text_size("text")).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert len(checked_sizes(found, lambda row: row.text or "")) == 3
     assert {row["_key"] for row in found} == {"mine"}
-    assert assign_shards(docs.limit(0), 8, text_size("text"), digest("text"), ["doc_id"]).count() == 0
+    assert assign_shards(docs.limit(0), 8, text_size("text"), digest("text"), ["doc_id"]).isEmpty()

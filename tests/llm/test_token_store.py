@@ -18,12 +18,13 @@ from shelfmart.llm.token_store import (
     unpack_block,
     write_tokens,
 )
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, tokenizer_file
+from tests.llm.support import ODD_TEXTS, batches_of, documents, prose, sample_rows, tokenizer_file
 
 BYTE_BPE = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(BYTE_BPE)
 ENCODER = WordEncoder(Path(BYTE_BPE).read_text("utf-8"))
-FRAGMENTS = [*" \n\t\r.,'stA1é×÷ß日ế😀  　\u0085\x1c", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'stA1é×÷ß日ế😀\u00a0\u2003\u3000\u0085\x1c"]
+FRAGMENTS += ["  ", "'ll", "the", "<|endoftext|>"]
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -37,7 +38,10 @@ def bits_per_id(ids: np.ndarray) -> float:
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(0, 5) | st.integers(0, range_coder.MAX_ID), max_size=60), st.integers(1, 20))
+@given(
+    st.lists(st.integers(0, 5) | st.integers(0, range_coder.MAX_ID), max_size=60),
+    st.integers(1, 20),
+)
 def test_the_coder_gives_back_any_ids(ids, repeats):
     code = range_coder.encode(np.array(ids * repeats, np.uint32))
     assert range_coder.decode(code).tolist() == ids * repeats
@@ -69,7 +73,7 @@ def test_ids_out_of_range_and_damaged_blocks_are_errors():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
+@given(batches_of(FRAGMENTS))
 def test_encoding_by_words_equals_the_library(texts):
     ids, offsets = ENCODER.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))

@@ -54,7 +54,8 @@ def test_odd_pages_survive_and_copies_revisit_the_largest_id(spark, archive):
         expected = ("response", None, payload) if page_id == last else ("revisit", last, None)
         assert (record.record_type, record.refers_to, record.payload) == expected
         assert (record.payload_bytes, record.payload_digest) == (len(payload), sha1(html))
-    assert [found[n].url for n in (-3, -2, -1)] == [None, None, "http://a.test/é%20b%0D%0AWARC-Type:%20x"]
+    escaped = "http://a.test/é%20b%0D%0AWARC-Type:%20x"
+    assert [found[n].url for n in (-3, -2, -1)] == [None, None, escaped]
     assert {row.url for row in read_index(spark, path).collect()} == set(urls)
 
 
@@ -93,7 +94,8 @@ def test_selected_neighbours_share_a_read(spark, archive):
     assert (reads(max_gap=0), reads(max_gap=2000), reads()) == ([3, 1, 2], [4, 2], [6])
     assert reads(read_bytes=1) == [1] * 6
     found = by_id(read_records(selected, path, max_gap=2000))
-    assert {n: row.payload.decode() for n, row in found.items()} == {n: prose(n, 200) for n in wanted}
+    payloads = {n: row.payload.decode() for n, row in found.items()}
+    assert payloads == {n: prose(n, 200) for n in wanted}
 
 
 def test_damage_is_noticed_and_an_archive_is_never_overwritten(spark, archive):
