@@ -26,7 +26,7 @@ from shelfmart.sources.scratch import materialize, short_lived_scratch
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole `document`, whose columns they then can't replace."""
+    """What operators read, beside the whole `document`, whose columns they then can't replace."""
     return spread(docs).select("doc_id", "text", "source", F.struct("*").alias("document"))
 
 
