@@ -422,7 +422,7 @@ def stream_price_drops(call: Call) -> StreamingQuery:
 
 @command(*_STREAM, "--layout", "--disorder", "--salts", "--close")
 def stream_link_fetches(call: Call) -> Report:
-    """Match arriving links with the fetches that follow them, and report rows that came too late."""
+    """Match arriving links with the fetches that follow them, and report any late rows."""
     pages, layout = (call.stream("list_pages"), call.stream("product_pages")), call.layout.lists
     query = link_fetches.stream_link_fetches(
         *pages, call.warehouse, call.progress, layout, call.args.disorder, call.args.salts

@@ -52,7 +52,7 @@ class Selector:
     combinator. `lead` must occur in the element's first direct piece of text, and `containing` in
     its whole text. With `parent`, the element's parent is reported instead, if it has that tag.
     With `inner`, the first such element inside it supplies `inner_text` and the attributes.
-    With `max_digits`, the text must have at most so many digits: two side by side, not all of them 0.
+    With `max_digits`, the text must have at most so many digits: two side by side, and not all 0.
 
     Unclosed elements hold each other, so all their texts grow with the square of the page. Ask for
     `first_only`, or for elements without `text`, where that will do.

@@ -82,7 +82,7 @@ def _parties(layout: ProductLayout) -> _Part:
     }
     parts = F.expr("""
         transform(blocks, block -> struct(
-            slice(filter(spans, one -> one.start > block.start AND one.start < block.end), 1, 2).text
+            slice(filter(spans, it -> it.start > block.start AND it.start < block.end), 1, 2).text
                 AS spans,
             block.inner_text AS link
         ))

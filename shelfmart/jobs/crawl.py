@@ -47,7 +47,7 @@ def split_by_status(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def extracted_pages(warehouse: Warehouse) -> Table:
-    """One row per product page: listings under `status=accepted`, and the others by their reason."""
+    """One row per product page: listings under `status=accepted`, the others by their reason."""
     columns = {"fetch_id": "bigint", "run_id": "bigint", "status": "string", **LISTING}
     return warehouse.table(
         "extracted_pages", columns, partition_by=["status"], gather_partitions=False
@@ -66,7 +66,8 @@ def extract_listings(
 
 def _finished_runs(warehouse: Warehouse) -> Table:
     """The runs that were staged completely, with the pages and the layout that they then had."""
-    return warehouse.table("logs/staged_runs", dict.fromkeys(("run_id", "pages", "layout"), "bigint"))
+    columns = dict.fromkeys(("run_id", "pages", "layout"), "bigint")
+    return warehouse.table("logs/staged_runs", columns)
 
 
 def _run_states(list_pages: DataFrame, product_pages: DataFrame, layout: ShopLayout) -> DataFrame:

@@ -68,15 +68,18 @@ def publish_extended_warehouse(warehouse: Warehouse, now: datetime) -> Report:
     quarantined = warehouse.table(FACT_QUARANTINE).replace(withheld).count()
 
     def audit(facts: DataFrame) -> None:
-        require_count(facts.count() + quarantined, tables[FACT].count(), "published or withheld facts")
+        accounted_for = facts.count() + quarantined
+        require_count(accounted_for, tables[FACT].count(), "published or withheld facts")
 
     def publish(name: str) -> int:
         table = warehouse.table(f"{PUBLISHED}/{name}")
-        return (table.replace(passed, audit) if name == FACT else table.replace(tables[name])).count()
+        rows = table.replace(passed, audit) if name == FACT else table.replace(tables[name])
+        return rows.count()
 
     def check(name: str) -> DataFrame:
         checks = quality.quality_rules(tables[name], rules[name], KEYS.get(name, "fact_id"))
-        return checks.withColumns({"table_name": F.lit(name), "records_published": F.lit(sizes[name])})
+        about = {"table_name": F.lit(name), "records_published": F.lit(sizes[name])}
+        return checks.withColumns(about)
 
     sizes = dict(zip(KEYS, concurrently(spark, *[partial(publish, name) for name in KEYS])))
     sizes[FACT] = publish(FACT)

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.listings import feeds_mart
-from shelfmart.functions.times import MONTH, in_months, month_columns, wall_clock
+from shelfmart.functions.times import MONTH, in_months, wall_clock
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_unique
 from shelfmart.jobs.star import differing_batches, fill_calendar_columns, load_new_batches
@@ -57,7 +56,8 @@ def _mart_rows(
         return marts.sales_mart(Star(facts, warehouse.members()))
     recent = collected_since(listings, wall_clock(datetime(*min(months), 1)))
     rebuilt = marts.sales_mart_from_listings(listings, only=recent & in_months(months))
-    known = warehouse.sales_mart.read().groupBy("author_name").agg(F.expr("min(author_id) known_id"))
+    stored = warehouse.sales_mart.read()
+    known = stored.groupBy("author_name").agg(F.min("author_id").alias("known_id"))
     return lookup(rebuilt, known, "author_name").withColumn(
         "author_id", F.coalesce("known_id", "author_id")
     )

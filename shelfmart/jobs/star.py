@@ -93,7 +93,9 @@ def last_batch_id(rows: DataFrame) -> int:
     return rows.agg(F.max("batch_id")).first()[0] or 0
 
 
-def differing_batches(listings: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame | None:
+def differing_batches(
+    listings: DataFrame, staged: DataFrame, stored: DataFrame
+) -> DataFrame | None:
     """The listings of each batch whose `staged` figures aren't among the `stored` ones, if any."""
     batches = materialize(staged.subtract(stored).select("batch_id"))
     lowest = batches.agg(F.min("batch_id")).first()[0]

@@ -48,7 +48,8 @@ def _ranges(prices: DataFrame, edges: list[float]) -> list[_Range]:
         .groupBy("range_no")
         .agg(F.min("price"), F.max("price"), F.sum("count"), log_sum)
     )
-    return [_Range(low, high, n, float(logs / n)) for _, low, high, n, logs in sorted(sums.collect())]
+    rows = sorted(sums.collect())
+    return [_Range(low, high, books, float(logs / books)) for _, low, high, books, logs in rows]
 
 
 def _finer_edges(ranges: list[_Range]) -> list[float]:
@@ -108,4 +109,5 @@ def learn_price_tiers(catalog: DataFrame, tiers: int = 5, tolerance: float = 0.0
     for number, (lowest, mean) in enumerate(_tiers(prices, tiers, tolerance), start=1):
         tier_no = F.when(F.col("price") >= lowest, number).otherwise(tier_no)
         tier_price = F.when(F.col("price") >= lowest, mean).otherwise(tier_price)
-    return books.select("id_book", "price", tier_no.alias("tier_no"), tier_price.alias("tier_price"))
+    tier = {"tier_no": tier_no, "tier_price": tier_price}
+    return books.select("id_book", "price").withColumns(tier)

@@ -113,7 +113,7 @@ def _stems(pieces: DataFrame) -> DataFrame:
         lookup(uses, uses.groupBy("word").count(), "word")
         .withColumn("rarity", rarity)
         .groupBy("stem")
-        .agg(F.sum("rarity").alias("rarity"), F.collect_list(F.struct("word", "rarity")).alias("words"))
+        .agg(F.expr("sum(rarity) AS rarity"), F.expr("collect_list(struct(word, rarity)) AS words"))
         .select("stem", is_rare.alias("is_rare"), slips.alias("slips"))
     )
 

@@ -1,7 +1,7 @@
 """The extended model: six descriptive dimensions, and a fact with a key to each.
 
 A key is a 64-bit hash of its member's natural key. It stays the same from load to load, and a fact
-gets it without a join, however many rows a member has. The load checks that no two members share one.
+gets it without a join, however many rows a member has. The load checks that no key is shared.
 """
 
 from collections.abc import Mapping
@@ -52,7 +52,9 @@ def _category_key(path: Column) -> Column:
     return F.when(F.size(path) > 0, F.xxhash64(path))
 
 
-def dimensions(listings: DataFrame, holidays: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+def dimensions(
+    listings: DataFrame, holidays: DataFrame, history: DataFrame
+) -> dict[str, DataFrame]:
     """The six dimensions by name, each with its key first. A category names its `parent_key`."""
     parties = profiles.author_profile, profiles.publisher_profile, profiles.supplier_profile
     path = F.array_compact(F.array("level_1", "level_2", "level_3"))
@@ -73,7 +75,7 @@ def dimensions(listings: DataFrame, holidays: DataFrame, history: DataFrame) ->
 
 
 def keyed_facts(listings: DataFrame, history: DataFrame, data_source: str) -> DataFrame:
-    """`fact_enriched` with `fact_id`, the keys of its members or null, prices, percent and rating."""
+    """`fact_enriched` with `fact_id`, its members' keys or null, prices, percent and rating."""
     also = [
         F.col("ingest_seq").alias("fact_id"),
         _product_key().alias("product_key"),
@@ -106,7 +108,12 @@ def flattened_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
         "dim_author": ["author_name", "total_books AS author_books"],
         "dim_publisher": ["publisher_name", "total_books AS publisher_books"],
         "dim_supplier": ["supplier_name", "total_products AS supplier_products"],
-        "dim_category": ["full_path", "total_products AS category_products", "parent_key", "parent_path"],
+        "dim_category": [
+            "full_path",
+            "total_products AS category_products",
+            "parent_key",
+            "parent_path",
+        ],
     }
     ids, measures = ["ingest_seq", "fact_id", *KEYS.values()], ["quantity_sold", "revenue"]
     rows = tables[FACT].select(*ids, *measures)

@@ -46,7 +46,7 @@ class Pools:
 
     @classmethod
     def of(cls, fill_pools: DataFrame) -> Self:
-        """Number any amount of distinct `field_name` and `fill_value` pairs, in their sort order."""
+        """Number the distinct pairs of `field_name` and `fill_value`, however many, in order."""
         usable = fill_pools.where(F.col("field_name").isin(*POOLED_FIELDS))
         pairs = usable.select("field_name", "fill_value").distinct()
         texts = materialize(number_rows(pairs, pairs.columns, "pool_no"))

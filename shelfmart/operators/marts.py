@@ -130,7 +130,8 @@ def touched_months(batch: DataFrame, others: DataFrame, mart: DataFrame) -> Data
         .join(_spellings(batch).toDF("unnamed", "new_null", "new_first"), "unnamed")
         .where("new_first < first_seq AND new_null != shows_null")
     )
-    sales = others.where(feeds_mart()).withColumns({**month_columns(), "unnamed": _unnamed_category()})
+    placed = {**month_columns(), "unnamed": _unnamed_category()}
+    sales = others.where(feeds_mart()).withColumns(placed)
     relabelled = lookup(sales, respelled, "unnamed", "left_semi")
     return union_all(rows.select(*MONTH) for rows in (own, renumbered, relabelled)).distinct()
 

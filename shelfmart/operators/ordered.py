@@ -82,7 +82,7 @@ def with_running(
 
 
 def with_running_totals(rows: DataFrame, order: Order, **values: Column | str) -> DataFrame:
-    """Add the sum of each value over all rows up to this one in `order`, itself and ties included."""
+    """Add the sum of each value over all rows up to this one in `order`, ties included."""
     sliced = materialize(_in_slices(rows.withColumn("whole_table", F.lit(0)), order))
     sums = {name: (F.sum, value) for name, value in values.items()}
     return with_running(sliced, "whole_table", order, inclusive=True, **sums).drop("whole_table")

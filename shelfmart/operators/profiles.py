@@ -96,7 +96,7 @@ def _coauthor_counts(members: DataFrame) -> DataFrame:
     """Per `person_name` in any team: the distinct other people in their teams, as `coauthors`.
 
     People of exactly the same teams are a circle, which is known by 128 bits of hashes of the teams
-    and counted once. Its largest team counts by its size; in its other teams it meets whole circles.
+    and counted once. Its largest team counts by its size; in the others it meets whole circles.
     Long lists that overlap therefore cost no more than their length.
     """
     hashes = [F.bit_xor(F.xxhash64("team_id", F.lit(seed))) for seed in (1, 2)]

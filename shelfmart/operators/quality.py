@@ -123,7 +123,7 @@ def staging_rules(catalog: DataFrame) -> list[Rule]:
     return [
         not_null("title_not_null", CRITICAL, "title"),
         not_null("time_not_null", CRITICAL, "time_collect"),
-        RowRule("author_known", CRITICAL, "author must not be blank.", "author", is_blank("author")),
+        RowRule("author_known", CRITICAL, "author can't be blank.", "author", is_blank("author")),
         not_null("price_not_null", WARNING, "original_price"),
         in_range("percent_in_range", WARNING, "discount_percent", 0, 100),
         in_range("rating_in_range", WARNING, "rating", 0, 5),
@@ -153,7 +153,7 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule], row_id: str) -> DataFr
 def quality_rules(
     rows: DataFrame, rules: Sequence[Rule], row_id: str, examples: int = 5
 ) -> DataFrame:
-    """Per rule: records checked, passed and failed, the lowest failing ids as JSON, and its action."""
+    """Per rule: records checked, passed and failed, the lowest failing ids as JSON, the action."""
     failures = materialize(rule_failures(rows, rules, row_id))
     samples = (
         top_per_group(failures, ["rule_name"], [row_id], examples)

@@ -64,9 +64,11 @@ def _passes(matching: Matching) -> Column:
         pattern = rf"'%' || replace({term}, '\\', '\\\\') || '%'"
         test = f"contains({{0}}, {term})"
         if matching.wildcards:
-            # A pattern that differs from row to row is compiled for each, so few rows should need one.
-            test = f"IF(contains({term}, '%') OR contains({term}, '_'), {{0}} LIKE {pattern}, {test})"
-        return " OR ".join([f"{term} = ''", *(test.format(f"normalized_{name}") for name in fields)])
+            # A pattern that varies is compiled for every row, so plain terms do without one.
+            is_pattern = f"contains({term}, '%') OR contains({term}, '_')"
+            test = f"IF({is_pattern}, {{0}} LIKE {pattern}, {test})"
+        tests = [test.format(f"normalized_{name}") for name in fields]
+        return " OR ".join([f"{term} = ''", *tests])
 
     def priced(bound: str) -> str:
         lenient = f"discount_price {bound} OR (discount_price = 0 AND original_price {bound})"
@@ -86,7 +88,8 @@ def _hits(catalog: DataFrame, searches: DataFrame, matching: Matching) -> DataFr
     texts = {f"normalized_{n}": matching.normalize(n) for n in (*_KEYWORD_FIELDS, "category_1")}
     searched = F.concat_ws(" ", *(f"normalized_{name}" for name in _KEYWORD_FIELDS))
     trigrams = F.array_union(F.regexp_extract_all(searched, F.lit("(?s)(?=(...)).")), F.lit([""]))
-    books = with_effective_price(catalog).withColumns(texts).withColumn("trigram", F.explode(trigrams))
+    normalized = with_effective_price(catalog).withColumns(texts)
+    books = normalized.withColumn("trigram", F.explode(trigrams))
 
     filed = _filed(searches, matching)
     size = total(F.octet_length(F.concat_ws("", "keyword", "category")) + 128)

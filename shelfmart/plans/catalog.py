@@ -128,7 +128,7 @@ def match_book_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_backlist_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer of the backlist with the catalog work of which it is an edition, if any."""
-    tables = [read_for_parsing(spark, data_dir, f"{name}_books") for name in ("catalog", "backlist")]
+    tables = [read_for_parsing(spark, data_dir, n) for n in ("catalog_books", "backlist_books")]
     return editions.match_backlist_offers(*tables)
 
 

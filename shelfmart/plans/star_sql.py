@@ -201,7 +201,8 @@ FROM (SELECT *, unnest(team) AS person_name FROM teams) GROUP BY person_name
 
 _STAGED_AND_IMPORTED = f"""(
     SELECT row_number() OVER () AS ingest_seq, * FROM (
-        SELECT * EXCLUDE (ingest_seq) FROM staging_books UNION ALL BY NAME FROM ({CSV_STAGING_REFRESH})
+        SELECT * EXCLUDE (ingest_seq) FROM staging_books
+        UNION ALL BY NAME FROM ({CSV_STAGING_REFRESH})
     )
 )"""
 

@@ -95,7 +95,11 @@ INPUT_TABLES: Mapping[str, Columns] = {
     },
     "backlist_books": {
         "backlist_id": "bigint",
-        **{name: LISTING[name] for name in "title author publisher publish_year page_count".split()},
+        "title": "string",
+        "author": "string",
+        "publisher": "string",
+        "publish_year": "int",
+        "page_count": "int",
     },
     "holidays": {"holiday_date": "date", "holiday_name": "string"},
     "fill_pools": {"field_name": "string", "fill_value": "string"},

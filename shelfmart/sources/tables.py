@@ -82,7 +82,8 @@ class Table:
         """
         current = self._current()
         writes = (self._location(write) for write in reversed(current.writes))
-        newest = next((path for path in writes if not self._load([path], self.columns).isEmpty()), None)
+        filled = (path for path in writes if not self._load([path], self.columns).isEmpty())
+        newest = next(filled, None)
         return self._load([path for path in (current.link, newest) if path], self.columns)
 
     def marks(self) -> Marks:
@@ -175,7 +176,8 @@ class Table:
         while not is_unused(beyond):
             beyond *= 2
         last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
-        return _Version(last, **json.loads(self._folder.read_text(_marker(last)))) if last else _Version()
+        content = json.loads(self._folder.read_text(_marker(last))) if last else {}
+        return _Version(last, **content)
 
     def _publish(
         self, after: _Version, link: str | None, writes: Sequence[str], marks: Marks

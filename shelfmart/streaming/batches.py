@@ -76,7 +76,7 @@ def start_stream(
 
 
 def await_end(query: StreamingQuery) -> int:
-    """Wait for the stream to end. Rows dropped behind a watermark are logged, and their sum given."""
+    """Wait for the stream to end. Log the rows dropped behind a watermark, and give their sum."""
     late_rows, last_batch, has_ended = 0, -1, False
     while not has_ended:
         has_ended = query.awaitTermination(5)

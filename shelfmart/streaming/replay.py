@@ -18,7 +18,8 @@ def _files_follow_each_other(rows: DataFrame, order: str, batch_bytes: int) -> b
     ).agg(F.min(order).alias("first"), F.max(order).alias("last"))
     # The window runs over one row per file.
     by_time, saved = Window.orderBy("file_modification_time"), F.col("file_modification_time")
-    overlaps = (F.col("first") < F.lag("last").over(by_time)) | (saved == F.lag(saved).over(by_time))
+    is_tied = saved == F.lag(saved).over(by_time)
+    overlaps = is_tied | (F.col("first") < F.lag("last").over(by_time))
     unfit = files.withColumn("unfit", overlaps | (F.col("file_size") > batch_bytes))
     return unfit.where("unfit").isEmpty()
 

@@ -67,7 +67,8 @@ def test_a_finished_run_is_parsed_again_only_if_it_gains_pages(spark, warehouse)
 
 def test_pages_with_the_same_number_are_walked_by_their_id(spark):
     lists, products = stored_pages(spark, {1: ["ab", "c", "x", "d"]})
-    followed = follow_links(read_list_pages(lists.withColumn("page_no", F.lit(1))), page_statuses(products))
+    all_first = read_list_pages(lists.withColumn("page_no", F.lit(1)))
+    followed = follow_links(all_first, page_statuses(products))
     walked = values(page_yield(followed), "list_id", "running_total", "is_stop_page")
     assert walked == [(11, 2, False), (12, 3, False), (13, 3, True)]
 

@@ -140,7 +140,7 @@ def test_price_tiers_are_the_best_of_all_splits(spark):
 @pytest.mark.parametrize(
     "prices",
     [
-        pytest.param([1000] + [50_000_000 + Decimal(n) / 100 for n in range(2100)], id="cents apart"),
+        pytest.param([1000] + [50_000_000 + Decimal(n) / 100 for n in range(2100)], id="cents"),
         pytest.param(
             [*np.random.default_rng(4).lognormal(11, 0.5, 2500).astype(int).tolist(), 10**12],
             id="an outlier",
@@ -196,7 +196,8 @@ def test_bestsellers_outscore_other_held_out_books(spark, data_root):
 def test_tiny_scores_are_ranked_exactly(spark):
     scores = [(True, 3e-9), (True, 2e-9), (False, 2e-9), (False, 1e-9)]
     tested = spark.createDataFrame(scores, "is_bestseller boolean, score double")
-    assert values(MODELS["bestsellers"][1](tested.withColumn("row_use", F.lit("test")))) == [(4, 0.875)]
+    quality = MODELS["bestsellers"][1](tested.withColumn("row_use", F.lit("test")))
+    assert values(quality) == [(4, 0.875)]
 
 
 LABELS = {

@@ -119,7 +119,8 @@ def test_a_database_copy_loses_nothing_and_replaces_the_last(spark, configure):
 
 def test_a_database_gets_real_timestamps_from_a_jvm_in_utc(spark):
     database, times = Database.from_session(spark), ["0001-01-01 00:00:00", "9999-12-31 23:59:59"]
-    books = catalog(spark, *[{"time_collect": time} for time in times]).select("id_book", "time_collect")
+    rows = [{"time_collect": time} for time in times]
+    books = catalog(spark, *rows).select("id_book", "time_collect")
     with jvm_time_zone(spark, "UTC"):
         exports.jdbc_copy(books, database, "timed")
         assert_same_rows(database.read_table(spark, "timed", None, "id_book"), books)

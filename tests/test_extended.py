@@ -1,4 +1,4 @@
-"""The extended warehouse: product versions, keys that join, and the rules enforced on publishing."""
+"""The extended warehouse: product versions, keys that join, and the rules for publishing."""
 
 import pytest
 
@@ -46,7 +46,8 @@ def test_versions_are_found_across_ten_thousand_years(spark, capsys):
     ]
     listings = staged(spark, *[{"time_collect": time, "title": title} for time, title, _ in seen])
     facts = versions.fact_enriched(listings, versions.product_scd2(listings), "shop")
-    assert [row[1] for row in values(facts, "ingest_seq", "version_number")] == [v for *_, v in seen]
+    expected = [(n, version) for n, (_, _, version) in enumerate(seen, 1)]
+    assert values(facts, "ingest_seq", "version_number") == expected
     facts.explain()
     assert "Generate" not in capsys.readouterr().out
 
@@ -110,7 +111,8 @@ def test_publishing_withholds_fixes_and_logs(spark, warehouse, load):
     report = extended.publish_extended_warehouse(warehouse, NOW)
     assert (report[FACT], report["quarantined_facts"]) == (2, 1)
     published = warehouse.table(f"{extended.PUBLISHED}/{FACT}").read()
-    assert values(published, "fact_id", "discount_percent", "rating") == [(1, 100, None), (2, None, 0)]
+    fixed = values(published, "fact_id", "discount_percent", "rating")
+    assert fixed == [(1, 100, None), (2, None, 0)]
     missing = [f"{name}_key_not_null" for name in ("date", "product", "supplier")]
     withheld = warehouse.table(extended.FACT_QUARANTINE).read()
     assert values(withheld, "rating", "failed_rules") == [(9, [*missing, "rating_in_range"])]

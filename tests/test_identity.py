@@ -94,7 +94,8 @@ def keyed_in(draw: random.Random, words: list[str]) -> str:
 
 def test_precision_and_recall_on_titles_keyed_in_by_hand(spark):
     draw, books, works = random.Random(7), [], []
-    syllables = [a + b for a in "b c đ g h kh l m ng ph s tr".split() for b in "à ân iêu ơm ục".split()]
+    onsets, rhymes = "b c đ g h kh l m ng ph s tr".split(), "à ân iêu ơm ục".split()
+    syllables = [onset + rhyme for onset in onsets for rhyme in rhymes]
     notes = ["", "", " (Tái Bản 2021)", " (In Lần 3)", " - Bìa Cứng", " [Bìa Mềm]", ' - "Bản Đẹp"']
     for series in range(150):
         words, author = draw.sample(syllables, 6), f"Người {series % 60}"
@@ -106,10 +107,12 @@ def test_precision_and_recall_on_titles_keyed_in_by_hand(spark):
             (words + draw.sample(syllables, 4), [""], author),
             (words, [""], f"Người Khác {series}"),
         ]
-        for number, (own, volumes, name) in enumerate([(words, [""], author), *draw.sample(relatives, 2)]):
+        family = [(words, [""], author), *draw.sample(relatives, 2)]
+        for number, (own, volumes, name) in enumerate(family):
             for _ in range(draw.randint(1, 4)):
                 title = keyed_in(draw, own) + draw.choice(volumes) + draw.choice(notes)
-                credit = draw.choice([name] * 6 + [name.upper(), f"Dịch Giả {len(books)}, {name}", ""])
+                translated = f"Dịch Giả {len(books)}, {name}"
+                credit = draw.choice([name] * 6 + [name.upper(), translated, ""])
                 publisher = f"NXB {draw.randrange(10)}"
                 books.append({"title": title, "author": credit, "publisher": publisher, "url": ""})
                 works.append((series, number))
@@ -133,7 +136,8 @@ def test_offers_are_matched_with_catalog_works(spark):
 def test_an_edition_note_alone_joins_no_other_author(spark):
     title = "Chuyện Mùa Gió Bên Sông Vắng"
     reprint = {"title": f"{title} (Tái Bản)", "author": "Chi", "publisher": "NXB Hai", "url": ""}
-    assert values(match_book_editions(catalog(spark, {"title": title}, reprint)), "work_id") == [1, 2]
+    books = catalog(spark, {"title": title}, reprint)
+    assert values(match_book_editions(books), "work_id") == [1, 2]
 
 
 def test_a_renamed_book_is_known_by_its_page(spark):

@@ -116,7 +116,8 @@ def test_a_second_repair_changes_nothing(spark):
 @pytest.fixture(scope="module")
 def large_pool(tmp_path_factory) -> str:
     rows = [{"field_name": "supplier", "fill_value": f"Kho {n}"} for n in range(20_000)]
-    return write_inputs(tmp_path_factory.mktemp("pool"), awkward.tables(seed=4) | {"fill_pools": rows})
+    tables = awkward.tables(seed=4) | {"fill_pools": rows}
+    return write_inputs(tmp_path_factory.mktemp("pool"), tables)
 
 
 @pytest.mark.parametrize(

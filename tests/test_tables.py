@@ -100,7 +100,7 @@ def test_a_long_history_is_never_listed(table, rows, monkeypatch):
     probes, has = [], Folder.has
     monkeypatch.delattr(Folder, "glob")
     table.append_once(rows((1, 1)), "a-0")
-    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "has", lambda *asked: probes.append(asked) or has(*asked))
     assert values(table.read(), "id") == [1] and len(probes) <= 15
 
 

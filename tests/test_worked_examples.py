@@ -135,7 +135,7 @@ def test_author_name_variants(run):
 
 
 def test_calendar_dim(run):
-    days_off = [("2024-02-29", "b"), ("2024-02-29", "a"), ("2024-02-29", None), ("2024-12-31", None)]
+    days_off = [*(("2024-02-29", name) for name in ("b", "a", None)), ("2024-12-31", None)]
     holidays = [{"holiday_date": day, "holiday_name": name} for day, name in days_off]
     days = run("calendar_dim", "time_collect", ("2024-06-01",), (None,), holidays=holidays)
     assert days.count() == 366
@@ -267,7 +267,11 @@ def test_recrawl_queue(run):
         catalog_books=catalog_rows(*[{"url": url, "time_collect": at} for url, at in seen.items()]),
         crawl_attempts=attempts * 2,
     )
-    expected = [("failing", "failing", edge, 2), ("never", "stale", None, 0), ("old", "stale", old, 0)]
+    expected = [
+        ("failing", "failing", edge, 2),
+        ("never", "stale", None, 0),
+        ("old", "stale", old, 0),
+    ]
     assert values(queue, "url", "reason", "last_seen", "open_failures") == expected
 
 
@@ -281,10 +285,11 @@ def test_forecast_category_sales(run):
         *[("short", f"2025-{month:02d}-01", 1) for month in range(7, 12)],
     )
     shown = ("category", "collect_year", "collect_month", "months_used", "monthly_trend")
+    lines = [(UNCATEGORIZED, 10, (120, 130, 140)), ("falling", -2, (1, 0, 0))]
     ahead = [(2025, 12), (2026, 1), (2026, 2)]
     assert values(forecast, *shown, "forecast_sold") == [
         (category, *month, 6, pytest.approx(trend), pytest.approx(sold))
-        for category, trend, series in [(UNCATEGORIZED, 10, (120, 130, 140)), ("falling", -2, (1, 0, 0))]
+        for category, trend, series in lines
         for month, sold in zip(ahead, series)
     ]
 
