@@ -14,6 +14,8 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if the next step then needs a shuffle of its own.

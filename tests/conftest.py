@@ -23,7 +23,6 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         # A zone with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
