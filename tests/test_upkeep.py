@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.jobs.catalog import backfill_catalog, repair_catalog
 from shelfmart.operators import upkeep
-from tests.support import NOW, catalog, staged, values
+from tests.support import NOW, catalog, pools, staged, values
 
 
 def test_gaps_take_the_latest_known_value_of_the_same_page(spark):
@@ -29,7 +29,7 @@ def test_gaps_take_the_latest_known_value_of_the_same_page(spark):
 
 def test_real_values_replace_invented_ones_once(spark, warehouse, stop_before):
     warehouse.catalog.replace(catalog(spark, {"page_count": 0, "rating": 0}, {"url": "/b.html"}))
-    repair_catalog(warehouse, {}, seed=1)
+    repair_catalog(warehouse, pools(spark), seed=1)
     listings = staged(spark, {"page_count": 7, "rating": 0})
 
     with stop_before("catalog_books"):
