@@ -49,7 +49,8 @@ def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each row, without a copy."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    in_bytes = offsets if values.itemsize == 1 else offsets * values.itemsize
+    buffers = [None, pa.py_buffer(in_bytes), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

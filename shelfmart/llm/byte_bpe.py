@@ -1,31 +1,37 @@
 """Token ids from the tokenizers library, which is asked only once about each distinct word."""
 
 import json
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfmart.llm.arrays import binary_array, flat_bytes, offsets_of
+from shelfmart.llm.words import span_hashes
 
-# What a worker remembers: so many words, of so many bytes at most. Others are encoded again.
-_REMEMBERED_WORDS = 800_000
-_REMEMBERED_BYTES = 48
-_WORDS_PER_CALL = 200
+# Words that stay apart when they are joined, and among them those that the pattern leaves whole.
+_JOINABLE = r"(?s)^[ \n].*[^\p{Z}\p{Cc}\p{Cf}]$"
+_LATIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# In the byte-level alphabet: what may end such a word, and then a space.
+_LETTER_AND_SPACE = "(?:[A-Za-z]|[Ã-É].|^[^Ġ])Ġ"
+_WORDS_PER_TEXT = 32
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, none of whose tokens crosses `_word_starts`."""
-    splitter = settings["pre_tokenizer"] or {}
-    spans_words = any(
-        any(token[rule] for rule in ("lstrip", "rstrip", "single_word"))
-        or any(mark in token["content"] for mark in " \n.,")
-        for token in settings["added_tokens"]
-    )
+    """Whether this is a plain byte-level BPE, none of whose tokens crosses `_word_starts`."""
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (settings["model"]["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter["use_regex"]
-        and not (splitter["add_prefix_space"] or settings["normalizer"] or spans_words)
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and not (settings["model"].get("ignore_merges") or settings["model"]["end_of_word_suffix"])
+        and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        and not any(re.search("[ \n.,]|^[^<[]", token["content"]) for token in added)
+        and not any(re.search(_LETTER_AND_SPACE, token) for token in settings["model"]["vocab"])
     )
 
 
@@ -49,6 +55,44 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The library's ids of all texts, and the offsets of each text's ids."""
+    strings = texts.cast(pa.large_string()).to_pylist()
+    lists = [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    lengths = np.fromiter(map(len, lists), np.int64)
+    return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(lengths)
+
+
+class _Memory:
+    """Words with their ids, in a fixed amount of room. Once that is full it learns no more."""
+
+    def __init__(self, entries: int = 2**22, size: int = 2**26):
+        self._data, self._offsets = np.zeros(size, np.uint8), np.zeros(entries + 1, np.int64)
+        # By a word's hash: the entries of the word and of its ids. Entry 0 is empty.
+        self._slots, self._used = np.zeros((entries, 2), np.int32), 1
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        return (span_hashes(data, offsets[:-1], np.diff(offsets)) % len(self._slots)).view(np.int64)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are known, and the ids of those."""
+        entries = binary_array(self._data, self._offsets[: self._used + 1])
+        of_words, of_ids = self._slots.take(self._slots_of(words), axis=0).T
+        is_known = pc.equal(entries.take(of_words), words).to_numpy(zero_copy_only=False)
+        return is_known, entries.take(of_ids[is_known])
+
+    def learn(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the words, in place of any others of the same slots."""
+        data, offsets = flat_bytes(pa.concat_arrays([words, ids]))
+        first, last, start = self._used, self._used + 2 * len(words), self._offsets[self._used]
+        if last < len(self._offsets) and start + len(data) <= len(self._data):
+            self._data[start : start + len(data)] = data
+            self._offsets[first : last + 1] = start + offsets
+            self._slots[self._slots_of(words)] = np.arange(first, last).reshape(2, -1).T
+            self._used = last
+
+
 class WordEncoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)`, many times faster.
 
@@ -59,47 +103,48 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._without_pattern = Tokenizer(self._tokenizer.model)
+        self._without_pattern.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         settings = json.loads(definition)
-        self._by_words = _splits_into_words(settings)
-        self._known: dict[bytes, bytes] = {}
+        self._by_words, self._memory = _splits_into_words(settings), _Memory()
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    def _ask(self, text: bytes) -> bytes:
-        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    def _ask_together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words that stay apart when joined, many in a call, and cut the ids by bytes."""
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        packed = b"".join(self._ask(b"".join(words[at : at + _WORDS_PER_CALL])) for at in calls)
-        ids = np.frombuffer(packed, "<u4")
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        return binary_array(ids, cuts).to_numpy(zero_copy_only=False).tolist()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, found) if ids is None]
-        spaced = [word for word in unknown if word[0] in b" \n" and not word.decode()[-1].isspace()]
-        new = dict(zip(spaced, self._ask_together(spaced)))
-        new |= {word: self._ask(word) for word in unknown if word not in new}
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known |= {word: new[word] for word in new if len(word) <= _REMEMBERED_BYTES}
-        return [ids or new[word] for word, ids in zip(words, found)]
+    def _ask_joined(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, and cut the ids where the words' bytes end."""
+        data, offsets = flat_bytes(words)
+        texts = binary_array(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1]))
+        ids, _ = _ask(tokenizer, texts)
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes."""
+        is_known, known_ids = self._memory.recall(words)
+        unknown = np.flatnonzero(~is_known)
+        spelled = words.take(unknown).cast(pa.large_string())
+        is_latin, is_joinable = (
+            pc.match_substring_regex(spelled, pattern).to_numpy(zero_copy_only=False)
+            for pattern in (_LATIN_WORD, _JOINABLE)
+        )
+        kinds = unknown[is_latin], unknown[is_joinable & ~is_latin], unknown[~is_joinable]
+        new_ids = [
+            self._ask_joined(self._without_pattern, words.take(kinds[0])),
+            self._ask_joined(self._tokenizer, words.take(kinds[1])),
+            binary_array(*_ask(self._tokenizer, words.take(kinds[2]))),
+        ]
+        self._memory.learn(words.take(np.concatenate(kinds)), pa.concat_arrays(new_ids))
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([np.flatnonzero(is_known), *kinds])] = np.arange(len(words))
+        return pa.concat_arrays([known_ids, *new_ids]).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         data, text_offsets = flat_bytes(texts)
-        if self._by_words:
-            starts = _word_starts(data, text_offsets)
-            words = binary_array(data, starts).dictionary_encode()
-            distinct = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-            packed, offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-            offsets = offsets[np.searchsorted(starts, text_offsets)]
-        else:
-            whole = binary_array(data, text_offsets).to_pylist()
-            packed, offsets = flat_bytes(pa.array(map(self._ask, whole), pa.large_binary()))
-        return packed.view("<u4"), offsets // 4
+        if not self._by_words:
+            return _ask(self._tokenizer, binary_array(data, text_offsets))
+        starts = _word_starts(data, text_offsets)
+        words = binary_array(data, starts).dictionary_encode()
+        packed, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return packed.view("<u4"), offsets[np.searchsorted(starts, text_offsets)] // 4

@@ -29,6 +29,11 @@ _HEADER = "<QII"
 _SITUATIONS = 32
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """This mode takes half the time of the one that checks the places."""
+    return table.take(places, mode="wrap")
+
+
 class _Model:
     """A mixture of three predictions of each lane's next symbol.
 
@@ -68,14 +73,14 @@ class _Model:
         self._guess_masses = (weights << self.slot_bits).astype(np.int32)
 
     def _predict(self) -> None:
-        self._entries = [table.take(at) for table, at in zip(self._tables, self._contexts)]
+        self._entries = [_look_up(table, at) for table, at in zip(self._tables, self._contexts)]
         self._guesses = [entry >> 2 for entry in self._entries]
         self._trusts = [entry.astype(np.uint8) & 3 for entry in self._entries]
         agree = self._guesses[0] == self._guesses[1]
         self._situation = self._trusts[0] * 8 + self._trusts[1] * 2 + agree.view(np.uint8)
         situation = self._situation.astype(np.intp)
-        self._weight = self._order_0_weights.take(situation)
-        self._masses = [masses.take(situation) for masses in self._guess_masses]
+        self._weight = _look_up(self._order_0_weights, situation)
+        self._masses = [_look_up(masses, situation) for masses in self._guess_masses]
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points."""
@@ -84,17 +89,17 @@ class _Model:
             self._symbol_of_slot = np.repeat(symbols, self._shares)
         (first, second), (first_mass, second_mass) = self._guesses, self._masses
         first_leads = first <= second
-        first_start = self._weight * self._below.take(first) + second_mass * ~first_leads
-        second_start = self._weight * self._below.take(second) + first_mass * first_leads
+        first_start = self._weight * _look_up(self._below, first) + second_mass * ~first_leads
+        second_start = self._weight * _look_up(self._below, second) + first_mass * first_leads
         # Without what the guesses add below it, a point lies on the scale of order 0.
         added = np.minimum(np.maximum(points, first_start) - first_start, first_mass)
         added += np.minimum(np.maximum(points, second_start) - second_start, second_mass)
-        return self._symbol_of_slot.take((points - added) // self._weight)
+        return _look_up(self._symbol_of_slot, (points - added) // self._weight)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the start and width of each symbol's interval, out of 2 ** `bits`, and move on."""
-        start = self._weight * self._below.take(at := symbols.astype(np.intp))
-        width = self._weight * self._shares.take(at)
+        start = self._weight * _look_up(self._below, at := symbols.astype(np.intp))
+        width = self._weight * _look_up(self._shares, at)
         outcome, fresh = self._situation * 4, symbols << 2
         for order, (guess, mass) in enumerate(zip(self._guesses, self._masses)):
             entry, trust = self._entries[order], self._trusts[order]
@@ -149,7 +154,7 @@ def encode(ids: np.ndarray) -> bytes:
         span = unit * width
         np.less(span, _MIN_RANGE, out=spent[step])
         low = lows[step] * ~spent[step]
-        span <<= spent[step].view(np.uint8) << 5
+        span <<= spent[step].view(np.uint8) * 32
     lows[steps] = low
 
     lengths = spent.sum(axis=0)
@@ -178,7 +183,7 @@ def decode(data: bytes) -> np.ndarray:
         code -= unit * start
         span = unit * width
         spent = np.flatnonzero(span < _MIN_RANGE)
-        last_read[spent] = at = last_read.take(spent) + 1
-        code[spent] = code.take(spent) << 32 | digits.take(at)
-        span[spent] = span.take(spent) << 32
+        last_read[spent] = at = _look_up(last_read, spent) + 1
+        code[spent] = _look_up(code, spent) << 32 | _look_up(digits, at)
+        span[spent] = _look_up(span, spent) << 32
     return alphabet.astype("<u4")[model.symbols.T.ravel()[:count]]

@@ -20,6 +20,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes, none of them empty, taken eight bytes at a time."""
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    pieces = (lengths + 7) >> 3
+    offsets = offsets_of(pieces)
+    at = np.repeat(starts - 8 * offsets[:-1], pieces) + np.arange(0, 8 * offsets[-1], 8)
+    to_end = np.repeat(starts + lengths, pieces) - at
+    values = eights[at] & _LOW_BYTES.take(to_end, mode="clip")
+    sums = np.cumsum(scramble(values + to_end.view(np.uint64) * ODD))
+    return np.diff(sums[offsets[1:] - 1], prepend=np.uint64(0))
+
+
 class Words:
     """The runs of anything but ASCII white space in an array of strings without nulls."""
 
@@ -36,17 +48,6 @@ class Words:
         """How many of each text's bytes are flagged, given a flag for each byte of `data`."""
         return np.diff(np.searchsorted(np.flatnonzero(wanted), self.byte_offsets))
 
-    def hashes(self) -> np.ndarray:
-        """A hash of every word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
-        pieces = (self.lengths + 7) >> 3
-        offsets = offsets_of(pieces)
-        at = np.repeat(self.starts - 8 * offsets[:-1], pieces) + np.arange(0, 8 * offsets[-1], 8)
-        to_end = np.repeat(self.starts + self.lengths, pieces) - at
-        values = eights[at] & _LOW_BYTES.take(to_end, mode="clip")
-        sums = np.cumsum(scramble(values + to_end.view(np.uint64) * ODD))
-        return np.diff(sums[offsets[1:] - 1], prepend=np.uint64(0))
-
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of `width` words, and how many runs each text has.
 
@@ -56,7 +57,7 @@ class Words:
         firsts = self.offsets[:-1] + gap * np.arange(len(self.counts))
         size = len(self.starts) + gap * len(self.counts)
         spaced = np.zeros(size + gap, np.uint64)
-        spaced[ranges(firsts, self.counts)] = self.hashes()
+        spaced[ranges(firsts, self.counts)] = span_hashes(self.data, self.starts, self.lengths)
         combined = spaced[:size].copy()
         for shift in range(1, width):
             combined *= ODD

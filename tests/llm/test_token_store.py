@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmart.llm import queries, range_coder
+from shelfmart.llm import byte_bpe, queries, range_coder
 from shelfmart.llm.byte_bpe import WordEncoder
 from shelfmart.llm.token_store import (
     pack_block,
@@ -79,6 +79,21 @@ def test_encoding_by_words_equals_the_library(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))
 
 
+def test_the_library_is_asked_about_each_word_once(monkeypatch):
+    asked, ask = [], byte_bpe._ask
+    monkeypatch.setattr(byte_bpe, "_ask", lambda *it: asked.extend(it[1].to_pylist()) or ask(*it))
+    for _ in range(2):
+        ENCODER.encode(pa.array([" unheard" * 100]))
+    assert asked == [b" unheard"]
+
+
+def test_a_full_memory_with_clashing_slots_changes_no_id(monkeypatch):
+    monkeypatch.setattr(byte_bpe._Memory.__init__, "__defaults__", (64, 1000))
+    encoder = WordEncoder(Path(BYTE_BPE).read_text("utf-8"))
+    for text in [prose(seed, 10) for seed in range(8)] * 2:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8")
     ids, _ = WordEncoder(definition).encode(pa.array(["Two  words, it's"]))
