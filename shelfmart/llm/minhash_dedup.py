@@ -23,6 +23,9 @@ from shelfmart.sources.scratch import materialize
 # One side of a tile holds about so many shingles, where a text counts for at least 256.
 _BLOCK_SHINGLES = 2**19
 _WEIGHT = "greatest(n_shingles, 256)"
+# A crowded bucket is shared by several tasks even if it fits in one. Each repeats the left side.
+_TEXTS_PER_TASK = 256
+_SHARING_TASKS = 8
 # Texts whose permuted shingles stay in the processor's cache.
 _SIGNED_AT_ONCE = 2**19
 _TILE = ("bucket", "tile")
@@ -81,13 +84,17 @@ def _links_to_pivots(members: DataFrame, candidates: DataFrame, method: MinHash)
 
 def _open_buckets(rooted: DataFrame) -> DataFrame:
     """The buckets that span several components, with their `largest` and their blocks."""
-    parts = rooted.groupBy("bucket", "root").agg(F.sum(F.expr(_WEIGHT)).alias("weight"))
+    parts = rooted.groupBy("bucket", "root").agg(
+        F.sum(F.expr(_WEIGHT)).alias("weight"), F.count("*").alias("texts")
+    )
+    to_fit = F.ceil(F.sum("weight") / _BLOCK_SHINGLES)
+    to_share = F.least(F.ceil(F.sum("texts") / _TEXTS_PER_TASK), F.lit(_SHARING_TASKS))
     return (
         parts.groupBy("bucket")
         .agg(
             F.max_by("root", "weight").alias("largest"),
             F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("left_blocks"),
-            F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("right_blocks"),
+            F.greatest(to_fit, to_share).alias("right_blocks"),
         )
         .where("left_blocks > 0")
     )
