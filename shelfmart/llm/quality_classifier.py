@@ -27,6 +27,10 @@ def training_sample(
     return one_each.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes).drop("bytes")
 
 
+def _fitted(sample: pa.Table, steps: int) -> ByteNetwork:
+    return ByteNetwork().fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps)
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -51,8 +55,10 @@ def fit_quality_model(
         max_rows,
         max_bytes,
     )
-    table = sample.toArrow().sort_by("id")
-    return ByteNetwork().fit(table["text"].combine_chunks(), table["label"].to_numpy(), steps)
+    model = _fitted(sample.toArrow().sort_by("id"), steps)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(
