@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm.arrays import struct_array
 from shelfmart.llm.columns import free_name, vectorized, whole_text
+from shelfmart.llm.sampling import draw_of, is_among_lowest
 from shelfmart.operators.keyed import top_per_group
+from shelfmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -48,16 +50,22 @@ def learn_dictionaries(
     """
     named = docs.select(F.col(language).alias("language"), whole_text(text).alias("text"))
     labelled = named.where("language IS NOT NULL")
-    languages = labelled.select("language").distinct().count()
-    size = min(dictionary_bytes, total_bytes // max(languages, 1))
+    counts = materialize(labelled.groupBy("language").count())
+    size = min(dictionary_bytes, total_bytes // max(counts.count(), 1))
+    # An excerpt may lose a fifth of its bytes when it is made plain.
+    wanted = 1 + int(size / (0.8 * _EXCERPT_CHARACTERS))
 
-    draw = F.xxhash64("text")
+    draw = draw_of("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1)))
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
-    excerpts = labelled.where(_has_letter(F.col("text"))).select(
-        "language", draw.alias("draw"), excerpt.alias("excerpt")
+    excerpts = (
+        labelled.where(_has_letter(F.col("text")))
+        .select("language", draw.alias("draw"), excerpt.alias("excerpt"))
+        .join(counts, "language")
+        # That is enough even if three documents in four are copies or have no letter.
+        .where(is_among_lowest(F.col("draw"), 4 * wanted, F.col("count")))
     )
-    picked = top_per_group(excerpts.distinct(), ["language"], ["draw"], 1 + size // 400)
+    picked = top_per_group(excerpts.distinct(), ["language"], ["draw"], wanted)
     contents = picked.groupBy("language").agg(
         F.expr("array_join(sort_array(collect_list(struct(draw, excerpt))).excerpt, ' ') content")
     )

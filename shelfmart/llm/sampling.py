@@ -4,12 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_sample(rows: DataFrame, key: Column | str, size: int, row_count: int) -> DataFrame:
-    """The `size` rows, out of `row_count`, whose keys have the lowest hashes.
+def draw_of(key: Column | str) -> Column:
+    """A number from 0 to 2 ** 63 that looks random, but depends only on the key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1)
+
+
+def is_among_lowest(draw: Column, wanted: float, row_count: Column | int) -> Column:
+    """True for a few more than the `wanted` lowest of `row_count` draws.
 
-    A filter first leaves little more than `size` rows, so what the tasks send for the final pick
-    doesn't grow with their number.
+    Filtering by it first keeps what the tasks send for a final pick from growing with their number.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(key), 1)
-    share = (1.2 * size + 100) / max(row_count, 1)
-    return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
+    return draw <= (wanted + 100) * 2.0**63 / row_count
+
+
+def hash_sample(rows: DataFrame, key: Column | str, size: int, row_count: int) -> DataFrame:
+    """The `size` rows, out of `row_count`, whose keys have the lowest draws."""
+    draw = draw_of(key)
+    likely = rows.where(is_among_lowest(draw, 1.2 * size, max(row_count, 1)))
+    return likely.orderBy(draw).limit(size)
