@@ -18,6 +18,7 @@ from shelfmart.llm.linking import deal_to_tiles, with_component_ids, with_roots
 from shelfmart.llm.odd_sketch import SIGNATURE, MinHash, ShingleSets, distances
 from shelfmart.operators.graph import connected_components
 from shelfmart.operators.keyed import first_per_key, lookup
+from shelfmart.session import shuffle_partitions
 from shelfmart.sources.scratch import materialize
 
 # One side of a tile holds about so many shingles, where a text counts for at least 256.
@@ -142,7 +143,9 @@ def _links_in_tiles(tiles: DataFrame, candidates: DataFrame, method: MinHash) ->
     sketched = tiles.select(*_TILE, "is_left", "root", "node").join(
         candidates.select("node", "sketch"), "node"
     )
-    close = sketched.groupBy(*_TILE).applyInArrow(with_close_partners, sketched.schema)
+    # A fixed number, as the many small tiles cost far more time than their bytes suggest.
+    dealt = sketched.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+    close = dealt.groupBy(*_TILE).applyInArrow(with_close_partners, sketched.schema)
     with_texts = close.join(candidates.select("node", "text"), "node")
     return with_texts.groupBy(*_TILE).applyInArrow(link, "node long, root long")
 
