@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding, with all words of a batch merged side by side."""
 
 import heapq
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from shelfmart.llm.arrays import (
     offsets_of,
     ranges,
     row_sums,
+    row_weights,
+    slices,
 )
 from shelfmart.llm.columns import vectorized, whole_text
 
@@ -28,6 +30,9 @@ _LOW_HALF = 2**32 - 1
 _NO_MERGE = 2**62
 # Every pass costs a word's whole length, so a longer one is merged from a heap, to the same result.
 _LONGEST_IN_PASSES = 128
+# So many symbols of a word are on the heap, and words of so much weight in the passes, at a time.
+_WINDOW = 4096
+_MERGED_AT_ONCE = 2**23
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 # Made-up text that any normaliser would change.
 _AWKWARD_TEXT = "  Two  spaces,\ta ﬁne ① e\u0301\n\U0001f9ff "
@@ -104,6 +109,28 @@ class PieceModel:
                 offer(at)
         return symbols[:end]
 
+    def _merge_in_windows(self, word: np.ndarray) -> np.ndarray:
+        """What `_merge_from_heap` gives for the whole word, from a window of it at a time.
+
+        Pieces are a word's encoding exactly if every two neighbours are the encoding of their own
+        characters. So a window that starts at a piece of the one before, and finds that piece
+        again, continues it. If it finds another, the word is begun anew with wider windows.
+        """
+
+        @lru_cache(maxsize=16)
+        def merged(window: bytes) -> np.ndarray:
+            return np.array(self._merge_from_heap(np.frombuffer(window, word.dtype)))
+
+        pieces, start, width = np.full(len(word), -1), 0, _WINDOW
+        while True:
+            found = merged(word[start : start + width].tobytes())
+            continues = start == 0 or found[0] == pieces[start]
+            pieces[start : start + width] = found
+            if continues and start + width >= len(word):
+                return pieces
+            step = np.flatnonzero(found[: width - width // 16] >= 0)[-1]
+            start, width = (start + step, width) if continues and step else (0, 2 * width)
+
     def _merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The pieces of all words, each where it starts, and -1 elsewhere.
 
@@ -113,7 +140,7 @@ class PieceModel:
         pieces, lengths = np.full(len(symbols), -1), np.diff(offsets)
         short = lengths <= _LONGEST_IN_PASSES
         for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
-            pieces[start:end] = self._merge_from_heap(symbols[start:end])
+            pieces[start:end] = self._merge_in_windows(symbols[start:end])
 
         places, lengths = ranges(offsets[:-1][short], lengths[short]), lengths[short]
         symbols = symbols[places]
@@ -166,7 +193,10 @@ class PieceModel:
         starts = np.flatnonzero(starts_word)
         words = binary_array(points, starts).dictionary_encode()
 
-        data, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        parts = slices(row_weights(words.dictionary), _MERGED_AT_ONCE)
+        encoded = [self._encode_words(words.dictionary[part]) for part in parts]
+        by_word = pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
+        data, offsets = flat_bytes(by_word.take(words.indices))
         ids, offsets = data.view(np.int32), offsets[np.searchsorted(starts, text_offsets)] // 4
         if with_ends:
             ends = np.tile([self.begin_id, self.end_id], len(texts))

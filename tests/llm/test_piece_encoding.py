@@ -1,4 +1,6 @@
 import hashlib
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelfmart.llm import queries
+from shelfmart.llm import piece_encoding, queries
 from shelfmart.llm.piece_encoding import decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, batches_of, documents, prose, sample_rows, tokenizer_file
 
@@ -33,6 +35,33 @@ def test_runs_of_every_length_where_ranks_tie():
     assert encoded.to_pylist() == list(map(library_ids, texts))
 
 
+@settings(max_examples=300, deadline=None)
+@given(batches_of([*FRAGMENTS, *"inorst", "ation", "er" * 9]), st.integers(1, 40))
+def test_windows_of_any_width_equal_the_library(texts, width):
+    with patch.multiple(piece_encoding, _LONGEST_IN_PASSES=2, _WINDOW=width, _MERGED_AT_ONCE=2000):
+        encoded = queries.piece_model().encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
+
+
+@pytest.mark.parametrize("width", [3, 16, 50, 200])
+def test_windows_join_up_in_runs_and_in_long_words(monkeypatch, width):
+    monkeypatch.setattr(piece_encoding, "_WINDOW", width)
+    texts = [f"{unit * length}x" for unit in (" ", "-", "a", "er") for length in range(500, 520)]
+    texts += [prose(seed, 300).replace(" ", "") for seed in range(20)]
+    encoded = queries.piece_model().encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
+
+
+def test_a_word_of_a_million_letters_is_never_on_the_heap_whole():
+    model, text = queries.piece_model(), "A" * 10**6
+    tracemalloc.start()
+    encoded = model.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoded.to_pylist() == [library_ids(text)]
+    assert peak < 80 * len(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.integers(3, 300) | st.integers(3, 31_999) | st.just(0)), min_size=1))
 def test_decoding_any_ids_equals_the_library(lists):
