@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfmart.llm.byte_network import ByteNetwork
 from shelfmart.llm.columns import vectorized, whole_text
 from shelfmart.llm.sampling import hash_sample
+from shelfmart.sources.scratch import materialize
 
 
 def training_sample(
@@ -21,10 +22,11 @@ def training_sample(
     picked = hash_sample(usable, "id", max_rows, usable.count())
     size = F.octet_length("text")
     texts = docs.join(F.broadcast(picked), "id").where(size <= max_bytes // 8)
-    one_each = texts.groupBy("id", "label").agg(F.min("text").alias("text"))
-    # The window sees `max_rows` rows at most.
-    so_far = F.sum(size).over(Window.orderBy(F.xxhash64("id"), "id"))
-    return one_each.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes).drop("bytes")
+    one_each = materialize(texts.groupBy("id", "label").agg(F.min("text").alias("text")))
+    # The window and the broadcast get `max_rows` ids and sizes at most, and no text.
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
+    summed = one_each.select("id", size.alias("size")).withColumn("bytes", so_far)
+    return one_each.join(F.broadcast(summed.where(F.col("bytes") <= max_bytes)), "id", "left_semi")
 
 
 def _fitted(sample: pa.Table, steps: int) -> ByteNetwork:
