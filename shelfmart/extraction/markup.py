@@ -55,7 +55,8 @@ class Selector:
     With `max_digits`, the text must have at most so many digits: two side by side, and not all 0.
 
     Unclosed elements hold each other, so all their texts grow with the square of the page. Ask for
-    `first_only`, or for elements without `text`, where that will do.
+    `first_only`, for the first few `in_each` element that the last step of `css` lies in, or for
+    elements without `text`, where that will do.
     """
 
     css: str
@@ -66,6 +67,7 @@ class Selector:
     inner: str = ""
     max_digits: int = 0
     first_only: bool = False
+    in_each: int = 0
     text: bool = True
 
     def __post_init__(self):
@@ -144,20 +146,24 @@ class _Page:
         is_number = self.count(element, "[0-9]{2}") and self.count(element, "[1-9]")
         return bool(is_number) and self.count(element, "[0-9]") <= max_digits
 
-    def inside(self, containers: Iterable[int], step: str) -> list[int]:
-        """The elements that match the step and lie in any of the containers."""
+    def inside(self, containers: Iterable[int], step: str, in_each: int = 0) -> list[int]:
+        """The elements that match the step and lie in a container: all, or its first `in_each`."""
         candidates, found, done = self.by_step[step], [], 0
         for container in containers:
-            first = bisect_right(candidates, container, done)
-            done = bisect_left(candidates, self.ends[container], first)
-            found += candidates[first:done]
+            first = bisect_right(candidates, container)
+            end = bisect_left(candidates, self.ends[container], first)
+            end = min(end, first + in_each) if in_each else end
+            found += candidates[max(first, done) : end]
+            done = max(done, end)
         return found
 
     def select(self, selector: Selector, path: Sequence[str]) -> list[int]:
         """The elements that the selector asks for; `path` is its `css` in steps."""
         hits = self.by_step[path[0]]
-        for step in path[1:]:
+        for step in path[1:-1]:
             hits = self.inside(hits, step)
+        if len(path) > 1:
+            hits = self.inside(hits, path[-1], selector.in_each)
         if selector.lead:
             leads = {one: text for one, text in zip(self.owners[::-1], self.texts[::-1]) if text}
             hits = [hit for hit in hits if selector.lead in leads.get(hit, "")]

@@ -78,7 +78,7 @@ def _parties(layout: ProductLayout) -> _Part:
     selectors = {
         **_firsts(first_blocks=layout.parties),
         "blocks": replace(layout.parties, inner="a", text=False),
-        "spans": Selector(f"{layout.parties.css} span"),
+        "spans": Selector(f"{layout.parties.css} span", in_each=2),
     }
     parts = F.expr("""
         transform(blocks, block -> struct(

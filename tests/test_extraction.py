@@ -82,17 +82,35 @@ def test_a_long_page_is_read_to_its_end():
     assert texts(html, "div h1") == ["last"]
 
 
+def characters_built(html: str, monkeypatch) -> int:
+    """How much text is put together to find the parts of a listing."""
+    built, text = [], markup._Page.text
+    monkeypatch.setattr(markup._Page, "text", lambda *at: built.append(text(*at)) or built[-1])
+    parts = [PAGE_PARTS[name](PRODUCT_LAYOUT) for name in LISTING_PARTS]
+    ElementFinder([selector for part in parts for selector in part.selectors.values()]).find(html)
+    return sum(map(len, built))
+
+
 def test_unclosed_divs_cost_text_in_proportion_to_the_page(spark, monkeypatch):
     div = "<div class='product-view-sa-supplier product-view-qty-num' data-price=1>"
     html = "<h1>Gió</h1>" + f"{div}52.500 đ <span>4/5</span>" * 4000
     listing = fields.pages_to_listings(pages(spark, [html]))
     assert values(listing, "status", "discount_price", "rating") == [("accepted", 5_250_045, 4)]
+    assert characters_built(html, monkeypatch) < len(html)
 
-    built, text = [], markup._Page.text
-    monkeypatch.setattr(markup._Page, "text", lambda *at: built.append(text(*at)) or built[-1])
-    parts = [PAGE_PARTS[name](PRODUCT_LAYOUT) for name in LISTING_PARTS]
-    ElementFinder([selector for part in parts for selector in part.selectors.values()]).find(html)
-    assert sum(map(len, built)) < len(html)
+
+def test_unclosed_spans_of_a_party_block_cost_text_in_proportion_to_the_page(spark, monkeypatch):
+    block = "<div class='product-view-sa-supplier'><span>Nhà cung cấp:</span><span>Sao Mai</span>"
+    html = f"<h1>Gió</h1><span class='price'>52.500 đ</span>{block}" + "<span>xem thêm " * 4000
+    listing = fields.pages_to_listings(pages(spark, [html]))
+    assert values(listing, "supplier", "publisher") == [("Sao Mai", "")]
+    assert characters_built(html, monkeypatch) < len(html)
+
+
+def test_the_first_hits_in_each_container_are_reported_once():
+    html = "<div><b>1</b><div><b>2</b><b>3</b><b>4</b></div><b>5</b></div><b>6</b><div><b>7</b>"
+    [hits] = ElementFinder([Selector("div b", in_each=2)]).find(html)
+    assert [text for _, _, _, text, _ in hits] == ["1", "2", "3", "7"]
 
 
 @pytest.mark.parametrize("css", ["", "a > b", "a:hover", "a, b"])
