@@ -13,6 +13,7 @@ from shelfmart.operators.keyed import lookup
 from shelfmart.operators.star import (
     DATE,
     DIMENSIONS,
+    SMALL_DIMENSIONS,
     Dimension,
     Extent,
     Star,
@@ -22,6 +23,7 @@ from shelfmart.operators.star import (
     members_of,
     new_members,
     repeated_members,
+    small_spellings,
 )
 from shelfmart.session import concurrently
 from shelfmart.sources.scratch import materialize
@@ -52,6 +54,23 @@ def load_dimension(
     return known.unionByName(table.append(rows, audit))
 
 
+def _load_dimensions(
+    listings: DataFrame, warehouse: Warehouse, extent: Extent
+) -> dict[Dimension, DataFrame]:
+    """Load all dimensions side by side. The small ones share one scan of the listings."""
+
+    def loads(rows: DataFrame, dimensions: Sequence[Dimension]) -> list[partial]:
+        return [partial(load_dimension, rows, warehouse, one, extent) for one in dimensions]
+
+    def load_small() -> list[DataFrame]:
+        spellings = materialize(small_spellings(listings))
+        return concurrently(warehouse.spark, *loads(spellings, SMALL_DIMENSIONS))
+
+    others = DIMENSIONS[len(SMALL_DIMENSIONS) :]
+    small, *large = concurrently(warehouse.spark, load_small, *loads(listings, others))
+    return dict(zip(DIMENSIONS, small + large))
+
+
 def fill_calendar_columns(warehouse: Warehouse) -> None:
     """Give the calendar columns to timestamps that were stored without them, keeping their ids."""
     table = warehouse.dimension(DATE)
@@ -72,8 +91,7 @@ def load_star(
     if batch_ids is not None:
         listings = listings.where(F.col("batch_id").isin(list(batch_ids)))
     extent = Extent.of(listings)
-    loads = [partial(load_dimension, listings, warehouse, one, extent) for one in DIMENSIONS]
-    members = dict(zip(DIMENSIONS, concurrently(spark, *loads)))
+    members = _load_dimensions(listings, warehouse, extent)
 
     def audit(facts: DataFrame) -> None:
         concurrently(

@@ -81,7 +81,8 @@ PRODUCT = Dimension(
 DATE = Dimension("date", "dates", listing_columns("time_collect"), partial(F.col, "time_collect"))
 
 # Small to large, so that a fact row has traded most of its text for ids before it is shuffled.
-DIMENSIONS = (CATEGORY, SUPPLIER, PUBLISHER, AUTHOR, PRODUCT, DATE)
+SMALL_DIMENSIONS = (CATEGORY, SUPPLIER, PUBLISHER, AUTHOR)
+DIMENSIONS = (*SMALL_DIMENSIONS, PRODUCT, DATE)
 
 # A fact repeats its month. The timestamp dimension is nearly as long as the fact, so the monthly
 # marts would otherwise shuffle every fact to find it, and couldn't skip the files of other months.
@@ -152,6 +153,17 @@ def _with_party_names(listings: DataFrame) -> DataFrame:
     return listings.withColumns({f"{role}_name": trimmed_name(role) for role in PARTIES})
 
 
+def small_spellings(listings: DataFrame) -> DataFrame:
+    """Rows that have the same `members_of` the `SMALL_DIMENSIONS` as the listings, from one scan.
+
+    Each holds one spelling of one party or category, with its least `ingest_seq` and `batch_id`.
+    """
+    spellings = [*([role] for role in PARTIES), list(CATEGORY.attributes)]
+    return listings.groupingSets(spellings, *PARTIES, *CATEGORY.attributes).agg(
+        F.min("ingest_seq").alias("ingest_seq"), F.min("batch_id").alias("batch_id")
+    )
+
+
 def members_of(dimension: Dimension, listings: DataFrame) -> DataFrame:
     """The members in the listings, each with the values of its first row and, as id, its number."""
     members = (
