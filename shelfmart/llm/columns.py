@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm.arrays import binary_array, flat_values, row_weights, slices
+from shelfmart.llm.arrays import row_weights, slices
 from shelfmart.sources.scratch import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -79,13 +79,3 @@ def vectorized(
 
     # The mark keeps the optimizer from repeating a costly call in every filter that reads it.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_values(lists)
-        return binary_array(values.astype("<u4"), offsets).cast(pa.binary())
-
-    return vectorized(pack, "binary")(ids)

@@ -234,24 +234,52 @@ def load_piece_model(model_file: str) -> PieceModel:
     return model
 
 
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, offsets = flat_values(lists)
+    return binary_array(ids.astype("<u4"), offsets).cast(pa.binary())
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(packed)
+    if (offsets % 4).any():
+        raise ValueError("Packed ids must take four bytes each.")
+    return list_array(data.view("<u4"), offsets // 4)
+
+
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, with_ends: bool = True, text: str = "text"
+    docs: DataFrame,
+    model: PieceModel,
+    with_ends: bool = True,
+    text: str = "text",
+    packed: bool = False,
 ) -> DataFrame:
     """Add `ids`, as the sentencepiece library gives them without sampling, and `n_tokens`.
 
     `with_ends` adds the begin and end ids, which are then all that a null or empty text has. Of
     pairs that tie in rank the leftmost merges first. Texts and words of any length are encoded
     whole. Every row gives one row, so repeated rows agree and an empty table gives none. Columns of
-    the two names are replaced and all others stay.
+    the two names are replaced and all others stay. With `packed`, the ids are not an array but the
+    bytes of little-endian unsigned 32-bit integers.
     """
-    encode = vectorized(lambda texts: model.encode(texts, with_ends), "array<int>", 2**21)
-    encoded = docs.withColumn("ids", encode(whole_text(text)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        lists = model.encode(texts, with_ends)
+        return _packed(lists) if packed else lists
+
+    kind, count = ("binary", "octet_length(ids) div 4") if packed else ("array<int>", "size(ids)")
+    encoded = docs.withColumn("ids", vectorized(encode, kind, 2**21)(whole_text(text)))
+    return encoded.withColumn("n_tokens", F.expr(count).cast("long"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the text that the library's `decode` makes of the ids, or replace that column.
 
-    A null or empty list is the empty text. An id that is null or not in the model is an error.
+    The ids may be an array or packed. A null or empty list is the empty text. An id that is null,
+    cut short or not in the model is an error.
     """
-    return rows.withColumn("decoded", vectorized(model.decode, "string")(ids))
+    packed = rows.select(ids).dtypes[0][1] == "binary"
+
+    def decode(lists: pa.Array) -> pa.Array:
+        return model.decode(_unpacked(lists) if packed else lists)
+
+    return rows.withColumn("decoded", vectorized(decode, "string")(ids))

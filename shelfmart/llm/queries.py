@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.llm import language_id, token_store, warc
 from shelfmart.llm.byte_network import ByteNetwork
-from shelfmart.llm.columns import digest, packed_ids, word_count
+from shelfmart.llm.columns import digest, word_count
 from shelfmart.llm.embedding_dedup import Search, find_near_duplicate_vectors
 from shelfmart.llm.minhash_dedup import find_near_duplicates
 from shelfmart.llm.mixing import plan_mix
@@ -129,11 +129,11 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = piece_model()
-    encoded = encode_pieces(spread(_read(spark, sf_dir, "documents")), model)
+    encoded = encode_pieces(spread(_read(spark, sf_dir, "documents")), model, packed=True)
     return decode_pieces(encoded, model).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -96,3 +97,21 @@ def test_odd_rows_long_words_and_an_empty_table(spark):
     assert found["ids"].to_pylist() == expected
     assert found["decoded"].to_pylist() == LIBRARY.decode(expected)
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).count() == 0
+
+
+def test_packed_ids_are_the_same_ids_and_decode_alike(spark):
+    model = queries.piece_model()
+    encoded = encode_pieces(documents(spark, enumerate(ODD_TEXTS)), model, packed=True)
+    found = decode_pieces(encoded, model).select("ids", "n_tokens", "decoded").collect()
+    assert list(map(tuple, found)) == [
+        (np.array(ids, "<u4").tobytes(), len(ids), LIBRARY.decode(ids))
+        for ids in map(library_ids, ODD_TEXTS)
+    ]
+
+    def decoded(*packed: bytes | None) -> list[str]:
+        rows = spark.createDataFrame([(ids,) for ids in packed], "ids binary")
+        return [row.decoded for row in decode_pieces(rows, model).collect()]
+
+    assert decoded(None, b"") == ["", ""]
+    with pytest.raises(PythonException, match="four bytes each"):
+        decoded(bytes(5))
