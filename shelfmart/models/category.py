@@ -5,18 +5,24 @@ square of its share there, so that telling terms outvote common ones. The model
 votes. It grows with the vocabulary, so it is joined to the books rather than held in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.functions.text import is_blank, or_empty, slugify
 from shelfmart.models.holdout import IS_TEST, IS_TRAIN, with_row_use
-from shelfmart.operators.keyed import lookup
+from shelfmart.operators.keyed import lookup, top
 from shelfmart.sources.scratch import materialize
 
 # Weights and votes are whole numbers of this unit, so that their sums don't depend on row order.
 _UNIT = 1_000_000
 # The terms of a book with so many weigh one unit each. The more a book has, the less each weighs.
 _USUAL_TERMS = 20
+# The most terms and votes that are broadcast. The others reach their books through a shuffle.
+_BROADCAST_TERMS = 20_000
+_BROADCAST_VOTES = 300_000
+# The pairs of a book and a category for which one task adds up votes in memory.
+_TALLIES_PER_TASK = 250_000
+_MAX_TASKS = 20_000
 
 
 def _with_terms(books: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def _with_terms(books: DataFrame) -> DataFrame:
 
 
 def _learn_votes(train: DataFrame) -> DataFrame:
-    """Per `term`: its `votes`, with one strength for each category in which it was seen."""
+    """Per `term`: its `term_weight`, and `votes` with a strength for each of its categories."""
     weight = F.expr(f"{2 * _USUAL_TERMS * _UNIT} DIV ({_USUAL_TERMS} + size(terms))")
     seen = (
         train.withColumn("weight", weight)
@@ -44,7 +50,37 @@ def _learn_votes(train: DataFrame) -> DataFrame:
     totals = seen.groupBy("term").agg((F.sum("weight") + _UNIT).alias("term_weight"))
     share = F.col("weight") / F.col("term_weight")
     vote = F.struct("category_2", (share * share * _UNIT).cast("bigint").alias("strength"))
-    return lookup(seen, totals, "term").groupBy("term").agg(F.collect_list(vote).alias("votes"))
+    per_term = lookup(seen, totals, "term").groupBy("term", "term_weight")
+    return per_term.agg(F.collect_list(vote).alias("votes"))
+
+
+def _common_terms(model: DataFrame) -> DataFrame:
+    """The part of the model with the most frequent terms, as many as fit in a broadcast."""
+    sizes = model.select("term", "term_weight", F.size("votes").alias("size"))
+    fitting = (
+        top(sizes, [F.desc("term_weight"), "term"], _BROADCAST_TERMS)
+        .withColumn("votes_so_far", F.sum("size").over(Window.orderBy("rank_no")))
+        .where(F.col("votes_so_far") <= _BROADCAST_VOTES)
+    )
+    return model.join(F.broadcast(fitting), "term", "left_semi")
+
+
+def _votes_by_book(books: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """One row per vote of a book's term, with all those of a book in the same partition.
+
+    Common terms are in many books and vote for nearly every category, so they cast most votes.
+    These are added only after the last shuffle.
+    """
+    common = materialize(_common_terms(model).selectExpr("term", "votes AS common_votes"))
+    rare = model.join(F.broadcast(common), "term", "left_anti").select("term", "votes")
+    terms = books.select("id_book", F.explode("terms").alias("term"))
+    # Outer joins, so that Spark can't broadcast the books' terms, whose number it underrates.
+    return (
+        terms.join(rare, "term", "left")
+        .repartition(tasks, "id_book")
+        .join(F.broadcast(common), "term", "left")
+        .select("id_book", F.inline_outer(F.coalesce("votes", "common_votes")))
+    )
 
 
 def predict_missing_category(catalog: DataFrame) -> DataFrame:
@@ -54,12 +90,12 @@ def predict_missing_category(catalog: DataFrame) -> DataFrame:
     strongest = F.expr(
         "min_by(category_2, struct(-strength, category_2)) FILTER (WHERE strength IS NOT NULL)"
     )
-    commonest = train.groupBy("category_2").agg(F.count("*").alias("strength")).select(strongest)
-    terms = books.select("id_book", F.explode("terms").alias("term"))
-    # An outer join, so that Spark can't broadcast the books' terms, whose number it underrates.
+    categories = train.groupBy("category_2").agg(F.count("*").alias("strength"))
+    commonest = categories.select(strongest)
+    tallies = books.count() * categories.count()
+    tasks = max(tallies // _TALLIES_PER_TASK, books.sparkSession.sparkContext.defaultParallelism)
     elected = (
-        lookup(terms, _learn_votes(train), "term")
-        .select("id_book", F.inline_outer("votes"))
+        _votes_by_book(books, materialize(_learn_votes(train)), min(tasks, _MAX_TASKS))
         .groupBy("id_book", "category_2")
         .agg(F.sum("strength").alias("strength"))
         .groupBy("id_book")
