@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfmart.session import shuffle_partitions
 
+# A screen has a word of 64 bits for every few keys. About 3% of the unwanted rows then pass it.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+_MAX_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame, members: DataFrame, on: str | list[str] | Column, how: str = "left"
@@ -21,6 +26,28 @@ def lookup(
     return rows.join(members.hint("rebalance"), on, how)
 
 
+def screen(rows: DataFrame, key: Column | str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the only column of `wanted`, and those whose key surely isn't.
+
+    The rows aren't shuffled: they meet a broadcast Bloom filter of bounded size, so that an exact
+    join afterwards moves few of them. Beyond eight million keys, more unwanted rows pass.
+    """
+    words = min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word_no = F.expr(f"shiftrightunsigned(key_hash, {6 * _BITS_PER_KEY}) % {words}")
+    places = [f"int(shiftright(key_hash, {6 * n}) & 63)" for n in range(_BITS_PER_KEY)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    [(_, key_type)] = rows.select(key).dtypes
+    marks = (
+        wanted.select(F.xxhash64(wanted[0].try_cast(key_type)).alias("key_hash"))
+        .groupBy(word_no.alias("word_no"))
+        .agg(F.bit_or(bits).alias("marked_bits"))
+    )
+    hashed = rows.withColumn("key_hash", F.xxhash64(key))
+    marked = hashed.join(F.broadcast(marks), word_no == F.col("word_no"), "left")
+    passes = F.col("marked_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows, with `rank_no` from 1. The window sees only these `n` rows."""
     rank = F.row_number().over(Window.orderBy(*order))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.times import wall_clock
-from shelfmart.operators.keyed import first_per_key, last_per_key, lookup
+from shelfmart.operators.keyed import first_per_key, last_per_key, lookup, screen
 from shelfmart.operators.ordered import assign_surrogate_keys
 from shelfmart.schemas import LISTING
 from shelfmart.sources.scratch import materialize
@@ -39,15 +39,17 @@ def new_staged_books(catalog: DataFrame, listings: DataFrame, now: datetime) ->
     """The `new_books` among staged listings, in order of arrival.
 
     Staging holds many rows per url. Only urls and row numbers are shuffled to choose among them,
-    and the chosen rows are fetched at the end. The urls are looked for in the catalog, not the
-    reverse, so that Spark can broadcast those of a small batch and leave the catalog where it lies.
+    and the listings are screened for the chosen rows before they are joined. The urls are looked
+    for in the catalog, not the reverse, so that Spark can broadcast those of a small batch and
+    leave the catalog where it lies.
     """
     arrived = materialize(
         listings.where("url IS NOT NULL").groupBy("url").agg(F.expr("min(ingest_seq) ingest_seq"))
     )
     unknown = _with_unknown_url(arrived, catalog.join(arrived, "url", "left_semi"))
     books = materialize(as_books(unknown.select("ingest_seq"), catalog, ["ingest_seq"], now))
-    return listings.join(books, "ingest_seq")
+    candidates, _ = screen(listings, "ingest_seq", books.select("ingest_seq"))
+    return candidates.join(books, "ingest_seq")
 
 
 def insert_if_absent(catalog: DataFrame, listings: DataFrame, now: datetime) -> DataFrame:
