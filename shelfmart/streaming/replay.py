@@ -6,10 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmart.session import unsorted_writes
 from shelfmart.sources.folders import Folder
 from shelfmart.sources.inputs import input_path, micro_batch_bytes, read_input, stream_input
 from shelfmart.sources.scratch import scratch_path
 
+# A task may write a file for every batch. With more batches than this, the rows are sorted first.
+_MAX_UNSORTED_BATCHES = 32
+# Small row groups let all cores share in reading the few files of a batch.
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 def _files_follow_each_other(rows: DataFrame, order: str, batch_bytes: int) -> bool:
     """Whether each file fits in a batch, and comes after all others saved no later than itself."""
@@ -24,14 +30,42 @@ def _files_follow_each_other(rows: DataFrame, order: str, batch_bytes: int) -> b
     return unfit.where("unfit").isEmpty()
 
 
-def _sorted_copy(rows: DataFrame, name: str, order: str, files: int) -> str:
-    """A folder that has the table in files whose times of modification follow the order."""
-    folder = scratch_path(rows.sparkSession, "replay")
-    rows.repartitionByRange(files, order).write.parquet(input_path(folder, name))
-    copy = Folder(rows.sparkSession, input_path(folder, name))
-    for second, file in enumerate(copy.glob("part-*"), start=1):
-        copy.set_modified(file, 1000 * second)
-    return folder
+def _copy_in_batches(rows: DataFrame, order: str, batches: int) -> Folder:
+    """A folder with a partition `batch_no` for each of so many equal runs of the order.
+
+    The order within a batch doesn't matter, so each task deals out its rows without a shuffle.
+    """
+    spark = rows.sparkSession
+    shares = [number / batches for number in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 1000 * batches).alias("cuts"))
+    if batches > _MAX_UNSORTED_BATCHES:
+        rows = rows.repartitionByRange(batches * spark.sparkContext.defaultParallelism, order)
+    batch_no = F.zeroifnull(F.array_size(F.filter("cuts", lambda cut: cut < F.col(order))))
+    dealt = rows.crossJoin(F.broadcast(cuts)).select(*rows.columns, batch_no.alias("batch_no"))
+    writer = dealt.write.partitionBy("batch_no").option("parquet.block.size", _ROW_GROUP_BYTES)
+    copy = Folder(spark, scratch_path(spark, "replay"))
+    with unsorted_writes(spark):
+        writer.parquet(copy.path)
+    return copy
+
+
+def _stream_from_copy(rows: DataFrame, order: str, batches: int) -> DataFrame:
+    """The rows as a stream in which each micro-batch is one run of the order.
+
+    Spark takes a fixed number of files at a time, oldest first. The files therefore get times that
+    follow the order, and empty ones fill up the batches that have fewer than others.
+    """
+    copy = _copy_in_batches(rows, order, batches)
+    runs = {number: copy.glob(f"batch_no={number}/part-*") for number in range(batches)}
+    most = max(1, *map(len, runs.values()))
+    for number, files in runs.items():
+        fillers = [f"batch_no={number}/empty-{n}" for n in range(len(files), most) if files]
+        for filler in fillers:
+            copy.make_marker(filler, "")
+        for file in files + fillers:
+            copy.set_modified(file, 1000 * (number + 1))
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("maxFilesPerTrigger", most)
+    return reader.parquet(copy.path, recursiveFileLookup=True)
 
 
 def replay_in_order(
@@ -40,7 +74,7 @@ def replay_in_order(
     """Stream whole input tables by a rising column, in about equally many bounded micro-batches.
 
     Spark takes files by their age. A table of several batches whose files aren't in order that way
-    is first sorted into the scratch folder.
+    is first copied into the scratch folder, cut into its batches.
     """
     sizes = {name: Folder(spark, input_path(folder, name)).size() for name in names}
     batches = math.ceil(max(sizes.values()) / micro_batch_bytes(spark)) or 1
@@ -49,7 +83,6 @@ def replay_in_order(
         rows, batch_bytes = read_input(spark, folder, name), sizes[name] // batches + 1
         if batches == 1 or _files_follow_each_other(rows, order, batch_bytes):
             return stream_input(spark, folder, name, batch_bytes=batch_bytes)
-        files = spark.sparkContext.defaultParallelism
-        return stream_input(spark, _sorted_copy(rows, name, order, batches * files), name, files)
+        return _stream_from_copy(rows, order, batches)
 
     return [replay(name) for name in names]
