@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
-from shelfmart.operators.keyed import lookup
-from shelfmart.operators.ordered import number_rows, slice_in_order, with_running
+from shelfmart.operators.ordered import slice_in_order, with_running, with_running_totals
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
 from shelfmart.sources.inputs import file_id
 from shelfmart.sources.scratch import materialize
@@ -26,6 +25,31 @@ _OPENING_LINE = rf"\A{_TO_OPEN_FIELD}\z"
 _MIDDLE_LINE = rf'\A{_IN_QUOTES}(?:",{_TO_OPEN_FIELD})?\z'
 _CLOSING_LINE = rf'\A{_IN_QUOTES}"(?:,|\r?\z)'
 
+# Which lines share a record is noted per block of so many lines, in a table that is small to join.
+_BLOCK_LINES = 1024
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files' text, with a `line` number that counts on from 1 through all of them.
+
+    The lines are stored as they were read, since another scan might split the files differently.
+    Places are consecutive within a split, so one shift for each split turns them into numbers.
+    """
+    split = ["file_id", "split_start", "file_path"]
+    placed = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            file_id().alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    ends = with_running_totals(sizes, split, last_line="size")
+    shifts = materialize(ends.selectExpr(*split, "last_line - last AS shift"))
+    return placed.join(shifts, split).selectExpr("file_id", "place + shift AS line", "line_text")
+
 
 def _shared_records(lines: DataFrame) -> DataFrame:
     """Each `line` of a record that has several, with the record's `first_line`.
@@ -50,31 +74,53 @@ def _shared_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", f"line DIV {_BLOCK_LINES} block", f"line % {_BLOCK_LINES} spot")
+
+
+def _blocks(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per `block`: the spots of its `opening` and `continuing` lines, and the latter's number in
+    all earlier blocks as `continued_before`."""
+    every_block = _in_blocks(lines).select("block").distinct()
+    spots = (
+        every_block.unionByName(_in_blocks(shared), allowMissingColumns=True)
+        .groupBy("block")
+        .agg(
+            F.expr("collect_list(spot) FILTER (WHERE line = first_line) AS opening"),
+            F.expr("collect_list(spot) FILTER (WHERE line > first_line) AS continuing"),
+        )
+    )
+    return with_running_totals(spots, ["block"], continued=F.size("continuing")).selectExpr(
+        "block", "opening", "continuing", "continued - size(continuing) AS continued_before"
+    )
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Untrusted CSV files as a `csv_lines` table, one row per record.
 
     Spark's own reader gives a whole file to one task if fields may hold line breaks. Here files
-    are split like any text, and the few lines that share a record are joined afterwards.
+    are split like any text, and only the few lines that share a record are shuffled to join them.
     """
-    in_files = spark.read.text(path, lineSep="\n").select(
-        file_id().alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = number_rows(in_files, ["file_id", "split_start", "place_in_split"], "line")
-    lines = numbered.select("file_id", "line", "line_text")
-    placed = lines.join(materialize(_shared_records(lines)), "line", "left")
+    lines = _numbered_lines(spark, path)
+    shared = materialize(_shared_records(lines))
+    blocks = materialize(_blocks(lines, shared))
+
+    def with_line_id(rows: DataFrame) -> DataFrame:
+        line_id = F.expr("line - continued_before - size(filter(continuing, at -> at <= spot))")
+        return _in_blocks(rows).join(blocks, "block").withColumn("line_id", line_id)
+
+    placed = with_line_id(lines)
+    is_shared = F.expr("array_contains(opening, spot) OR array_contains(continuing, spot)")
     pieces = F.sort_array(F.collect_list(F.struct("line", "line_text"))).line_text
     records = (
-        placed.where("first_line IS NOT NULL")
-        .groupBy("file_id", F.col("first_line").alias("line"))
+        placed.where(is_shared)
+        .groupBy("file_id", "line_id")
         .agg(F.array_join(pieces, "\n").alias("line_text"))
-        .unionByName(placed.where("first_line IS NULL").drop("first_line"))
-        .transform(number_rows, ["line"], "line_id")
+        .unionByName(placed.where(~is_shared).select("file_id", "line_id", "line_text"))
     )
-    file_starts = records.groupBy("file_id").agg(F.min("line_id").alias("first_id"))
-    return lookup(records, file_starts, "file_id").select(
+    first_lines = with_line_id(lines.groupBy("file_id").agg(F.min("line").alias("line")))
+    file_starts = materialize(first_lines.selectExpr("file_id", "line_id AS first_id"))
+    return records.join(file_starts, "file_id", "left").select(
         "line_id",
         "file_id",
         F.expr("line_id - first_id + 1").alias("line_no"),
