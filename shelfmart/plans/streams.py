@@ -53,7 +53,8 @@ def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for books that arrived at least a fifth cheaper than before."""
     warehouse, progress = _new_target(spark)
-    [listings] = replay_in_order(spark, data_dir, ["staging_books"], "ingest_seq")
+    columns = price_drops.LISTING_COLUMNS
+    [listings] = replay_in_order(spark, data_dir, ["staging_books"], "ingest_seq", columns)
     price_drops.stream_price_drops(listings, warehouse, progress).awaitTermination()
     return price_drops.price_alerts(warehouse).read()
 

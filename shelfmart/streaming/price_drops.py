@@ -22,6 +22,9 @@ from shelfmart.warehouse import Warehouse
 
 LEAST_DROP = Decimal("0.2")
 
+# All that the alerts need of a listing.
+LISTING_COLUMNS = ("ingest_seq", "url", "time_collect", "discount_price")
+
 # Each batch appends its books' prices. After this many, they are reduced to one row per book.
 BATCHES_BEFORE_COMPACTION = 30
 

@@ -69,12 +69,16 @@ def _stream_from_copy(rows: DataFrame, order: str, batches: int) -> DataFrame:
 
 
 def replay_in_order(
-    spark: SparkSession, folder: str, names: Sequence[str], order: str
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    order: str,
+    columns: Sequence[str] = ("*",),
 ) -> list[DataFrame]:
     """Stream whole input tables by a rising column, in about equally many bounded micro-batches.
 
     Spark takes files by their age. A table of several batches whose files aren't in order that way
-    is first copied into the scratch folder, cut into its batches.
+    is first copied into the scratch folder, cut into its batches. Only `columns` are copied.
     """
     sizes = {name: Folder(spark, input_path(folder, name)).size() for name in names}
     batches = math.ceil(max(sizes.values()) / micro_batch_bytes(spark)) or 1
@@ -82,7 +86,7 @@ def replay_in_order(
     def replay(name: str) -> DataFrame:
         rows, batch_bytes = read_input(spark, folder, name), sizes[name] // batches + 1
         if batches == 1 or _files_follow_each_other(rows, order, batch_bytes):
-            return stream_input(spark, folder, name, batch_bytes=batch_bytes)
-        return _stream_from_copy(rows, order, batches)
+            return stream_input(spark, folder, name, batch_bytes=batch_bytes).select(*columns)
+        return _stream_from_copy(rows.select(*columns), order, batches)
 
     return [replay(name) for name in names]
