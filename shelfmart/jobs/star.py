@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from shelfmart.jobs import Report
 from shelfmart.jobs.audits import require_count, require_none, require_unique
-from shelfmart.operators.keyed import lookup
+from shelfmart.operators.keyed import lookup, screen
 from shelfmart.operators.star import (
     DATE,
     DIMENSIONS,
+    PRODUCT,
     SMALL_DIMENSIONS,
     Dimension,
     Extent,
     Star,
+    clashing_hashes,
     dangling_keys,
     enrich_dim_date,
+    likely_members,
     load_fact,
     members_of,
     new_members,
@@ -39,16 +42,23 @@ def load_dimension(
     """
     table = warehouse.dimension(dimension)
     stored = table.read()
+    is_screened = dimension not in SMALL_DIMENSIONS and table.exists()
     if table.exists():
         extent = extent or Extent.of(listings)
         known = extent.within_reach(dimension, stored)
-        added = new_members(dimension, listings, stored, extent)
+        if is_screened:
+            known = materialize(likely_members(dimension, listings, known))
+        added = new_members(dimension, listings, stored, known, extent)
     else:
         known, added = stored, members_of(dimension, listings)
 
     def audit(written: DataFrame) -> None:
         repeats = repeated_members(dimension, known.unionByName(written))
         require_none(repeats, f"Expected distinct {dimension.plural} with distinct ids")
+        if is_screened:
+            ids = written.select(dimension.id_column)
+            reused = screen(stored, dimension.id_column, ids)[0].select(ids.columns).intersect(ids)
+            require_none(reused, f"Expected new {dimension.plural} with unused ids")
 
     rows = enrich_dim_date(added) if dimension is DATE else added
     return known.unionByName(table.append(rows, audit))
@@ -102,7 +112,8 @@ def load_star(
 
     batches = [[batch_id] for batch_id in batch_ids or ()]
     fact = replace(warehouse.fact, gather_partitions=extent.has_several_batches)
-    fact.replace_partitions(load_fact(listings, members), batches, audit)
+    hashed = [] if clashing_hashes(PRODUCT, members[PRODUCT]).count() else [PRODUCT]
+    fact.replace_partitions(load_fact(listings, members, hashed), batches, audit)
     return {"fact_rows": extent.rows}
 
 

@@ -1,6 +1,6 @@
 """The star schema: six dimensions with surrogate ids, and one fact row per listing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -13,7 +13,7 @@ from shelfmart.functions.listings import category_key, product_key
 from shelfmart.functions.numbers import total
 from shelfmart.functions.text import trimmed_name
 from shelfmart.functions.times import MONTH, month_columns, wall_clock
-from shelfmart.operators.keyed import stacked, union_all
+from shelfmart.operators.keyed import screen, stacked, union_all
 from shelfmart.operators.ordered import highest_id
 from shelfmart.schemas import Columns, listing_columns
 
@@ -188,13 +188,21 @@ def unknown_members(dimension: Dimension, listings: DataFrame, stored: DataFrame
     return members_of(dimension, listings).join(stored_keys, "member", "left_anti")
 
 
+def likely_members(dimension: Dimension, listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every stored member that the listings refer to and a few others, found without a shuffle."""
+    return screen(stored, dimension.key(), _with_party_names(listings).select(dimension.key()))[0]
+
+
 def new_members(
-    dimension: Dimension, listings: DataFrame, stored: DataFrame, extent: Extent
+    dimension: Dimension, listings: DataFrame, stored: DataFrame, known: DataFrame, extent: Extent
 ) -> DataFrame:
-    """The members that the listings add to a dimension, with ids above all stored ones."""
+    """The members that the listings add to a dimension, with ids above all stored ones.
+
+    `known` are the stored members that the listings may refer to.
+    """
     shift = F.greatest(highest_id(stored, dimension.id_column) + 1 - extent.lowest_seq, F.lit(0))
     return (
-        unknown_members(dimension, listings, extent.within_reach(dimension, stored))
+        unknown_members(dimension, listings, known)
         .withColumn(dimension.id_column, F.col("first_seq") + shift)
         .select(*dimension.columns)
     )
@@ -222,16 +230,35 @@ def enrich_dim_date(dates: DataFrame) -> DataFrame:
     )
 
 
-def load_fact(listings: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+def _key_hash(dimension: Dimension) -> Column:
+    return F.when(dimension.key().isNotNull(), F.xxhash64(dimension.key()))
+
+
+def clashing_hashes(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each `key_hash` that several members have."""
+    return members.groupBy(_key_hash(dimension).alias("key_hash")).count().where("count > 1")
+
+
+def load_fact(
+    listings: DataFrame, members: Mapping[Dimension, DataFrame], hashed: Container[Dimension] = ()
+) -> DataFrame:
     """One fact row per listing, its `ingest_seq` as `fact_id`. A missing member gives a null id.
 
     The members are stored tables, so Spark broadcasts those that it finds small enough and splits
-    hot keys in the joins with the others.
+    hot keys in the joins with the others. The `hashed` dimensions are joined by a hash of the key,
+    whose text then stays out of all shuffles. That is exact if they hold every listing's member and
+    have no `clashing_hashes`.
     """
-    facts = _with_party_names(listings).withColumnRenamed("ingest_seq", "fact_id")
-    for dimension in DIMENSIONS:
-        ids = members[dimension].select(dimension.key().alias("member"), dimension.id_column)
-        facts = facts.withColumn("member", dimension.key()).join(ids, "member", "left")
+    keys = {one: _key_hash(one) if one in hashed else one.key() for one in DIMENSIONS}
+    facts = (
+        _with_party_names(listings)
+        .withColumnRenamed("ingest_seq", "fact_id")
+        .withColumns({f"{dimension.name}_member": key for dimension, key in keys.items()})
+    )
+    for dimension, key in keys.items():
+        member = f"{dimension.name}_member"
+        ids = members[dimension].select(key.alias(member), dimension.id_column)
+        facts = facts.join(ids, member, "left")
     return facts.withColumns(month_columns()).select(*FACT_COLUMNS)
 
 

@@ -36,6 +36,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# For the warehouse's tables that have about a row for every listing.
+PACKED_PARQUET = FileFormat("parquet", {"compression": "zstd"})
+
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, times_as_text=True)
 
 CSV = FileFormat(

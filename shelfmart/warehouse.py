@@ -19,7 +19,7 @@ from shelfmart.operators.star import (
 )
 from shelfmart.operators.versions import HISTORY_COLUMNS
 from shelfmart.schemas import CATALOG, LISTING, STAGING, Columns
-from shelfmart.sources.formats import JSON_LINES, PARQUET, FileFormat
+from shelfmart.sources.formats import JSON_LINES, PACKED_PARQUET, PARQUET, FileFormat
 from shelfmart.sources.inputs import has_input, input_path
 from shelfmart.sources.scratch import scratch_path
 from shelfmart.sources.tables import Table
@@ -98,12 +98,14 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         """One row per loaded listing, partitioned so that a batch can be replaced."""
-        return self.table("fact_book_sales", FACT_COLUMNS, partition_by=["batch_id"])
+        return self.table(
+            "fact_book_sales", FACT_COLUMNS, PACKED_PARQUET, partition_by=["batch_id"]
+        )
 
     @property
     def sales_mart(self) -> Table:
         """Monthly sales, partitioned so that a month can be rebuilt."""
-        return self.table("sales_mart", SALES_MART_COLUMNS, partition_by=MONTH)
+        return self.table("sales_mart", SALES_MART_COLUMNS, PACKED_PARQUET, partition_by=MONTH)
 
     @property
     def top_10_monthly(self) -> Table:
@@ -123,7 +125,8 @@ class Warehouse:
     def dimension(self, dimension: Dimension) -> Table:
         """The members of one dimension of the star."""
         calendar = CALENDAR_COLUMNS if dimension is DATE else {}
-        return self.table(f"dim_{dimension.name}", {**dimension.columns, **calendar})
+        file_format = PACKED_PARQUET if dimension is DATE else PARQUET
+        return self.table(f"dim_{dimension.name}", {**dimension.columns, **calendar}, file_format)
 
     def members(self) -> dict[Dimension, DataFrame]:
         """The stored members of all six dimensions."""
