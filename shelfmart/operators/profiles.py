@@ -56,10 +56,13 @@ def supplier_profile(listings: DataFrame) -> DataFrame:
 def category_hierarchy(listings: DataFrame) -> DataFrame:
     """The category tree with the distinct products at or below each node.
 
-    A listing's path ends before its first blank level.
+    A listing's path ends before its first blank level. A product's distinct paths are brought
+    together first, so that it isn't shuffled once for every level.
     """
     nodes = (
         listings.select(category_path().alias("levels"), product_key().alias("product"))
+        .distinct()
+        .repartition("product")
         .select("*", F.posexplode("levels"))
         .selectExpr("slice(levels, 1, pos + 1) AS path", "product")
         .groupBy("path")

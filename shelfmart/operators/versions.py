@@ -1,7 +1,7 @@
 """The type-2 product dimension, and the extended fact that refers to it.
 
-Observations are first reduced to one per book and day. The windows that follow therefore hold no
-more rows than the calendar has days, however often a book is crawled.
+The observations of a much crawled book are first reduced to one per day. The windows that follow
+therefore hold no more rows than the calendar has days, or than a task's even share.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,9 @@ from shelfmart.functions.numbers import or_zero
 from shelfmart.functions.times import date_key
 from shelfmart.functions.urls import url_slug
 from shelfmart.operators.history import IN_TIME, collected_since, observations
-from shelfmart.operators.keyed import last_per_key, lookup, stacked
+from shelfmart.operators.keyed import hot_keys, last_per_key, lookup, stacked
 from shelfmart.schemas import REVENUE, listing_columns
+from shelfmart.sources.scratch import materialize
 
 # A change in any of these starts a new version.
 TRACKED = ("title", "publish_year", "language", "page_count", "weight", "dimensions", "url_img")
@@ -67,9 +68,20 @@ def _versions(days: DataFrame) -> DataFrame:
 def product_scd2(listings: DataFrame) -> DataFrame:
     """One version per change of a book's attributes, valid until the day before the next.
 
-    Of each day, only the last observation counts.
+    Of each day, only the last observation counts. All but the hot books are shuffled once, and
+    sorted beforehand so that the text that a book repeats compresses well.
     """
-    return _versions(_last_of_each_day(_sightings(listings)))
+    sightings = _sightings(listings)
+    hot = F.broadcast(materialize(hot_keys(sightings, "slug")))
+    if not hot.isEmpty():
+        days = last_per_key(sightings.join(hot, "slug"), ["slug", "effective_date"], IN_TIME)
+        sightings = sightings.join(hot, "slug", "left_anti").unionByName(days)
+    in_time = Window.partitionBy("slug").orderBy("effective_date", *IN_TIME)
+    return _versions(
+        sightings.sortWithinPartitions("slug")
+        .withColumn("next_day", F.lead("effective_date").over(in_time))
+        .where("NOT (next_day <=> effective_date)")
+    )
 
 
 def touched_books(batch: DataFrame) -> DataFrame:
