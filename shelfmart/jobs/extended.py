@@ -15,6 +15,7 @@ from shelfmart.operators.extended import FACT, KEYS
 from shelfmart.operators.keyed import union_all
 from shelfmart.operators.versions import product_scd2
 from shelfmart.session import concurrently
+from shelfmart.sources.formats import PACKED_PARQUET
 from shelfmart.warehouse import Warehouse
 
 LOADED = "extended"
@@ -53,7 +54,7 @@ def load_extended_warehouse(
         )
 
     facts = extended.keyed_facts(listings, stored["dim_product"], data_source)
-    warehouse.table(f"{LOADED}/{FACT}").replace(facts, audit)
+    warehouse.table(f"{LOADED}/{FACT}", file_format=PACKED_PARQUET).replace(facts, audit)
     sizes = concurrently(spark, *[rows.count for rows in stored.values()])
     return dict(zip(stored, sizes)) | {FACT: expected}
 
@@ -72,7 +73,7 @@ def publish_extended_warehouse(warehouse: Warehouse, now: datetime) -> Report:
         require_count(accounted_for, tables[FACT].count(), "published or withheld facts")
 
     def publish(name: str) -> int:
-        table = warehouse.table(f"{PUBLISHED}/{name}")
+        table = warehouse.table(f"{PUBLISHED}/{name}", file_format=PACKED_PARQUET)
         rows = table.replace(passed, audit) if name == FACT else table.replace(tables[name])
         return rows.count()
 

@@ -76,14 +76,18 @@ def dimensions(
 
 def keyed_facts(listings: DataFrame, history: DataFrame, data_source: str) -> DataFrame:
     """`fact_enriched` with `fact_id`, its members' keys or null, prices, percent and rating."""
+    # Made before the listings are shuffled to their versions, so that the names stay behind.
+    own_keys = {
+        **{f"{role}_key": _party_key(trimmed_name(role)) for role in PARTIES},
+        "category_key": _category_key(category_path()),
+    }
     also = [
         F.col("ingest_seq").alias("fact_id"),
         _product_key().alias("product_key"),
-        *[_party_key(trimmed_name(role)).alias(f"{role}_key") for role in PARTIES],
-        _category_key(category_path()).alias("category_key"),
+        *own_keys,
         *["original_price", "discount_price", "discount_percent", "rating"],
     ]
-    return fact_enriched(listings, history, data_source, also=also)
+    return fact_enriched(listings.withColumns(own_keys), history, data_source, also=also)
 
 
 def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

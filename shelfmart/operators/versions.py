@@ -134,20 +134,30 @@ def broken_versions(history: DataFrame) -> DataFrame:
 def _with_version(listings: DataFrame, history: DataFrame) -> DataFrame:
     """Add `slug` and `version_number`.
 
-    A book's days with listings and the starts of its versions are sorted together, and each day
-    takes the last version that has begun. No step grows with the time between the dates.
+    A listing meets the versions of its book that begin in its year and the last one from before,
+    and takes the last that has begun. No step grows with the time between the dates.
     """
-    dated = listings.withColumns({"slug": url_slug(), "effective_date": F.to_date("time_collect")})
-    key = ["slug", "effective_date"]
-    days = _sightings(listings).select(*key, F.lit(None).alias("version_number"))
-    versions = (
-        history.select(*key, "version_number")
-        .union(days)
+    key, year = ["slug", "effective_year"], F.year("effective_date").alias("effective_year")
+    start = F.when(F.isnotnull("version_number"), F.struct("effective_date", "version_number"))
+    earlier_years = (
+        Window.partitionBy("slug")
+        .orderBy("effective_year")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    years = (
+        history.select("slug", year, start.alias("start"))
+        .unionByName(_sightings(listings).select("slug", year).distinct(), allowMissingColumns=True)
         .groupBy(key)
-        .agg(F.max("version_number").alias("begins"))
-        .select(*key, F.last("begins", ignorenulls=True).over(_by_book()).alias("version_number"))
+        .agg(F.collect_list("start").alias("starts"))
+        .withColumn("carried", F.max(F.array_max("starts")).over(earlier_years))
+    )
+    dated = listings.withColumns({"slug": url_slug(), "effective_date": F.to_date("time_collect")})
+    begun = F.filter("starts", lambda start: start.effective_date <= F.col("effective_date"))
+    return (
+        lookup(dated.select("*", year), years, key)
+        .withColumn("version_number", F.coalesce(F.array_max(begun), "carried").version_number)
+        .drop("effective_year", "starts", "carried")
     )
-    return lookup(dated, versions, key)
 
 
 def fact_enriched(
