@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.numbers import or_zero, total
 from shelfmart.functions.text import is_blank, names_that_hold
-from shelfmart.operators.keyed import lookup, top_per_group, union_all
+from shelfmart.operators.keyed import lookup, screen, top_per_group, union_all
 from shelfmart.schemas import LISTING
 from shelfmart.sources.scratch import materialize
 
@@ -197,9 +197,25 @@ def enforce(rows: DataFrame, rules: Sequence[RowRule]) -> tuple[DataFrame, DataF
     return passed, rows.where(is_withheld).withColumn("failed_rules", failed_rules)
 
 
+def _with_is_first(listings: DataFrame) -> DataFrame:
+    """Add `is_first`, which is null if an earlier listing is equal in all fields.
+
+    A listing whose hash no other has is the first of its kind and stays where it lies. Only the
+    others are shuffled, to be compared field by field.
+    """
+    content = F.xxhash64(*LISTING)
+    hashes = listings.groupBy(content.alias("content")).count()
+    recurring = materialize(hashes.where("count > 1").select("content"))
+    suspects, singles = screen(listings, content, recurring)
+    suspects = materialize(suspects)
+    is_first = F.when(F.isnotnull("ingest_seq"), True)
+    firsts = _first_ids(suspects, list(LISTING), "ingest_seq").withColumn("is_first", is_first)
+    compared = suspects.join(firsts, "ingest_seq", "left")
+    return compared.unionByName(singles.withColumn("is_first", is_first))
+
+
 def validate_listings(listings: DataFrame) -> DataFrame:
     """Add all `reasons` to keep a listing out of the warehouse, and `is_valid` if there is none."""
-    firsts = _first_ids(listings, list(LISTING), "ingest_seq").withColumn("is_first", F.lit(True))
     reasons = names_that_hold(
         {
             "no_title": is_blank("title"),
@@ -212,7 +228,7 @@ def validate_listings(listings: DataFrame) -> DataFrame:
         }
     )
     return (
-        listings.join(firsts, "ingest_seq", "left")
+        _with_is_first(listings)
         .withColumn("reasons", reasons)
         .withColumn("is_valid", F.size("reasons") == 0)
         .drop("is_first")
