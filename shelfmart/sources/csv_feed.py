@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.operators.ordered import slice_in_order, with_running, with_running_totals
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
+from shelfmart.sources.formats import text_reader
 from shelfmart.sources.inputs import file_id
 from shelfmart.sources.scratch import materialize
 
@@ -36,8 +37,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Places are consecutive within a split, so one shift for each split turns them into numbers.
     """
     split = ["file_id", "split_start", "file_path"]
+    lines = text_reader(spark).text(path, lineSep="\n")
     placed = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        lines.select(
             file_id().alias("file_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_path").alias("file_path"),

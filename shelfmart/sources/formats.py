@@ -3,11 +3,25 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.schemas import Columns, ddl
 
+# Zstandard for text files, which then end in `.zstd`. Hadoop's own codec needs its native library.
+ZSTD_CODEC = "org.apache.parquet.hadoop.codec.ZstandardCodec"
+
+_CODECS = "io.compression.codecs"
+
+
+def text_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that knows `.zstd` files as packed, beside those of the configured codecs.
+
+    Spark would otherwise split a large one like plain text, and fail to unpack the pieces.
+    """
+    configured = spark.conf.get(_CODECS, None) or spark._jsc.hadoopConfiguration().get(_CODECS)
+    return spark.read.option(_CODECS, f"{ZSTD_CODEC},{configured}" if configured else ZSTD_CODEC)
+
 
 @dataclass(frozen=True)
 class FileFormat:

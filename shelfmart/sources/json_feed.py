@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.operators.cleaning import conform_listings
 from shelfmart.schemas import LISTING, LISTING_AS_TEXT, ddl
+from shelfmart.sources.formats import text_reader
 from shelfmart.sources.inputs import file_id
 
 # A key's closing quote and colon, then a number. A quote inside a string follows a backslash.
@@ -17,7 +18,8 @@ def read_listings_json(spark: SparkSession, path: str, lines: bool = False) -> D
 
     Absent keys and nulls take their defaults. An unreadable file fails the read.
     """
-    records = spark.read.json(path, ddl(LISTING_AS_TEXT), multiLine=not lines, mode="FAILFAST")
+    reader = text_reader(spark)
+    records = reader.json(path, ddl(LISTING_AS_TEXT), multiLine=not lines, mode="FAILFAST")
     return conform_listings(records)
 
 

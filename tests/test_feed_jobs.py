@@ -22,6 +22,7 @@ from shelfmart.operators import cleaning
 from shelfmart.schemas import CATALOG, LISTING
 from shelfmart.sources.csv_feed import HEADER, read_csv_lines, read_listings_csv
 from shelfmart.sources.database import Database
+from shelfmart.sources.formats import ZSTD_CODEC
 from shelfmart.sources.json_feed import parse_json_files, read_listings_json
 from tests.support import (
     NOW,
@@ -137,6 +138,21 @@ def test_json_files_with_absent_and_extra_keys(spark, tmp_path):
     assert shown == [("", 0, 0.25), ("Gió", 12_000_000, 0)]
 
 
+def test_packed_feeds_larger_than_a_split_are_read_whole(spark, tmp_path, configure):
+    titles = sorted(f"Tập {random.Random(n).getrandbits(64)}" for n in range(1000))
+
+    def packed(name: str, lines: list[str]) -> str:
+        text = spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1)
+        text.write.text(str(tmp_path / name), compression=ZSTD_CODEC)
+        return str(tmp_path / name)
+
+    json_path = packed("json", [json.dumps({"title": title}) for title in titles])
+    csv_path = packed("csv", [HEADER, *[csv_line(title=title) for title in titles]])
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert values(read_listings_json(spark, json_path, lines=True), "title") == titles
+    assert values(read_listings_csv(spark, csv_path), "title") == titles
+
+
 def test_json_numbers_are_read_as_written(spark):
     text = """[{"weight": 0.00049999999999999999999, "title": "a\\": 1, b\\\\", "page_count": 1e3},
         {"weight": 0.0005, "page_count": 2147483648}, {"weight": null, "page_count": "2.5"}]"""
